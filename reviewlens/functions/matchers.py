@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from reviewlens.functions.batches import chunks
 from reviewlens.functions.vectors import SCORE_SCALE, Block, to_block
 
 # Sizes that keep a matrix of scores within a few megabytes.
@@ -32,7 +33,8 @@ class Matches(NamedTuple):
 class Matcher(Protocol):
     """Built on one block of items, then asked about any number of query blocks."""
 
-    def match(self, queries: pa.Table) -> Iterator[Matches]: ...
+    def match(self, queries: pa.Table, floors: np.ndarray) -> Iterator[Matches]:
+        """`floors` has the scores that the queries already reach elsewhere, and may be raised."""
 
 
 class EveryCosine:
@@ -41,7 +43,7 @@ class EveryCosine:
     def __init__(self, items: pa.Table):
         self._items = to_block(items["vector"]).unit()
 
-    def match(self, queries: pa.Table) -> Iterator[Matches]:
+    def match(self, queries: pa.Table, floors: np.ndarray) -> Iterator[Matches]:
         vectors = to_block(queries["vector"]).unit()
         for rows in chunks(np.arange(len(vectors)), _QUERY_ROWS):
             block = vectors.take(rows)
@@ -53,41 +55,49 @@ class EveryCosine:
 
 
 class LeadingCosines:
-    """Keeps the positive cosines that can make a top `k` with one hit per `one_per` value.
+    """Keeps each query's `k` best positive cosines, with one hit per `one_per` value.
 
     Items are dealt into bins by that value. The best of `k` different bins are `k` valid hits,
-    so nothing that ranks below all of them can be in the final list.
+    so only the few items that reach the lowest of them need to be sorted.
     """
 
     def __init__(self, items: pa.Table, k: int, one_per: str, ties: Sequence[tuple[str, str]]):
-        owners = pc.dictionary_encode(items[one_per].combine_chunks(), null_encoding="encode")
-        bins = owners.indices.to_numpy() % (8 * k)
+        values = pc.dictionary_encode(items[one_per].combine_chunks(), null_encoding="encode")
+        bins = values.indices.to_numpy() % (8 * k)
         self._k = k
         self._order = np.argsort(bins, kind="stable")
         self._bin_starts = np.unique(bins[self._order], return_index=True)[1]
         self._items = to_block(items["vector"]).unit().take(self._order)
-        tie_places = np.argsort(pc.sort_indices(items, sort_keys=ties).to_numpy())
-        self._handicaps = tie_places[self._order] / len(items)
+        self._values = values.indices.to_numpy()[self._order]
+        self._tie_places = np.argsort(pc.sort_indices(items, sort_keys=ties))[self._order]
 
-    def match(self, queries: pa.Table) -> Iterator[Matches]:
+    def match(self, queries: pa.Table, floors: np.ndarray) -> Iterator[Matches]:
         vectors = to_block(queries["vector"]).unit()
         for rows in chunks(np.flatnonzero(vectors.norms()), _QUERY_ROWS):
             scores = vectors.take(rows).dot(self._items)
-            merits = np.floor(scores * SCORE_SCALE + 0.5) - self._handicaps
-            keep = merits > 0
             if len(self._bin_starts) >= self._k:
-                best_of_bins = np.maximum.reduceat(merits, self._bin_starts, axis=1)
-                keep &= merits >= _kth_largest(best_of_bins, self._k)[:, None]
-            query, item = _where(keep)
-            yield Matches(rows[query], self._order[item], scores[query, item])
+                best_of_bins = np.maximum.reduceat(scores, self._bin_starts, axis=1)
+                floors[rows] = np.maximum(floors[rows], _kth_largest(best_of_bins, self._k))
+            # A score just below the floor may round to the same value and win the tie.
+            query, item = _where(scores > np.maximum(floors[rows] - 2 / SCORE_SCALE, 0)[:, None])
+            yield self._leading(Matches(rows[query], item, scores[query, item]))
+
+    def _leading(self, found: Matches) -> Matches:
+        queries, items, scores = found
+        merits = np.floor(scores * SCORE_SCALE + 0.5)
+        order = np.lexsort((self._tie_places[items], -merits, queries))
+        slots = queries * len(self._items) + self._values[items]
+        order = order[np.sort(np.unique(slots[order], return_index=True)[1])]
+        kept = order[_places(queries[order]) < self._k]
+        return Matches(queries[kept], self._order[items[kept]], scores[kept])
 
 
 class Nearest:
     """Keeps each query's `k` best items, ties by `item_id`.
 
     Items are scanned longest first, and a query drops out once no shorter item could beat its
-    k-th score. A query may bring a `floor` that is already reached and a list of `excluded` ids.
-    Under `cosine`, zero vectors take no part.
+    k-th score. A query may bring a list of `excluded` ids. Under `cosine`, zero vectors take no
+    part.
     """
 
     def __init__(self, items: pa.Table, k: int, item_id: str, cosine: bool):
@@ -101,11 +111,8 @@ class Nearest:
             for rows in map(np.sort, chunks(longest_first, _NEAREST_ITEM_ROWS))
         ]
 
-    def match(self, queries: pa.Table) -> Iterator[Matches]:
+    def match(self, queries: pa.Table, floors: np.ndarray) -> Iterator[Matches]:
         vectors, norms, usable = self._read(to_block(queries["vector"]))
-        floors = np.full(len(queries), _NO_FLOOR)
-        if "floor" in queries.column_names:
-            floors = queries["floor"].fill_null(_NO_FLOOR).to_numpy().copy()
         barred_queries, barred_items = self._barred_pairs(queries)
 
         for chunk in chunks(usable, _NEAREST_QUERY_ROWS):
@@ -161,9 +168,11 @@ class Nearest:
         return Matches(queries[kept], items[kept], scores[kept])
 
 
-def chunks(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    """Consecutive pieces of `rows`, none longer than `size`."""
-    return (rows[start : start + size] for start in range(0, len(rows), size))
+def starting_floors(queries: pa.Table) -> np.ndarray:
+    """Each query's `floor` if it has one, and otherwise a number that every score reaches."""
+    if "floor" in queries.column_names:
+        return queries["floor"].fill_null(_NO_FLOOR).to_numpy().copy()
+    return np.full(len(queries), _NO_FLOOR)
 
 
 def _kth_largest(matrix: np.ndarray, k: int) -> np.ndarray:

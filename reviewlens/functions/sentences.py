@@ -11,6 +11,7 @@ from reviewlens.functions.text import ASCII_WHITE_SPACE, trim_white_space
 
 # After every full stop, question mark or exclamation mark that white space follows.
 PUNCTUATION_BOUNDARY = r"(?=\s)(?<=[.!?])"
+_GAP_AFTER_STOP = r"\s(?<=[.!?]\s)\s*+"
 
 # English abbreviations that lead into the next word and so never end a sentence.
 _LEADING = r"approx|ca|cf|dr|e\.g|esp|i\.e|incl|mr|mrs|ms|mt|prof|rev|st|vs"
@@ -55,15 +56,14 @@ READER_BOUNDARY = "|".join(
 )
 
 
-def sentence_list(text: Column, boundary: str = PUNCTUATION_BOUNDARY) -> Column:
-    """The text's trimmed, non-blank sentences in order."""
-    return F.array_remove(F.transform(F.split(text, boundary), trim_white_space), "")
+def sentence_list(text: Column) -> Column:
+    """The trimmed, non-blank sentences between the `PUNCTUATION_BOUNDARY` marks, in order."""
+    return F.array_remove(F.split(trim_white_space(text), _GAP_AFTER_STOP), "")
 
 
 def first_sentence(text: Column) -> Column:
-    """A list that holds the text's first sentence, or nothing if the text is blank."""
-    opening = F.get(F.split(text, PUNCTUATION_BOUNDARY, 2), 0)
-    return F.array_remove(F.array(trim_white_space(opening)), "")
+    """The first element of `sentence_list` as a list, which is empty if the text is blank."""
+    return F.array_remove(F.slice(F.split(trim_white_space(text), _GAP_AFTER_STOP, 2), 1, 1), "")
 
 
 def located_sentences(pieces: Column) -> Column:

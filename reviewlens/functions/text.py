@@ -44,39 +44,7 @@ def unicode_tokens(text: Column) -> Column:
 
 def letter_runs(text: Column) -> Column:
     """Every run of letters or digits of any script, in its own case."""
-    return F.array_remove(F.split(text, r"[^\p{L}\p{N}]+"), "")
-
-
-def token_counts(tokens: Column) -> Column:
-    """An array of `(term, term_count)` with one entry per distinct token.
-
-    Counting runs in the sorted array keeps the work inside the row, where grouping exploded
-    tokens would shuffle every word of the corpus.
-    """
-
-    def count_runs(ordered: Column) -> Column:
-        ends = F.filter(
-            F.sequence(F.lit(0), F.array_size(ordered)),
-            lambda at: ~F.get(ordered, at - 1).eqNullSafe(F.get(ordered, at)),
-        )
-        return _using(ends, lambda edges: _runs_between(ordered, edges))
-
-    return _using(F.sort_array(tokens), count_runs)
-
-
-def _runs_between(ordered: Column, edges: Column) -> Column:
-    return F.transform(
-        F.slice(edges, 2, F.array_size(edges)),
-        lambda end, run: F.struct(
-            F.get(ordered, end - 1).alias("term"),
-            (end - F.get(edges, run)).cast("long").alias("term_count"),
-        ),
-    )
-
-
-def _using(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `body` and its lambdas read it."""
-    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
 def product_url(asin: Column, prefix: str = PRODUCT_PAGE) -> Column:

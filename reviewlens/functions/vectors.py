@@ -1,10 +1,11 @@
 """Vector columns, and their NumPy form inside a task.
 
-A dense vector is an array of numbers and a sparse one a `SPARSE_VECTOR` struct. A null or empty
-vector stands for the zero vector.
+A dense vector is an array of numbers, and a sparse one a struct of `width`, `indices` and
+`values`. A null or empty vector stands for the zero vector.
 """
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +13,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reviewlens.functions.batches import list_lengths, owners
+
 SPARSE_VECTOR = "struct<width:int,indices:array<int>,values:array<double>>"
 
 # Scores are compared at six decimals, so that the order of summation cannot reorder hits.
 SCORE_SCALE = 1e6
 
+# Up to this many entries per sparse vector, following postings beats a dense matrix product.
+_SHORT_VECTOR = 32
+
 
 def rounded(score: Column) -> Column:
     """Round half up to six decimals without leaving floating point."""
@@ -29,13 +35,9 @@ def dot(left: Column, right: Column) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
-def vector_sum(vectors: Column) -> Column:
-    """Add up an array of dense vectors; null if it is empty."""
-    return F.aggregate(
-        F.slice(vectors, 2, F.array_size(vectors)),
-        F.get(vectors, 0),
-        lambda total, vector: F.zip_with(total, vector, lambda a, b: a + b),
-    )
+def norm(vector: Column) -> Column:
+    """The Euclidean length of an array of doubles."""
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value))
 
 
 def is_nonzero(vector: Column) -> Column:
@@ -43,19 +45,20 @@ def is_nonzero(vector: Column) -> Column:
     return F.exists(vector, lambda component: component != 0)
 
 
-def list_lengths(lists: pa.Array) -> np.ndarray:
-    """The length of each list of an Arrow column; 0 for a null."""
-    return pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
-
+def sum_runs(matrix: np.ndarray, rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Cut `rows` into runs of the given lengths, and add up each run's rows of `matrix`."""
+    sums = np.zeros((len(lengths), matrix.shape[1]))
+    starts = np.cumsum(lengths) - lengths
+    for length in np.unique(lengths):
+        runs = np.flatnonzero(lengths == length)
+        members = rows[starts[runs] + np.arange(length)[:, None]]
+        sums[runs] = matrix[members].sum(axis=0, dtype=float)
+    return sums
 
-def to_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-    """Cut `values` into consecutive lists of the given lengths."""
-    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)], pa.int32()), values)
 
-
-def matrix_to_lists(matrix: np.ndarray) -> pa.ListArray:
-    """One Arrow list per row of `matrix`."""
-    return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+def mean_of_runs(matrix: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The mean of each run of consecutive rows; zeros for an empty run."""
+    return sum_runs(matrix, np.arange(len(matrix)), lengths) / np.maximum(lengths, 1)[:, None]
 
 
 @dataclass(frozen=True)
@@ -104,7 +107,7 @@ class SparseBlock:
         return SparseBlock(self.width, lengths, self.indices[entries], self.values[entries])
 
     def norms(self) -> np.ndarray:
-        return np.sqrt(np.bincount(self._owners(), self.values**2, len(self)))
+        return np.sqrt(np.bincount(owners(self.lengths), self.values**2, len(self)))
 
     def unit(self) -> "SparseBlock":
         return replace(self, values=self.values / np.repeat(_divisors(self.norms()), self.lengths))
@@ -116,15 +119,24 @@ class SparseBlock:
         places = place[self.indices]
         wanted = np.flatnonzero(places >= 0)
         matrix = np.zeros((len(self), len(columns)))
-        matrix[self._owners()[wanted], places[wanted]] = self.values[wanted]
+        matrix[owners(self.lengths)[wanted], places[wanted]] = self.values[wanted]
         return matrix
 
     def dot(self, other: "Block") -> np.ndarray:
-        used = np.flatnonzero(np.bincount(self.indices))
-        return self.dense(used) @ other.dense(used).T
-
-    def _owners(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self)), self.lengths)
+        if isinstance(other, DenseBlock) or len(self.indices) > _SHORT_VECTOR * len(self):
+            used = np.flatnonzero(np.bincount(self.indices))
+            return self.dense(used) @ other.dense(used).T
+        postings = other.transposed.take(self.indices)
+        pairs = np.repeat(owners(self.lengths) * len(other), postings.lengths) + postings.indices
+        products = np.repeat(self.values, postings.lengths) * postings.values
+        sums = np.bincount(pairs, products, len(self) * len(other)).astype(float, copy=False)
+        return sums.reshape(len(self), len(other))
+
+    @cached_property
+    def transposed(self) -> "SparseBlock":
+        order = np.argsort(self.indices.astype(np.min_scalar_type(self.width)), kind="stable")
+        lengths = np.bincount(self.indices, minlength=self.width)
+        return SparseBlock(len(self), lengths, owners(self.lengths)[order], self.values[order])
 
 
 Block = DenseBlock | SparseBlock

@@ -1,6 +1,6 @@
 """Turning delivered review dumps into Parquet tables."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ def convert_dumps(spark: SparkSession, source: str, output: str) -> Ingested:
     """
     if files.contains(spark, source, output) or files.contains(spark, output, source):
         raise ValueError(f"the output {output} and the input {source} must lie apart")
-    files.claim_folder(spark, output, {"job": "convert", **asdict(Listing.of(spark, source))})
+    files.claim_folder(spark, output, {"converts": Listing.of(spark, source).fingerprint})
     report, reviews = f"{output}/report", f"{output}/reviews"
 
     def refused() -> DataFrame:
@@ -40,12 +40,10 @@ def convert_dumps(spark: SparkSession, source: str, output: str) -> Ingested:
     if not files.exists(spark, reviews):
         lines = read_numbered_lines(spark, source)
         if not files.exists(spark, report):
-            with files.publishing(spark, report) as draft:
-                dump_verdicts(dumps.parse_lines(lines)).write.parquet(draft)
+            files.publish_table(dump_verdicts(dumps.parse_lines(lines)), report)
         accepted = lookup(lines, refused().select("file_name"), "file_name", "left_anti")
         typed = dumps.type_lines(accepted).drop("is_record").withColumnRenamed("line", "record")
-        with files.publishing(spark, reviews) as draft:
-            typed.write.parquet(draft)
+        files.publish_table(typed, reviews)
     return Ingested(spark.read.parquet(reviews), refused())
 
 

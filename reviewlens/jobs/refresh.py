@@ -32,7 +32,8 @@ class ReviewStore:
 
     def upsert(self, lines: DataFrame) -> None:
         """Apply numbered dump lines. Applying the same lines again changes no review."""
-        typed = materialize(dumps.type_lines(lines).withColumn("line", F.when(~has_ids(), F.col("line"))))
+        typed = dumps.type_lines(lines)
+        typed = materialize(typed.withColumn("line", F.when(~has_ids(), F.col("line"))))
         reason = F.when(F.col("is_record"), "no_id").otherwise("bad_line").alias("reason")
         unusable = typed.where(~has_ids()).select("file_name", "line_no", "line", reason)
         self._table.add(merging.delivered_versions(typed), quarantine=unusable)

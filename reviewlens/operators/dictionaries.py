@@ -43,8 +43,7 @@ class IdDictionaries:
 
     def save(self, path: str) -> None:
         """Write both dictionaries to a new folder."""
-        with files.publishing(self.entries.sparkSession, path) as draft:
-            self.entries.write.parquet(draft)
+        files.publish_table(self.entries, path)
 
     @cached_property
     def size(self) -> Size:
@@ -65,9 +64,11 @@ class IdDictionaries:
     def additions(self, ratings: DataFrame) -> DataFrame:
         """Entries for the ids of `ratings` that are new, numbered on from the existing ones."""
         unknown = count_ids(ratings).join(self.entries, ["kind", "id"], "left_anti")
+        # One row per kind.
         taken = F.broadcast(self.entries.groupBy("kind").agg(F.count("*").alias("taken")))
         numbered = _number(materialize(unknown)).join(taken, "kind", "left")
-        return numbered.withColumn("idx", F.col("idx") + F.coalesce("taken", F.lit(0))).drop("taken")
+        shifted = F.col("idx") + F.coalesce("taken", F.lit(0))
+        return numbered.withColumn("idx", shifted).drop("taken")
 
     def _side(self, kind: str) -> DataFrame:
         return self.entries.where(F.col("kind") == kind).select(
@@ -83,7 +84,9 @@ def _number(counts: DataFrame) -> DataFrame:
         )
     )
     # At most one row per kind and partition, so both the window and the broadcast are small.
-    parts = ordered.groupBy("kind", "part").agg(F.count("*").alias("n"), F.max("serial").alias("last"))
+    parts = ordered.groupBy("kind", "part").agg(
+        F.count("*").alias("n"), F.max("serial").alias("last")
+    )
     through = F.sum("n").over(Window.partitionBy("kind").orderBy("part"))
     shifts = parts.select("kind", "part", (through - 1 - F.col("last")).alias("shift"))
     return materialize(

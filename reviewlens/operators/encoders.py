@@ -1,6 +1,6 @@
 """Sentence encoders: a table of token vectors, any batch model, or a network in ONNX form."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from pathlib import PurePosixPath
@@ -11,33 +11,44 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from reviewlens.functions.matchers import chunks
+from reviewlens.functions.batches import (
+    BatchFunction,
+    chunks,
+    list_lengths,
+    map_lists,
+    matrix_to_lists,
+    to_lists,
+)
 from reviewlens.functions.text import letter_runs
-from reviewlens.functions.vectors import list_lengths, matrix_to_lists, to_lists
-from reviewlens.operators.word_vectors import WordVectors
+from reviewlens.functions.vectors import mean_of_runs
+from reviewlens.operators.word_vectors import BagSums, WordVectors
 
 # The number of tokens of one sentence that an encoder reads.
 ENCODER_WINDOW = 512
 
-_TEXTS_PER_BATCH = 512
+_SENTENCES_PER_SLICE = 4096
+_VECTOR = "vector array<double>"
+_VECTORS = "vectors array<array<double>>"
 
 BatchModel = Callable[[list[str]], np.ndarray]
 
 
 class SentenceEncoder(Protocol):
-    """What the sentence operators ask of an encoder."""
+    """What the sentence operators ask of an encoder. Other columns are carried along."""
 
     def encode(self, texts: DataFrame) -> DataFrame:
-        """Add `vectors`: one array of doubles for each element of the column `sentences`."""
+        """Replace the list `sentences` by `vectors`, with one array of doubles for each."""
+
+    def encode_mean(self, texts: DataFrame) -> DataFrame:
+        """Replace the list `sentences` by their mean `vector`, which is zero without any."""
 
 
 class TokenTableEncoder:
     """Encodes a sentence as the mean vector of its known letter runs, in their own case.
 
-    It also adds `n_runs` and `known_runs`, one number per sentence, which show how much of a
-    text the table covers. A sentence without a known run gets zeros.
+    `encode` also adds `n_runs` and `known_runs`, one number per sentence, which show how much of
+    a text the table covers. A sentence without a known run gets zeros.
     """
 
     def __init__(self, table: DataFrame, window: int = ENCODER_WINDOW):
@@ -45,14 +56,25 @@ class TokenTableEncoder:
         self._window = window
 
     def encode(self, texts: DataFrame) -> DataFrame:
-        bags = F.transform("sentences", lambda text: F.slice(letter_runs(text), 1, self._window))
-        return self._vectors.average(texts.withColumn("bags", bags)).select(
-            *texts.columns,
-            F.col("averages.vector").alias("vectors"),
-            F.col("averages.n_tokens").alias("n_runs"),
-            F.col("averages.known_tokens").alias("known_runs"),
+        def columns(bags: BagSums) -> dict[str, pa.Array]:
+            return {
+                "n_runs": to_lists(bags.n_tokens, bags.bags_per_row),
+                "known_runs": to_lists(bags.known_tokens, bags.bags_per_row),
+                **_each(bags.means(), bags.bags_per_row),
+            }
+
+        outputs = f"n_runs array<int>, known_runs array<int>, {_VECTORS}"
+        return self._vectors.add_up(self._bags(texts), outputs, columns)
+
+    def encode_mean(self, texts: DataFrame) -> DataFrame:
+        return self._vectors.add_up(
+            self._bags(texts), _VECTOR, lambda bags: _mean(bags.means(), bags.bags_per_row)
         )
 
+    def _bags(self, texts: DataFrame) -> DataFrame:
+        bags = F.transform("sentences", lambda text: F.slice(letter_runs(text), 1, self._window))
+        return texts.withColumn("bags", bags).drop("sentences")
+
 
 @dataclass(frozen=True)
 class ModelEncoder:
@@ -66,16 +88,18 @@ class ModelEncoder:
     batch_size: int = 64
 
     def encode(self, texts: DataFrame) -> DataFrame:
-        vectors = T.StructField("vectors", T.ArrayType(T.ArrayType(T.DoubleType())))
-        return texts.mapInArrow(self._run, T.StructType([*texts.schema, vectors]))
+        start = partial(self._start, _each)
+        return map_lists(texts, ["sentences"], _VECTORS, start, _SENTENCES_PER_SLICE)
+
+    def encode_mean(self, texts: DataFrame) -> DataFrame:
+        start = partial(self._start, _mean)
+        return map_lists(texts, ["sentences"], _VECTOR, start, _SENTENCES_PER_SLICE)
 
-    def _run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _start(self, columns: Callable[[np.ndarray, np.ndarray], dict]) -> BatchFunction:
         model = self.load()
-        for batch in batches:
-            for start in range(0, len(batch), _TEXTS_PER_BATCH):
-                rows = batch.slice(start, _TEXTS_PER_BATCH)
-                vectors = matrix_to_lists(self._apply(model, rows["sentences"].flatten()))
-                yield rows.append_column("vectors", to_lists(vectors, list_lengths(rows["sentences"])))
+        return lambda rows: columns(
+            self._apply(model, rows["sentences"].flatten()), list_lengths(rows["sentences"])
+        )
 
     def _apply(self, model: BatchModel, sentences: pa.Array) -> np.ndarray:
         coded = sentences.dictionary_encode()
@@ -87,6 +111,14 @@ class ModelEncoder:
         return np.vstack(encoded, dtype=float)[np.argsort(order)[coded.indices.to_numpy()]]
 
 
+def _each(vectors: np.ndarray, sentences_per_text: np.ndarray) -> dict[str, pa.Array]:
+    return {"vectors": to_lists(matrix_to_lists(vectors), sentences_per_text)}
+
+
+def _mean(vectors: np.ndarray, sentences_per_text: np.ndarray) -> dict[str, pa.Array]:
+    return {"vector": matrix_to_lists(mean_of_runs(vectors, sentences_per_text))}
+
+
 def onnx_encoder(
     spark: SparkSession, network: str, tokenizer: str, window: int = ENCODER_WINDOW
 ) -> ModelEncoder:
@@ -122,7 +154,8 @@ def _load_network(network: str, tokenizer_file: str, window: int) -> BatchModel:
             "attention_mask": np.array([piece.attention_mask for piece in pieces], np.int64),
             "token_type_ids": np.array([piece.type_ids for piece in pieces], np.int64),
         }
-        output = session.run(None, {slot.name: inputs[slot.name] for slot in session.get_inputs()})[0]
+        wanted = {slot.name: inputs[slot.name] for slot in session.get_inputs()}
+        output = session.run(None, wanted)[0]
         if output.ndim == 2:
             return output
         mask = inputs["attention_mask"][:, :, None]

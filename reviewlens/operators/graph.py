@@ -4,41 +4,76 @@ Both operators repeat aggregates and joins until nothing changes. Neither ever g
 neighbours of a node, so a product with a third of all reviews is no special case.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.operators.dictionaries import ID_COLUMN, count_ids
+from reviewlens.operators.dictionaries import ID_COLUMN, PRODUCT, REVIEWER
 from reviewlens.operators.joins import Size, lookup, measure
-from reviewlens.workspace import materialize, store
+from reviewlens.session import TASK_ROWS, limit
+from reviewlens.workspace import materialize
+
+# Once contraction has left no more edges than this, one task is quicker than further shuffles.
+_LAST_EDGES = 20_000
+# Peeling looks for chains first at this step, and then each time that the steps have doubled.
+_FIRST_CHAIN_STEP = 3
 
 
 def dense_core(reviews: DataFrame, k: int = 5) -> DataFrame:
     """Keep the reviews among the largest set of ids that each have `k` distinct partners in it.
 
-    Adds `reviewer_degree` and `product_degree`, the numbers of those partners.
+    Adds `reviewer_degree` and `product_degree`, the numbers of those partners. The edges are
+    written once; each step only takes the weak nodes off the degrees of their partners.
     """
-    pairs = materialize(reviews.select("reviewer_id", "asin").dropna().distinct())
-    while True:
-        degrees = store(count_ids(pairs))
-        weak = degrees.where(F.col("n_ratings") < k)
-        size = measure(weak)
-        if not size.rows:
+    pairs = reviews.select(_node(REVIEWER).alias("a"), _node(PRODUCT).alias("b"))
+    edges = materialize(pairs.dropna().distinct())
+    ends = _both_ways(edges)
+    degrees = materialize(ends.groupBy("node").agg(F.count("*").alias("degree")))
+
+    chain_step = _FIRST_CHAIN_STEP
+    for step in count(1):
+        weak = degrees.where(F.col("degree") < k).select("node")
+        if not (size := measure(weak)).rows:
             break
-        for kind, column in ID_COLUMN.items():
-            pairs = lookup(pairs, _degrees_of(weak, kind), column, "left_anti", size)
-        pairs = materialize(pairs)
-
-    for kind, column in ID_COLUMN.items():
-        reviews = lookup(reviews, _degrees_of(degrees, kind), column)
+        if step == chain_step:
+            degrees, chain_step = _doom_chains(degrees, edges, k), 2 * step
+            continue
+        lost = lookup(ends, weak, "node", "left_semi", size).select("partner", F.lit(-1))
+        changes = degrees.where(F.col("degree") >= k).union(lost)
+        # A node that left earlier has only losses, and so stays out.
+        remaining = changes.groupBy("node").agg(F.sum("degree").alias("degree")).where("degree > 0")
+        degrees = materialize(remaining)
+
+    for kind in ID_COLUMN:
+        side = degrees.where(F.col("node").startswith(kind[0])).toDF("node", f"{kind}_degree")
+        reviews = lookup(reviews.withColumn("node", _node(kind)), side, "node").drop("node")
     return reviews
 
 
-def _degrees_of(degrees: DataFrame, kind: str) -> DataFrame:
-    return degrees.where(F.col("kind") == kind).select(
-        F.col("id").alias(ID_COLUMN[kind]), F.col("n_ratings").alias(f"{kind}_degree")
-    )
+def _node(kind: str) -> Column:
+    """The id behind the initial of its kind, since a reviewer and a product may share one."""
+    return F.concat(F.lit(kind[0]), ID_COLUMN[kind])
+
+
+def _doom_chains(degrees: DataFrame, edges: DataFrame, k: int) -> DataFrame:
+    """Mark at once the nodes that would otherwise leave one by one, a step for each.
+
+    A node with just `k` partners goes when any of them does. So each linked group of nodes with
+    at most `k` stands or falls together, and all of it can take the lowest degree in it.
+    """
+    tight = degrees.where(F.col("degree") <= k)
+    size = measure(tight)
+    for end in edges.columns:
+        edges = lookup(edges, tight.select(F.col("node").alias(end)), end, "left_semi", size)
+    grouped = _roots(edges).follow(tight.withColumn("root", F.col("node")), "root")
+    lowest = materialize(grouped.groupBy("root").agg(F.min("degree").alias("degree")))
+    marked = lookup(grouped.drop("degree"), lowest, "root", size=size).drop("root")
+    return materialize(degrees.where(F.col("degree") > k).unionByName(marked))
 
 
 def components(ratings: DataFrame) -> DataFrame:
@@ -53,48 +88,80 @@ def components(ratings: DataFrame) -> DataFrame:
         linked = lookup(linked, materialize(firsts), column).drop(column)
     linked = materialize(linked)
 
-    edges = linked.select(F.col("reviewer").alias("a"), F.col("product").alias("b"))
-    roots = _roots(edges)
-    rooted = _follow(linked.withColumn("root", F.col("product")), "root", roots, measure(roots))
+    roots = _roots(linked.select(REVIEWER, PRODUCT).toDF("a", "b"))
+    rooted = roots.follow(linked.withColumn("root", F.col(PRODUCT)), "root")
     islands = rooted.groupBy("root").agg(
         F.min("review_id").alias("component_id"),
-        F.count_if(F.col("reviewer") == F.col("review_id")).alias("n_reviewers"),
-        F.count_if(F.col("product") == F.col("review_id")).alias("n_products"),
+        F.count_if(F.col(REVIEWER) == F.col("review_id")).alias("n_reviewers"),
+        F.count_if(F.col(PRODUCT) == F.col("review_id")).alias("n_products"),
     )
-    return lookup(rooted, materialize(islands), "root").drop("root", "reviewer", "product")
+    return lookup(rooted, materialize(islands), "root").drop("root", REVIEWER, PRODUCT)
 
 
-def _roots(edges: DataFrame) -> DataFrame:
-    """Map each `node` to a `target` that exactly the nodes of its component share.
+@dataclass(frozen=True)
+class _Merges:
+    """A table that sends some nodes to a `target`."""
+
+    table: DataFrame
+    size: Size
+
+    @classmethod
+    def of(cls, table: DataFrame, size: Size | None = None) -> "_Merges":
+        table = materialize(table)
+        return cls(table, size or measure(table))
+
+    def follow(self, frame: DataFrame, column: str) -> DataFrame:
+        """Replace the nodes in `column` by their targets, where they have one."""
+        moves = self.table.select(F.col("node").alias(column), F.col("target").alias("_moved"))
+        moved = lookup(frame, moves, column, "left", self.size)
+        return moved.withColumn(column, F.coalesce("_moved", column)).drop("_moved")
+
+
+def _roots(edges: DataFrame) -> _Merges:
+    """Send each node to a target that exactly the nodes of its component share.
 
     Every step merges each node into the first of its neighbourhood in a fresh random order. That
     removes a constant share of the nodes, so even a long chain takes only logarithmically many
     steps (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
+    few = min(_LAST_EDGES, limit(edges.sparkSession, TASK_ROWS))
     steps = []
     for step in count():
-        edges = materialize(
-            edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        )
         # At first low numbers win: they tend to be the busy ids, which absorb the most nodes.
-        drawn = [F.struct(F.xxhash64(F.lit(step), end) if step else F.col(end), F.col(end)) for end in "ab"]
-        first = F.least(*(pair.cast("struct<order:bigint,node:bigint>") for pair in drawn))
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
-        merges = store(ends.groupBy("node").agg(F.min_by("first.node", "first.order").alias("target")))
-        size = measure(merges)
-        if not size.rows:
+        own, other = (F.xxhash64(F.lit(step), end) if step else F.col(end) for end in "ab")
+        offers = edges.select(
+            F.explode(F.array("a", "b")).alias("node"),
+            F.when(own < other, F.col("a")).otherwise(F.col("b")).alias("offer"),
+            F.least(own, other).alias("order"),
+        )
+        merges = _Merges.of(offers.groupBy("node").agg(F.min_by("offer", "order").alias("target")))
+        steps.append(merges)
+        moved = merges.follow(merges.follow(edges, "a"), "b").where("a <> b")
+        edges = materialize(moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        if edges.count() <= few:
             break
-        steps.append((merges, size))
-        edges = _follow(_follow(edges, "a", merges, size), "b", merges, size)
 
-    roots = merges
-    for earlier, earlier_size in reversed(steps):
-        roots, size = materialize(_follow(earlier, "target", roots, size)), earlier_size
+    roots = _Merges.of(edges.coalesce(1).mapInArrow(_connect, edges.schema).toDF("node", "target"))
+    for earlier in reversed(steps):
+        roots = _Merges.of(roots.follow(earlier.table, "target"), earlier.size)
     return roots
 
 
-def _follow(frame: DataFrame, column: str, merges: DataFrame, size: Size) -> DataFrame:
-    """Replace the nodes in `column` by their targets, where they have one."""
-    moves = merges.select(F.col("node").alias(column), F.col("target").alias("_moved"))
-    moved = lookup(frame, moves, column, "left", size)
-    return moved.withColumn(column, F.coalesce("_moved", column)).drop("_moved")
+def _connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn a small graph into edges from each node to one root of its component."""
+    if not (held := list(batches)):
+        return
+    coded = pa.concat_arrays([batch[end] for end in "ab" for batch in held]).dictionary_encode()
+    ends = coded.indices.to_numpy().reshape(2, -1)
+    roots = np.arange(len(coded.dictionary))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    yield pa.record_batch({"a": coded.dictionary, "b": coded.dictionary.take(roots)})
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    ways = (F.struct(F.col(x).alias("node"), F.col(y).alias("partner")) for x, y in ("ab", "ba"))
+    return edges.select(F.inline(F.array(*ways)))

@@ -95,7 +95,7 @@ def every_salt(salts: Column) -> Column:
 
 
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """Estimate from a sample which keys overflow one task, and over how many tasks to split each."""
+    """Estimate from a sample which keys overflow one task, and how many tasks each needs."""
     task_rows = limit(facts.sparkSession, TASK_ROWS)
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / task_rows)
     return materialize(

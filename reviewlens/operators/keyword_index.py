@@ -34,7 +34,8 @@ class KeywordIndex:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KeywordIndex":
         """Open an index written by `build`."""
-        return cls(Vocabulary.load(spark, f"{path}/vocabulary"), spark.read.parquet(f"{path}/reviews"))
+        vocabulary = Vocabulary.load(spark, f"{path}/vocabulary")
+        return cls(vocabulary, spark.read.parquet(f"{path}/reviews"))
 
     def answer(self, requests: DataFrame, k: int = 10) -> DataFrame:
         """Replace each request's `question` by its hits, in one pass over the index.

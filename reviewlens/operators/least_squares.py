@@ -18,8 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.functions.batches import matrix_to_lists
 from reviewlens.functions.hashing import seeded_vector
-from reviewlens.functions.vectors import matrix_to_lists, to_block
+from reviewlens.functions.vectors import to_block
 from reviewlens.operators.joins import Size, lookup, measure, row_bytes
 from reviewlens.session import TASK_ROWS, limit, task_count
 from reviewlens.workspace import materialize, run_together
@@ -148,9 +149,10 @@ class _Side:
             names = materialize(counts.where(is_hot).select(key))
             hot = materialize(lookup(ratings, names, key, "left_semi").repartition(tasks))
             ratings = lookup(ratings, names, key, "left_anti")
-        ordinary = materialize(ratings.repartition(tasks, key).sortWithinPartitions(key, "held_out"))
+        ordinary = ratings.repartition(tasks, key).sortWithinPartitions(key, "held_out")
         factor_size = Size(ids, (id_bytes or 0) + ids * (16 + 8 * rank))
-        return cls(key, other, _Equations(key, rank, regularisation), ordinary, hot, tasks, factor_size)
+        equations = _Equations(key, rank, regularisation)
+        return cls(key, other, equations, materialize(ordinary), hot, tasks, factor_size)
 
     def solve(self, fixed: DataFrame, fixed_size: Size) -> DataFrame:
         """Solve every id that has a training rating with an id of `fixed`."""

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions.matchers import Nearest, chunks
-from reviewlens.functions.vectors import Block, DenseBlock, to_block, to_lists
+from reviewlens.functions.batches import chunks, to_lists
+from reviewlens.functions.matchers import Nearest
+from reviewlens.functions.vectors import Block, DenseBlock, to_block
 from reviewlens.operators.joins import Size, measure
 from reviewlens.operators.ordering import top_per_group
 from reviewlens.operators.similarity import compare
@@ -31,6 +32,9 @@ _SAMPLE_ROWS_PER_CELL = 32
 _SAMPLE_BYTES = 64 << 20
 _CLUSTERING_STEPS = 6
 
+# With fewer cells than this, sending queries to them costs more than meeting every item.
+_MIN_CELLS = 16
+
 _LONGEST_CELL = -1
 _ANGLE_MARGIN = 1e-6
 _PILOT_QUERIES = 128
@@ -61,7 +65,8 @@ def nearest(
     cells = _Cells.build(items, search.item_size, cell_rows, set_longest_apart=not cosine)
     first_visits = F.array_append(cells.closest(1), _LONGEST_CELL)
     found = materialize(search.best(search.visit(queries, first_visits, cells)))
-    floors = found.where(F.col("rank") == k).select(*search.query_key, F.col("score").alias("floor"))
+    last_places = found.where(F.col("rank") == k)
+    floors = last_places.select(*search.query_key, F.col("score").alias("floor"))
     raised = queries.join(floors, search.query_key, "left")
     others = search.visit(raised, cells.within_reach(cosine), cells)
     return search.best(found.drop("rank").unionByName(others))
@@ -83,11 +88,13 @@ def approximate_nearest(
     is answered against all items. It shows how many of its closest cells a query must visit to
     reach `recall` on this data, and all other queries visit that many.
     """
+    if not 0 < recall <= 1:
+        raise ValueError(f"the recall must be above 0 and at most 1, not {recall}")
     chance = (F.pmod(F.xxhash64(queries.columns[0]), 1 << 40) + 1) / (1 << 40)
     drawn = queries.orderBy(-F.log(chance) / (F.col(weight) if weight else 1)).limit(_PILOT_QUERIES)
     queries = queries.select(queries.columns[0], "vector")
     search = _Search.between(queries, items, k, cosine)
-    if search.item_size.rows <= 2 * cell_rows or search.query_size.rows <= _PILOT_QUERIES:
+    if search.item_size.rows <= _MIN_CELLS * cell_rows or search.query_size.rows <= _PILOT_QUERIES:
         return search.best(search.candidates(queries, items))
 
     cells = _Cells.build(items, search.item_size, cell_rows, keep_zeros=not cosine)
@@ -95,11 +102,12 @@ def approximate_nearest(
     trial = replace(search, query_size=measure(pilot))
     answered = materialize(trial.best(trial.candidates(pilot, cells.members)))
     routes = pilot.select(search.query_id, cells.closest(_MAX_CELLS).alias("route"))
-    needed = answered.join(routes, search.query_id).select(F.array_position("route", F.col("cell")))
-    visits = np.quantile([row[0] for row in needed.collect()] or [_MAX_CELLS], recall, method="higher")
+    place = F.array_position("route", F.col("cell")).alias("place")
+    needed = answered.join(routes, search.query_id).select(place)
+    visits = needed.agg(F.percentile_approx("place", recall)).first()[0] or _MAX_CELLS
 
     others = queries.join(F.broadcast(pilot.select(search.query_id)), search.query_id, "left_anti")
-    found = search.best(search.visit(others, cells.closest(int(visits), at_least=k), cells))
+    found = search.best(search.visit(others, cells.closest(visits, at_least=k), cells))
     return found.unionByName(answered.drop("cell"))
 
 
@@ -180,13 +188,15 @@ class _Cells:
             columns = [*_closest_centres(block.unit(), centres), block.norms()]
             return pa.StructArray.from_arrays(columns, ["cell", "closeness", "norm"])
 
-        placed = materialize(items.withColumn("_at", place("vector")).select(*items.columns, "_at.*"))
+        placed = items.withColumn("_at", place("vector"))
+        placed = materialize(placed.select(*items.columns, "_at.*"))
         if not keep_zeros:
             placed = placed.where(F.col("norm") > 0)
         if set_longest_apart:
             longest = placed.select("norm").orderBy(F.desc("norm")).limit(cell_rows + 1)
             is_long = F.col("norm") > longest.agg(F.min("norm")).first()[0]
-            placed = placed.withColumn("cell", F.when(is_long, _LONGEST_CELL).otherwise(F.col("cell")))
+            cell = F.when(is_long, _LONGEST_CELL).otherwise(F.col("cell"))
+            placed = placed.withColumn("cell", cell)
 
         summary = (
             placed.where(F.col("cell") != _LONGEST_CELL)
@@ -254,7 +264,8 @@ def _learn_centres(items: DataFrame, size: Size, cell_rows: int) -> np.ndarray:
     centres = np.unique(sample.take(np.arange(wanted)).dense(), axis=0)
     for _ in range(_CLUSTERING_STEPS):
         cells, _ = _closest_centres(sample, centres)
-        sums = [sample.take(np.flatnonzero(cells == c)).dense().sum(axis=0) for c in np.unique(cells)]
+        members = (sample.take(np.flatnonzero(cells == cell)) for cell in np.unique(cells))
+        sums = [block.dense().sum(axis=0) for block in members]
         centres = DenseBlock(np.array(sums)).unit().matrix
     return centres
 

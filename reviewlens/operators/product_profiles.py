@@ -1,4 +1,4 @@
-"""Describing products by the words of their reviews. `documents` has `asin` and `tokens`."""
+"""Describing products by the words of their reviews, given as `review_id`, `asin` and `tokens`."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 from reviewlens.functions.vectors import rounded
 from reviewlens.operators.neighbours import approximate_nearest, without_self
 from reviewlens.operators.ordering import top_per_group
-from reviewlens.operators.tfidf import Vocabulary, term_statistics
+from reviewlens.operators.tfidf import Vocabulary
 from reviewlens.workspace import materialize
 
 
 def term_weights(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each product's positive total `weight` for a term, and the `n_reviews` that hold it."""
-    totals = term_statistics(documents.dropna(subset="asin"), ["asin"], only=vocabulary)
-    counts = totals.withColumnsRenamed({"occurrences": "term_count", "df": "n_reviews"})
+    counts = (
+        vocabulary.postings(documents.dropna(subset="asin"))
+        .groupBy("asin", "term_index")
+        .agg(F.sum("term_count").alias("term_count"), F.count("*").alias("n_reviews"))
+    )
     return vocabulary.weigh(counts).where(F.col("weight") > 0)
 
 
@@ -27,7 +30,8 @@ def similar_products(
     documents: DataFrame, vocabulary: Vocabulary, k: int = 10, recall: float = 0.93
 ) -> DataFrame:
     """For each product, `k` near-best `neighbour`s by the cosine of their summed weights."""
-    profiles = materialize(vocabulary.gather_vectors(term_weights(documents, vocabulary), ["asin"]))
+    weights = term_weights(documents, vocabulary)
+    profiles = materialize(vocabulary.gather_vectors(weights, ["asin"]).drop("counts"))
     others = profiles.withColumnRenamed("asin", "neighbour")
     found = approximate_nearest(profiles, others, k + 1, cosine=True, recall=recall, cell_rows=128)
     return without_self(found.withColumn("score", rounded(F.col("score"))), k)

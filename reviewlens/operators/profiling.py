@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.strict_json import json_type, members
@@ -11,6 +11,8 @@ from reviewlens.operators.ordering import top_per_group
 from reviewlens.operators.tfidf import VOCABULARY_SIZE, without_stop_words
 from reviewlens.workspace import materialize
 
+_STATES = ("no_text", "no_id", "no_rating", "usable")
+
 # A frequent-items sketch that tracks n items is off by less than this over n, times the total.
 _SKETCH_ERROR = 3.5 * 0.75
 
@@ -28,7 +30,8 @@ def dump_verdicts(parsed: DataFrame) -> DataFrame:
 
 def field_census(parsed: DataFrame) -> DataFrame:
     """Count the records and files that hold each top-level field with each JSON type."""
-    fields = parsed.select("file_name", F.explode(members(F.col("record"))).alias("field_name", "held"))
+    each_field = F.explode(members(F.col("record"))).alias("field_name", "held")
+    fields = parsed.select("file_name", each_field)
     return fields.groupBy("field_name", json_type(F.col("held")).alias("json_type")).agg(
         F.count("*").alias("n_records"), F.count_distinct("file_name").alias("n_files")
     )
@@ -51,12 +54,12 @@ def audit(reviews: DataFrame) -> DataFrame:
     )
     usable = F.col("state") == "usable"
 
-    def total(value, of_state):
+    def total(value: Column, of_state: str) -> Column:
         return F.sum(F.when(F.col("state") == of_state, value).otherwise(0))
 
     return pairs.groupBy("category").agg(
         F.sum("n").alias("n_reviews"),
-        *(total(F.col("n"), name).alias(name) for name in ("no_text", "no_id", "no_rating", "usable")),
+        *(total(F.col("n"), name).alias(name) for name in _STATES),
         total(F.col("off_scale"), "usable").alias("off_scale"),
         F.count_distinct(F.when(usable, F.col("reviewer_id"))).alias("reviewers"),
         F.count_distinct(F.when(usable, F.col("asin"))).alias("products"),
@@ -103,8 +106,9 @@ def estimate_top_terms(
     Each task keeps a frequent-items sketch of fixed size, and the sketches are merged in two
     levels, so no word is shuffled and no task counts every distinct word.
     """
-    terms = without_stop_words(documents.select(F.explode_outer("tokens").alias("term")), stop_words)
-    terms = terms.dropna()
+    # A plain explode would add a filter on the array, which tokenizes each text twice more.
+    mentions = documents.select(F.explode_outer("tokens").alias("term")).dropna()
+    terms = without_stop_words(mentions, stop_words)
     tracked = max(k, math.ceil(_SKETCH_ERROR / error))
     groups = math.isqrt(documents.sparkSession.sparkContext.defaultParallelism)
     frequent = materialize(
@@ -114,8 +118,8 @@ def estimate_top_terms(
         .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {k})")))
         .toDF("term", "occurrences")
     )
-    # The sketch names only terms that stand out from its error. Below those any term is as good
-    # as another, so a short list is filled up with the first in code-point order.
+    # The sketch names only terms that stand out from its error. If a corpus has fewer than `k` of
+    # those, the rest of the list has to be counted.
     if missing := k - frequent.count():
         others = terms.join(F.broadcast(frequent), "term", "left_anti")
         counted = others.groupBy("term").agg(F.count("*").alias("occurrences"))

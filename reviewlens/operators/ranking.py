@@ -7,6 +7,7 @@ the stars first and the *least* similar review next; it exists only to compare w
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ class Relevance:
     k: int = 10
     one_per: str = "reviewer_id"
     key: Sequence[str] = ("review_id",)
+    value: ClassVar[str] = "score"
 
     def candidates(self, corpus: DataFrame) -> DataFrame:
         """Any review can be a hit."""
@@ -58,6 +60,7 @@ class Compat:
     """Each reviewer's lowest-rated review, by stars and then by `distance`, both descending."""
 
     k: int = 10
+    value: ClassVar[str] = "distance"
 
     def candidates(self, corpus: DataFrame) -> DataFrame:
         """Keep the reviews whose stars can reach the list, which no question changes."""

@@ -59,7 +59,8 @@ class TrainingSet:
             return self.model(self._fit_with_mllib(settings, rows), settings)
         solver = AlternatingSolver(self.indexed, settings.rank, settings.regularisation)
         states = solver.iterate(solver.start(settings.seed))
-        return self.model(next(islice(states, settings.iterations - 1 if rows else 0, None)), settings)
+        last = next(islice(states, settings.iterations - 1 if rows else 0, None))
+        return self.model(last, settings)
 
     def model(self, state: Iteration, settings: AlsSettings) -> "Recommender":
         """Join factors that were solved on these indexes with the dictionaries."""
@@ -175,13 +176,18 @@ class Recommender:
         return predicted.drop("reviewer_factors", "product_factors")
 
     def recommend(
-        self, reviewers: DataFrame | None = None, k: int = 10, seen: DataFrame | None = None
+        self,
+        reviewers: DataFrame | None = None,
+        k: int = 10,
+        seen: DataFrame | None = None,
+        recall: float = 1.0,
     ) -> DataFrame:
-        """The exact top `k` for all reviewers or the given ones, leaving out the `seen` pairs."""
+        """The `top_products` of all reviewers, or of each known `reviewer_id` of `reviewers`."""
         asking = self.reviewers
         if reviewers is not None:
-            asking = materialize(asking.join(reviewers, "reviewer_id", "left_semi"))
-        return top_products(asking, self.products, k, seen)
+            wanted = reviewers.select("reviewer_id").distinct()
+            asking = materialize(asking.join(wanted, "reviewer_id"))
+        return top_products(asking, self.products, k, seen, recall)
 
     def rerank(self, hits: DataFrame, k: int = 10) -> DataFrame:
         """Reorder each question's hits by the `prediction` for its `asker_id`.
@@ -199,8 +205,8 @@ class Recommender:
         """Every product with the `k` `neighbours` closest in factor space, and their `scores`."""
         vectors = _as_vectors(self.products, "asin")
         found = nearest(vectors, vectors.withColumnRenamed("asin", "neighbour"), k + 1, cosine=True)
-        listed = F.sort_array(F.collect_list(F.struct("rank", "neighbour", "score"))).alias("listed")
-        lists = without_self(found, k).groupBy("asin").agg(listed)
+        in_order = F.sort_array(F.collect_list(F.struct("rank", "neighbour", "score")))
+        lists = without_self(found, k).groupBy("asin").agg(in_order.alias("listed"))
         return self.products.join(lists, "asin", "left").select(
             *self.products.columns,
             F.coalesce("listed.neighbour", F.array()).alias("neighbours"),
@@ -213,18 +219,26 @@ class Recommender:
 
 
 def top_products(
-    reviewers: DataFrame, products: DataFrame, k: int = 10, seen: DataFrame | None = None
+    reviewers: DataFrame,
+    products: DataFrame,
+    k: int = 10,
+    seen: DataFrame | None = None,
+    recall: float = 1.0,
 ) -> DataFrame:
-    """Each reviewer's exact `k` best products under any two tables of `factors`."""
-    excluded = None if seen is None else seen.select("reviewer_id", "asin")
-    sides = _as_vectors(reviewers, "reviewer_id"), _as_vectors(products, "asin")
-    return nearest(*sides, k, excluded=excluded).select("reviewer_id", "rank", "asin", "score")
-
+    """Each reviewer's `k` best products under any two tables of `factors`, except the `seen`.
 
-def approximate_top_products(reviewers: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
-    """Like `top_products`, but each reviewer meets only the products that point their way."""
+    The lists are exact. With a `recall` below 1 they hold about that share of the true best, as
+    each reviewer then meets only the products that point their way.
+    """
     sides = _as_vectors(reviewers, "reviewer_id"), _as_vectors(products, "asin")
-    return approximate_nearest(*sides, k).select("reviewer_id", "rank", "asin", "score")
+    if recall == 1:
+        excluded = None if seen is None else seen.select("reviewer_id", "asin")
+        found = nearest(*sides, k, excluded=excluded)
+    elif seen is None:
+        found = approximate_nearest(*sides, k, recall=recall)
+    else:
+        raise ValueError("only exact lists can leave out the products that were seen")
+    return found.select("reviewer_id", "rank", "asin", "score")
 
 
 def recommend_within(

@@ -20,6 +20,7 @@ from reviewlens.operators.neighbours import approximate_nearest
 from reviewlens.operators.ordering import top_per_group
 from reviewlens.operators.ranking import Compat, Ranking, Relevance, best_rated_products
 from reviewlens.operators.tfidf import VOCABULARY_SIZE, Vocabulary, match_scores
+from reviewlens.operators.word2vec import learn_word_vectors
 from reviewlens.operators.word_vectors import WordVectors
 from reviewlens.workspace import materialize
 
@@ -37,8 +38,6 @@ def keyword_search(
     """Rank by the cosine of TF-IDF weights."""
     documents, asked = _tokenized(corpus, questions, tokenizer or _tokenizer_for(ranking))
     vocabulary = Vocabulary.fit(documents, stop_words, vocabulary_size)
-    if isinstance(ranking, Relevance):
-        return ranking.rank_scores(match_scores(documents, asked, vocabulary).drop("shared_terms"))
     candidates = ranking.candidates(documents)
     return ranking.rank_vectors(vocabulary.vectorize(asked), vocabulary.vectorize(candidates))
 
@@ -51,7 +50,7 @@ def word_vector_search(
 ) -> DataFrame:
     """Rank by the cosine of mean word vectors, learned from the corpus unless they are given."""
     documents, asked = _tokenized(corpus, questions, _tokenizer_for(ranking))
-    vectors = vectors or WordVectors.fit(documents)
+    vectors = vectors or learn_word_vectors(documents)
     return ranking.rank_vectors(
         vectors.embed(asked).select("question_id", "vector"),
         vectors.embed(ranking.candidates(documents)).select(*REVIEW_FIELDS, "vector"),
@@ -80,7 +79,7 @@ def passage_search(
     ranking: Relevance = RELEVANCE,
 ) -> DataFrame:
     """Rank reviews by their closest sentence, and add the earliest such `sentence`."""
-    passages = sentences.encode_each(corpus.select(*REVIEW_FIELDS, "text"), encoder)
+    passages = sentences.encode_each(corpus.select(*REVIEW_FIELDS, "text"), encoder, quote=True)
     return replace(ranking, key=(*ranking.key, "sentence_no")).rank_vectors(
         sentences.pool(question_texts(questions), encoder),
         passages.select(*REVIEW_FIELDS, "sentence_no", "sentence", "vector"),
@@ -91,7 +90,8 @@ def product_search(
     corpus: DataFrame, questions: DataFrame, stop_words: DataFrame, k: int = 10
 ) -> DataFrame:
     """Search each `category` as a corpus of its own for the best-rated matching products."""
-    documents = materialize(tokenize(corpus.select("category", "review_id", "asin", "overall", "text")))
+    reviews = corpus.select("category", "review_id", "asin", "overall", "text")
+    documents = materialize(tokenize(reviews))
     vocabulary = Vocabulary.fit(documents, stop_words, by=["category"])
     scores = match_scores(documents, tokenize(question_texts(questions)), vocabulary)
     return best_rated_products(scores, ["category"], k)

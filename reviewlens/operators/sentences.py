@@ -3,9 +3,10 @@
 Each operator replaces the column `text` and carries the other columns along.
 """
 
+from collections.abc import Callable
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.sentences import (
@@ -14,7 +15,6 @@ from reviewlens.functions.sentences import (
     located_sentences,
     sentence_list,
 )
-from reviewlens.functions.vectors import vector_sum
 from reviewlens.operators.encoders import SentenceEncoder
 
 Pooling = Literal["first", "mean"]
@@ -29,28 +29,32 @@ def split(texts: DataFrame, boundary: str = PUNCTUATION_BOUNDARY) -> DataFrame:
 
 
 def encode_in_order(texts: DataFrame, encoder: SentenceEncoder) -> DataFrame:
-    """One row per text, with the parallel lists `sentences` and `vectors`."""
-    return encoder.encode(texts.withColumn("sentences", sentence_list(F.col("text"))).drop("text"))
+    """One row per text, with the `vectors` of its sentences."""
+    return encoder.encode(_cut(texts, sentence_list))
 
 
-def encode_each(texts: DataFrame, encoder: SentenceEncoder) -> DataFrame:
-    """One row per `sentence`, with its `sentence_no`, `vector` and what else the encoder adds."""
+def encode_each(texts: DataFrame, encoder: SentenceEncoder, quote: bool = False) -> DataFrame:
+    """One row per sentence, with its `sentence_no`, `vector` and what else the encoder adds.
+
+    With `quote`, the `sentence` itself is there too.
+    """
     carried = texts.drop("text").columns
-    encoded = encode_in_order(texts, encoder).withColumnsRenamed(
-        {"sentences": "sentence", "vectors": "vector"}
-    )
+    cut = _cut(texts, sentence_list)
+    if quote:
+        cut = cut.withColumn("sentence", F.col("sentences"))
+    encoded = encoder.encode(cut).withColumnRenamed("vectors", "vector")
     zipped = F.arrays_zip(*encoded.drop(*carried).columns)
     numbered = F.posexplode(zipped).alias("sentence_no", "found")
     return encoded.select(*carried, numbered).select(*carried, "sentence_no", "found.*")
 
 
 def pool(texts: DataFrame, encoder: SentenceEncoder, pooling: Pooling = "first") -> DataFrame:
-    """One `vector` per text: its first sentence's, or the mean of all. Null for a blank text."""
-    carried = texts.drop("text").columns
-    if pooling == "first":
-        openings = texts.withColumn("sentences", first_sentence(F.col("text"))).drop("text")
-        return encoder.encode(openings).select(*carried, F.get("vectors", 0).alias("vector"))
-    if pooling == "mean":
-        mean = F.transform(vector_sum(F.col("vectors")), lambda sum_: sum_ / F.array_size("vectors"))
-        return encode_in_order(texts, encoder).select(*carried, mean.alias("vector"))
-    raise ValueError(f"unknown pooling {pooling!r}")
+    """One `vector` per text: its first sentence's, or the mean of all. Zero for a blank text."""
+    choices = {"first": first_sentence, "mean": sentence_list}
+    if pooling not in choices:
+        raise ValueError(f"the pooling must be one of {tuple(choices)}, not {pooling!r}")
+    return encoder.encode_mean(_cut(texts, choices[pooling]))
+
+
+def _cut(texts: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
+    return texts.withColumn("sentences", choose(F.col("text"))).drop("text")

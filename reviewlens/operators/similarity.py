@@ -10,11 +10,12 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewlens.functions.matchers import Matcher
+from reviewlens.functions.matchers import Matcher, Matches, starting_floors
 from reviewlens.operators.joins import Size, every_salt, lookup, measure
 from reviewlens.session import BLOCK_BYTES, limit, task_count
 from reviewlens.workspace import materialize
@@ -75,9 +76,10 @@ def _with_parts(
         return queries.withColumns(parts), items.withColumns(parts)
 
     is_query = F.col("_is_query")
-    sides = queries.select(*on, F.lit(True).alias("_is_query")).union(items.select(*on, F.lit(False)))
     grid = materialize(
-        sides.groupBy(*on)
+        queries.select(*on, F.lit(True).alias("_is_query"))
+        .union(items.select(*on, F.lit(False)))
+        .groupBy(*on)
         .agg(
             F.ceil(F.count_if(is_query) / query_rows).alias("_query_parts"),
             F.ceil(F.count_if(~is_query) / item_rows).alias("_item_parts"),
@@ -102,30 +104,34 @@ class _Pairing:
         return T.StructType(fields).toNullable()
 
     def scan_items(self, small_queries: DataFrame, items: DataFrame) -> DataFrame:
-        shared = items.sparkSession.sparkContext.broadcast(small_queries.toArrow().combine_chunks())
+        shared = _share(small_queries)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            floors = starting_floors(shared.value)
             for block in map(pa.table, batches):
-                yield from self._rows(self.matcher(block), shared.value, block)
+                found = self.matcher(block).match(shared.value, floors)
+                yield from self._rows(found, shared.value, block)
 
         return items.mapInArrow(scan, self.schema)
 
     def scan_queries(self, queries: DataFrame, small_items: DataFrame) -> DataFrame:
-        shared = queries.sparkSession.sparkContext.broadcast(small_items.toArrow().combine_chunks())
+        shared = _share(small_items)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             matcher = self.matcher(shared.value)
             for block in map(pa.table, batches):
-                yield from self._rows(matcher, block, shared.value)
+                found = matcher.match(block, starting_floors(block))
+                yield from self._rows(found, block, shared.value)
 
         return queries.mapInArrow(scan, self.schema)
 
     def scan_tiles(
         self, queries: DataFrame, items: DataFrame, on: Sequence[str], excluded: DataFrame | None
     ) -> DataFrame:
-        query_names, item_names = _names(self.query_fields), _names(self.item_fields)
-        queries = queries.withColumn("_query_part", F.pmod(F.xxhash64(*query_names), "_query_parts"))
-        items = items.withColumn("_item_part", F.pmod(F.xxhash64(*item_names), "_item_parts"))
+        query_part = F.pmod(F.xxhash64(*_names(self.query_fields)), "_query_parts")
+        item_part = F.pmod(F.xxhash64(*_names(self.item_fields)), "_item_parts")
+        items = items.withColumn("_item_part", item_part)
+        queries = queries.withColumn("_query_part", query_part)
         queries = queries.withColumn("_item_part", every_salt(F.col("_item_parts")))
         if excluded is not None:
             queries = _with_excluded(queries, items, excluded, [*on, "_item_part"])
@@ -135,7 +141,8 @@ class _Pairing:
             tile = pa.Table.from_batches(batches).combine_chunks()
             asking, offered = tile.filter(tile["_asks"]), tile.filter(pc.invert(tile["_asks"]))
             if len(asking) and len(offered):
-                yield from self._rows(self.matcher(offered), asking, offered)
+                found = self.matcher(offered).match(asking, starting_floors(asking))
+                yield from self._rows(found, asking, offered)
 
         keys = [*on, "_query_part", "_item_part"]
         # Tiles are small but slow, so the task count is fixed to stop Spark from merging them.
@@ -150,9 +157,9 @@ class _Pairing:
         )
 
     def _rows(
-        self, matcher: Matcher, queries: pa.Table, items: pa.Table
+        self, matches: Iterator[Matches], queries: pa.Table, items: pa.Table
     ) -> Iterator[pa.RecordBatch]:
-        for found in matcher.match(queries):
+        for found in matches:
             yield from pa.table(
                 {name: queries[name].take(found.queries) for name in _names(self.query_fields)}
                 | {name: items[name].take(found.items) for name in _names(self.item_fields)}
@@ -160,6 +167,11 @@ class _Pairing:
             ).to_batches()
 
 
+def _share(small: DataFrame) -> Broadcast:
+    """Broadcast a table that `compare` has found to be within the limit."""
+    return small.sparkSession.sparkContext.broadcast(small.toArrow().combine_chunks())
+
+
 def _with_excluded(
     queries: DataFrame, items: DataFrame, excluded: DataFrame, block: list[str]
 ) -> DataFrame:

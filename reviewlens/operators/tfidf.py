@@ -1,17 +1,22 @@
 """The keyword model: term statistics, vocabulary, postings and cosine scores.
 
 A table of *documents* has a `tokens` array. Its other columns must identify the document, and
-are carried into the results. Everything here is joins and aggregates that stay on the JVM.
+are carried into the results.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewlens.functions.text import token_counts
+from reviewlens.functions.batches import list_lengths, map_lists, owners, to_lists
+from reviewlens.functions.vectors import SPARSE_VECTOR, norm
 from reviewlens.operators.joins import Size, lookup, measure
 from reviewlens.operators.ordering import top_per_group
 from reviewlens.sources import files
@@ -20,14 +25,11 @@ from reviewlens.workspace import materialize
 VOCABULARY_SIZE = 5000
 
 
-def term_statistics(
-    documents: DataFrame, by: Sequence[str] = (), only: "Vocabulary | None" = None
-) -> DataFrame:
+def term_statistics(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count each term's `occurrences` and `df`, the documents that hold it, in one shuffle.
 
     Every document also holds the null term once, so that row's `df` is the number of documents.
-    The statistics of two corpora therefore add up row by row; see `add_statistics`. Given
-    `only`, just that vocabulary's terms are counted.
+    The statistics of two corpora therefore add up row by row; see `add_statistics`.
     """
     held_once = F.array_append(F.array_distinct("tokens"), F.lit(None).cast("string"))
     mentions = documents.select(
@@ -35,8 +37,6 @@ def term_statistics(
         F.array_size("tokens").alias("n_tokens"),
         F.posexplode(F.concat("tokens", held_once)).alias("place", "term"),
     )
-    if only is not None:
-        mentions = lookup(mentions, only.terms.select("term"), "term", "left_semi", only.size)
     is_occurrence = F.col("place") < F.col("n_tokens")
     return mentions.groupBy(*by, "term").agg(
         F.count_if(is_occurrence).alias("occurrences"), F.count_if(~is_occurrence).alias("df")
@@ -57,12 +57,13 @@ def inverse_document_frequency(n_documents: Column) -> Column:
 
 def without_stop_words(terms: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Drop the rows whose `term` is a `word` of the stop list."""
-    return terms.join(stop_words.select(F.col("word").alias("term")), "term", "left_anti")
+    return lookup(terms, stop_words.select(F.col("word").alias("term")), "term", "left_anti")
 
 
 def term_counts(documents: DataFrame) -> DataFrame:
     """One row per document and distinct token. An empty document has one with a null `term`."""
-    return documents.select(*_identity(documents), F.inline_outer(token_counts(F.col("tokens"))))
+    mentions = documents.select(*_identity(documents), F.explode_outer("tokens").alias("term"))
+    return mentions.groupBy(*mentions.columns).agg(F.count("*").alias("term_count"))
 
 
 @dataclass(frozen=True)
@@ -97,7 +98,9 @@ class Vocabulary:
         """Fit on the result of `term_statistics`, without the documents."""
         is_term = F.col("term").isNotNull()
         order = [is_term, F.desc("occurrences"), "term"]
-        leading = top_per_group(without_stop_words(statistics, stop_words), by, order, size + 1)
+        allowed = statistics.join(stop_words, F.col("term") == F.col("word"), "left_anti")
+        # The null term comes first, and has the highest `df` of all: the number of documents.
+        leading = top_per_group(allowed, by, order, size + 1)
         terms = (
             leading.withColumn("n_documents", F.max("df").over(Window.partitionBy(*by)))
             .where(is_term)
@@ -121,82 +124,94 @@ class Vocabulary:
 
     def save(self, path: str) -> None:
         """Write the terms, their weights and the corpus size to a new folder."""
-        with files.publishing(self.terms.sparkSession, path) as draft:
-            self.terms.write.parquet(draft)
+        files.publish_table(self.terms, path)
 
     @cached_property
     def size(self) -> Size:
         return measure(self.terms)
 
     def weigh(self, counts: DataFrame, how: str = "inner") -> DataFrame:
-        """Add `term_index` and `weight` to rows of `term` and `term_count`.
+        """Add the `weight` of each `term_count`, and the missing one of `term` and `term_index`.
 
         Unknown terms vanish, or get nulls if `how` is "left". Rows that name no corpus are
         weighed once in each.
         """
-        keys = [*(name for name in self.by if name in counts.columns), "term"]
         weights = self.terms.select(*self.by, "term", "term_index", "idf")
+        keys = [name for name in weights.columns if name in counts.columns]
         known = lookup(counts, weights, keys, how, self.size)
         return known.withColumn("weight", F.col("term_count") * F.col("idf")).drop("idf")
 
-    def postings(self, documents: DataFrame) -> DataFrame:
-        """One row per document and term, with the `norm` of the document's weights."""
-        entry = F.struct("term", "term_index", "term_count", "weight")
-        identity = list(dict.fromkeys([*_identity(documents), *self.by]))
-        gathered = (
-            self.weigh(term_counts(documents))
-            .groupBy(*identity)
-            .agg(F.collect_list(entry).alias("entries"), _norm().alias("norm"))
-        )
-        return gathered.select(*identity, F.inline("entries"), "norm")
-
     def vectorize(self, documents: DataFrame) -> DataFrame:
         """Replace `tokens` by a sparse `vector` of weights, keeping every document."""
-        weighed = self.weigh(term_counts(documents), "left")
-        return self.gather_vectors(weighed, _identity(documents))
+        return self._count_and_weigh(documents).drop("counts")
+
+    def postings(self, documents: DataFrame) -> DataFrame:
+        """One row per document and term, with its `weight` and the `norm` of all the weights."""
+        vectors = self._count_and_weigh(documents).withColumn("norm", norm(F.col("vector.values")))
+        entries = F.inline(F.arrays_zip("vector.indices", "counts"))
+        return self.weigh(
+            vectors.select(*_identity(documents), "norm", entries.alias("term_index", "term_count"))
+        )
 
     def gather_vectors(self, weighed: DataFrame, identity: Sequence[str]) -> DataFrame:
-        """Pack each document's rows into a sparse `vector`, no longer than the vocabulary."""
-        entry = F.when(F.col("weight") > 0, F.struct("term_index", "weight"))
-        entries = F.sort_array(F.collect_list(entry)).alias("entries")
+        """Pack each document's rows, no more than there are terms, into `vector` and `counts`."""
+        entry = F.when(F.col("weight").isNotNull(), F.struct("term_index", "term_count", "weight"))
+        entries = F.sort_array(F.collect_list(entry))
         vector = F.struct(
             F.lit(self.size.rows).alias("width"),
-            F.col("entries.term_index").alias("indices"),
-            F.col("entries.weight").alias("values"),
+            entries["term_index"].alias("indices"),
+            entries["weight"].alias("values"),
+        )
+        counts = entries["term_count"].alias("counts")
+        return weighed.groupBy(*identity).agg(vector.alias("vector"), counts)
+
+    def _count_and_weigh(self, documents: DataFrame) -> DataFrame:
+        """With the terms broadcast the documents stay where they lie; a join must regroup them."""
+        if not self.size.fits_broadcast(documents.sparkSession):
+            weighed = self.weigh(term_counts(documents), "left")
+            return self.gather_vectors(weighed, _identity(documents))
+        shared = self._shared
+        return map_lists(
+            documents.withColumn("corpus", self._corpus) if self.by else documents,
+            ["tokens", "corpus"],
+            f"vector {SPARSE_VECTOR}, counts array<bigint>",
+            lambda: partial(_weigh_tokens, shared.value),
         )
-        return weighed.groupBy(*identity).agg(entries).select(*identity, vector.alias("vector"))
 
+    @property
+    def _corpus(self) -> Column:
+        return F.to_json(F.struct(*self.by)) if self.by else F.lit("")
+
+    @cached_property
+    def _shared(self) -> Broadcast:
+        terms = self.terms.select(F.concat(self._corpus, "term").alias("key"), "term_index", "idf")
+        return terms.sparkSession.sparkContext.broadcast(terms.toArrow().combine_chunks())
 
-def match_scores(documents: DataFrame, questions: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The cosine `score` and `shared_terms` of every question and document that share a term.
 
-    The one shuffle of the corpus carries a row per document: its norm, and its weights for just
-    the terms that some question asks for.
+def shared_terms(documents: DataFrame, questions: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each weighted `term` that a question shares with a document, and its part of their cosine.
+
+    Postings are joined on the term, so documents without an asked term produce no rows.
     """
-    term = [*vocabulary.by, "term_index"]
-    document, question = _identity(documents), _identity(questions)
+    question = [*_identity(questions), *vocabulary.by]
+    weight = F.col("weight")
+    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*question)))
     asked = materialize(
-        vocabulary.postings(questions)
-        .where(F.col("weight") > 0)
-        .select(*question, *term, (F.col("weight") / F.col("norm")).alias("asked_weight"))
-    )
-    asked_size = measure(asked)
-
-    wanted = asked.select(*term, F.lit(True).alias("wanted")).distinct()
-    postings = lookup(vocabulary.weigh(term_counts(documents)), wanted, term, "left", asked_size)
-    entry = F.when(F.col("wanted"), F.struct("term_index", "weight"))
-    offered = (
-        postings.groupBy(*document)
-        .agg(F.collect_list(entry).alias("entries"), _norm().alias("norm"))
-        .select(*document, "norm", F.inline("entries"))
+        vocabulary.weigh(term_counts(questions))
+        .where(weight > 0)
+        .select(*question, "term_index", (weight / length).alias("asked_weight"))
     )
+    offered = vocabulary.postings(documents)
+    pairs = lookup(offered, asked, [name for name in asked.columns if name in offered.columns])
+    return pairs.withColumn("contribution", weight / F.col("norm") * F.col("asked_weight"))
+
+
+def match_scores(documents: DataFrame, questions: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The cosine `score` and `shared_terms` of every question and document that share a term."""
     return (
-        lookup(offered, asked, term, size=asked_size)
-        .groupBy(*document, *question)
-        .agg(
-            F.count("*").cast("int").alias("shared_terms"),
-            F.sum(F.col("weight") / F.col("norm") * F.col("asked_weight")).alias("score"),
-        )
+        shared_terms(documents, questions, vocabulary)
+        .groupBy(*_identity(documents), *_identity(questions))
+        .agg(F.count("*").cast("int").alias("shared_terms"), F.sum("contribution").alias("score"))
     )
 
 
@@ -216,5 +231,18 @@ def _identity(documents: DataFrame) -> list[str]:
     return [name for name in documents.columns if name != "tokens"]
 
 
-def _norm() -> Column:
-    return F.sqrt(F.sum(F.col("weight") * F.col("weight")))
+def _weigh_tokens(terms: pa.Table, documents: pa.RecordBatch) -> dict[str, pa.Array]:
+    keys, holders = documents["tokens"].flatten(), owners(list_lengths(documents["tokens"]))
+    if "corpus" in documents.column_names:
+        keys = pc.binary_join_element_wise(documents["corpus"].take(holders), keys, "")
+    places = pc.index_in(keys, terms["key"]).fill_null(-1).to_numpy()
+    entries, counts = np.unique((holders * len(terms) + places)[places >= 0], return_counts=True)
+    holders, places = np.divmod(entries, len(terms))
+    lengths = np.bincount(holders, minlength=len(documents))
+    vector = {
+        "width": np.full(len(documents), len(terms), np.int32),
+        "indices": to_lists(terms["term_index"].to_numpy()[places], lengths),
+        "values": to_lists(counts * terms["idf"].to_numpy()[places], lengths),
+    }
+    vectors = pa.record_batch(vector).to_struct_array()
+    return {"vector": vectors, "counts": to_lists(counts, lengths)}

@@ -1,89 +1,54 @@
-"""Word vectors: learning them from a corpus, and averaging them over texts."""
+"""A table of word vectors, and its averages over texts."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from reviewlens.functions.hashing import seeded_vector
-from reviewlens.functions.vectors import list_lengths, matrix_to_lists, to_lists
+from reviewlens.functions.batches import (
+    BatchFunction,
+    list_lengths,
+    map_lists,
+    matrix_to_lists,
+    owners,
+)
+from reviewlens.functions.vectors import sum_runs
 from reviewlens.operators.joins import Size, lookup, measure, row_bytes
 from reviewlens.operators.neighbours import nearest, without_self
 from reviewlens.session import BROADCAST_BYTES, limit
 from reviewlens.sources import files
 from reviewlens.workspace import materialize
 
-AVERAGE = T.StructType(
-    [
-        T.StructField("n_tokens", T.IntegerType()),
-        T.StructField("known_tokens", T.IntegerType()),
-        T.StructField("vector", T.ArrayType(T.DoubleType())),
-    ]
-)
-
-# MLlib cuts longer texts into pieces that do not see each other.
-_LONGEST_TEXT = 1 << 20
-# Each training task returns a whole copy of the model, so it should have many tokens to read.
-_MIN_TOKENS_PER_TASK = 50_000
-_MAX_TOKENS_PER_TASK = 200_000_000
-_BAGS_PER_BATCH = 8192
 _NO_COUNT = (1 << 31) - 1
 
 
+class BagSums(NamedTuple):
+    """The bags of tokens of some rows: how many each row has, and the totals of each bag."""
+
+    bags_per_row: np.ndarray
+    n_tokens: np.ndarray
+    known_tokens: np.ndarray
+    sums: np.ndarray
+
+    def means(self, count_unknown: bool = False) -> np.ndarray:
+        """Each bag's mean vector. Unknown tokens are ignored, or count as zero vectors."""
+        counts = self.n_tokens if count_unknown else self.known_tokens
+        return self.sums / np.maximum(counts, 1)[:, None]
+
+
 @dataclass(frozen=True)
 class WordVectors:
-    """A `table` with one `vector` per `token`, learned here or supplied."""
+    """A `table` with one `vector` per `token`, learned from a corpus or supplied."""
 
     table: DataFrame
 
-    @classmethod
-    def fit(
-        cls, documents: DataFrame, width: int = 100, window: int = 5, seed: int = 42
-    ) -> "WordVectors":
-        """Learn a vector for every token by one pass of skip-gram, and count its `occurrences`.
-
-        Each task trains a copy of the model on its share of the documents, and the copies are
-        averaged. If the vocabulary is too large to copy, the frequent tokens are trained and
-        each rarer one gets the mean vector of the words around it.
-        """
-        spark = documents.sparkSession
-        words = documents.select(F.explode("tokens").alias("token"))
-        counts = materialize(words.groupBy("token").agg(F.count("*").alias("occurrences")))
-        untrained = counts.withColumn(
-            "vector", seeded_vector("token", width, seed, -0.5 / width, 0.5 / width)
-        ).withColumn("vector", F.col("vector").cast("array<float>"))
-        cut = _FrequencyCut.of(counts.withColumn("bytes", row_bytes(counts.schema) + 16 + 4 * width))
-        if cut.min_count == _NO_COUNT:
-            return cls(untrained)
-
-        tasks = min(spark.sparkContext.defaultParallelism, cut.total // _MIN_TOKENS_PER_TASK)
-        model = Word2Vec(
-            inputCol="tokens",
-            vectorSize=width,
-            windowSize=window,
-            minCount=cut.min_count,
-            maxSentenceLength=_LONGEST_TEXT,
-            numPartitions=max(1, tasks, cut.total // _MAX_TOKENS_PER_TASK),
-            seed=seed,
-        ).fit(documents)
-        learned = model.getVectors().select(
-            F.col("word").alias("token"), vector_to_array(F.col("vector"), "float32").alias("vector")
-        )
-        trained = cls(materialize(counts.join(learned, "token")))
-        if cut.keeps_all:
-            return trained
-        rare = untrained.where(F.col("occurrences") < cut.min_count)
-        return cls(materialize(trained.table.union(trained._infer(rare, documents, width, window))))
-
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "WordVectors":
         """Read vectors written by `save`."""
@@ -91,42 +56,39 @@ class WordVectors:
 
     def save(self, path: str) -> None:
         """Write the table to a new folder."""
-        with files.publishing(self.table.sparkSession, path) as draft:
-            self.table.write.parquet(draft)
+        files.publish_table(self.table, path)
 
     def embed(self, documents: DataFrame, count_unknown: bool = False) -> DataFrame:
         """Replace `tokens` by `n_tokens`, `known_tokens` and their mean `vector`."""
+
+        def columns(bags: BagSums) -> dict[str, pa.Array]:
+            vectors = matrix_to_lists(bags.means(count_unknown))
+            return {"n_tokens": bags.n_tokens, "known_tokens": bags.known_tokens, "vector": vectors}
+
         bagged = documents.withColumn("bags", F.array("tokens")).drop("tokens")
-        averaged = self.average(bagged, count_unknown)
-        return averaged.select("*", F.inline_outer("averages")).drop("averages")
+        return self.add_up(bagged, "n_tokens int, known_tokens int, vector array<double>", columns)
 
-    def average(self, frame: DataFrame, count_unknown: bool = False) -> DataFrame:
-        """Replace `bags`, a list of token lists, by `averages`: an `AVERAGE` for each bag.
+    def add_up(
+        self, frame: DataFrame, outputs: str, columns: Callable[[BagSums], Mapping[str, pa.Array]]
+    ) -> DataFrame:
+        """Replace `bags`, a list of token lists, by the `outputs` that `columns` makes of its sums.
 
-        Unknown tokens are ignored, or with `count_unknown` count as zero vectors. A table that
-        fits is broadcast. Of a larger one only the tokens most used in `frame` are, and a join
-        brings each row the vectors of its other tokens.
+        A table that fits is broadcast. Of a larger one only the tokens most used in `frame` are,
+        and a join brings each row the vectors of its other tokens.
         """
         if self._size.fits_broadcast(frame.sparkSession):
             shared = self._whole
         else:
             frame, shared = self._fetch_rare(frame)
-        carried = [field for field in frame.schema if field.name not in ("bags", "_rare")]
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            lexicon = _Lexicon(**shared.value)
-            for batch in batches:
-                for rows in _slices_by_bags(batch):
-                    averages = _averages(rows, lexicon, count_unknown)
-                    kept = {field.name: rows[field.name] for field in carried}
-                    yield pa.record_batch(kept | {"averages": averages})
+        def start() -> BatchFunction:
+            return lambda rows: columns(_sum_bags(rows, *shared.value))
 
-        schema = T.StructType([*carried, T.StructField("averages", T.ArrayType(AVERAGE))])
-        return frame.mapInArrow(run, schema)
+        return map_lists(frame, ["bags", "_rare"], outputs, start)
 
     def similar_words(self, words: DataFrame, k: int = 10) -> DataFrame:
         """For each known `token` of `words`, the `k` other tokens with the highest cosine."""
-        asked = materialize(self._vectors.join(words.select("token"), "token", "left_semi"))
+        asked = materialize(self._vectors.join(words.select("token").distinct(), "token"))
         offered = self._vectors.withColumnRenamed("token", "neighbour")
         found = without_self(nearest(asked, offered, k + 1, cosine=True), k)
         return found.withColumn("score", F.greatest(F.least("score", F.lit(1.0)), F.lit(-1.0)))
@@ -141,40 +103,26 @@ class WordVectors:
 
     @cached_property
     def _whole(self) -> Broadcast:
-        return self._share(_Lexicon.of(self._vectors.toArrow()))
-
-    def _share(self, lexicon: "_Lexicon") -> Broadcast:
-        return self.table.sparkSession.sparkContext.broadcast(vars(lexicon))
+        return self.table.sparkSession.sparkContext.broadcast(_unpack(self._vectors.toArrow()))
 
     def _fetch_rare(self, frame: DataFrame) -> tuple[DataFrame, Broadcast]:
         rows = materialize(frame.withColumn("_row", F.monotonically_increasing_id()))
         used = rows.select("_row", F.explode(F.array_distinct(F.flatten("bags"))).alias("token"))
         demand = used.groupBy("token").agg(F.count("*").alias("occurrences"))
         needed = materialize(demand.join(self._vectors, "token"))
-        cut = _FrequencyCut.of(needed.withColumn("bytes", row_bytes(needed.schema)))
+        cut = FrequencyCut.of(needed, row_bytes(needed.schema))
         is_common = F.col("occurrences") >= cut.min_count
 
         fetched = lookup(used, needed.where(~is_common).drop("occurrences"), "token")
-        rare = fetched.groupBy("_row").agg(F.collect_list(F.struct("token", "vector")).alias("_rare"))
+        entries = F.collect_list(F.struct("token", "vector")).alias("_rare")
+        supplied = rows.join(fetched.groupBy("_row").agg(entries), "_row", "left").drop("_row")
         width = self._vectors.select(F.array_size("vector")).first()[0]
-        common = _Lexicon.of(needed.where(is_common).toArrow(), width)
-        return rows.join(rare, "_row", "left").drop("_row"), self._share(common)
-
-    def _infer(self, rare: DataFrame, documents: DataFrame, width: int, window: int) -> DataFrame:
-        """Move each rare token from its starting vector by the mean vector of its contexts."""
-        start = F.greatest(F.col("place") - window, F.lit(0))
-        around = F.slice("tokens", start + 1, F.col("place") + window + 1 - start)
-        mentions = documents.select("tokens", F.posexplode("tokens").alias("place", "token"))
-        known = self.table.select("token")
-        contexts = lookup(mentions, known, "token", "left_anti").select("token", around.alias("tokens"))
-        mean = F.array(*(F.avg(F.get("vector", at)) for at in range(width)))
-        means = self.embed(contexts).groupBy("token").agg(mean.alias("mean"))
-        moved = F.zip_with("vector", "mean", lambda own, shift: (own + shift).cast("float"))
-        return rare.join(means, "token").select("token", "occurrences", moved.alias("vector"))
+        common = _unpack(needed.where(is_common).toArrow(), width)
+        return supplied, frame.sparkSession.sparkContext.broadcast(common)
 
 
 @dataclass(frozen=True)
-class _FrequencyCut:
+class FrequencyCut:
     """The count from which on all tokens together still fit in one broadcast."""
 
     min_count: int
@@ -182,64 +130,43 @@ class _FrequencyCut:
     total: int
 
     @classmethod
-    def of(cls, tokens: DataFrame) -> "_FrequencyCut":
-        """Decide from `occurrences` and `bytes`, by way of a histogram of at most 512 bars."""
+    def of(cls, tokens: DataFrame, size: Column) -> "FrequencyCut":
+        """Decide from `occurrences` and each row's `size`, by a histogram of at most 512 bars."""
         bars = (
             tokens.groupBy(F.floor(8 * F.log2("occurrences")).alias("bar"))
-            .agg(F.min("occurrences"), F.sum("occurrences"), F.sum("bytes"))
+            .agg(F.min("occurrences"), F.sum("occurrences"), F.sum(size))
             .drop("bar")
             .collect()
         )
         room, min_count = limit(tokens.sparkSession, BROADCAST_BYTES), _NO_COUNT
-        for lowest, _, size in sorted(bars, reverse=True):
-            room -= size
+        for lowest, _, bar_bytes in sorted(bars, reverse=True):
+            room -= bar_bytes
             if room >= 0:
                 min_count = min(min_count, lowest)
         return cls(min_count, room >= 0, sum(total for _, total, _ in bars))
 
+    @property
+    def keeps_none(self) -> bool:
+        return self.min_count == _NO_COUNT
 
-@dataclass(frozen=True)
-class _Lexicon:
-    """Word vectors inside a task, stored one dimension per row."""
 
-    tokens: pa.Array
-    dimensions: np.ndarray
+def _unpack(table: pa.Table, width: int = 0) -> tuple[pa.Array, np.ndarray]:
+    """The tokens of `table`, and their vectors as the rows of a matrix."""
+    numbers = table["vector"].combine_chunks().flatten().to_numpy()
+    return table["token"].combine_chunks(), numbers.reshape(len(table), -1 if len(table) else width)
 
-    @classmethod
-    def of(cls, table: pa.Table, width: int = 0) -> "_Lexicon":
-        numbers = table["vector"].combine_chunks().flatten().to_numpy()
-        matrix = numbers.reshape(len(table), -1 if len(table) else width)
-        return cls(table["token"].combine_chunks(), np.ascontiguousarray(matrix.T))
-
-    def add_up(self, bags: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """Each bag's number of known tokens, and the double-precision sum of their vectors."""
-        places = pc.index_in(bags.flatten(), self.tokens).fill_null(-1).to_numpy()
-        owners = np.repeat(np.arange(len(bags)), list_lengths(bags))[places >= 0]
-        places = places[places >= 0].astype(np.intp)
-        known = np.bincount(owners, minlength=len(bags))
-        starts = (np.cumsum(known) - known)[known > 0]
-        sums = np.zeros((len(bags), len(self.dimensions)))
-        if len(places):
-            totals = [np.add.reduceat(row[places], starts, dtype=float) for row in self.dimensions]
-            sums[known > 0] = np.transpose(totals)
-        return known, sums
-
-
-def _averages(rows: pa.RecordBatch, lexicon: _Lexicon, count_unknown: bool) -> pa.ListArray:
-    bags = rows["bags"].flatten()
-    known, sums = lexicon.add_up(bags)
-    if "_rare" in rows.column_names:
-        rare = _Lexicon.of(pa.Table.from_struct_array(rows["_rare"].flatten()), sums.shape[1])
-        rare_known, rare_sums = rare.add_up(bags)
-        known, sums = known + rare_known, sums + rare_sums
-    lengths = list_lengths(bags)
-    means = sums / np.maximum(lengths if count_unknown else known, 1)[:, None]
-    columns = [lengths.astype(np.int32), known.astype(np.int32), matrix_to_lists(means)]
-    return to_lists(pa.StructArray.from_arrays(columns, AVERAGE.names), list_lengths(rows["bags"]))
 
+def _sum_bags(rows: pa.RecordBatch, tokens: pa.Array, matrix: np.ndarray) -> BagSums:
+    sources = [(tokens, matrix)]
+    if "_rare" in rows.column_names:
+        rare = pa.Table.from_struct_array(rows["_rare"].flatten())
+        sources.append(_unpack(rare, matrix.shape[1]))
 
-def _slices_by_bags(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that rows with many bags cannot blow up the size of the result."""
-    shares = np.cumsum(list_lengths(batch["bags"])) // _BAGS_PER_BATCH
-    starts, lengths = np.unique(shares, return_index=True, return_counts=True)[1:]
-    return (batch.slice(start, length) for start, length in zip(starts, lengths, strict=True))
+    bags = rows["bags"].flatten()
+    lengths = list_lengths(bags)
+    known, sums = 0, 0
+    for names, vectors in sources:
+        places = pc.index_in(bags.flatten(), names).fill_null(-1).to_numpy()
+        found = np.bincount(owners(lengths)[places >= 0], minlength=len(bags))
+        known, sums = known + found, sums + sum_runs(vectors, places[places >= 0], found)
+    return BagSums(list_lengths(rows["bags"]), np.int32(lengths), np.int32(known), sums)

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from reviewlens.functions.sentences import READER_BOUNDARY
 from reviewlens.operators import sentences
 from reviewlens.operators.corpus import prepare, tokenize
-from reviewlens.operators.encoders import SentenceEncoder, TokenTableEncoder
+from reviewlens.operators.encoders import SentenceEncoder
 from reviewlens.operators.ranking import cosine_distances
 from reviewlens.operators.search import question_texts
+from reviewlens.operators.word2vec import learn_word_vectors
 from reviewlens.operators.word_vectors import WordVectors
+from reviewlens.plans.inputs import supplied_encoder
 from reviewlens.sources.tables import Tables
 from reviewlens.workspace import materialize, scratch_path
 
@@ -25,7 +27,8 @@ def word2vec_similar_words(spark: SparkSession, folder: str) -> DataFrame:
     """Suggest ten related words for each word of the questions."""
     tables = Tables(spark, folder)
     asked = tokenize(question_texts(tables.read("questions")))
-    similar = _learned_vectors(tables).similar_words(asked.select(F.explode("tokens").alias("token")))
+    words = asked.select(F.explode("tokens").alias("token"))
+    similar = _learned_vectors(tables).similar_words(words)
     return similar.select("token", "rank", "neighbour", "score")
 
 
@@ -57,8 +60,7 @@ def embed_sentences(
 ) -> DataFrame:
     """Encode every sentence of every review, by default with the supplied token table."""
     tables = Tables(spark, folder)
-    encoded = sentences.encode_each(_texts(tables), encoder or supplied_encoder(tables))
-    return encoded.select(*encoded.drop("sentence", "vector").columns, "vector")
+    return sentences.encode_each(_texts(tables), encoder or supplied_encoder(tables))
 
 
 def collect_sentence_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,14 +78,9 @@ def cosine_first_sentence(spark: SparkSession, folder: str) -> DataFrame:
     return cosine_distances(asked, sentences.pool(_texts(tables), encoder))
 
 
-def supplied_encoder(tables: Tables) -> SentenceEncoder:
-    """The sentence encoder whose weights lie beside the reviews."""
-    return TokenTableEncoder(tables.read("encoder_tokens"))
-
-
 def _texts(tables: Tables) -> DataFrame:
     return prepare(tables.read_spread("reviews")).select("review_id", "text")
 
 
 def _learned_vectors(tables: Tables) -> WordVectors:
-    return WordVectors.fit(materialize(tokenize(_texts(tables).select("text"))))
+    return learn_word_vectors(materialize(tokenize(_texts(tables).select("text"))))

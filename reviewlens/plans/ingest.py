@@ -38,4 +38,5 @@ def merge_review_dump(spark: SparkSession, folder: str, output: str | None = Non
 def combine_rating_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Build one training table from review stars and rating files, with each pair's latest."""
     tables = Tables(spark, folder)
-    return combine_ratings(tables.read("reviews"), valid_ratings(tables.read_spread("rating_lines")))
+    ratings = valid_ratings(tables.read_spread("rating_lines"))
+    return combine_ratings(tables.read("reviews"), ratings)

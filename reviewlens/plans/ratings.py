@@ -7,19 +7,14 @@ from pyspark.sql import functions as F
 
 from reviewlens.jobs.refresh import DictionaryStore
 from reviewlens.operators import evaluation, graph
-from reviewlens.operators.corpus import prepare, ratings_of
 from reviewlens.operators.dictionaries import INDEX_COLUMN, IdDictionaries
 from reviewlens.operators.sampling import split
+from reviewlens.plans.inputs import review_ratings
 from reviewlens.sources.ratings import valid_ratings
 from reviewlens.sources.tables import Tables
 from reviewlens.workspace import materialize, scratch_path
 
 
-def review_ratings(spark: SparkSession, folder: str, *extra: str) -> DataFrame:
-    """The reviews that have text, both ids and stars."""
-    return ratings_of(prepare(Tables(spark, folder).read("reviews")), *extra)
-
-
 def encode_ids(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Index every rating's ids and save the dictionaries. The ids shown are decoded from them."""
     ratings = review_ratings(spark, folder)
@@ -51,7 +46,8 @@ def split_train_test(
 
 def cold_start_report(spark: SparkSession, folder: str) -> DataFrame:
     """Count the test ratings that no model can score, as training never saw one of their ids."""
-    return evaluation.cold_start_counts(materialize(split(review_ratings(spark, folder, "category"))))
+    ratings = split(review_ratings(spark, folder, "category"))
+    return evaluation.cold_start_counts(materialize(ratings))
 
 
 def eval_rmse(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +59,7 @@ def eval_rmse(spark: SparkSession, folder: str) -> DataFrame:
 def five_core_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Reduce the reviews to where every reviewer and every product has five partners."""
     reviews = Tables(spark, folder).read("reviews").select("review_id", "reviewer_id", "asin")
-    return graph.dense_core(reviews, 5).select(*reviews.columns, "reviewer_degree", "product_degree")
+    return graph.dense_core(reviews, 5)
 
 
 def rating_graph_components(spark: SparkSession, folder: str) -> DataFrame:

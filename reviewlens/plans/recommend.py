@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators.recommender import Recommender, recommend_within
-from reviewlens.plans.ratings import review_ratings
+from reviewlens.plans.inputs import review_ratings
 from reviewlens.sources.exports import write_lists
 from reviewlens.sources.tables import Tables
 from reviewlens.workspace import scratch_path

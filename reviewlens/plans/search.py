@@ -9,13 +9,13 @@ from reviewlens.functions.text import unicode_tokens
 from reviewlens.jobs import search as jobs
 from reviewlens.jobs.search import BERT, TFIDF, WORD2VEC, Searcher
 from reviewlens.operators import search
-from reviewlens.operators.corpus import prepare, ratings_of, tokenize
+from reviewlens.operators.corpus import prepare, tokenize
 from reviewlens.operators.encoders import SentenceEncoder
 from reviewlens.operators.ranking import Compat, Ranking, Relevance
 from reviewlens.operators.recommender import Recommender
 from reviewlens.operators.search import RELEVANCE
-from reviewlens.operators.tfidf import Vocabulary, match_scores
-from reviewlens.plans.embeddings import supplied_encoder
+from reviewlens.operators.tfidf import Vocabulary
+from reviewlens.plans.inputs import distinct_requests, review_ratings, supplied_encoder
 from reviewlens.sources.dumps import records
 from reviewlens.sources.tables import Tables
 from reviewlens.workspace import materialize, run_together, scratch_path
@@ -67,7 +67,8 @@ def search_tfidf_unicode(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     corpus, questions = _corpus_and_questions(tables)
     whole = corpus.withColumn("text", F.col("review"))
-    hits = search.keyword_search(whole, questions, tables.read("stop_words"), tokenizer=unicode_tokens)
+    stop_words = tables.read("stop_words")
+    hits = search.keyword_search(whole, questions, stop_words, tokenizer=unicode_tokens)
     return hits.select(*_BRIEF_HIT)
 
 
@@ -99,7 +100,7 @@ def search_best_sentence(spark: SparkSession, folder: str) -> DataFrame:
 def approx_search_sentences(spark: SparkSession, folder: str) -> DataFrame:
     """Answer the whole request log with near-best first-sentence matches."""
     tables = Tables(spark, folder)
-    requests = tables.read("search_requests").select("request_id", "question").distinct()
+    requests = distinct_requests(tables)
     corpus = prepare(tables.read_spread("reviews"))
     hits = search.approximate_sentence_search(corpus, requests, supplied_encoder(tables))
     return hits.select("request_id", "rank", "review_id", "score")
@@ -116,9 +117,9 @@ def search_dump_with_saved_model(
 
     record = ("file_name", "line_no", "asin", "overall", "reviewer_id")
     delivered = tokenize(prepare(records(tables.read_spread("dump_lines"))).select(*record, "text"))
-    asked = tokenize(search.question_texts(questions))
-    scores = match_scores(delivered, asked, Vocabulary.load(spark, output))
-    hits = Relevance(key=("file_name", "line_no")).rank_scores(scores)
+    saved = Vocabulary.load(spark, output)
+    asked = saved.vectorize(tokenize(search.question_texts(questions)))
+    hits = Relevance(key=("file_name", "line_no")).rank_vectors(asked, saved.vectorize(delivered))
     return hits.select("question_id", "rank", *record, "score")
 
 
@@ -141,7 +142,7 @@ def personalize_search(spark: SparkSession, folder: str) -> DataFrame:
         hits = search.keyword_search(corpus, questions, tables.read("stop_words"))
         return materialize(hits.join(questions.select("question_id", "asker_id"), "question_id"))
 
-    train = partial(Recommender.fit, ratings_of(prepare(tables.read("reviews"))))
+    train = partial(Recommender.fit, review_ratings(spark, folder))
     hits, model = run_together(spark, [find, train])
     return model.rerank(hits).select(
         "question_id", "review_id", "asker_id", "asin", "score", "search_rank", "prediction", "rank"

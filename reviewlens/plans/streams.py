@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators.corpus import prepare
 from reviewlens.operators.keyword_index import KeywordIndex
-from reviewlens.plans.embeddings import supplied_encoder
-from reviewlens.plans.ratings import review_ratings
+from reviewlens.plans.inputs import review_ratings, supplied_encoder
 from reviewlens.sources import files
 from reviewlens.sources.tables import Tables
 from reviewlens.streaming.ingest import DumpIngest, LatestRatings
@@ -64,5 +63,6 @@ def stream_answer_requests(
 
 def stream_rmse_by_month(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Fit a model on the reviews once, then track its error on arriving ratings by month."""
-    job = ErrorMonitor.set_up(review_ratings(spark, folder), output or scratch_path(spark, "errors"))
+    output = output or scratch_path(spark, "errors")
+    job = ErrorMonitor.set_up(review_ratings(spark, folder), output)
     return job.catch_up(Tables(spark, folder).stream("rating_lines"))

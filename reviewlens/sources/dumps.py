@@ -95,7 +95,9 @@ def _require_single_arrays(spark: SparkSession, path: str) -> None:
     step = F.col("mark").isin("[", "{").cast("int") - F.col("mark").isin("]", "}").cast("int")
     so_far = Window.partitionBy("part").orderBy("start", "serial", "place")
     outermost = marked.withColumn("depth", F.sum(step).over(so_far) - step).where("depth <= 0")
-    single = outermost.groupBy("part").agg(((F.count("*") == 1) & (F.min("mark") == "[")).alias("ok"))
+    is_one_array = (F.count("*") == 1) & (F.min("mark") == "[")
+    single = outermost.groupBy("part").agg(is_one_array.alias("ok"))
     good, example = single.agg(F.count_if("ok"), F.min(F.when(~F.col("ok"), F.col("part")))).first()
     if bad := len(text.inputFiles()) - good:
-        raise ValueError(f"{bad} file(s) are not one JSON array, such as {example or 'an empty one'}")
+        example = example or "an empty one"
+        raise ValueError(f"{bad} file(s) are not one JSON array, such as {example}")

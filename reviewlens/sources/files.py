@@ -10,7 +10,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -60,13 +60,19 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a hidden path to write to, and rename it to `path` if the block succeeds."""
     require_new(spark, path)
     system, location = _locate(spark, path)
-    draft = f"{location.getParent().toString()}/_drafts/{uuid.uuid4().hex}"
+    draft = f"{location.getParent().toString()}/_draft-{uuid.uuid4().hex}"
     yield draft
     require_new(spark, path)
     if not system.rename(_locate(spark, draft)[1], location):
         raise OSError(f"could not rename {draft} to {path}")
 
 
+def publish_table(frame: DataFrame, path: str) -> None:
+    """Write `frame` as a new Parquet table that appears only once it is complete."""
+    with publishing(frame.sparkSession, path) as draft:
+        frame.write.parquet(draft)
+
+
 def write_json(spark: SparkSession, path: str, content: Mapping[str, Any]) -> None:
     """Write a small new JSON file, such as a model's settings."""
     system, location = _locate(spark, path)

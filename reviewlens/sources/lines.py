@@ -18,7 +18,7 @@ from reviewlens.workspace import materialize
 class Listing:
     """What the names and sizes of some input files tell, without reading them."""
 
-    n_files: int
+    total_bytes: int
     largest_gzip: int
     fingerprint: int
 
@@ -26,7 +26,7 @@ class Listing:
     def of(cls, spark: SparkSession, path: str) -> "Listing":
         listed = reader(spark).format("binaryFile").load(path)
         summary = listed.agg(
-            F.count("*"),
+            F.sum("length"),
             F.max(F.when(F.col("path").endswith(".gz"), F.col("length"))),
             F.bit_xor(F.xxhash64("path", "length")),
         )
@@ -83,10 +83,10 @@ def position() -> list[Column]:
 
 
 def _scan(spark: SparkSession, path: str, *extra: Column) -> DataFrame:
-    """One task must unzip a gzip file, but the lines of few or huge files are parsed by many."""
+    """One task must unzip a gzip file, but the lines of an outsized one are parsed by many."""
     lines = reader(spark).text(path).select(file_name(), F.col("value").alias("line"), *extra)
     listing = Listing.of(spark, path)
     cores = spark.sparkContext.defaultParallelism
-    if listing.largest_gzip > SPLIT_BYTES or (listing.largest_gzip and listing.n_files < cores):
+    if listing.largest_gzip > min(SPLIT_BYTES, 2 * listing.total_bytes / cores):
         return lines.repartition(max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     return lines

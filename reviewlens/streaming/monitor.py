@@ -49,11 +49,12 @@ class ErrorMonitor(MergingStreamJob):
 
     def _reduce(self, batch: DataFrame) -> DataFrame:
         is_scored = F.col("prediction").isNotNull()
+        baseline = F.when(is_scored, F.lit(self._mean).cast("double"))
         return self._model.predict(valid_ratings(batch), keep_unknown=True).select(
             _month(F.col("unix_time")).alias("rating_month"),
             F.lit(1).alias("n_ratings"),
             is_scored.cast("int").alias("n_scored"),
-            F.when(is_scored, F.pow(F.col("rating") - F.lit(self._mean), 2)).alias("baseline_error"),
+            F.pow(F.col("rating") - baseline, 2).alias("baseline_error"),
             F.pow(F.col("rating") - F.col("prediction"), 2).alias("model_error"),
         )
 
