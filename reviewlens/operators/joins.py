@@ -14,6 +14,7 @@ from reviewlens.workspace import materialize
 _SAMPLED_ROWS_PER_TASK = 200
 # Only the heaviest keys are salted, which bounds the broadcast; all others are joined as usual.
 _MAX_HOT_KEYS = 100_000
+_ANY_SALT = 1 << 30
 
 
 @dataclass(frozen=True)
@@ -76,12 +77,14 @@ def lookup(
 
     hot = F.broadcast(_hot_keys(facts, keys))
     salts = F.coalesce("_salts", F.lit(1))
-    salted = facts.join(hot, keys, "left").withColumn("_salt", salt(facts.columns, salts))
+    # A null key matches nothing, so its rows may go to any task.
+    spread = F.coalesce(*(F.when(F.col(key).isNull(), _ANY_SALT) for key in keys), salts)
+    salted = facts.join(hot, keys, "left").withColumn("_salt", _salt(facts.columns, spread))
     copied = table.join(hot, keys, "left").withColumn("_salt", every_salt(salts))
     return salted.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
-def salt(columns: Sequence[str], salts: Column) -> Column:
+def _salt(columns: Sequence[str], salts: Column) -> Column:
     """A number below `salts` that a retried task draws again for the same row.
 
     The partition number takes part so that identical rows are split up too.

@@ -114,6 +114,8 @@ def estimate_top_terms(
     frequent = materialize(
         terms.groupBy(F.spark_partition_id() % groups)
         .agg(F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"))
+        # Without a key an empty partition would offer a sketch too, which Spark cannot combine.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
         .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {k})")))
         .toDF("term", "occurrences")
