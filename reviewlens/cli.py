@@ -13,6 +13,7 @@ from dataclasses import fields
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewlens.functions.text import PRODUCT_PAGE
 from reviewlens.jobs import ingest, search, training
 from reviewlens.operators.corpus import prepare, ratings_of
 from reviewlens.operators.encoders import SentenceEncoder, TokenTableEncoder, onnx_encoder
@@ -53,11 +54,12 @@ def _search(options: Namespace) -> None:
         "question_id bigint, question string, search_method string",
     )
     ranking = Compat() if options.compat else Relevance()
+    stop_words, encoder = _stop_words(spark, options), _encoder(spark, options)
     search.search_then_recommend(
         ingest.load_reviews(spark, options.reviews, options.layout),
         questions,
         options.output,
-        search.Searcher(_stop_words(spark, options), _encoder(spark, options), ranking),
+        search.Searcher(stop_words, encoder, ranking, options.product_page),
         options.fraction,
         _als_settings(options),
     ).orderBy("rank").show(_SHOWN_ROWS, truncate=False)
@@ -154,6 +156,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--fraction", type=float, default=1.0, help="use a sample of the reviews")
     command.add_argument("--compat", action="store_true", help="rank as older saved results were")
     command.add_argument("--stop-words", metavar="PARQUET", help="default: Spark's English list")
+    command.add_argument("--product-page", default=PRODUCT_PAGE, help="what precedes a product id")
     _add_encoder_options(command)
     _add_als_options(command)
 

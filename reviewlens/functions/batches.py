@@ -8,12 +8,32 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 BatchFunction = Callable[[pa.RecordBatch], Mapping[str, pa.Array]]
 
 # Spark cuts batches by rows. Long texts would blow up what is computed from one, so each batch is
 # cut again after about this many list elements.
 _ELEMENTS_PER_SLICE = 1 << 17
 
+# Where a result of `map_batches` notes the table that Python reads and the step that it runs.
+_ORIGIN = "_reviewlens_origin"
+
+
+def map_batches(frame: DataFrame, step: BatchStep, schema: T.StructType) -> DataFrame:
+    """Like `mapInArrow`, but a step applied directly to the result of another joins its worker.
+
+    Vectors are far larger than the texts they stand for. This way those that are only scored
+    never travel to the JVM and back.
+    """
+    source, earlier = vars(frame).get(_ORIGIN, (frame, iter))
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return step(earlier(batches))
+
+    result = source.mapInArrow(both, schema)
+    vars(result)[_ORIGIN] = source, both
+    return result
+
 
 def map_lists(
     frame: DataFrame,
@@ -27,6 +47,7 @@ def map_lists(
     `start` runs once per task, and returns the function that computes the outputs of some rows.
     """
     carried = frame.drop(*inputs).schema
+    schema = T.StructType([*carried, *T.StructType.fromDDL(outputs)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
@@ -34,9 +55,10 @@ def map_lists(
             shares = np.cumsum(_element_counts(batch[inputs[0]])) // elements
             _, starts, lengths = np.unique(shares, return_index=True, return_counts=True)
             for rows in map(batch.slice, starts, lengths):
-                yield pa.record_batch({name: rows[name] for name in carried.names} | compute(rows))
+                columns = {**compute(rows), **{name: rows[name] for name in carried.names}}
+                yield pa.record_batch(columns).select(schema.names)
 
-    return frame.mapInArrow(run, T.StructType([*carried, *T.StructType.fromDDL(outputs)]))
+    return map_batches(frame, run, schema)
 
 
 def list_lengths(lists: pa.Array) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reviewlens.operators.dictionaries import ID_COLUMN, PRODUCT, REVIEWER
 from reviewlens.operators.joins import Size, lookup, measure
 from reviewlens.session import TASK_ROWS, limit
-from reviewlens.workspace import materialize
+from reviewlens.workspace import materialize, store
 
 # Once contraction has left no more edges than this, one task is quicker than further shuffles.
 _LAST_EDGES = 20_000
@@ -107,7 +107,8 @@ class _Merges:
 
     @classmethod
     def of(cls, table: DataFrame, size: Size | None = None) -> "_Merges":
-        table = materialize(table)
+        # A checkpoint would keep the plan's size estimate, which is cubed by every step.
+        table = store(table)
         return cls(table, size or measure(table))
 
     def follow(self, frame: DataFrame, column: str) -> DataFrame:

@@ -3,42 +3,28 @@
 Each table has its id in the first column and a dense or sparse `vector`. Both are read more than
 once, so they should be cheap to read. Results have the two ids, `score` and `rank`.
 
-Where both tables are large, the items are sorted into *cells* of similar direction, and a query
-is sent only to the cells that are worth its while.
+Where both tables are large, the items are sorted into `Cells` of at least `cell_rows` on average,
+and a query is sent only to the cells that are worth its while.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions.batches import chunks, to_lists
 from reviewlens.functions.matchers import Nearest
-from reviewlens.functions.vectors import Block, DenseBlock, to_block
+from reviewlens.operators.cells import LONGEST_CELL, MAX_CELLS, Cells
 from reviewlens.operators.joins import Size, measure
 from reviewlens.operators.ordering import top_per_group
 from reviewlens.operators.similarity import compare
 from reviewlens.workspace import materialize
 
-# The centres are learned from a sample of bounded size, and are themselves bounded in number.
-_MAX_CELLS = 4096
-_MAX_CENTRE_NUMBERS = 1 << 22
-_SAMPLE_ROWS_PER_CELL = 32
-_SAMPLE_BYTES = 64 << 20
-_CLUSTERING_STEPS = 6
-
 # With fewer cells than this, sending queries to them costs more than meeting every item.
 _MIN_CELLS = 16
-
-_LONGEST_CELL = -1
-_ANGLE_MARGIN = 1e-6
 _PILOT_QUERIES = 128
-_CHUNK_ROWS = 1024
 
 
 def nearest(
@@ -54,22 +40,31 @@ def nearest(
     """Find each query's `k` best items exactly, ties by item id.
 
     Only items that agree with the query on the columns `within` compete, and never the id pairs
-    in `excluded`. Between two large tables, a query first meets the longest items and its own
-    cell. The k-th score found there rules out every cell whose best case is lower.
+    in `excluded`. Between two large tables, a query meets the longest items, then its own cell,
+    then the rest. The k-th score so far rules out every cell whose best case is lower.
     """
     search = _Search.between(queries, items, k, cosine, within, excluded)
     spark = queries.sparkSession
     if search.query_size.fits_broadcast(spark) or search.item_size.fits_broadcast(spark):
         return search.best(search.candidates(queries, items))
 
-    cells = _Cells.build(items, search.item_size, cell_rows, set_longest_apart=not cosine)
-    first_visits = F.array_append(cells.closest(1), _LONGEST_CELL)
-    found = materialize(search.best(search.visit(queries, first_visits, cells)))
-    last_places = found.where(F.col("rank") == k)
-    floors = last_places.select(*search.query_key, F.col("score").alias("floor"))
-    raised = queries.join(floors, search.query_key, "left")
-    others = search.visit(raised, cells.within_reach(cosine), cells)
-    return search.best(found.drop("rank").unionByName(others))
+    longest = 0 if cosine else cell_rows
+    cells = Cells.build(items, search.item_size, search.cell_count(cell_rows), longest)
+    waves = [cells.within_reach(cosine, only_closest=True), cells.within_reach(cosine)]
+    if longest:
+        waves.insert(0, F.lit([LONGEST_CELL]))
+
+    unvisited = {"floor": F.lit(None).cast("double"), "visited": F.array().cast("array<int>")}
+    asking, found = queries.withColumns(unvisited), None
+    for wave in waves:
+        routed = materialize(asking.withColumn("route", F.array_except(wave, "visited")))
+        met = search.visit(routed.drop("visited"), cells)
+        found = materialize(search.best(met if found is None else met.union(found.drop("rank"))))
+        last_places = found.where(F.col("rank") == k)
+        floors = last_places.select(*search.query_key, F.col("score").alias("floor"))
+        asking = routed.select(*queries.columns, F.concat("visited", "route").alias("visited"))
+        asking = asking.join(floors, search.query_key, "left")
+    return found
 
 
 def approximate_nearest(
@@ -90,24 +85,24 @@ def approximate_nearest(
     """
     if not 0 < recall <= 1:
         raise ValueError(f"the recall must be above 0 and at most 1, not {recall}")
-    chance = (F.pmod(F.xxhash64(queries.columns[0]), 1 << 40) + 1) / (1 << 40)
-    drawn = queries.orderBy(-F.log(chance) / (F.col(weight) if weight else 1)).limit(_PILOT_QUERIES)
+    drawn = queries.orderBy(_draw_order(queries.columns[0], weight)).limit(_PILOT_QUERIES)
     queries = queries.select(queries.columns[0], "vector")
     search = _Search.between(queries, items, k, cosine)
-    if search.item_size.rows <= _MIN_CELLS * cell_rows or search.query_size.rows <= _PILOT_QUERIES:
+    count = search.cell_count(cell_rows)
+    if count < _MIN_CELLS or search.query_size.rows <= _PILOT_QUERIES:
         return search.best(search.candidates(queries, items))
 
-    cells = _Cells.build(items, search.item_size, cell_rows, keep_zeros=not cosine)
+    cells = Cells.build(items, search.item_size, count, count_zeros=not cosine)
     pilot = materialize(drawn.select(*queries.columns))
     trial = replace(search, query_size=measure(pilot))
     answered = materialize(trial.best(trial.candidates(pilot, cells.members)))
-    routes = pilot.select(search.query_id, cells.closest(_MAX_CELLS).alias("route"))
-    place = F.array_position("route", F.col("cell")).alias("place")
-    needed = answered.join(routes, search.query_id).select(place)
-    visits = needed.agg(F.percentile_approx("place", recall)).first()[0] or _MAX_CELLS
+    routes = pilot.select(search.query_id, cells.closest(MAX_CELLS).alias("route"))
+    place = F.array_position("route", F.col("cell"))
+    needed = answered.join(routes, search.query_id).agg(F.percentile_approx(place, recall))
+    route = cells.closest(needed.first()[0] or MAX_CELLS, at_least=k)
 
     others = queries.join(F.broadcast(pilot.select(search.query_id)), search.query_id, "left_anti")
-    found = search.best(search.visit(others, cells.closest(visits, at_least=k), cells))
+    found = search.best(search.visit(materialize(others.withColumn("route", route)), cells))
     return found.unionByName(answered.drop("cell"))
 
 
@@ -118,6 +113,12 @@ def without_self(neighbours: DataFrame, k: int) -> DataFrame:
     return top_per_group(others, [query_id], [F.desc("score"), item_id], k)
 
 
+def _draw_order(key: str, weight: str | None) -> Column:
+    """A repeatable random order in which heavier rows tend to come first."""
+    chance = (F.pmod(F.xxhash64(key), 1 << 40) + 1) / (1 << 40)
+    return -F.log(chance) / (F.col(weight) if weight else 1)
+
+
 @dataclass(frozen=True)
 class _Search:
     """What stays the same over the passes of one search."""
@@ -139,144 +140,19 @@ class _Search:
     def query_key(self) -> list[str]:
         return [self.query_id, *self.within]
 
+    def cell_count(self, cell_rows: int) -> int:
+        """Placing the items costs as much as one query per cell, so few queries get few cells."""
+        return math.ceil(min(self.item_size.rows / cell_rows, 4 * math.sqrt(self.query_size.rows)))
+
     def candidates(self, queries: DataFrame, items: DataFrame, *on: str) -> DataFrame:
         matcher = partial(Nearest, k=self.k, item_id=self.item_id, cosine=self.cosine)
         sizes = (self.query_size, self.item_size)
         return compare(queries, items, matcher, *sizes, [*self.within, *on], self.excluded)
 
-    def visit(self, queries: DataFrame, route: Column, cells: "_Cells") -> DataFrame:
-        routed = materialize(queries.withColumn("route", route))
+    def visit(self, routed: DataFrame, cells: Cells) -> DataFrame:
+        """The candidates in the cells of each query's `route`."""
         visits = routed.withColumn("cell", F.explode("route")).drop("route")
         return self.candidates(visits, cells.members, "cell").drop("cell")
 
     def best(self, candidates: DataFrame) -> DataFrame:
         return top_per_group(candidates, self.query_key, [F.desc("score"), self.item_id], self.k)
-
-
-@dataclass(frozen=True)
-class _CellShapes:
-    """For each cell that has items: its centre, size, widest angle and longest vector."""
-
-    ids: np.ndarray
-    centres: np.ndarray
-    rows: np.ndarray
-    radii: np.ndarray
-    longest: np.ndarray
-
-
-@dataclass(frozen=True)
-class _Cells:
-    """The items with their `cell`, and expressions that list the cells for a query to visit."""
-
-    members: DataFrame
-    shapes: _CellShapes
-
-    @classmethod
-    def build(
-        cls,
-        items: DataFrame,
-        size: Size,
-        cell_rows: int,
-        set_longest_apart: bool = False,
-        keep_zeros: bool = True,
-    ) -> "_Cells":
-        centres = _learn_centres(items, size, cell_rows)
-
-        @F.arrow_udf("cell int, closeness double, norm double")
-        def place(vectors: pa.Array) -> pa.Array:
-            block = to_block(vectors)
-            columns = [*_closest_centres(block.unit(), centres), block.norms()]
-            return pa.StructArray.from_arrays(columns, ["cell", "closeness", "norm"])
-
-        placed = items.withColumn("_at", place("vector"))
-        placed = materialize(placed.select(*items.columns, "_at.*"))
-        if not keep_zeros:
-            placed = placed.where(F.col("norm") > 0)
-        if set_longest_apart:
-            longest = placed.select("norm").orderBy(F.desc("norm")).limit(cell_rows + 1)
-            is_long = F.col("norm") > longest.agg(F.min("norm")).first()[0]
-            cell = F.when(is_long, _LONGEST_CELL).otherwise(F.col("cell"))
-            placed = placed.withColumn("cell", cell)
-
-        summary = (
-            placed.where(F.col("cell") != _LONGEST_CELL)
-            .groupBy("cell")
-            .agg(F.count("*"), F.min("closeness"), F.max("norm"))
-        )
-        ids, rows, closeness, norms = map(np.array, zip(*sorted(summary.collect()), strict=True))
-        shapes = _CellShapes(ids.astype(np.int32), centres[ids], rows, _angle(closeness), norms)
-        return cls(placed.drop("closeness", "norm"), shapes)
-
-    def closest(self, count: int, at_least: int = 0) -> Column:
-        """A query's `count` closest cells in order, and more until they hold `at_least` items."""
-
-        def choose(shapes: _CellShapes, vectors: Block) -> tuple[np.ndarray, np.ndarray]:
-            closeness = vectors.unit().dot(DenseBlock(shapes.centres))
-            order = np.argsort(-closeness, axis=1, kind="stable")
-            items_before = np.cumsum(shapes.rows[order], axis=1) - shapes.rows[order]
-            return order, (np.arange(order.shape[1]) < count) | (items_before < at_least)
-
-        return self._route(choose, "vector")
-
-    def within_reach(self, cosine: bool) -> Column:
-        """The cells other than its closest in which an item could reach a query's `floor`."""
-
-        def choose(
-            shapes: _CellShapes, vectors: Block, floors: np.ndarray
-        ) -> tuple[np.ndarray, np.ndarray]:
-            closeness = vectors.unit().dot(DenseBlock(shapes.centres))
-            gaps = np.clip(_angle(closeness) - shapes.radii - _ANGLE_MARGIN, 0, np.pi / 2)
-            best_case = np.cos(gaps) * (1 + _ANGLE_MARGIN)
-            if not cosine:
-                best_case *= np.outer(vectors.norms(), shapes.longest)
-            chosen = ~(best_case < floors[:, None])
-            chosen[np.arange(len(vectors)), closeness.argmax(axis=1)] = False
-            return np.broadcast_to(np.arange(chosen.shape[1]), chosen.shape), chosen
-
-        return self._route(choose, "vector", "floor")
-
-    def _route(self, choose: Callable[..., tuple[np.ndarray, np.ndarray]], *inputs: str) -> Column:
-        shapes = self.shapes
-
-        @F.arrow_udf("array<int>")
-        def route(*columns: pa.Array) -> pa.Array:
-            vectors = to_block(columns[0])
-            extras = [column.to_numpy(zero_copy_only=False) for column in columns[1:]]
-            routes = []
-            for rows in chunks(np.arange(len(vectors)), _CHUNK_ROWS):
-                cells, chosen = choose(shapes, vectors.take(rows), *(e[rows] for e in extras))
-                routes.append(to_lists(shapes.ids[cells[chosen]], chosen.sum(axis=1)))
-            return pa.concat_arrays(routes)
-
-        return route(*inputs)
-
-
-def _learn_centres(items: DataFrame, size: Size, cell_rows: int) -> np.ndarray:
-    """Spherical k-means on a sample. Poor centres cost time, but never change an exact result."""
-    wanted = min(math.ceil(size.rows / cell_rows), _MAX_CELLS)
-    sample_rows = max(1, min(wanted * _SAMPLE_ROWS_PER_CELL, _SAMPLE_BYTES // size.row_bytes))
-    draw = F.pmod(F.xxhash64(items.columns[0]), size.rows)
-    drawn = items.where(draw < 2 * sample_rows).orderBy(draw, items.columns[0]).limit(sample_rows)
-    sample = to_block(drawn.union(items.limit(1)).select("vector").toArrow()["vector"]).unit()
-
-    width = sample.take(np.arange(1)).dense().shape[1]
-    wanted = min(wanted, len(sample), _MAX_CENTRE_NUMBERS // max(1, width))
-    centres = np.unique(sample.take(np.arange(wanted)).dense(), axis=0)
-    for _ in range(_CLUSTERING_STEPS):
-        cells, _ = _closest_centres(sample, centres)
-        members = (sample.take(np.flatnonzero(cells == cell)) for cell in np.unique(cells))
-        sums = [block.dense().sum(axis=0) for block in members]
-        centres = DenseBlock(np.array(sums)).unit().matrix
-    return centres
-
-
-def _closest_centres(directions: Block, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    cells, closeness = np.empty(len(directions), np.int32), np.empty(len(directions))
-    for rows in chunks(np.arange(len(directions)), _CHUNK_ROWS):
-        cosines = directions.take(rows).dot(DenseBlock(centres))
-        cells[rows], closeness[rows] = cosines.argmax(axis=1), cosines.max(axis=1)
-    return cells, closeness
-
-
-def _angle(cosines: np.ndarray) -> np.ndarray:
-    return np.arccos(np.clip(cosines, -1, 1))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.matchers import EveryCosine, LeadingCosines
-from reviewlens.functions.text import product_url
+from reviewlens.functions.text import PRODUCT_PAGE, product_url
 from reviewlens.functions.vectors import rounded
 from reviewlens.operators.corpus import lowest_rated_per_reviewer
 from reviewlens.operators.joins import lookup, measure
@@ -87,11 +87,11 @@ def best_rated_products(scores: DataFrame, within: Sequence[str], k: int = 10) -
     return hits.withColumn("product_url", product_url(F.col("asin")))
 
 
-def with_page_and_text(hits: DataFrame, corpus: DataFrame) -> DataFrame:
+def with_page_and_text(hits: DataFrame, corpus: DataFrame, page: str = PRODUCT_PAGE) -> DataFrame:
     """Add each hit's `product_url` and `text`. Fetching it last keeps it out of the shuffles."""
     hits = materialize(hits)
     texts = lookup(corpus.select("review_id", "text"), hits, "review_id")
-    return texts.withColumn("product_url", product_url(F.col("asin")))
+    return texts.withColumn("product_url", product_url(F.col("asin"), page))
 
 
 def top_authors(hits: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from reviewlens.operators.joins import lookup
 from reviewlens.operators.neighbours import approximate_nearest
 from reviewlens.operators.ordering import top_per_group
 from reviewlens.operators.ranking import Compat, Ranking, Relevance, best_rated_products
-from reviewlens.operators.tfidf import VOCABULARY_SIZE, Vocabulary, match_scores
+from reviewlens.operators.tfidf import VOCABULARY_SIZE, Vocabulary, match_scores, shared_terms
 from reviewlens.operators.word2vec import learn_word_vectors
 from reviewlens.operators.word_vectors import WordVectors
 from reviewlens.workspace import materialize
@@ -42,6 +42,18 @@ def keyword_search(
     return ranking.rank_vectors(vocabulary.vectorize(asked), vocabulary.vectorize(candidates))
 
 
+def explain_keyword_search(
+    corpus: DataFrame, questions: DataFrame, stop_words: DataFrame, ranking: Relevance = RELEVANCE
+) -> DataFrame:
+    """One row per keyword hit and shared `term`, whose `contribution`s add up to its score."""
+    documents, asked = _tokenized(corpus, questions, white_space_tokens)
+    vocabulary = Vocabulary.fit(documents, stop_words)
+    hits = ranking.rank_vectors(vocabulary.vectorize(asked), vocabulary.vectorize(documents))
+    hits = materialize(hits.select("question_id", "rank", "review_id"))
+    found = lookup(documents.select("review_id", "tokens"), hits, "review_id")
+    return shared_terms(found, asked, vocabulary)
+
+
 def word_vector_search(
     corpus: DataFrame,
     questions: DataFrame,
@@ -49,12 +61,10 @@ def word_vector_search(
     vectors: WordVectors | None = None,
 ) -> DataFrame:
     """Rank by the cosine of mean word vectors, learned from the corpus unless they are given."""
-    documents, asked = _tokenized(corpus, questions, _tokenizer_for(ranking))
+    documents, asked = _tokenized(corpus, questions, _tokenizer_for(ranking), keep=vectors is None)
     vectors = vectors or learn_word_vectors(documents)
-    return ranking.rank_vectors(
-        vectors.embed(asked).select("question_id", "vector"),
-        vectors.embed(ranking.candidates(documents)).select(*REVIEW_FIELDS, "vector"),
-    )
+    candidates = ranking.candidates(documents)
+    return ranking.rank_vectors(vectors.vectorize(asked), vectors.vectorize(candidates))
 
 
 def sentence_search(
@@ -79,11 +89,9 @@ def passage_search(
     ranking: Relevance = RELEVANCE,
 ) -> DataFrame:
     """Rank reviews by their closest sentence, and add the earliest such `sentence`."""
-    passages = sentences.encode_each(corpus.select(*REVIEW_FIELDS, "text"), encoder, quote=True)
-    return replace(ranking, key=(*ranking.key, "sentence_no")).rank_vectors(
-        sentences.pool(question_texts(questions), encoder),
-        passages.select(*REVIEW_FIELDS, "sentence_no", "sentence", "vector"),
-    )
+    passages = sentences.passages(corpus.select(*REVIEW_FIELDS, "text"), encoder)
+    by_sentence = replace(ranking, key=(*ranking.key, "sentence_no"))
+    return by_sentence.rank_vectors(sentences.pool(question_texts(questions), encoder), passages)
 
 
 def product_search(
@@ -153,8 +161,9 @@ def _tokenizer_for(ranking: Ranking) -> Tokenizer:
 
 
 def _tokenized(
-    corpus: DataFrame, questions: DataFrame, tokenizer: Tokenizer
+    corpus: DataFrame, questions: DataFrame, tokenizer: Tokenizer, keep: bool = True
 ) -> tuple[DataFrame, DataFrame]:
-    """Tokenize both sides. The corpus is kept, as reading it back beats tokenizing it twice."""
+    """Tokenize both sides. To `keep` a corpus that is read twice beats tokenizing it again."""
     documents = tokenize(corpus.select(*REVIEW_FIELDS, "text"), tokenizer=tokenizer)
-    return materialize(documents), tokenize(question_texts(questions), tokenizer=tokenizer)
+    asked = tokenize(question_texts(questions), tokenizer=tokenizer)
+    return materialize(documents) if keep else documents, asked

@@ -33,21 +33,22 @@ def encode_in_order(texts: DataFrame, encoder: SentenceEncoder) -> DataFrame:
     return encoder.encode(_cut(texts, sentence_list))
 
 
-def encode_each(texts: DataFrame, encoder: SentenceEncoder, quote: bool = False) -> DataFrame:
-    """One row per sentence, with its `sentence_no`, `vector` and what else the encoder adds.
-
-    With `quote`, the `sentence` itself is there too.
-    """
+def encode_each(texts: DataFrame, encoder: SentenceEncoder) -> DataFrame:
+    """One row per sentence, with its `sentence_no`, `vector` and what else the encoder adds."""
     carried = texts.drop("text").columns
-    cut = _cut(texts, sentence_list)
-    if quote:
-        cut = cut.withColumn("sentence", F.col("sentences"))
-    encoded = encoder.encode(cut).withColumnRenamed("vectors", "vector")
+    encoded = encode_in_order(texts, encoder).withColumnRenamed("vectors", "vector")
     zipped = F.arrays_zip(*encoded.drop(*carried).columns)
     numbered = F.posexplode(zipped).alias("sentence_no", "found")
     return encoded.select(*carried, numbered).select(*carried, "sentence_no", "found.*")
 
 
+def passages(texts: DataFrame, encoder: SentenceEncoder) -> DataFrame:
+    """One row per `sentence`, with its `sentence_no` and `vector`."""
+    numbered = F.posexplode(sentence_list(F.col("text"))).alias("sentence_no", "sentence")
+    rows = texts.select(*texts.drop("text").columns, numbered)
+    return encoder.encode_mean(rows.withColumn("sentences", F.array("sentence")))
+
+
 def pool(texts: DataFrame, encoder: SentenceEncoder, pooling: Pooling = "first") -> DataFrame:
     """One `vector` per text: its first sentence's, or the mean of all. Zero for a blank text."""
     choices = {"first": first_sentence, "mean": sentence_list}

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewlens.functions.batches import map_batches
 from reviewlens.functions.matchers import Matcher, Matches, starting_floors
 from reviewlens.operators.joins import Size, every_salt, lookup, measure
 from reviewlens.session import BLOCK_BYTES, limit, task_count
@@ -112,7 +113,7 @@ class _Pairing:
                 found = self.matcher(block).match(shared.value, floors)
                 yield from self._rows(found, shared.value, block)
 
-        return items.mapInArrow(scan, self.schema)
+        return map_batches(items, scan, self.schema)
 
     def scan_queries(self, queries: DataFrame, small_items: DataFrame) -> DataFrame:
         shared = _share(small_items)

@@ -98,7 +98,9 @@ class Vocabulary:
         """Fit on the result of `term_statistics`, without the documents."""
         is_term = F.col("term").isNotNull()
         order = [is_term, F.desc("occurrences"), "term"]
-        allowed = statistics.join(stop_words, F.col("term") == F.col("word"), "left_anti")
+        # An anti join would be pushed below the counting, and then run once for every token.
+        marked = statistics.join(stop_words, F.col("term") == F.col("word"), "left")
+        allowed = marked.where(F.col("word").isNull())
         # The null term comes first, and has the highest `df` of all: the number of documents.
         leading = top_per_group(allowed, by, order, size + 1)
         terms = (
@@ -141,16 +143,30 @@ class Vocabulary:
         known = lookup(counts, weights, keys, how, self.size)
         return known.withColumn("weight", F.col("term_count") * F.col("idf")).drop("idf")
 
-    def vectorize(self, documents: DataFrame) -> DataFrame:
-        """Replace `tokens` by a sparse `vector` of weights, keeping every document."""
-        return self._count_and_weigh(documents).drop("counts")
+    def vectorize(self, documents: DataFrame, with_counts: bool = False) -> DataFrame:
+        """Replace `tokens` by a sparse `vector` of weights, and if asked its terms' `counts`.
+
+        With the terms broadcast the documents stay where they lie; a join must regroup them.
+        """
+        if not self.size.fits_broadcast(documents.sparkSession):
+            weighed = self.weigh(term_counts(documents), "left")
+            gathered = self.gather_vectors(weighed, _identity(documents))
+            return gathered if with_counts else gathered.drop("counts")
+        shared = self._shared
+        return map_lists(
+            documents.withColumn("_corpus", self._corpus) if self.by else documents,
+            ["tokens", "_corpus"],
+            f"vector {SPARSE_VECTOR}" + (", counts array<bigint>" if with_counts else ""),
+            lambda: partial(_weigh_tokens, shared.value),
+        )
 
     def postings(self, documents: DataFrame) -> DataFrame:
         """One row per document and term, with its `weight` and the `norm` of all the weights."""
-        vectors = self._count_and_weigh(documents).withColumn("norm", norm(F.col("vector.values")))
         entries = F.inline(F.arrays_zip("vector.indices", "counts"))
         return self.weigh(
-            vectors.select(*_identity(documents), "norm", entries.alias("term_index", "term_count"))
+            self.vectorize(documents, with_counts=True)
+            .withColumn("norm", norm(F.col("vector.values")))
+            .select(*_identity(documents), "norm", entries.alias("term_index", "term_count"))
         )
 
     def gather_vectors(self, weighed: DataFrame, identity: Sequence[str]) -> DataFrame:
@@ -165,19 +181,6 @@ class Vocabulary:
         counts = entries["term_count"].alias("counts")
         return weighed.groupBy(*identity).agg(vector.alias("vector"), counts)
 
-    def _count_and_weigh(self, documents: DataFrame) -> DataFrame:
-        """With the terms broadcast the documents stay where they lie; a join must regroup them."""
-        if not self.size.fits_broadcast(documents.sparkSession):
-            weighed = self.weigh(term_counts(documents), "left")
-            return self.gather_vectors(weighed, _identity(documents))
-        shared = self._shared
-        return map_lists(
-            documents.withColumn("corpus", self._corpus) if self.by else documents,
-            ["tokens", "corpus"],
-            f"vector {SPARSE_VECTOR}, counts array<bigint>",
-            lambda: partial(_weigh_tokens, shared.value),
-        )
-
     @property
     def _corpus(self) -> Column:
         return F.to_json(F.struct(*self.by)) if self.by else F.lit("")
@@ -191,7 +194,8 @@ class Vocabulary:
 def shared_terms(documents: DataFrame, questions: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each weighted `term` that a question shares with a document, and its part of their cosine.
 
-    Postings are joined on the term, so documents without an asked term produce no rows.
+    Postings are joined on the term, so documents without an asked term produce no rows. A
+    document that already names a question is paired with that one only.
     """
     question = [*_identity(questions), *vocabulary.by]
     weight = F.col("weight")
@@ -233,8 +237,8 @@ def _identity(documents: DataFrame) -> list[str]:
 
 def _weigh_tokens(terms: pa.Table, documents: pa.RecordBatch) -> dict[str, pa.Array]:
     keys, holders = documents["tokens"].flatten(), owners(list_lengths(documents["tokens"]))
-    if "corpus" in documents.column_names:
-        keys = pc.binary_join_element_wise(documents["corpus"].take(holders), keys, "")
+    if "_corpus" in documents.column_names:
+        keys = pc.binary_join_element_wise(documents["_corpus"].take(holders), keys, "")
     places = pc.index_in(keys, terms["key"]).fill_null(-1).to_numpy()
     entries, counts = np.unique((holders * len(terms) + places)[places >= 0], return_counts=True)
     holders, places = np.divmod(entries, len(terms))

@@ -37,10 +37,9 @@ class BagSums(NamedTuple):
     known_tokens: np.ndarray
     sums: np.ndarray
 
-    def means(self, count_unknown: bool = False) -> np.ndarray:
-        """Each bag's mean vector. Unknown tokens are ignored, or count as zero vectors."""
-        counts = self.n_tokens if count_unknown else self.known_tokens
-        return self.sums / np.maximum(counts, 1)[:, None]
+    def means(self) -> np.ndarray:
+        """The mean vector of each bag's known tokens."""
+        return self.sums / np.maximum(self.known_tokens, 1)[:, None]
 
 
 @dataclass(frozen=True)
@@ -58,15 +57,26 @@ class WordVectors:
         """Write the table to a new folder."""
         files.publish_table(self.table, path)
 
-    def embed(self, documents: DataFrame, count_unknown: bool = False) -> DataFrame:
-        """Replace `tokens` by `n_tokens`, `known_tokens` and their mean `vector`."""
+    def vectorize(self, documents: DataFrame) -> DataFrame:
+        """Replace `tokens` by the mean `vector` of the known ones."""
+        return self.add_up(
+            _as_one_bag(documents),
+            "vector array<double>",
+            lambda bags: {"vector": matrix_to_lists(bags.means())},
+        )
+
+    def embed(self, documents: DataFrame) -> DataFrame:
+        """Replace `tokens` by `n_tokens`, `known_tokens` and a mean `vector` over all of them.
+
+        Unknown tokens count as zero vectors, as they do in MLlib.
+        """
 
         def columns(bags: BagSums) -> dict[str, pa.Array]:
-            vectors = matrix_to_lists(bags.means(count_unknown))
+            vectors = matrix_to_lists(bags.sums / np.maximum(bags.n_tokens, 1)[:, None])
             return {"n_tokens": bags.n_tokens, "known_tokens": bags.known_tokens, "vector": vectors}
 
-        bagged = documents.withColumn("bags", F.array("tokens")).drop("tokens")
-        return self.add_up(bagged, "n_tokens int, known_tokens int, vector array<double>", columns)
+        outputs = "n_tokens int, known_tokens int, vector array<double>"
+        return self.add_up(_as_one_bag(documents), outputs, columns)
 
     def add_up(
         self, frame: DataFrame, outputs: str, columns: Callable[[BagSums], Mapping[str, pa.Array]]
@@ -150,6 +160,10 @@ class FrequencyCut:
         return self.min_count == _NO_COUNT
 
 
+def _as_one_bag(documents: DataFrame) -> DataFrame:
+    return documents.withColumn("bags", F.array("tokens")).drop("tokens")
+
+
 def _unpack(table: pa.Table, width: int = 0) -> tuple[pa.Array, np.ndarray]:
     """The tokens of `table`, and their vectors as the rows of a matrix."""
     numbers = table["vector"].combine_chunks().flatten().to_numpy()

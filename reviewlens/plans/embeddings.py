@@ -36,7 +36,7 @@ def mean_word_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Average the supplied word vectors over each review; unknown words shrink the result."""
     tables = Tables(spark, folder)
     supplied = WordVectors(tables.read("encoder_tokens"))
-    return supplied.embed(tokenize(_texts(tables)), count_unknown=True)
+    return supplied.embed(tokenize(_texts(tables)))
 
 
 def split_sentences(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.operators.evaluation import exposure
 from reviewlens.operators.recommender import Recommender, recommend_within
 from reviewlens.plans.inputs import review_ratings
 from reviewlens.sources.exports import write_lists
@@ -38,6 +39,11 @@ def recommend_in_category(spark: SparkSession, folder: str, output: str | None =
     return write_lists(lists, output or scratch_path(spark, "lists"), apart_by=["category"])
 
 
+def recommendation_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the lists that each product is in, to spot barely rated ones that crowd out others."""
+    return exposure(Recommender.fit(review_ratings(spark, folder)))
+
+
 def similar_products_by_factors(spark: SparkSession, folder: str) -> DataFrame:
     """List the ten products closest to each product in factor space."""
     return Recommender.fit(review_ratings(spark, folder)).similar_products()

@@ -15,6 +15,7 @@ from reviewlens.operators.ranking import Compat, Ranking, Relevance
 from reviewlens.operators.recommender import Recommender
 from reviewlens.operators.search import RELEVANCE
 from reviewlens.operators.tfidf import Vocabulary
+from reviewlens.operators.word_vectors import WordVectors
 from reviewlens.plans.inputs import distinct_requests, review_ratings, supplied_encoder
 from reviewlens.sources.dumps import records
 from reviewlens.sources.tables import Tables
@@ -72,6 +73,23 @@ def search_tfidf_unicode(spark: SparkSession, folder: str) -> DataFrame:
     return hits.select(*_BRIEF_HIT)
 
 
+def explain_keyword_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Show which terms earned each keyword hit its score, and how much each contributed."""
+    tables = Tables(spark, folder)
+    parts = search.explain_keyword_search(*_corpus_and_questions(tables), tables.read("stop_words"))
+    return parts.select("question_id", "rank", "review_id", "term", "term_count", "contribution")
+
+
+def search_saved_word_vectors(
+    spark: SparkSession, folder: str, vectors: WordVectors | None = None
+) -> DataFrame:
+    """Word-vector search without training, from saved vectors or by default the supplied ones."""
+    tables = Tables(spark, folder)
+    vectors = vectors or WordVectors(tables.read("encoder_tokens"))
+    hits = search.word_vector_search(*_corpus_and_questions(tables), vectors=vectors)
+    return hits.select(*_BRIEF_HIT)
+
+
 def search_products_in_category(spark: SparkSession, folder: str) -> DataFrame:
     """For each question and category, find ten products with highly rated matching reviews."""
     tables = Tables(spark, folder)
@@ -167,6 +185,13 @@ def search_then_recommend(
     )
 
 
+def search_then_recommend_compat(
+    spark: SparkSession, folder: str, output: str | None = None, fraction: float = 1.0
+) -> DataFrame:
+    """Recommend to the author whom the order of older saved results puts first."""
+    return search_then_recommend(spark, folder, output, fraction, Compat())
+
+
 def _corpus_and_questions(tables: Tables) -> tuple[DataFrame, DataFrame]:
     return prepare(tables.read_spread("reviews")), tables.read("questions")
 

@@ -49,6 +49,11 @@ def _pooled(key: str, sentences: str) -> str:
     return f"SELECT {key}, {per_dimension('avg({})')} AS vector FROM {sentences} GROUP BY {key}"
 
 
+def _mean_of_words(key: str, text: str, source: str) -> str:
+    words = f"SELECT {key}, unnest({tokens(text)}) AS token FROM {source}"
+    return _pooled(key, f"({words}) JOIN encoder_tokens USING (token)")
+
+
 _FIRST_ASKED = "FROM asked WHERE sentence_no = 0"
 
 _COMPAT_HITS = f"""
@@ -65,6 +70,23 @@ WITH {KEYWORD_MODEL}, {keyword_scores()}, {SCORES}
 SELECT {_FULL_HIT}, score FROM ({top_hits("scores")})
 """
 
+KEYWORD_HIT_TERMS = f"""
+WITH {KEYWORD_MODEL}, {keyword_scores()}, {SCORES}
+SELECT question_id, rank, review_id, term, term_count,
+       p.weight / p.norm * a.weight / a.norm AS contribution
+FROM ({top_hits("scores")}) JOIN postings p USING (review_id) JOIN asked a USING (question_id, term)
+"""
+
+WORD_VECTOR_HITS = f"""
+WITH {CORPUS},
+cosines AS (
+    SELECT question_id, review_id, {cosine("q.vector", "r.vector")} AS cosine
+    FROM ({_mean_of_words("question_id", "question", "questions")}) q,
+         ({_mean_of_words("review_id", "text", "corpus")}) r),
+{SCORES}
+SELECT question_id, {BRIEF_HIT} FROM ({top_hits("scores")})
+"""
+
 SENTENCE_HITS = f"""
 WITH {_sentence_cosines(_FIRST_ASKED, "FROM offered WHERE sentence_no = 0")}
 SELECT {_FULL_HIT}, score FROM ({top_hits("scores")})

@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import StringIndexer
 
+from reviewlens.jobs.search import Searcher, search_then_recommend
 from reviewlens.operators import evaluation
 from reviewlens.operators.dictionaries import IdDictionaries
 from reviewlens.operators.recommender import AlsSettings, Recommender, recommend_within
@@ -14,6 +15,7 @@ from reviewlens.operators.sampling import split
 from reviewlens.plans import recommend, search, search_sql, training
 from reviewlens.plans.inputs import review_ratings
 from reviewlens.sources.exports import read_lists
+from reviewlens.sources.tables import Tables
 from tests.support import (
     assert_best_products,
     assert_same_rows,
@@ -38,6 +40,11 @@ def factors(model):
     return factors_of(model.reviewers), factors_of(model.products)
 
 
+def top_hits(folder, method, sql):
+    chosen = f"rank = 1 AND search_method = '{method}'"
+    return run_sql(folder, f"FROM ({sql}) NATURAL JOIN questions WHERE {chosen}")
+
+
 @pytest.mark.usefixtures("either_plan")
 def test_the_side_solved_last_is_optimal(spark, odd_folder):
     ratings = sql_ratings(odd_folder)
@@ -109,6 +116,20 @@ def test_unseen_lists_leave_out_every_reviewed_product(spark, odd_folder, factor
     assert_best_products(recommend.recommend_unseen(spark, odd_folder).collect(), *factors, seen)
 
 
+def test_exposure_counts_the_lists_of_every_product(spark, odd_folder, factors):
+    reviewers, products = factors
+    scores = {asin: [] for asin in products}
+    for taste in reviewers.values():
+        for asin in sorted(products, key=lambda asin: (-taste @ products[asin], asin))[:10]:
+            scores[asin].append(taste @ products[asin])
+    counts = Counter(row.asin for row in sql_ratings(odd_folder))
+    expected = [
+        (asin, counts[asin], len(listed), np.mean(listed) if listed else None)
+        for asin, listed in scores.items()
+    ]
+    assert_same_rows(recommend.recommendation_exposure(spark, odd_folder).collect(), expected)
+
+
 def test_similar_products_are_the_closest_by_cosine(spark, odd_folder):
     found = recommend.similar_products_by_factors(spark, odd_folder).collect()
     assert {r.asin: r.n_ratings for r in found} == Counter(r.asin for r in sql_ratings(odd_folder))
@@ -196,13 +217,29 @@ def test_the_author_of_the_written_top_hit_gets_a_list(spark, odd_folder, factor
 
     assert {row.search_method for row in found} == {"TFIDF", "WORD2VEC", "BERT"}
     for method, sql in (("TFIDF", search_sql.KEYWORD_HITS), ("BERT", search_sql.SENTENCE_HITS)):
-        chosen = f"rank = 1 AND search_method = '{method}'"
-        for hit in run_sql(odd_folder, f"FROM ({sql}) NATURAL JOIN questions WHERE {chosen}"):
+        for hit in top_hits(odd_folder, method, sql):
             assert tops[hit.question_id].review_id == hit.review_id
     skipped = spark.read.parquet(f"{output}/unknown_methods").collect()
     assert {row.search_method for row in skipped} == {"tfidf", None}
 
 
+def test_the_older_order_picks_its_own_top_hits(spark, odd_folder, factors):
+    found = search.search_then_recommend_compat(spark, odd_folder).where("rank = 1").collect()
+    for method, sql in (
+        ("TFIDF", search_sql.COMPAT_KEYWORD_HITS),
+        ("BERT", search_sql.COMPAT_SENTENCE_HITS),
+    ):
+        tops = [hit for hit in top_hits(odd_folder, method, sql) if hit.reviewer_id in factors[0]]
+        expected = {(hit.question_id, method, hit.review_id, hit.reviewer_id) for hit in tops}
+        assert expected and {row[:4] for row in found if row.search_method == method} == expected
+
+
+def test_questions_without_a_method_give_no_recommendations(spark, odd_folder, tmp_path):
+    tables = Tables(spark, odd_folder)
+    inputs = tables.read("reviews"), tables.read("questions").where("search_method IS NULL")
+    assert search_then_recommend(*inputs, str(tmp_path / "run"), Searcher()).collect() == []
+
+
 def test_a_reloaded_model_predicts_the_same(spark, odd_folder, factors):
     reviewers, products = factors
     rows = training.model_save_load(spark, odd_folder).collect()

@@ -112,6 +112,11 @@ def test_postings_are_built_without_a_shuffle(spark, sample_folder, plan_of):
     assert not re.search(r"\bExchange", plan)
 
 
+@pytest.mark.parametrize("query", [search.search_tfidf_unicode, search.search_best_sentence])
+def test_reviews_are_vectorized_and_scored_in_one_step(spark, odd_folder, plan_of, query):
+    assert plan_of(query(spark, odd_folder)).count(") MapInArrow") == 1
+
+
 @pytest.mark.usefixtures("either_plan")
 @pytest.mark.parametrize("query", [search.search_tfidf_unicode, search.search_best_sentence])
 def test_searches_need_no_cross_join_or_row_by_row_python(spark, odd_folder, plan_of, query):

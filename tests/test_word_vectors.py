@@ -113,7 +113,7 @@ def test_means_that_count_unknown_tokens_are_those_of_mllib(spark):
     table = model.getVectors().select(
         F.col("word").alias("token"), vector_to_array(F.col("vector")).alias("vector")
     )
-    for row in WordVectors(table).embed(model.transform(documents), count_unknown=True).collect():
+    for row in WordVectors(table).embed(model.transform(documents)).collect():
         assert np.allclose(row.vector, row.mean.toArray())
 
 
