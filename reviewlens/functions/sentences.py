@@ -38,12 +38,12 @@ _NOT_AN_END = (
     rf"(?<=\.\.|\. \.|…|{_CLOSER})\s++\p{{Ll}}",
     r"(?<=\.) \.",
     # A stop inside a quotation or parentheses that close on the same line.
-    r"[^\"“”\n]{0,300}+(?<=\S)[\"”](?![\p{L}\p{N}])(?<=[\"“][^\"“”]{1,300}[\"”])",
+    r'[^"\n]{0,300}+(?<=\S)"(?![\p{L}\p{N}])(?<="[^"]{1,300}")',
+    r"(?=[^”]{0,300}+”)[^“”\n]*+”(?<=“[^“”]{1,300}”)",
     r"[^()\n]{0,300}+\)(?<=(?<![:;-])\([^()]{1,300}\))",
 )
 
-# Where a reader would cut.
-READER_BOUNDARY = "|".join(
+_READER_RULES = "|".join(
     (
         rf"(?=\s)(?<=[.!?…]{_CLOSER}{{0,3}})(?!{'|'.join(_NOT_AN_END)})",
         # A blank line, or a line that opens a list item.
@@ -55,6 +55,9 @@ READER_BOUNDARY = "|".join(
     )
 )
 
+# Where a reader would cut. The first group only spares the rules most places inside a sentence.
+READER_BOUNDARY = rf"(?:(?<![\w ])|(?=\n))(?:{_READER_RULES})"
+
 
 def sentence_list(text: Column) -> Column:
     """The trimmed, non-blank sentences between the `PUNCTUATION_BOUNDARY` marks, in order."""

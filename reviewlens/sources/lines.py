@@ -83,10 +83,11 @@ def position() -> list[Column]:
 
 
 def _scan(spark: SparkSession, path: str, *extra: Column) -> DataFrame:
-    """One task must unzip a gzip file, but the lines of an outsized one are parsed by many."""
+    """One task must unzip a gzip file, but the lines of few or huge ones are parsed by many."""
     lines = reader(spark).text(path).select(file_name(), F.col("value").alias("line"), *extra)
     listing = Listing.of(spark, path)
     cores = spark.sparkContext.defaultParallelism
-    if listing.largest_gzip > min(SPLIT_BYTES, 2 * listing.total_bytes / cores):
+    is_small = listing.total_bytes < cores * SPLIT_BYTES
+    if listing.largest_gzip > SPLIT_BYTES or (listing.largest_gzip and is_small):
         return lines.repartition(max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     return lines

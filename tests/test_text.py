@@ -79,6 +79,7 @@ def test_sentences_end_at_a_stop_before_white_space(spark, texts):
         "J. S. Bach wrote it.| So say I.| Buy it.",
         "Well... maybe not.| I waited...| Nothing came.",
         'The box says "Stop. Read this." and no more.| Odd.',
+        "It says “Stop. Read this” on top.| “Why?” they asked.",
         'They said "Never again."| Then they bought two.',
         "It broke (after a day. Really!) and went back.| Avoid.",
         "Pros:|\n1. Light|\n2. Cheap|\n\nNo cons",
