@@ -26,8 +26,6 @@ from reviewlens.session import BROADCAST_BYTES, limit
 from reviewlens.sources import files
 from reviewlens.workspace import materialize
 
-_NO_COUNT = (1 << 31) - 1
-
 
 class BagSums(NamedTuple):
     """The bags of tokens of some rows: how many each row has, and the totals of each bag."""
@@ -120,8 +118,7 @@ class WordVectors:
         used = rows.select("_row", F.explode(F.array_distinct(F.flatten("bags"))).alias("token"))
         demand = used.groupBy("token").agg(F.count("*").alias("occurrences"))
         needed = materialize(demand.join(self._vectors, "token"))
-        cut = FrequencyCut.of(needed, row_bytes(needed.schema))
-        is_common = F.col("occurrences") >= cut.min_count
+        is_common = _is_common(needed)
 
         fetched = lookup(used, needed.where(~is_common).drop("occurrences"), "token")
         entries = F.collect_list(F.struct("token", "vector")).alias("_rare")
@@ -131,33 +128,19 @@ class WordVectors:
         return supplied, frame.sparkSession.sparkContext.broadcast(common)
 
 
-@dataclass(frozen=True)
-class FrequencyCut:
-    """The count from which on all tokens together still fit in one broadcast."""
-
-    min_count: int
-    keeps_all: bool
-    total: int
+def _is_common(tokens: DataFrame) -> Column:
+    """Pick the tokens with most `occurrences` that together fit in one broadcast.
 
-    @classmethod
-    def of(cls, tokens: DataFrame, size: Column) -> "FrequencyCut":
-        """Decide from `occurrences` and each row's `size`, by a histogram of at most 512 bars."""
-        bars = (
-            tokens.groupBy(F.floor(8 * F.log2("occurrences")).alias("bar"))
-            .agg(F.min("occurrences"), F.sum("occurrences"), F.sum(size))
-            .drop("bar")
-            .collect()
-        )
-        room, min_count = limit(tokens.sparkSession, BROADCAST_BYTES), _NO_COUNT
-        for lowest, _, bar_bytes in sorted(bars, reverse=True):
-            room -= bar_bytes
-            if room >= 0:
-                min_count = min(min_count, lowest)
-        return cls(min_count, room >= 0, sum(total for _, total, _ in bars))
-
-    @property
-    def keeps_none(self) -> bool:
-        return self.min_count == _NO_COUNT
+    The cut is read off a histogram of at most 512 bars.
+    """
+    bar = F.floor(8 * F.log2("occurrences"))
+    sizes = sorted(tokens.groupBy(bar).agg(F.sum(row_bytes(tokens.schema))).collect(), reverse=True)
+    room = limit(tokens.sparkSession, BROADCAST_BYTES)
+    for height, size in sizes:
+        room -= size
+        if room < 0:
+            return bar > height
+    return F.lit(True)
 
 
 def _as_one_bag(documents: DataFrame) -> DataFrame:

@@ -83,4 +83,4 @@ def _texts(tables: Tables) -> DataFrame:
 
 
 def _learned_vectors(tables: Tables) -> WordVectors:
-    return learn_word_vectors(materialize(tokenize(_texts(tables).select("text"))))
+    return learn_word_vectors(materialize(tokenize(_texts(tables))))

@@ -6,13 +6,14 @@ from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from reviewlens.operators.corpus import prepare
+from reviewlens.functions import skip_gram
+from reviewlens.operators.corpus import prepare, tokenize
 from reviewlens.operators.search import word_vector_search
+from reviewlens.operators.word2vec import learn_word_vectors
 from reviewlens.operators.word_vectors import WordVectors
 from reviewlens.plans import embeddings, search
 from reviewlens.plans.corpus_sql import LOWEST_RATED_REVIEWS
 from reviewlens.plans.shared_sql import CORPUS, tokens
-from reviewlens.session import BROADCAST_BYTES
 from reviewlens.sources.tables import Tables
 from tests.support import assert_same_rows, ranked_lists, run_sql, unit
 
@@ -21,9 +22,7 @@ TOKEN_COUNTS = f"SELECT token, count(*) FROM ({MENTIONS}) GROUP BY token"
 ASKED = f"SELECT question_id, {tokens('question')} AS tokens FROM questions WHERE question NOT NULL"
 
 
-@pytest.mark.parametrize("room", [1 << 27, 5000, 0], ids=["all fit", "some fit", "none fit"])
-def test_every_token_gets_a_vector(spark, odd_folder, configure, tmp_path, room):
-    configure({BROADCAST_BYTES: str(room)})
+def test_every_token_gets_a_vector(spark, odd_folder, tmp_path):
     learned = embeddings.word2vec_fit(spark, odd_folder, str(tmp_path / "saved")).collect()
     assert_same_rows([row[:2] for row in learned], run_sql(odd_folder, TOKEN_COUNTS))
     vectors = np.array([row.vector for row in learned])
@@ -31,6 +30,29 @@ def test_every_token_gets_a_vector(spark, odd_folder, configure, tmp_path, room)
     assert_same_rows(WordVectors.load(spark, str(tmp_path / "saved")).table.collect(), learned)
 
 
+def test_the_vectors_depend_on_the_seed_but_not_on_the_layout(spark, odd_folder):
+    documents = tokenize(prepare(Tables(spark, odd_folder).read("reviews")))
+
+    def learn(frame, seed):
+        return sorted(learn_word_vectors(frame, width=4, seed=seed).table.collect())
+
+    assert learn(documents.repartition(5), 1) == learn(documents, 1) != learn(documents, 2)
+
+
+@pytest.mark.parametrize("words_per_text, learns", [(1, False), (2, True)])
+def test_a_context_ends_with_its_text(words_per_text, learns):
+    start = skip_gram.starting_vectors(np.array(["a", "b", "c"], object), 8, seed=0)
+    places = np.arange(6000)
+    learned = skip_gram.train(start, places % 3, places // words_per_text, window=5, seed=0)
+    assert (learned != start).any() == learns
+
+
+def test_a_text_of_one_repeated_word_does_not_blow_up():
+    start = skip_gram.starting_vectors(np.array(["la"], object), 8, seed=0)
+    same = np.zeros(200_000, int)
+    assert np.linalg.norm(skip_gram.train(start, same, same, window=5, seed=0)) < 10
+
+
 def test_words_of_one_category_lie_together(spark, large_folder):
     homes = run_sql(
         large_folder,
