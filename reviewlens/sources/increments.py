@@ -1,6 +1,6 @@
 """A Parquet table that is kept current by adding folders, never by rewriting them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,18 +13,19 @@ class IncrementalTable:
     """The `merge` of all increments added so far. One job at a time may write to it.
 
     `merge` must give the same result in one go as in steps, like a sum or a maximum. An increment
-    costs only its own size to add, appears whole or not at all, and is added once per name. After
-    `compact_after` increments their merge is saved as a snapshot, so that reads stay cheap.
+    appears whole or not at all, and is added once per name. Every `fan_in` increments are also
+    saved merged, then every `fan_in` of those, and so on. So a read opens few folders, while a
+    row is written again only a few times however long the history.
 
-    If the rows have a non-null `key`, a read merges only the keys that changed since the
-    snapshot, and the bulk of the table is not shuffled.
+    If the rows have a non-null `key`, a read merges only the keys that occur after the oldest
+    folder, and the bulk of the table is not aggregated again.
     """
 
     spark: SparkSession
     path: str
     merge: Callable[[DataFrame], DataFrame]
     key: Sequence[str] = ()
-    compact_after: int = 16
+    fan_in: int = 16
 
     def has(self, name: str) -> bool:
         """Whether an increment of this name was added."""
@@ -34,18 +35,22 @@ class IncrementalTable:
         """Add an increment, unless one of this name is there. `notes` are side tables of it."""
         if name is not None and self.has(name):
             return
-        folder = f"{len(self._increments()):010d}-{name or ''}"
-        with files.publishing(self.spark, f"{self.path}/increments/{folder}") as draft:
+        number = len(self._increments())
+        folder = f"{self.path}/increments/{number:010d}-{name or ''}"
+        with files.publishing(self.spark, folder) as draft:
             self.merge(rows).write.parquet(f"{draft}/rows")
             for label, note in notes.items():
                 note.write.parquet(f"{draft}/{label}")
-        if len(self._parts()) > self.compact_after:
-            with files.publishing(self.spark, f"{self.path}/snapshots/{folder}") as draft:
-                self.read().write.parquet(draft)
 
-    def read(self) -> DataFrame:
-        """The current rows. Later increments do not change a frame that was already read."""
-        parts = self._parts()
+        end, span = number + 1, 1
+        while end % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        if span > 1:
+            files.publish_table(self.read(since=end - span), self._merged(end - span, end))
+
+    def read(self, since: int = 0) -> DataFrame:
+        """The merge of the increments from number `since` on. Later ones do not change it."""
+        parts = list(self._parts(since))
         if not parts:
             raise FileNotFoundError(f"nothing was added to {self.path} yet")
         base = self.spark.read.parquet(parts[0])
@@ -65,8 +70,18 @@ class IncrementalTable:
     def _increments(self) -> list[str]:
         return files.children(self.spark, f"{self.path}/increments")
 
-    def _parts(self) -> list[str]:
-        """The latest snapshot, and the increments that it does not cover."""
-        covered = max(files.children(self.spark, f"{self.path}/snapshots"), default="")
-        later = [f"{self.path}/increments/{n}/rows" for n in self._increments() if n > covered]
-        return [f"{self.path}/snapshots/{covered}", *later] if covered else later
+    def _merged(self, first: int, end: int) -> str:
+        return f"{self.path}/merged/{first:010d}-{end:010d}"
+
+    def _parts(self, number: int) -> Iterator[str]:
+        """The fewest folders that hold each increment from `number` on once."""
+        # The names are sorted, so of the merges that start alike the longest is kept.
+        merges = files.children(self.spark, f"{self.path}/merged")
+        ends = dict(map(int, name.split("-")) for name in merges)
+        increments = self._increments()
+        while number < len(increments):
+            if number in ends:
+                yield self._merged(number, ends[number])
+            else:
+                yield f"{self.path}/increments/{increments[number]}/rows"
+            number = ends.get(number, number + 1)

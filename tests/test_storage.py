@@ -45,16 +45,16 @@ def test_any_id_survives_the_csv_export(spark, tmp_path):
 
 
 @pytest.mark.parametrize("key", [(), ("name",)])
-def test_increments_add_up_across_snapshots_and_once_per_name(spark, tmp_path, key):
+def test_increments_add_up_across_merges_and_once_per_name(spark, tmp_path, key):
     def add_up(rows):
         return rows.groupBy("name").agg(F.sum("n").alias("n"))
 
-    table = IncrementalTable(spark, str(tmp_path), add_up, key, compact_after=2)
-    for number in (1, 2, 2, 3, 4, 1):
-        rows = spark.createDataFrame([("all", number), (f"only{number}", 1)], ["name", "n"])
+    table = IncrementalTable(spark, str(tmp_path), add_up, key, fan_in=2)
+    for number in (0, 1, 1, 2, 3, 4, 5, 6, 0):
+        rows = spark.createDataFrame([("all", 10**number), (f"only{number}", 1)], ["name", "n"])
         table.add(rows, f"delivery-{number}")
-    assert dict(table.read().collect()) == {"all": 10} | {f"only{n}": 1 for n in (1, 2, 3, 4)}
-    assert len(files.children(spark, f"{tmp_path}/snapshots")) == 1
+    assert dict(table.read().collect()) == {"all": 1_111_111} | {f"only{n}": 1 for n in range(7)}
+    assert len({Path(name).parent for name in table.read().inputFiles()}) == 3
 
 
 def test_a_delivery_applied_again_changes_no_review(spark, odd_folder, tmp_path):
