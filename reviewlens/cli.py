@@ -18,11 +18,12 @@ from reviewlens.jobs import ingest, search, training
 from reviewlens.operators.corpus import prepare, ratings_of
 from reviewlens.operators.encoders import SentenceEncoder, TokenTableEncoder, onnx_encoder
 from reviewlens.operators.ranking import Compat, Relevance
-from reviewlens.operators.recommender import AlsSettings, Recommender
+from reviewlens.operators.recommender import AlsSettings, Recommender, top_products
 from reviewlens.plans.catalogue import named_queries, purpose
 from reviewlens.session import build_session
 from reviewlens.sources import files
 from reviewlens.sources.exports import write_lists
+from reviewlens.workspace import materialize
 
 _RATING_FILES = "ratings"
 _SHOWN_ROWS = 20
@@ -68,25 +69,33 @@ def _search(options: Namespace) -> None:
 def _train(options: Namespace) -> None:
     """Measure holdout error by iteration count, save the models, and export everyone's list."""
     spark = build_session()
-    if options.layout == _RATING_FILES:
-        ratings = training.ratings_from_files(spark, options.source)
-    else:
-        ratings = ratings_of(prepare(ingest.load_reviews(spark, options.source, options.layout)))
     first, last = options.sweep
     counts = range(first, last + 1)
+    ratings = _ratings(spark, options)
     training.tune_and_export(ratings, options.output, counts, _als_settings(options))
     spark.read.parquet(f"{options.output}/curve").orderBy("max_iter").show(len(counts))
 
 
+def _continue(options: Namespace) -> None:
+    """Train on from saved product factors, and show how the fit converges."""
+    ratings, settings = _ratings(build_session(), options), _als_settings(options)
+    history = training.continue_training(ratings, options.start, options.output, settings)
+    history.orderBy("iteration").show(settings.iterations)
+
+
 def _recommend(options: Namespace) -> None:
     """Export product lists as CSV from a saved model, without training."""
     spark = build_session()
     files.require_new(spark, options.output)
-    asking = None
-    if options.reviewer:
-        asking = spark.createDataFrame(zip(options.reviewer), "reviewer_id string")
     model = Recommender.load(spark, options.model)
-    write_lists(model.recommend(asking, options.top, recall=options.recall), options.output)
+    reviewers = model.reviewers
+    if options.newcomers:
+        ratings = training.ratings_from_files(spark, options.newcomers)
+        reviewers = materialize(model.place_newcomers(ratings))
+    if options.reviewer:
+        reviewers = reviewers.where(reviewers.reviewer_id.isin(options.reviewer))
+    lists = top_products(reviewers, model.products, options.top, recall=options.recall)
+    write_lists(lists, options.output)
 
 
 def _run(options: Namespace) -> None:
@@ -110,6 +119,12 @@ def _list(options: Namespace) -> None:
         print(f"{name}: {purpose(query)}")
 
 
+def _ratings(spark: SparkSession, options: Namespace) -> DataFrame:
+    if options.layout == _RATING_FILES:
+        return training.ratings_from_files(spark, options.source)
+    return ratings_of(prepare(ingest.load_reviews(spark, options.source, options.layout)))
+
+
 def _stop_words(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.stop_words:
         return spark.read.parquet(options.stop_words)
@@ -161,9 +176,8 @@ def _parser() -> ArgumentParser:
     _add_als_options(command)
 
     command = add_command("train", _train)
-    command.add_argument("source", help="the reviews or rating files to learn from")
+    _add_rating_source(command)
     command.add_argument("output", help="the folder for the curve, the models and the lists")
-    command.add_argument("--layout", choices=(*ingest.LAYOUTS, _RATING_FILES), default="parquet")
     command.add_argument(
         "--sweep",
         nargs=2,
@@ -174,10 +188,21 @@ def _parser() -> ArgumentParser:
     )
     _add_als_options(command)
 
+    command = add_command("continue", _continue)
+    _add_rating_source(command)
+    command.add_argument("start", help="a model folder, or a Parquet table of asin and factors")
+    command.add_argument("output", help="the folder for the progress and the final factors")
+    _add_als_options(command)
+
     command = add_command("recommend", _recommend)
     command.add_argument("model", help="a model folder, such as <output>/model of `train`")
     command.add_argument("output", help="a new folder for lines of score, reviewer and product")
     command.add_argument("--reviewer", action="append", help="may be repeated; default: everyone")
+    command.add_argument(
+        "--newcomers",
+        metavar="RATING_FILES",
+        help="serve the reviewers in these files that the model has not seen",
+    )
     command.add_argument("--top", type=int, default=10, help="products per reviewer")
     command.add_argument(
         "--recall", type=float, default=1.0, help="below 1, settle for this share of the true best"
@@ -194,6 +219,11 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _add_rating_source(command: ArgumentParser) -> None:
+    command.add_argument("source", help="the reviews or rating files to learn from")
+    command.add_argument("--layout", choices=(*ingest.LAYOUTS, _RATING_FILES), default="parquet")
+
+
 def _add_encoder_options(command: ArgumentParser) -> None:
     choice = command.add_mutually_exclusive_group()
     choice.add_argument("--encoder-tokens", metavar="PARQUET", help="a table of token and vector")

@@ -15,7 +15,7 @@ from reviewlens.workspace import materialize
 
 @dataclass(frozen=True)
 class KeywordIndex:
-    """A vocabulary, and the `reviews` with their ids, stars and sparse TF-IDF `vector`."""
+    """A vocabulary, and the `reviews` with their ids, stars, TF-IDF `vector` and term `counts`."""
 
     vocabulary: Vocabulary
     reviews: DataFrame
@@ -28,8 +28,8 @@ class KeywordIndex:
             documents = materialize(tokenize(corpus.select(*REVIEW_FIELDS, "text")))
             vocabulary = Vocabulary.fit(documents, stop_words)
             vocabulary.save(f"{draft}/vocabulary")
-            vocabulary.vectorize(documents).write.parquet(f"{draft}/reviews")
-        return cls.load(spark, path)
+            vocabulary.vectorize(documents, with_counts=True).write.parquet(f"{draft}/reviews")
+        return cls(vocabulary, spark.read.parquet(f"{path}/reviews"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KeywordIndex":
@@ -37,6 +37,10 @@ class KeywordIndex:
         vocabulary = Vocabulary.load(spark, f"{path}/vocabulary")
         return cls(vocabulary, spark.read.parquet(f"{path}/reviews"))
 
+    def postings(self) -> DataFrame:
+        """The index as one row per review and term."""
+        return self.vocabulary.unpack_vectors(self.reviews)
+
     def answer(self, requests: DataFrame, k: int = 10) -> DataFrame:
         """Replace each request's `question` by its hits, in one pass over the index.
 
@@ -46,6 +50,6 @@ class KeywordIndex:
         """
         texts = requests.select(F.col("question").alias("question_id")).distinct()
         asked = self.vocabulary.vectorize(tokenize(texts.withColumn("text", F.col("question_id"))))
-        hits = Relevance(k).rank_vectors(asked, self.reviews)
+        hits = Relevance(k).rank_vectors(asked, self.reviews.drop("counts"))
         answers = materialize(hits.withColumnRenamed("question_id", "question"))
         return lookup(requests, answers, "question").drop("question")

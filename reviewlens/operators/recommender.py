@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions.vectors import dot
 from reviewlens.operators.dictionaries import ID_COLUMN, PRODUCT, REVIEWER, IdDictionaries
 from reviewlens.operators.joins import Size, lookup, measure
-from reviewlens.operators.least_squares import AlternatingSolver, Iteration
+from reviewlens.operators.least_squares import AlternatingSolver, Iteration, fold_in
 from reviewlens.operators.neighbours import approximate_nearest, nearest, without_self
 from reviewlens.operators.ordering import top_per_group
 from reviewlens.session import TASK_ROWS, limit, task_count
@@ -176,18 +176,18 @@ class Recommender:
         return predicted.drop("reviewer_factors", "product_factors")
 
     def recommend(
-        self,
-        reviewers: DataFrame | None = None,
-        k: int = 10,
-        seen: DataFrame | None = None,
-        recall: float = 1.0,
+        self, reviewers: DataFrame | None = None, k: int = 10, seen: DataFrame | None = None
     ) -> DataFrame:
         """The `top_products` of all reviewers, or of each known `reviewer_id` of `reviewers`."""
         asking = self.reviewers
         if reviewers is not None:
             wanted = reviewers.select("reviewer_id").distinct()
             asking = materialize(asking.join(wanted, "reviewer_id"))
-        return top_products(asking, self.products, k, seen, recall)
+        return top_products(asking, self.products, k, seen)
+
+    def place_newcomers(self, ratings: DataFrame) -> DataFrame:
+        """The `factors` of the reviewers in `ratings` that the model lacks, without retraining."""
+        return fold_in(ratings, self.products, self.reviewers, self.settings.regularisation)
 
     def rerank(self, hits: DataFrame, k: int = 10) -> DataFrame:
         """Reorder each question's hits by the `prediction` for its `asker_id`.

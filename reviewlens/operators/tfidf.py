@@ -162,12 +162,15 @@ class Vocabulary:
 
     def postings(self, documents: DataFrame) -> DataFrame:
         """One row per document and term, with its `weight` and the `norm` of all the weights."""
+        return self.unpack_vectors(self.vectorize(documents, with_counts=True))
+
+    def unpack_vectors(self, vectors: DataFrame) -> DataFrame:
+        """The `postings` of documents that already have their `vector` and `counts`."""
+        identity = vectors.drop("vector", "counts").columns
         entries = F.inline(F.arrays_zip("vector.indices", "counts"))
-        return self.weigh(
-            self.vectorize(documents, with_counts=True)
-            .withColumn("norm", norm(F.col("vector.values")))
-            .select(*_identity(documents), "norm", entries.alias("term_index", "term_count"))
-        )
+        measured = vectors.withColumn("norm", norm(F.col("vector.values")))
+        counts = measured.select(*identity, "norm", entries.alias("term_index", "term_count"))
+        return self.weigh(counts)
 
     def gather_vectors(self, weighed: DataFrame, identity: Sequence[str]) -> DataFrame:
         """Pack each document's rows, no more than there are terms, into `vector` and `counts`."""

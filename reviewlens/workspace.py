@@ -57,7 +57,7 @@ def store(frame: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     path = path or scratch_path(spark, "table")
-    frame.write.parquet(path)
+    files.publish_table(frame, path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -28,6 +28,13 @@ def converted(spark, tmp_path_factory):
     return str(folder / "out" / "reviews")
 
 
+@pytest.fixture(scope="module")
+def trained(converted, tmp_path_factory):
+    output = str(tmp_path_factory.mktemp("trained"))
+    main(["train", converted, output, "--sweep", "1", "2", *QUICK])
+    return output
+
+
 @pytest.mark.parametrize("method", ["TFIDF", "WORD2VEC", "BERT"])
 def test_every_method_leads_to_recommendations(spark, converted, odd_folder, tmp_path, method):
     output, encoder = str(tmp_path / "run"), f"{odd_folder}/encoder_tokens.parquet"
@@ -46,15 +53,27 @@ def test_search_offers_a_sample_and_the_older_ranking(spark, odd_folder, tmp_pat
     assert "distance" in hits.columns and 0 < hits.count() < 10
 
 
-def test_a_trained_model_serves_the_exported_lists(spark, converted, tmp_path, capsys):
-    main(["train", converted, str(tmp_path / "run"), "--sweep", "1", "2", *QUICK])
-    assert "train_rmse" in capsys.readouterr().out
-    main(["recommend", f"{tmp_path}/run/model", f"{tmp_path}/one", "--reviewer", "hot"])
-    exported = read_lists(spark, f"{tmp_path}/run/recommendations").where("reviewer_id = 'hot'")
+def test_a_trained_model_serves_the_exported_lists(spark, trained, tmp_path):
+    main(["recommend", f"{trained}/model", f"{tmp_path}/one", "--reviewer", "hot"])
+    exported = read_lists(spark, f"{trained}/recommendations").where("reviewer_id = 'hot'")
     assert exported.count() == 10
     assert_same_rows(read_lists(spark, f"{tmp_path}/one").collect(), exported.collect())
 
 
+def test_newcomers_get_lists_without_training(spark, trained, tmp_path):
+    (tmp_path / "new.csv").write_text("hot,newcomer,5,1\nhot,hot,5,1\nunheard of,other,5,1\n")
+    main(["recommend", f"{trained}/model", f"{tmp_path}/out", "--newcomers", f"{tmp_path}/new.csv"])
+    listed = read_lists(spark, f"{tmp_path}/out").collect()
+    assert [row.reviewer_id for row in listed] == ["newcomer"] * 10
+
+
+def test_training_continues_from_a_model_of_the_same_rank(converted, trained, tmp_path, capsys):
+    main(["continue", converted, f"{trained}/model", f"{tmp_path}/more", *QUICK])
+    assert "objective" in capsys.readouterr().out and (tmp_path / "more" / "final").exists()
+    with pytest.raises(ValueError, match="not of rank 10"):
+        main(["continue", converted, f"{trained}/model", f"{tmp_path}/wider"])
+
+
 def test_named_queries_are_listed_and_run(spark, odd_folder, tmp_path, capsys):
     main(["list"])
     assert "audit_reviews: Per category" in capsys.readouterr().out
