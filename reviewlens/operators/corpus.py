@@ -38,7 +38,10 @@ def prepare(reviews: DataFrame, keep_partial: bool = False) -> DataFrame:
 
 
 def ratings_of(corpus: DataFrame, *extra: str) -> DataFrame:
-    """The prepared reviews that can train a recommender, with any `extra` columns."""
+    """The prepared reviews that can train a recommender, with any `extra` columns.
+
+    Finding out whether a review has text reads that text, so keep the result if it is used twice.
+    """
     return corpus.where(has_ids() & F.col("overall").isNotNull()).select(*REVIEW_FIELDS, *extra)
 
 

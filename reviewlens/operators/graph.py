@@ -82,7 +82,7 @@ def components(ratings: DataFrame) -> DataFrame:
     An id's first rating stands for it as a node, so a component's lowest node is its lowest
     `review_id`, which names it.
     """
-    linked = ratings.select("review_id", "reviewer_id", "asin")
+    linked = ratings = materialize(ratings.select("review_id", "reviewer_id", "asin"))
     for kind, column in ID_COLUMN.items():
         firsts = ratings.groupBy(column).agg(F.min("review_id").alias(kind))
         linked = lookup(linked, materialize(firsts), column).drop(column)

@@ -15,6 +15,8 @@ _SAMPLED_ROWS_PER_TASK = 200
 # Only the heaviest keys are salted, which bounds the broadcast; all others are joined as usual.
 _MAX_HOT_KEYS = 100_000
 _ANY_SALT = 1 << 30
+# Up to this many keys become a filter inside the plan.
+_MAX_PUSHED_KEYS = 2000
 
 
 @dataclass(frozen=True)
@@ -84,6 +86,17 @@ def lookup(
     return salted.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def fetch(large: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Join `wanted` to the rows of `large` that it names by `key`.
+
+    A few keys are pushed into the scan, so that a table stored in key order is mostly skipped.
+    """
+    size = measure(wanted)
+    if size.rows <= _MAX_PUSHED_KEYS:
+        large = large.where(F.col(key).isin({row[key] for row in wanted.select(key).collect()}))
+    return lookup(large, wanted, key, size=size)
+
+
 def _salt(columns: Sequence[str], salts: Column) -> Column:
     """A number below `salts` that a retried task draws again for the same row.
 

@@ -16,7 +16,7 @@ from reviewlens.functions.matchers import EveryCosine, LeadingCosines
 from reviewlens.functions.text import PRODUCT_PAGE, product_url
 from reviewlens.functions.vectors import rounded
 from reviewlens.operators.corpus import lowest_rated_per_reviewer
-from reviewlens.operators.joins import lookup, measure
+from reviewlens.operators.joins import fetch, lookup, measure
 from reviewlens.operators.ordering import first_per_group, top_per_group
 from reviewlens.operators.similarity import compare
 from reviewlens.workspace import materialize
@@ -90,7 +90,7 @@ def best_rated_products(scores: DataFrame, within: Sequence[str], k: int = 10) -
 def with_page_and_text(hits: DataFrame, corpus: DataFrame, page: str = PRODUCT_PAGE) -> DataFrame:
     """Add each hit's `product_url` and `text`. Fetching it last keeps it out of the shuffles."""
     hits = materialize(hits)
-    texts = lookup(corpus.select("review_id", "text"), hits, "review_id")
+    texts = fetch(corpus.select("review_id", "text"), hits, "review_id")
     return texts.withColumn("product_url", product_url(F.col("asin"), page))
 
 

@@ -47,7 +47,7 @@ class TrainingSet:
 
     @classmethod
     def of(cls, ratings: DataFrame) -> "TrainingSet":
-        """Index ratings of `reviewer_id`, `asin` and `overall`; repeated pairs all count."""
+        """Index ratings, which are read twice. Repeated pairs all count."""
         dictionaries = IdDictionaries.fit(ratings)
         return cls(dictionaries, materialize(by_index(ratings, dictionaries)))
 
@@ -100,6 +100,11 @@ class TrainingSet:
         )
 
 
+def keep_ratings(ratings: DataFrame) -> DataFrame:
+    """Keep the three columns that training needs, so that their source is read only once."""
+    return materialize(ratings.select("reviewer_id", "asin", "overall"))
+
+
 def by_index(ratings: DataFrame, dictionaries: IdDictionaries) -> DataFrame:
     """The ratings of known ids, with each id replaced by its index."""
     encoded = dictionaries.encode(ratings.select("reviewer_id", "asin", "overall"))
@@ -121,7 +126,7 @@ class Recommender:
     @staticmethod
     def fit(ratings: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS) -> "Recommender":
         """Fit on ratings of `reviewer_id`, `asin` and `overall`, none of them null."""
-        return TrainingSet.of(ratings).fit(settings)
+        return TrainingSet.of(keep_ratings(ratings)).fit(settings)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Recommender":

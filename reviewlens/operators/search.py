@@ -10,6 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlens.functions.sentences import first_sentence
 from reviewlens.functions.text import Tokenizer, compat_tokens, white_space_tokens
 from reviewlens.functions.vectors import is_nonzero, rounded
 from reviewlens.operators import sentences
@@ -22,6 +23,7 @@ from reviewlens.operators.ranking import Compat, Ranking, Relevance, best_rated_
 from reviewlens.operators.tfidf import VOCABULARY_SIZE, Vocabulary, match_scores, shared_terms
 from reviewlens.operators.word2vec import learn_word_vectors
 from reviewlens.operators.word_vectors import WordVectors
+from reviewlens.session import shuffle_tasks
 from reviewlens.workspace import materialize
 
 RELEVANCE = Relevance()
@@ -110,14 +112,18 @@ def approximate_sentence_search(
 ) -> DataFrame:
     """Near-best first-sentence matches for very many questions; reviewers may repeat.
 
-    Each distinct text is searched once, and the most asked are searched exactly.
+    Each distinct text is searched once, and the most asked are searched exactly. Reviews that
+    open alike tie, so of those only the `k` lowest ids can ever be listed.
     """
     demand = questions.groupBy("question").agg(F.count("*").alias("times_asked"))
+    openings = corpus.select("review_id", F.get(first_sentence(F.col("text")), 0).alias("text"))
+    # Sentences are small but their vectors are not, so Spark must not merge these partitions.
+    tasks = shuffle_tasks(corpus.sparkSession)
     asked, offered = (
         materialize(sentences.pool(texts, encoder).where(is_nonzero(F.col("vector"))))
         for texts in (
             demand.dropna().withColumn("text", F.col("question")),
-            corpus.select("review_id", "text"),
+            top_per_group(openings, ["text"], ["review_id"], k).drop("rank").repartition(tasks),
         )
     )
     found = approximate_nearest(asked, offered, k, cosine=True, weight="times_asked", cell_rows=512)

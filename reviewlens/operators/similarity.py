@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from reviewlens.functions.batches import map_batches
 from reviewlens.functions.matchers import Matcher, Matches, starting_floors
 from reviewlens.operators.joins import Size, every_salt, lookup, measure
-from reviewlens.session import BLOCK_BYTES, limit, task_count
+from reviewlens.session import BLOCK_BYTES, limit, shuffle_tasks, task_count
 from reviewlens.workspace import materialize
 
 _MATCHER_INPUTS = ("vector", "floor", "excluded")
@@ -147,7 +147,7 @@ class _Pairing:
 
         keys = [*on, "_query_part", "_item_part"]
         # Tiles are small but slow, so the task count is fixed to stop Spark from merging them.
-        tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_tasks(queries.sparkSession)
         return (
             queries.withColumn("_asks", F.lit(True))
             .unionByName(items.withColumn("_asks", F.lit(False)), allowMissingColumns=True)

@@ -17,7 +17,7 @@ from reviewlens.workspace import materialize, scratch_path
 
 def encode_ids(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Index every rating's ids and save the dictionaries. The ids shown are decoded from them."""
-    ratings = review_ratings(spark, folder)
+    ratings = materialize(review_ratings(spark, folder))
     output = output or scratch_path(spark, "dictionaries")
     IdDictionaries.fit(ratings).save(output)
     saved = IdDictionaries.load(spark, output)

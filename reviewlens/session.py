@@ -47,6 +47,12 @@ def limit(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULT_LIMITS[name])))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, but at least one for every core."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def task_count(spark: SparkSession, rows: int, min_rows: int) -> int:
     """Choose how many tasks share `rows`.
 

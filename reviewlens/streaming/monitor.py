@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.operators.recommender import DEFAULT_SETTINGS, AlsSettings, Recommender
+from reviewlens.operators.recommender import (
+    DEFAULT_SETTINGS,
+    AlsSettings,
+    Recommender,
+    TrainingSet,
+    keep_ratings,
+)
 from reviewlens.sources import files
 from reviewlens.sources.ratings import valid_ratings
 from reviewlens.streaming.base import MergingStreamJob
@@ -31,8 +37,9 @@ class ErrorMonitor(MergingStreamJob):
         """Fit and save the model to watch, unless `folder` already has one."""
         spark = ratings.sparkSession
         if not files.exists(spark, f"{folder}/watched"):
+            ratings = keep_ratings(ratings)
             with files.publishing(spark, f"{folder}/watched") as draft:
-                Recommender.fit(ratings, settings).save(f"{draft}/model")
+                TrainingSet.of(ratings).fit(settings).save(f"{draft}/model")
                 baseline = {"mean_rating": ratings.agg(F.avg("overall")).first()[0]}
                 files.write_json(spark, f"{draft}/baseline.json", baseline)
         return cls(spark, folder)

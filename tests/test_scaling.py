@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators.corpus import prepare, tokenize
 from reviewlens.operators.dictionaries import IdDictionaries
-from reviewlens.operators.joins import lookup, measure
+from reviewlens.operators.joins import fetch, lookup, measure
 from reviewlens.operators.ordering import top_per_group
 from reviewlens.operators.sampling import sample, split
 from reviewlens.operators.tfidf import Vocabulary
@@ -61,6 +61,14 @@ def test_a_table_is_broadcast_only_within_the_limit(facts, names, plan_of, reque
     assert not re.search(broadcasts_names, plan_of(lookup(facts, names, "key")))
 
 
+def test_a_few_wanted_keys_reach_the_scan(spark, facts, plan_of, tmp_path):
+    facts.write.parquet(str(tmp_path / "facts"))
+    stored = spark.read.parquet(str(tmp_path / "facts"))
+    few, many = (fetch(stored, spark.range(rows), "id") for rows in (30, 2500))
+    assert "In(id, [" in plan_of(few) and "In(id, [" not in plan_of(many)
+    assert (few.count(), many.count()) == (30, 2500)
+
+
 def test_a_size_counts_the_contents_of_nested_values(spark):
     rows = [(["é" * 5000], ([0.0] * 1000,)), (None, None)]
     size = measure(spark.createDataFrame(rows, "a array<string>, b struct<c:array<double>>"))
