@@ -12,18 +12,22 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.matchers import Nearest
+from reviewlens.functions.vectors import norm
 from reviewlens.operators.cells import LONGEST_CELL, MAX_CELLS, Cells
 from reviewlens.operators.joins import Size, measure
 from reviewlens.operators.ordering import top_per_group
 from reviewlens.operators.similarity import compare
 from reviewlens.workspace import materialize
 
-# With fewer cells than this, sending queries to them costs more than meeting every item.
+# Sending a query to a cell costs about as much as scoring this many vectors of ten numbers.
+_CELL_ROWS = 32_768
+# With fewer cells or items than this, narrowing the search costs more than meeting every item.
 _MIN_CELLS = 16
+_MIN_SHORTENED_ITEMS = 4096
 _PILOT_QUERIES = 128
 
 
@@ -35,7 +39,7 @@ def nearest(
     cosine: bool = False,
     within: Sequence[str] = (),
     excluded: DataFrame | None = None,
-    cell_rows: int = 4096,
+    cell_rows: int = _CELL_ROWS,
 ) -> DataFrame:
     """Find each query's `k` best items exactly, ties by item id.
 
@@ -75,7 +79,7 @@ def approximate_nearest(
     cosine: bool = False,
     recall: float = 0.97,
     weight: str | None = None,
-    cell_rows: int = 4096,
+    cell_rows: int = _CELL_ROWS,
 ) -> DataFrame:
     """Find `k` items per query, of which about the share `recall` are among its true best.
 
@@ -85,7 +89,7 @@ def approximate_nearest(
     """
     if not 0 < recall <= 1:
         raise ValueError(f"the recall must be above 0 and at most 1, not {recall}")
-    drawn = queries.orderBy(_draw_order(queries.columns[0], weight)).limit(_PILOT_QUERIES)
+    drawn = _draw_pilot(queries, weight)
     queries = queries.select(queries.columns[0], "vector")
     search = _Search.between(queries, items, k, cosine)
     count = search.cell_count(cell_rows)
@@ -106,6 +110,25 @@ def approximate_nearest(
     return found.unionByName(answered.drop("cell"))
 
 
+def shortlist(queries: DataFrame, items: DataFrame, k: int, recall: float) -> DataFrame:
+    """The items long enough to make up about the share `recall` of the `k` best dot products.
+
+    A pilot sample of the queries is answered against all items, and shows how long that is.
+    """
+    item_size = measure(items)
+    if item_size.rows <= _MIN_SHORTENED_ITEMS:
+        return items
+    pilot = materialize(_draw_pilot(queries))
+    trial = _Search(queries.columns[0], items.columns[0], measure(pilot), item_size, k, False)
+    measured = items.withColumn("length", norm(F.col("vector").cast("array<double>")))
+    winners = trial.best(trial.candidates(pilot, measured))
+    # Whatever the recall, one whole list stays, so that there are enough items to fill any.
+    shortest_listed = F.min("length").over(Window.partitionBy(trial.query_id))
+    enough = F.least(F.percentile_approx("length", 1 - recall), F.max("shortest"))
+    cut = winners.withColumn("shortest", shortest_listed).agg(enough).first()[0]
+    return materialize(measured.where(F.col("length") >= (cut or 0)).drop("length"))
+
+
 def without_self(neighbours: DataFrame, k: int) -> DataFrame:
     """Cut the `k + 1` best of a table against itself down to the `k` best other rows."""
     query_id, item_id = neighbours.columns[:2]
@@ -113,10 +136,10 @@ def without_self(neighbours: DataFrame, k: int) -> DataFrame:
     return top_per_group(others, [query_id], [F.desc("score"), item_id], k)
 
 
-def _draw_order(key: str, weight: str | None) -> Column:
-    """A repeatable random order in which heavier rows tend to come first."""
-    chance = (F.pmod(F.xxhash64(key), 1 << 40) + 1) / (1 << 40)
-    return -F.log(chance) / (F.col(weight) if weight else 1)
+def _draw_pilot(queries: DataFrame, weight: str | None = None) -> DataFrame:
+    """A repeatable random sample, in which rows of more `weight` are likelier."""
+    chance = (F.pmod(F.xxhash64(queries.columns[0]), 1 << 40) + 1) / (1 << 40)
+    return queries.orderBy(-F.log(chance) / (F.col(weight) if weight else 1)).limit(_PILOT_QUERIES)
 
 
 @dataclass(frozen=True)

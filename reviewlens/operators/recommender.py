@@ -1,5 +1,6 @@
 """The recommender: explicit-feedback matrix factorization with its id dictionaries."""
 
+import math
 from dataclasses import asdict, dataclass
 from functools import cached_property
 from itertools import islice
@@ -12,7 +13,7 @@ from reviewlens.functions.vectors import dot
 from reviewlens.operators.dictionaries import ID_COLUMN, PRODUCT, REVIEWER, IdDictionaries
 from reviewlens.operators.joins import Size, lookup, measure
 from reviewlens.operators.least_squares import AlternatingSolver, Iteration, fold_in
-from reviewlens.operators.neighbours import approximate_nearest, nearest, without_self
+from reviewlens.operators.neighbours import approximate_nearest, nearest, shortlist, without_self
 from reviewlens.operators.ordering import top_per_group
 from reviewlens.session import TASK_ROWS, limit, task_count
 from reviewlens.sources import files
@@ -232,17 +233,18 @@ def top_products(
 ) -> DataFrame:
     """Each reviewer's `k` best products under any two tables of `factors`, except the `seen`.
 
-    The lists are exact. With a `recall` below 1 they hold about that share of the true best, as
-    each reviewer then meets only the products that point their way.
+    The lists are exact. With a `recall` below 1 they hold at least about that share of the true
+    best, as each reviewer then meets only the products that are long and point their way.
     """
-    sides = _as_vectors(reviewers, "reviewer_id"), _as_vectors(products, "asin")
+    asking, offered = _as_vectors(reviewers, "reviewer_id"), _as_vectors(products, "asin")
     if recall == 1:
         excluded = None if seen is None else seen.select("reviewer_id", "asin")
-        found = nearest(*sides, k, excluded=excluded)
-    elif seen is None:
-        found = approximate_nearest(*sides, k, recall=recall)
+        found = nearest(asking, offered, k, excluded=excluded)
+    elif 0 < recall < 1 and seen is None:
+        share = math.sqrt(recall)
+        found = approximate_nearest(asking, shortlist(asking, offered, k, share), k, recall=share)
     else:
-        raise ValueError("only exact lists can leave out the products that were seen")
+        raise ValueError("the recall must be above 0 and at most 1, and 1 to leave out the seen")
     return found.select("reviewer_id", "rank", "asin", "score")
 
 

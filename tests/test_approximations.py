@@ -7,7 +7,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from reviewlens.operators.corpus import prepare, tokenize
+from reviewlens.operators.product_profiles import similar_products
 from reviewlens.operators.profiling import estimate_top_terms
+from reviewlens.operators.recommender import top_products
+from reviewlens.operators.tfidf import Vocabulary
 from reviewlens.plans.corpus import approx_corpus_sizes
 from reviewlens.plans.embeddings_sql import ENCODED_SENTENCES
 from reviewlens.plans.keywords import approx_similar_products, approx_vocabulary
@@ -15,6 +19,7 @@ from reviewlens.plans.keywords_sql import PRODUCT_TERM_WEIGHTS
 from reviewlens.plans.search import approx_search_sentences
 from reviewlens.plans.shared_sql import CORPUS, tokens
 from reviewlens.plans.streams_sql import TERM_STATISTICS
+from reviewlens.sources.tables import Tables
 from tests.support import ranked_lists, run_sql, unit
 
 
@@ -74,15 +79,42 @@ def test_a_sketch_smaller_than_the_vocabulary_keeps_its_bound(spark, k):
     assert min(counts.pop(row.term) for row in found) + 1000 >= max(counts.values())
 
 
-def test_similar_products_are_mostly_the_true_best(spark, folder):
+def assert_mostly_the_closest_products(found, folder):
     weights = pd.DataFrame([row[:3] for row in run_sql(folder, PRODUCT_TERM_WEIGHTS)])
     profiles = weights.pivot(index=0, columns=1, values=2).fillna(0)
     cosines = pd.DataFrame(unit(profiles) @ unit(profiles).T, profiles.index, profiles.index)
-    lists = ranked_lists(approx_similar_products(spark, folder).collect(), "asin")
+    lists = ranked_lists(found.collect(), "asin")
     assert lists.keys() == set(profiles.index)
     assert share_among_the_best(lists, lambda asin: cosines[asin].drop(asin), "neighbour") >= 0.8
 
 
+def test_similar_products_are_mostly_the_true_best(spark, folder):
+    assert_mostly_the_closest_products(approx_similar_products(spark, folder), folder)
+
+
+def test_similar_products_stay_so_when_sorted_into_cells(spark, large_folder):
+    tables = Tables(spark, large_folder)
+    documents = tokenize(prepare(tables.read_spread("reviews")).select("review_id", "asin", "text"))
+    vocabulary = Vocabulary.fit(documents, tables.read("stop_words"))
+    found = similar_products(documents, vocabulary, cell_rows=32)
+    assert_mostly_the_closest_products(found, large_folder)
+
+
+@pytest.mark.parametrize("recall", [0.9, 0.0001])
+def test_approximate_product_lists_are_full_and_reach_their_recall(spark, recall):
+    draw = np.random.default_rng(4)
+    reviewers, products = draw.uniform(-1, 1, (500, 10)), draw.uniform(-1, 1, (6000, 10))
+    found = top_products(
+        spark.createDataFrame(enumerate(reviewers.tolist()), ["reviewer_id", "factors"]),
+        spark.createDataFrame(enumerate(products.tolist()), ["asin", "factors"]),
+        recall=recall,
+    )
+    lists = ranked_lists(found.collect(), "reviewer_id")
+    scores = pd.DataFrame(products @ reviewers.T)
+    assert len(lists) == len(reviewers)
+    assert recall <= share_among_the_best(lists, lambda reviewer: scores[reviewer], "asin") < 1
+
+
 def test_sentence_matches_are_mostly_the_true_best(spark, folder):
     requests = "SELECT DISTINCT request_id AS question_id, question FROM search_requests"
     asked, offered = (
