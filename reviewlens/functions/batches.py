@@ -25,7 +25,8 @@ def map_batches(frame: DataFrame, step: BatchStep, schema: T.StructType) -> Data
     Vectors are far larger than the texts they stand for. This way those that are only scored
     never travel to the JVM and back.
     """
-    source, earlier = vars(frame).get(_ORIGIN, (frame, iter))
+    origin = None if frame.is_cached else vars(frame).get(_ORIGIN)
+    source, earlier = origin or (frame, iter)
 
     def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return step(earlier(batches))

@@ -16,8 +16,8 @@ from reviewlens.functions.vectors import SCORE_SCALE, Block, to_block
 
 # Sizes that keep a matrix of scores within a few megabytes.
 _QUERY_ROWS = 64
-_NEAREST_QUERY_ROWS = 512
-_NEAREST_ITEM_ROWS = 2048
+_NEAREST_QUERY_ROWS = 128
+_NEAREST_ITEM_ROWS = 4096
 
 _NO_FLOOR = -np.finfo(float).max
 
@@ -29,6 +29,10 @@ class Matches(NamedTuple):
     items: np.ndarray
     scores: np.ndarray
 
+    def ranks(self) -> np.ndarray:
+        """Number each query's pairs from 1."""
+        return _places(self.queries).astype(np.int32) + 1
+
 
 class Matcher(Protocol):
     """Built on one block of items, then asked about any number of query blocks."""
@@ -93,7 +97,7 @@ class LeadingCosines:
 
 
 class Nearest:
-    """Keeps each query's `k` best items, ties by `item_id`.
+    """Keeps each query's `k` best items in order, ties by `item_id`.
 
     Items are scanned longest first, and a query drops out once no shorter item could beat its
     k-th score. A query may bring a list of `excluded` ids. Under `cosine`, zero vectors take no
@@ -149,7 +153,7 @@ class Nearest:
         """Find a few entries per row that include its `k` best at or above its floor."""
         reach = scores >= floors[:, None]
         if np.count_nonzero(reach) > 2 * self._k * len(scores):
-            floors = np.maximum(floors, _kth_largest(scores, self._k))
+            floors = np.maximum(floors, _reached_by_k(scores, self._k))
             reach = scores >= floors[:, None]
         query, item = _where(reach)
         tied = scores[query, item] == floors[query]
@@ -179,6 +183,13 @@ def _kth_largest(matrix: np.ndarray, k: int) -> np.ndarray:
     return np.partition(matrix, -k, axis=1)[:, -k]
 
 
+def _reached_by_k(matrix: np.ndarray, k: int) -> np.ndarray:
+    """A little under each row's k-th largest, found far quicker from the best of a few bins."""
+    bins = min(16 * k, matrix.shape[1])
+    whole = matrix[:, : matrix.shape[1] // bins * bins]
+    return _kth_largest(whole.reshape(len(matrix), -1, bins).max(axis=1), k)
+
+
 def _where(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(np.flatnonzero(mask), mask.shape[1])
 

@@ -178,4 +178,6 @@ class _Search:
         return self.candidates(visits, cells.members, "cell").drop("cell")
 
     def best(self, candidates: DataFrame) -> DataFrame:
+        if "rank" in candidates.columns:
+            return candidates
         return top_per_group(candidates, self.query_key, [F.desc("score"), self.item_id], self.k)

@@ -1,4 +1,5 @@
-"""From scores to hits. Questions are identified by `question_id`.
+"""From scores to hits. Questions are identified by `question_id`, and a ranking's `value` names
+the column that its hits are measured in.
 
 `Relevance` is the order to use. `Compat` reproduces the order of older saved results, which put
 the stars first and the *least* similar review next; it exists only to compare with those.

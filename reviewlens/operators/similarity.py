@@ -40,6 +40,9 @@ def compare(
     blocks of bounded size, and each task gets one block of either side. Leave out `item_size`
     when the items are costly to compute: they are then only measured if the queries are large.
     The pairs in `excluded`, which has one id column of each side, reach the matcher as lists.
+
+    If the items are broadcast, each query meets all of them at once. Its pairs are then final,
+    and come with their `rank` in the matcher's order.
     """
     spark = queries.sparkSession
     pairing = _Pairing(
@@ -122,9 +125,9 @@ class _Pairing:
             matcher = self.matcher(shared.value)
             for block in map(pa.table, batches):
                 found = matcher.match(block, starting_floors(block))
-                yield from self._rows(found, block, shared.value)
+                yield from self._rows(found, block, shared.value, ranked=True)
 
-        return queries.mapInArrow(scan, self.schema)
+        return queries.mapInArrow(scan, self.schema.add("rank", T.IntegerType()))
 
     def scan_tiles(
         self, queries: DataFrame, items: DataFrame, on: Sequence[str], excluded: DataFrame | None
@@ -158,13 +161,14 @@ class _Pairing:
         )
 
     def _rows(
-        self, matches: Iterator[Matches], queries: pa.Table, items: pa.Table
+        self, matches: Iterator[Matches], queries: pa.Table, items: pa.Table, ranked: bool = False
     ) -> Iterator[pa.RecordBatch]:
         for found in matches:
             yield from pa.table(
                 {name: queries[name].take(found.queries) for name in _names(self.query_fields)}
                 | {name: items[name].take(found.items) for name in _names(self.item_fields)}
                 | {"score": pa.array(found.scores, from_pandas=True)}
+                | ({"rank": found.ranks()} if ranked else {})
             ).to_batches()
 
 

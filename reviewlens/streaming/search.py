@@ -1,5 +1,8 @@
 """Search over arriving reviews, and for arriving requests."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -86,8 +89,9 @@ class RequestAnswers(StreamJob):
         return self.spark.read.schema(_ANSWERS).json(f"{self.folder}/hits").drop("batch")
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        requests = arrivals.select("request_id", "question").dropDuplicates(["request_id"])
-        return requests.writeStream.foreachBatch(self._answer)
+        requests = arrivals.select("request_id", "question")
+        thinned = requests.mapInArrow(_without_copies, requests.schema)
+        return thinned.dropDuplicates(["request_id"]).writeStream.foreachBatch(self._answer)
 
     def _answer(self, batch: DataFrame, number: int) -> None:
         # Read even a replayed batch to its end: the state store commits only then.
@@ -96,3 +100,10 @@ class RequestAnswers(StreamJob):
         if not files.exists(self.spark, path):
             with files.publishing(self.spark, path) as draft:
                 self._index.answer(requests).write.json(draft, ignoreNullFields=False)
+
+
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """On a stream, `dropDuplicates` alone would send every copy of a request to the same task."""
+    for batch in batches:
+        distinct = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
+        yield from distinct.to_batches()
