@@ -50,20 +50,24 @@ def _search(options: Namespace) -> None:
     if options.method == search.BERT and not (options.encoder_tokens or options.network):
         raise SystemExit(f"{search.BERT} needs --encoder-tokens or --network")
     spark = build_session()
+    files.require_new(spark, options.output)
     questions = spark.createDataFrame(
         [(1, options.question, options.method)],
         "question_id bigint, question string, search_method string",
     )
     ranking = Compat() if options.compat else Relevance()
     stop_words, encoder = _stop_words(spark, options), _encoder(spark, options)
-    search.search_then_recommend(
+    recommendations = search.search_then_recommend(
         ingest.load_reviews(spark, options.reviews, options.layout),
         questions,
         options.output,
         search.Searcher(stop_words, encoder, ranking, options.product_page),
         options.fraction,
         _als_settings(options),
-    ).orderBy("rank").show(_SHOWN_ROWS, truncate=False)
+    )
+    shown = f"rank int, {ranking.value} double, overall double, product_url string, text string"
+    spark.read.json(f"{options.output}/hits", shown).orderBy("rank").show(truncate=60)
+    recommendations.orderBy("rank").select("reviewer_id", "rank", "asin", "score").show()
 
 
 def _train(options: Namespace) -> None:

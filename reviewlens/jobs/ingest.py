@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.operators.joins import lookup
@@ -25,26 +25,31 @@ class Ingested:
 def convert_dumps(spark: SparkSession, source: str, output: str) -> Ingested:
     """Convert JSON Lines dumps to Parquet without losing a record or a field.
 
-    `output/reviews` has the typed columns, and in `record` the JSON text with all its fields. A
-    file with any bad line is left out whole; `output/report` has the verdict on every file.
-    Running the job again after a stop finishes what is missing.
+    `output/reviews` has the typed columns, a `review_id` that counts through the files in name
+    order, and in `record` the JSON text with all its fields. A file with any bad line is left out
+    whole; `output/report` has the verdict on every file. Running the job again after a stop
+    finishes what is missing.
     """
     if files.contains(spark, source, output) or files.contains(spark, output, source):
         raise ValueError(f"the output {output} and the input {source} must lie apart")
     files.claim_folder(spark, output, {"converts": Listing.of(spark, source).fingerprint})
     report, reviews = f"{output}/report", f"{output}/reviews"
 
-    def refused() -> DataFrame:
-        return spark.read.parquet(report).where(~F.col("accepted"))
-
     if not files.exists(spark, reviews):
         lines = read_numbered_lines(spark, source)
         if not files.exists(spark, report):
             files.publish_table(dump_verdicts(dumps.parse_lines(lines)), report)
-        accepted = lookup(lines, refused().select("file_name"), "file_name", "left_anti")
-        typed = dumps.type_lines(accepted).drop("is_record").withColumnRenamed("line", "record")
-        files.publish_table(typed, reviews)
-    return Ingested(spark.read.parquet(reviews), refused())
+        typed = dumps.type_lines(_number_accepted(lines, spark.read.parquet(report)))
+        files.publish_table(typed.drop("is_record").withColumnRenamed("line", "record"), reviews)
+    return Ingested(spark.read.parquet(reviews), spark.read.parquet(report).where("NOT accepted"))
+
+
+def _number_accepted(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Keep the lines of accepted files, and number them by a running sum over one row per file."""
+    earlier = F.sum("n_lines").over(Window.orderBy("file_name")) - F.col("n_lines")
+    starts = verdicts.where("accepted").select("file_name", earlier.alias("review_id"))
+    accepted = lookup(lines, starts, "file_name")
+    return accepted.withColumn("review_id", F.col("review_id") + F.col("line_no"))
 
 
 def load_dumps(spark: SparkSession, source: str, output: str) -> Ingested:
@@ -66,7 +71,7 @@ def load_dumps(spark: SparkSession, source: str, output: str) -> Ingested:
 def load_reviews(spark: SparkSession, path: str, layout: str) -> DataFrame:
     """Read reviews for search or training from any of the `LAYOUTS`.
 
-    Dump records have no key, so unless there is a `review_id` they are numbered and stored.
+    Raw records have no key, so without a `review_id` they are numbered for this run only.
     """
     if layout == "parquet":
         reviews = spark.read.parquet(path)

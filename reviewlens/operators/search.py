@@ -23,7 +23,6 @@ from reviewlens.operators.ranking import Compat, Ranking, Relevance, best_rated_
 from reviewlens.operators.tfidf import VOCABULARY_SIZE, Vocabulary, match_scores, shared_terms
 from reviewlens.operators.word2vec import learn_word_vectors
 from reviewlens.operators.word_vectors import WordVectors
-from reviewlens.session import shuffle_tasks
 from reviewlens.workspace import materialize
 
 RELEVANCE = Relevance()
@@ -117,13 +116,11 @@ def approximate_sentence_search(
     """
     demand = questions.groupBy("question").agg(F.count("*").alias("times_asked"))
     openings = corpus.select("review_id", F.get(first_sentence(F.col("text")), 0).alias("text"))
-    # Sentences are small but their vectors are not, so Spark must not merge these partitions.
-    tasks = shuffle_tasks(corpus.sparkSession)
     asked, offered = (
         materialize(sentences.pool(texts, encoder).where(is_nonzero(F.col("vector"))))
         for texts in (
             demand.dropna().withColumn("text", F.col("question")),
-            top_per_group(openings, ["text"], ["review_id"], k).drop("rank").repartition(tasks),
+            top_per_group(openings, ["text"], ["review_id"], k).drop("rank"),
         )
     )
     found = approximate_nearest(asked, offered, k, cosine=True, weight="times_asked", cell_rows=512)

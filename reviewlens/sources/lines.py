@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.operators.joins import lookup
-from reviewlens.session import shuffle_tasks
 from reviewlens.sources.tables import SPLIT_BYTES
 from reviewlens.workspace import materialize
 
+# About how much JSON text grows when it is unzipped.
+_GZIP_RATIO = 4
+
 
 @dataclass(frozen=True)
 class Listing:
@@ -90,5 +92,5 @@ def _scan(spark: SparkSession, path: str, *extra: Column) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     is_small = listing.total_bytes < cores * SPLIT_BYTES
     if listing.largest_gzip > SPLIT_BYTES or (listing.largest_gzip and is_small):
-        return lines.repartition(shuffle_tasks(spark))
+        return lines.repartition(max(cores, _GZIP_RATIO * listing.total_bytes // SPLIT_BYTES))
     return lines

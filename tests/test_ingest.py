@@ -56,8 +56,14 @@ def test_conversion_keeps_every_field_and_refuses_a_damaged_file(spark, delivery
     assert converted.refused.collect() == [("damaged.json.gz", 4, 2, 2, False)]
 
     loaded = load_reviews(spark, str(tmp_path / "out" / "reviews"), "parquet").collect()
-    assert sorted(row[1:] for row in loaded) == [TYPED[0], *TYPED]
-    assert len({row.review_id for row in loaded}) == 3
+    assert sorted(loaded) == [(1, *TYPED[0]), (2, *TYPED[1]), (3, *TYPED[0])]
+
+
+def test_converted_reviews_are_numbered_through_the_accepted_files(spark, delivery, tmp_path):
+    write_dump(Path(delivery, "a.json.gz"), LINES)
+    reviews = convert_dumps(spark, delivery, str(tmp_path / "out")).reviews
+    in_order = reviews.orderBy("file_name", "line_no").collect()
+    assert [row.review_id for row in in_order] == [1, 2, 3, 4, 5]
 
 
 def test_a_stopped_conversion_is_finished_by_a_rerun(spark, delivery, tmp_path):
