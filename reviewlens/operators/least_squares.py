@@ -30,6 +30,9 @@ _SOLUTION = (
     " n_held_out bigint, held_out_error double"
 )
 
+# Relative to the equations, a smaller ridge would vanish in rounding and leave them singular.
+_SMALLEST_RIDGE = 1e-13
+
 # Ids in order, and for each its training and held-out moments.
 _Moments = tuple[pa.Array, np.ndarray]
 
@@ -224,13 +227,15 @@ class _Equations:
         products = moments[:, :, _symmetric_places(self.rank + 1)]
         gram, targets = products[:, 0, :-1, :-1], products[:, 0, :-1, -1:]
         ridge = self.regularisation * counts[:, 0]
-        factors = np.linalg.solve(gram + ridge[:, None, None] * np.eye(self.rank), targets)[:, :, 0]
+        trace = np.einsum("nii->n", gram)
+        damping = np.maximum(ridge, _SMALLEST_RIDGE * trace)[:, None, None] * np.eye(self.rank)
+        factors = np.linalg.solve(gram + damping, targets)[:, :, 0]
 
         residual = np.hstack([factors, -np.ones((len(factors), 1))])
         halves = np.einsum("nsij,nj->nsi", products, residual)
         errors = np.maximum(np.einsum("nsi,ni->ns", halves, residual), 0)
         # The trace holds the other side's squared lengths once per rating, which is their penalty.
-        penalty = ridge * (factors**2).sum(axis=1) + self.regularisation * np.einsum("nii->n", gram)
+        penalty = ridge * (factors**2).sum(axis=1) + self.regularisation * trace
         return pa.record_batch(
             {
                 self.key: ids,

@@ -20,6 +20,10 @@ from reviewlens.sources import files
 from reviewlens.workspace import materialize
 
 _LARGEST_MLLIB_INDEX = (1 << 31) - 1
+# MLlib's Cholesky step breaks down on far larger ratings, such as a time in the wrong column.
+_LARGEST_MLLIB_RATING = 1e6
+# Beyond this, factors no longer fit in single precision.
+_LARGEST_RATING = 1e30
 
 
 @dataclass(frozen=True)
@@ -53,10 +57,15 @@ class TrainingSet:
         return cls(dictionaries, materialize(by_index(ratings, dictionaries)))
 
     def fit(self, settings: AlsSettings = DEFAULT_SETTINGS) -> "Recommender":
-        """Factorize with MLlib, or step by step if an id has too many ratings for one task."""
-        spark = self.indexed.sparkSession
-        rows, heaviest, last_index = self._shape
-        if 0 < heaviest <= limit(spark, TASK_ROWS) and last_index <= _LARGEST_MLLIB_INDEX:
+        """Factorize with MLlib, or step by step where its limits are passed.
+
+        The limit that large data meets is an id with too many ratings for one task.
+        """
+        rows, heaviest, last_index, largest = self._shape
+        if not largest <= _LARGEST_RATING:
+            raise ValueError(f"a rating of size {largest} cannot be factorized")
+        fits_tasks = 0 < heaviest <= limit(self.indexed.sparkSession, TASK_ROWS)
+        if fits_tasks and last_index <= _LARGEST_MLLIB_INDEX and largest <= _LARGEST_MLLIB_RATING:
             return self.model(self._fit_with_mllib(settings, rows), settings)
         solver = AlternatingSolver(self.indexed, settings.rank, settings.regularisation)
         states = solver.iterate(solver.start(settings.seed))
@@ -77,10 +86,11 @@ class TrainingSet:
         return Recommender(materialize(entries), settings)
 
     @cached_property
-    def _shape(self) -> tuple[int, int, int]:
-        totals = (F.sum("n_ratings"), F.max("n_ratings"), F.max("idx"))
-        mentions, heaviest, last = self.dictionaries.entries.agg(*totals).fillna(0).first()
-        return mentions // 2, heaviest, last
+    def _shape(self) -> tuple[int, int, int, float]:
+        """The number of ratings, the most of one id, the last index and the largest rating."""
+        both = self.dictionaries.entries.unionByName(self.indexed, allowMissingColumns=True)
+        measures = (F.count("overall"), F.max("n_ratings"), F.max("idx"), F.max(F.abs("overall")))
+        return tuple(value or 0 for value in both.agg(*measures).first())
 
     def _fit_with_mllib(self, settings: AlsSettings, rows: int) -> Iteration:
         blocks = max(2, task_count(self.indexed.sparkSession, rows, min_rows=12_500))

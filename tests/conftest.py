@@ -68,7 +68,7 @@ def sample_folder() -> str:
 
 @pytest.fixture(scope="session")
 def large_folder() -> str:
-    """About 50,000 reviews, enough to judge a learned model by."""
+    """About 50,000 reviews, enough to measure a learned model on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

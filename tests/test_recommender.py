@@ -28,6 +28,8 @@ from tests.support import (
     unit,
 )
 
+RATING_COLUMNS = ["reviewer_id", "asin", "overall"]
+
 
 @pytest.fixture(scope="module")
 def model(spark, odd_folder):
@@ -72,7 +74,7 @@ def test_planted_tastes_are_recovered(spark):
     draw = np.random.default_rng(3)
     stars = draw.uniform(0.2, 1.6, (60, 2)) @ draw.uniform(0.2, 1.6, (2, 40))
     rows = [(f"u{u}", f"p{p}", float(s)) for (u, p), s in np.ndenumerate(stars)]
-    ratings = split(spark.createDataFrame(rows, ["reviewer_id", "asin", "overall"]))
+    ratings = split(spark.createDataFrame(rows, RATING_COLUMNS))
     fitted = Recommender.fit(evaluation.training_part(ratings), AlsSettings(rank=2))
     predicted = fitted.predict(evaluation.held_out_part(ratings))
     error = predicted.agg(evaluation.rmse("prediction")).first()[0]
@@ -80,6 +82,19 @@ def test_planted_tastes_are_recovered(spark):
     assert error == pytest.approx(RegressionEvaluator(labelCol="overall").evaluate(predicted))
 
 
+def test_a_time_in_the_rating_column_does_not_stop_training(spark):
+    rows = [(f"u{u}", f"p{p}", 1.0 + u * p % 5) for u in range(6) for p in range(u + 1)]
+    ratings = spark.createDataFrame([*rows, ("u3", "p0", 1.5e12)], RATING_COLUMNS)
+    lists = Recommender.fit(ratings, AlsSettings(iterations=4)).recommend().collect()
+    assert len(lists) == 36 and np.isfinite([row.score for row in lists]).all()
+
+
+@pytest.mark.parametrize("stars", [-1e300, float("nan")])
+def test_a_rating_that_no_factors_can_hold_is_an_error(spark, stars):
+    with pytest.raises(ValueError, match="cannot be factorized"):
+        Recommender.fit(spark.createDataFrame([("u", "p", 5.0), ("u", "q", stars)], RATING_COLUMNS))
+
+
 def test_held_out_predictions_follow_the_stars(spark, large_folder):
     ratings = sql_ratings(large_folder)
     reviewers, products = map(set, zip(*(r[2:4] for r in ratings if not r.held_out)))

@@ -1,4 +1,4 @@
-"""Learned word vectors, judged by their properties and against brute force."""
+"""Learned word vectors, checked by their properties and against brute force."""
 
 import numpy as np
 import pytest
