@@ -58,6 +58,8 @@ _READER_RULES = "|".join(
 # Where a reader would cut. The first group only spares the rules most places inside a sentence.
 READER_BOUNDARY = rf"(?:(?<![\w ])|(?=\n))(?:{_READER_RULES})"
 
+_PIECES_PER_BLOCK = 128
+
 
 def sentence_list(text: Column) -> Column:
     """The trimmed, non-blank sentences between the `PUNCTUATION_BOUNDARY` marks, in order."""
@@ -74,11 +76,6 @@ def located_sentences(pieces: Column) -> Column:
 
     The offsets are those of the first and last character, in code points from 0.
     """
-    starts = F.aggregate(
-        pieces,
-        F.array(F.lit(0)),
-        lambda known, piece: F.array_append(known, F.element_at(known, -1) + F.length(piece)),
-    )
 
     def locate(piece: Column, start: Column) -> Column:
         sentence = trim_white_space(piece)
@@ -89,4 +86,20 @@ def located_sentences(pieces: Column) -> Column:
             sentence.alias("sentence"),
         )
 
-    return F.filter(F.zip_with(pieces, starts, locate), lambda found: found["sentence"] != "")
+    located = F.zip_with(pieces, _starts(pieces), locate)
+    return F.filter(located, lambda found: found["sentence"] != "")
+
+
+def _starts(pieces: Column) -> Column:
+    """The running sum of the lengths, from 0. Appending copies an array, so it goes by blocks."""
+
+    def add_piece(sums: Column, piece: Column) -> Column:
+        return F.array_append(sums, F.element_at(sums, -1) + F.length(piece))
+
+    def add_block(blocks: Column, first: Column) -> Column:
+        so_far = F.slice(F.element_at(blocks, -1), -1, 1)
+        sums = F.aggregate(F.slice(pieces, first, _PIECES_PER_BLOCK), so_far, add_piece)
+        return F.array_append(blocks, F.slice(sums, 2, _PIECES_PER_BLOCK))
+
+    firsts = F.sequence(F.lit(1), F.array_size(pieces), F.lit(_PIECES_PER_BLOCK))
+    return F.flatten(F.aggregate(firsts, F.array(F.array(F.lit(0))), add_block))

@@ -105,6 +105,12 @@ def test_detected_sentences_cover_each_whole_text(spark, odd_folder):
     assert all("".join(rebuilt[key].split()) == "".join(texts[key].split()) for key in texts)
 
 
+def test_offsets_stay_right_through_a_very_long_text(spark):
+    frame = spark.range(1).select(F.repeat(F.lit("Fine. "), 200_000).alias("text"))
+    in_place = "begin_offset = 6 * sentence_no AND end_offset = begin_offset + 4"
+    assert sentences.split(frame).where(in_place).count() == 200_000
+
+
 def test_partial_reviews_can_be_kept(spark):
     rows = [("Title", None), (None, "Body"), (None, None)]
     reviews = spark.createDataFrame(rows, "summary string, review_text string")
