@@ -70,7 +70,7 @@ def _doom_chains(degrees: DataFrame, edges: DataFrame, k: int) -> DataFrame:
     size = measure(tight)
     for end in edges.columns:
         edges = lookup(edges, tight.select(F.col("node").alias(end)), end, "left_semi", size)
-    grouped = _roots(edges).follow(tight.withColumn("root", F.col("node")), "root")
+    grouped = component_roots(edges).follow(tight.withColumn("root", F.col("node")), "root")
     lowest = materialize(grouped.groupBy("root").agg(F.min("degree").alias("degree")))
     marked = lookup(grouped.drop("degree"), lowest, "root", size=size).drop("root")
     return materialize(degrees.where(F.col("degree") > k).unionByName(marked))
@@ -88,7 +88,7 @@ def components(ratings: DataFrame) -> DataFrame:
         linked = lookup(linked, materialize(firsts), column).drop(column)
     linked = materialize(linked)
 
-    roots = _roots(linked.select(REVIEWER, PRODUCT).toDF("a", "b"))
+    roots = component_roots(linked.select(REVIEWER, PRODUCT).toDF("a", "b"))
     rooted = roots.follow(linked.withColumn("root", F.col(PRODUCT)), "root")
     islands = rooted.groupBy("root").agg(
         F.min("review_id").alias("component_id"),
@@ -99,14 +99,14 @@ def components(ratings: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _Merges:
+class Merges:
     """A table that sends some nodes to a `target`."""
 
     table: DataFrame
     size: Size
 
     @classmethod
-    def of(cls, table: DataFrame, size: Size | None = None) -> "_Merges":
+    def of(cls, table: DataFrame, size: Size | None = None) -> "Merges":
         # A checkpoint would keep the plan's size estimate, which is cubed by every step.
         table = store(table)
         return cls(table, size or measure(table))
@@ -118,7 +118,7 @@ class _Merges:
         return moved.withColumn(column, F.coalesce("_moved", column)).drop("_moved")
 
 
-def _roots(edges: DataFrame) -> _Merges:
+def component_roots(edges: DataFrame) -> Merges:
     """Send each node to a target that exactly the nodes of its component share.
 
     Every step merges each node into the first of its neighbourhood in a fresh random order. That
@@ -135,16 +135,16 @@ def _roots(edges: DataFrame) -> _Merges:
             F.when(own < other, F.col("a")).otherwise(F.col("b")).alias("offer"),
             F.least(own, other).alias("order"),
         )
-        merges = _Merges.of(offers.groupBy("node").agg(F.min_by("offer", "order").alias("target")))
+        merges = Merges.of(offers.groupBy("node").agg(F.min_by("offer", "order").alias("target")))
         steps.append(merges)
         moved = merges.follow(merges.follow(edges, "a"), "b").where("a <> b")
         edges = materialize(moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         if edges.count() <= few:
             break
 
-    roots = _Merges.of(edges.coalesce(1).mapInArrow(_connect, edges.schema).toDF("node", "target"))
+    roots = Merges.of(edges.coalesce(1).mapInArrow(_connect, edges.schema).toDF("node", "target"))
     for earlier in reversed(steps):
-        roots = _Merges.of(roots.follow(earlier.table, "target"), earlier.size)
+        roots = Merges.of(roots.follow(earlier.table, "target"), earlier.size)
     return roots
 
 
@@ -153,14 +153,19 @@ def _connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not (held := list(batches)):
         return
     coded = pa.concat_arrays([batch[end] for end in "ab" for batch in held]).dictionary_encode()
-    ends = coded.indices.to_numpy().reshape(2, -1)
-    roots = np.arange(len(coded.dictionary))
+    roots = lowest_linked(coded.indices.to_numpy().reshape(2, -1), len(coded.dictionary))
+    yield pa.record_batch({"a": coded.dictionary, "b": coded.dictionary.take(roots)})
+
+
+def lowest_linked(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0 and a column of `ends` per edge, the lowest node each can reach."""
+    roots = np.arange(nodes)
     while (ends[0] != ends[1]).any():
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
         while (roots[roots] != roots).any():
             roots = roots[roots]
         ends = roots[ends]
-    yield pa.record_batch({"a": coded.dictionary, "b": coded.dictionary.take(roots)})
+    return roots
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
