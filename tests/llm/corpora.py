@@ -43,9 +43,17 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
 
 def frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Rows of `doc_id` and `text`, with extra columns that must do no harm."""
-    documents = spark.createDataFrame(list(rows), "doc_id bigint, text string")
+    return with_clashing_columns(spark.createDataFrame(list(rows), "doc_id bigint, text string"))
+
+
+def with_clashing_columns(rows: DataFrame) -> DataFrame:
     extras = dict.fromkeys(CLASHING, F.lit("extra"))
-    return documents.withColumns(extras | {"tags": F.create_map(F.lit("a"), F.lit(1))})
+    return rows.withColumns(extras | {"tags": F.create_map(F.lit("a"), F.lit(1))})
+
+
+def has_python_step(result: DataFrame) -> bool:
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    return bool(re.search("EvalPython|InArrow|InPandas", plan))
 
 
 def sample_rows(folder: str, table: str = "documents", *columns: str) -> list[tuple]:
