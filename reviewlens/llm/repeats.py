@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions.batches import chunks, list_lengths, owners, to_lists
 from reviewlens.llm.rows import DOCUMENT_KEY, broadcast_if_small, document_key, unwrap, wrap
 from reviewlens.llm.texts import (
+    HASHED_AT_ONCE,
     LOW_BYTES,
     ODD,
     Texts,
@@ -34,6 +35,7 @@ from reviewlens.llm.texts import (
     ranges,
     sliced,
     slices,
+    sliding_minimum,
     struct_of,
     totals,
 )
@@ -50,7 +52,6 @@ _DIGIT_BYTES = 5
 # A bucket with more runs than a share of one task's load, within these limits, is divided.
 _BUCKET_RUNS = (64, 20_000)
 _BUCKETS_PER_TASK = 16
-_HASHED_AT_ONCE = 1 << 15
 _RUNS_AT_ONCE = 1 << 12
 _COMBINED_BYTES = 16 << 20
 
@@ -209,15 +210,13 @@ def _find_runs(texts: Texts, window: int) -> tuple[np.ndarray, np.ndarray, np.nd
     A run ends where its lowest substring changes or drops out, so its windows all differ.
     """
     octets, found = texts.octets(), [np.zeros((3, 0), np.int64)]
-    for first in range(0, len(texts.data) - window + 1, _HASHED_AT_ONCE):
-        last = min(first + _HASHED_AT_ONCE, len(texts.data) - window + 1)
+    for first in range(0, len(texts.data) - window + 1, HASHED_AT_ONCE):
+        last = min(first + HASHED_AT_ONCE, len(texts.data) - window + 1)
         width = min(8, window)
         hashes = mix((octets[first : last + window - width] & LOW_BYTES[width]) + ODD)
         while 6 * width <= window:
             hashes, width = mix(hashes[:-width] * ODD + hashes[width:]), 2 * width
-        lowest, covered = hashes, 1
-        while step := min(covered, window - width + 1 - covered):
-            lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
+        lowest = sliding_minimum(hashes, window - width + 1)
 
         opens = np.ones(len(lowest), bool)
         opens[1:] = (lowest[1:] != lowest[:-1]) | (hashes[: len(lowest) - 1] == lowest[:-1])

@@ -13,6 +13,8 @@ from reviewlens.functions.batches import owners
 
 # Working arrays are some thirty times the size of their text. Slices this small keep them in cache.
 SLICE_BYTES = 1 << 19
+# The same for work that keeps a hash for every byte, which also cuts through long texts.
+HASHED_AT_ONCE = 1 << 15
 
 # The increment and the two multipliers of the SplitMix64 generator.
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -137,6 +139,14 @@ def combine(hashes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     return mix(hashes + numbers.astype(np.uint64) * ODD)
 
 
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The lowest of every `width` neighbouring values."""
+    covered = 1
+    while step := min(covered, width - covered):
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
 def ngrams(hashes: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash every `n` neighbouring words of a text. Also returns how many each text has."""
     fitting = np.maximum(counts - n + 1, 0)
