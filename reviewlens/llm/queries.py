@@ -3,11 +3,46 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.llm.html_extraction import extract_main_text
 from reviewlens.llm.minmax_hashing import Resemblance
+from reviewlens.llm.mixing import mix_to_targets, with_tokens_and_topic
 from reviewlens.llm.near_duplicates import group_near_duplicates
 from reviewlens.llm.packing import pack_documents
+from reviewlens.llm.quality_classifier import QualityClassifier, is_held_out
+from reviewlens.llm.quality_rules import apply_quality_rules
 from reviewlens.llm.repeats import remove_repeats
+from reviewlens.llm.surrogates import replace_personal_data
 from reviewlens.llm.tables import CorpusTables
+from reviewlens.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
+
+SURROGATE_SECRET = "spark.reviewlens.surrogateSecret"
+
+URL_RULES = (
+    Rule(ALLOW, "org"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed, by `URL_RULES` or else by its host's reputation."""
+    pages = CorpusTables(spark, folder).read("pages").select("page_id", "url", "html")
+    return filter_urls(pages, URL_RULES).drop("url", "html")
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page as plain text."""
+    pages = extract_main_text(CorpusTables(spark, folder).read_spread("pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def balanced_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance in a mixture of equal sources, and whether it was drawn."""
+    documents = CorpusTables(spark, folder).read_spread("documents")
+    described = with_tokens_and_topic(documents.select("doc_id", "text", "source", "lang"))
+    return mix_to_targets(described).drop("text")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,16 +58,44 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality under a classifier that never saw the held-out labels."""
+    documents = _texts(spark, folder)
+    scored = QualityClassifier.fit(documents, training_labels(spark, folder)).score(documents)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates, at 80 percent of four-word shingles."""
     return group_near_duplicates(_texts(spark, folder), Resemblance(words=4, percent=80))
 
 
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's basic counts, and whether it reads like the documents labelled good."""
+    trusted = training_labels(spark, folder).where("quality = 1")
+    return apply_quality_rules(_texts(spark, folder), trusted).drop("text")
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
     pieces = pack_documents(_texts(spark, folder), capacity=1024, end_id=2)
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def masked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text with surrogates in place of personal data."""
+    return replace_personal_data(_texts(spark, folder), surrogate_secret(spark))
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that may be learned from."""
+    return CorpusTables(spark, folder).read("labels").where(~is_held_out())
+
+
+def surrogate_secret(spark: SparkSession) -> str:
+    """The session's `SURROGATE_SECRET`. The default is public, and so is good for trials only."""
+    return spark.conf.get(SURROGATE_SECRET, "trial")
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return CorpusTables(spark, folder).read_spread("documents").select("doc_id", "text")
