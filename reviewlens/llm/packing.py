@@ -36,33 +36,47 @@ _PIECES = (
 def pack_documents(
     documents: DataFrame, tokenizer_file: str | None = None, capacity: int = 1024, end_id: int = 2
 ) -> DataFrame:
-    """Tokenize each `text`, append `end_id`, and place it in a sequence of at most `capacity` ids.
+    """The rows of `cut_into_pieces`, each with its `sequence_id` and `offset`."""
+    return place_pieces(cut_into_pieces(documents, tokenizer_file, capacity, end_id), capacity)
+
+
+def cut_into_pieces(
+    documents: DataFrame, tokenizer_file: str | None = None, capacity: int = 1024, end_id: int = 2
+) -> DataFrame:
+    """Tokenize each `text`, append `end_id`, and cut it into pieces of at most `capacity` ids.
 
     Only a longer document is cut: into full pieces, after a first one that holds the remainder.
     Returns a row per piece and no other input column: `doc_id`, `piece` (from 0), `start` in its
-    document, `length`, `ids` (little-endian 32-bit), `sequence_id` (from 0) and `offset` there.
+    document, `length`, `ids` (little-endian 32-bit), and `task` and `rank` for `place_pieces`.
 
     `tokenizer_file` defaults to `DEFAULT_TOKENIZER` in the folder `$TOKENIZER_DIR`. A null or empty
-    text is just `end_id`. Every row is packed, also a repeated one or one with a null `doc_id`.
-    Which of two equally long pieces gets which place follows the layout of the input.
+    text is just `end_id`. Every row counts, also a repeated one or one with a null `doc_id`.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     definition = documents.sparkSession.sparkContext.broadcast(path.read_text("utf-8"))
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    pieces = store(texts.mapInArrow(partial(_cut_pieces, definition, capacity, end_id), _PIECES))
+    return texts.mapInArrow(partial(_cut_pieces, definition, capacity, end_id), _PIECES)
 
+
+def place_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
+    """Replace `task` and `rank` by a `sequence_id` from 0 and the `offset` in that sequence.
+
+    Takes all rows of one `cut_into_pieces`. They are written once while the plan is made, so drop
+    `ids` first if only the layout is wanted. Which of two equally long pieces gets which place
+    follows the order of the input.
+    """
+    pieces = store(pieces)
     counts = store(pieces.groupBy("length", "task").count())
     histogram = dict(counts.groupBy("length").sum("count").collect())
     up_to_here = F.sum("count").over(Window.partitionBy("length").orderBy("task"))
-    ahead = counts.select("length", "task", (up_to_here - F.col("count")).alias("ahead"))
+    ahead = store(counts.select("length", "task", (up_to_here - F.col("count")).alias("ahead")))
     ranked = pieces.join(broadcast_if_small(ahead), ["length", "task"])
 
     plan = plan_sequences(histogram, capacity)
     place = _place(plan, F.col("length"), F.col("ahead") + F.col("rank"))
-    placed = ranked.withColumn("place", place)
-    return placed.select("doc_id", "piece", "start", "length", "ids", "place.*")
+    return ranked.withColumn("place", place).select(*pieces.drop("task", "rank").columns, "place.*")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -73,7 +87,9 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate(
+                "parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)
+            ).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
         )
@@ -84,6 +100,8 @@ def _cut_pieces(
     definition: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A task's pieces, each with its `rank` among those of the same length in this `task`."""
+    # A task has one core, so the tokenizer's own threads would only compete with other tasks.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = WordwiseTokenizer(definition.value)
     seen = np.zeros(capacity + 1, np.int64)
     for batch in sliced(batches, _TOKENIZED_AT_ONCE):

@@ -7,7 +7,7 @@ from reviewlens.llm.html_extraction import extract_main_text
 from reviewlens.llm.minmax_hashing import Resemblance
 from reviewlens.llm.mixing import mix_to_targets, with_tokens_and_topic
 from reviewlens.llm.near_duplicates import group_near_duplicates
-from reviewlens.llm.packing import pack_documents
+from reviewlens.llm.packing import cut_into_pieces, place_pieces
 from reviewlens.llm.quality_classifier import QualityClassifier, is_held_out
 from reviewlens.llm.quality_rules import apply_quality_rules
 from reviewlens.llm.repeats import remove_repeats
@@ -78,8 +78,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
-    pieces = pack_documents(_texts(spark, folder), capacity=1024, end_id=2)
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    pieces = cut_into_pieces(_texts(spark, folder), capacity=1024, end_id=2)
+    summed = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    return place_pieces(summed, capacity=1024)
 
 
 def masked_documents(spark: SparkSession, folder: str) -> DataFrame:
