@@ -102,7 +102,9 @@ class _Booster:
         shape, cells = (_BINS[len(term)],) * len(term), _cells(self.bins, term)
         fitted = _logistic(self.odds)
         derivatives = self.labels - fitted, fitted * (1 - fitted)
-        sums = np.reshape([np.bincount(cells, d, np.prod(shape)) for d in derivatives], (2, 1, *shape))
+        sums = np.reshape(
+            [np.bincount(cells, d, np.prod(shape)) for d in derivatives], (2, 1, *shape)
+        )
         for axis in range(2, sums.ndim):
             below = sums.cumsum(axis)
             sums = np.concatenate([below, below.take([-1], axis) - below], axis=1)

@@ -34,7 +34,9 @@ from reviewlens.llm.texts import (
 _HASH_BITS = 40
 _ANCHOR_BYTES = 6
 _ANCHOR_CHARACTERS = 8
-_MATCH = "likeness double, passages array<struct<start: bigint, other_start: bigint, length: bigint>>"
+_MATCH = (
+    "likeness double, passages array<struct<start: bigint, other_start: bigint, length: bigint>>"
+)
 
 
 @dataclass(frozen=True)
@@ -98,14 +100,17 @@ class Syncmers:
         return encoded.to_arrow().view(pa.string())
 
     def _match(self, left: pa.Array, right: pa.Array) -> pa.StructArray:
-        (keys, starts, counts), (other_keys, other_starts, other_counts) = map(_decode, (left, right))
+        keys, starts, counts = _decode(left)
+        other_keys, other_starts, other_counts = _decode(right)
         mine, theirs = _pair_occurrences(keys, other_keys)
         text, starts, other_starts = owners(counts)[mine], starts[mine], other_starts[theirs]
         paired = np.bincount(text, minlength=len(left))
         either = counts + other_counts - paired
 
         breaks = np.ones(len(mine) + 1, bool)
-        breaks[1:-1] = (np.diff(mine) > 1) | (np.diff(text) > 0) | (np.diff(starts - other_starts) != 0)
+        breaks[1:-1] = (np.diff(mine) > 1) | (np.diff(text) > 0) | (
+            np.diff(starts - other_starts) != 0
+        )
         first, last = np.flatnonzero(breaks[:-1]), np.flatnonzero(breaks[1:])
         lengths = starts[last] - starts[first] + self.k
         passages = struct_of(start=starts[first], other_start=other_starts[first], length=lengths)

@@ -11,11 +11,20 @@ _BLOCK_TAGS = frozenset(
     " figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p"
     " pre section summary table tbody td tfoot th thead tr ul".split()
 )
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 _UNSEEN_TAGS = frozenset("audio button canvas object select svg template video".split())
 _RAW_TAGS = "iframe|noscript|script|style|textarea|title"
 # The open elements that a start tag ends by implication.
-_ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDED_BY = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_RAW_TAGS})(?=[\s>]).*?(?:</\1\s*>|\Z)|<[!?][^>]*>?"
@@ -101,8 +110,11 @@ class _Reader:
         if tag in _VOID_TAGS or (source.endswith("/") and tag in _UNSEEN_TAGS):
             return
 
-        attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
-        is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        attributes = {
+            name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)
+        }
+        style = attributes.get("style", "")
+        is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(style))
         parent, box = self._stack[-1], self._box()
         element = Element(
             tag,

@@ -136,13 +136,14 @@ def _core(page: Page, blocks: list[Block], articles: set[Element]) -> set[Elemen
     credit: Counter[Element] = Counter()
     leading, after_headline = set(), False
     for block in blocks:
-        container = block.element if _is_article(block.element) else block.element.box or block.element
+        holder = block.element
+        container = holder if _is_article(holder) else holder.box or holder
         credit[container] += _prose_length(block)
         if container.box and not _is_article(container):
             credit[container.box] += _prose_length(block) / 2
-        if block.element.tag == "h1":
+        if holder.tag == "h1":
             after_headline = True
-        elif after_headline and (block.element.tag == "p" or len(block.text) > 80):
+        elif after_headline and (holder.tag == "p" or len(block.text) > 80):
             leading.add(container)
             after_headline = False
     if not credit:
@@ -179,7 +180,9 @@ def _ties(blocks: list[Block]) -> Iterator[Edge]:
     for number, block in enumerate(blocks):
         if number:
             steps = _tree_distance(blocks[number - 1].element, block.element)
-            yield number - 1, number, round(_CAPACITY_UNIT * _ADJACENT_COST / max(1, steps - 1) ** 2)
+            yield number - 1, number, round(
+                _CAPACITY_UNIT * _ADJACENT_COST / max(1, steps - 1) ** 2
+            )
         sibling = last_child.get(block.element.box, number)
         if sibling < number - 1:
             yield sibling, number, round(_CAPACITY_UNIT * _SIBLING_COST)

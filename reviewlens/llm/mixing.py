@@ -59,8 +59,8 @@ def with_tokens_and_topic(documents: DataFrame, topics: int = 8) -> DataFrame:
         keys, uses = np.unique(owners(words.counts) << _KEYWORD_BITS | hashes, return_counts=True)
         text, hashes = np.divmod(keys, 1 << _KEYWORD_BITS)
         distinct = np.bincount(text, minlength=len(texts))
-        keyword = totals(uses << _KEYWORD_BITS | hashes, distinct, np.maximum) % (1 << _KEYWORD_BITS)
-        topic = pa.array(keyword % topics, mask=distinct == 0)
+        most_used = totals(uses << _KEYWORD_BITS | hashes, distinct, np.maximum)
+        topic = pa.array(most_used % (1 << _KEYWORD_BITS) % topics, mask=distinct == 0)
         return struct_of(n_tokens=texts.words().counts, topic=topic)
 
     rows = wrap(documents, found=over_texts(describe, "n_tokens bigint, topic bigint", "text"))
@@ -68,7 +68,9 @@ def with_tokens_and_topic(documents: DataFrame, topics: int = 8) -> DataFrame:
 
 
 def mix_to_targets(
-    documents: DataFrame, targets: Mapping[str, Target] = BALANCED, share: float = 0.4, seed: int = 0
+    documents: DataFrame, targets: Mapping[
+        str, Target
+    ] = BALANCED, share: float = 0.4, seed: int = 0
 ) -> DataFrame:
     """Add each row's sampling `probability`, and whether it is `selected`.
 
@@ -92,7 +94,9 @@ def mix_to_targets(
     cells = rows.groupBy("cell").agg(F.sum("tokens").alias("tokens"))
     cells = cells.orderBy("cell").limit(MAX_CELLS + 1).toArrow()
     if len(cells) > MAX_CELLS:
-        raise ValueError(f"{', '.join(targets)} have over {MAX_CELLS} combinations; group them first")
+        raise ValueError(
+            f"{', '.join(targets)} have over {MAX_CELLS} combinations; group them first"
+        )
 
     tokens, keys = cells["tokens"].to_numpy().astype(float), cells["cell"].combine_chunks()
     margins = [_margin(keys.field(name), tokens, targets[name], share) for name in targets]

@@ -91,12 +91,8 @@ def _components(nodes: DataFrame, texts: DataFrame, resemblance: Resemblance) ->
     larger = broadcast_if_small(buckets.where("size > 2").select("group", "pivot"))
     followers = store(members.join(larger, "group").where("node <> pivot"))
     pairs = buckets.select("pivot", "node").union(followers.select("pivot", "node"))
-    stars = pairs.select(F.col("pivot").alias("group"), F.explode(F.array("pivot", "node")).alias("node"))
-    stars = store(stars.distinct())
-
-    wanted = store(nodes.join(stars, "node", "left_semi").select(*DOCUMENT_KEY, "node", "n_shingles"))
-    fetched = texts.join(broadcast_if_small(wanted), DOCUMENT_KEY)
-    candidates = store(first_per_group(fetched, ["node"], ["id"]).select("node", "n_shingles", "text"))
+    stars = store(pairs.selectExpr("pivot AS group", "stack(2, pivot, node) AS node").distinct())
+    candidates = _with_text(nodes.join(stars, "node", "left_semi"), texts)
 
     links = _confirm(stars.withColumn("probe", F.expr("node = group")), candidates, resemblance)
     roots = component_roots(links)
@@ -104,10 +100,18 @@ def _components(nodes: DataFrame, texts: DataFrame, resemblance: Resemblance) ->
     if unsettled.isEmpty():
         return roots
     loners = _too_original(candidates.join(unsettled, "node", "left_semi"), resemblance)
-    further = _confirm(_unsettled(unsettled.join(loners, "node", "left_anti")), candidates, resemblance)
+    remaining = _unsettled(unsettled.join(loners, "node", "left_anti"))
+    further = _confirm(remaining, candidates, resemblance)
     return roots if further.isEmpty() else component_roots(links.union(further))
 
 
+def _with_text(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """`node`, `n_shingles` and one `text` for each of some nodes."""
+    wanted = store(nodes.select(*DOCUMENT_KEY, "node", "n_shingles"))
+    fetched = texts.join(broadcast_if_small(wanted), DOCUMENT_KEY)
+    return store(first_per_group(fetched, ["node"], ["id"]).select("node", "n_shingles", "text"))
+
+
 def _unsettled(members: DataFrame) -> DataFrame:
     """The members of groups with several roots. Those outside the commonest one are probes."""
     parts = members.groupBy("group", "root").count()
@@ -134,22 +138,23 @@ def _too_original(candidates: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 
 def _confirm(members: DataFrame, candidates: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Edges `a`, `b` that connect every `probe` with all members of its `group` that it resembles."""
+    """Edges `a`, `b` that connect each `probe` with all in its `group` that it resembles."""
     tiles = _tiles(members.join(candidates.drop("text"), "node"))
     filled = tiles.join(candidates.select("node", "text"), "node").groupBy("group", "low", "high")
     return store(filled.applyInArrow(_linker(resemblance), "a bigint, b bigint").distinct())
 
 
 def _tiles(members: DataFrame) -> DataFrame:
-    """Deal each group into blocks, the probes first, and pair each block of probes with all others."""
+    """Deal each group into blocks, probes first, and pair each block of probes with all others."""
     block_shingles = limit(members.sparkSession, TASK_ROWS) / _BLOCKS_PER_TASK
-    load = F.least(F.greatest(F.col("n_shingles") / block_shingles, F.lit(1 / _BLOCK_TEXTS)), F.lit(1))
-    probe = F.col("probe")
+    load = F.greatest(F.col("n_shingles") / block_shingles, F.lit(1 / _BLOCK_TEXTS))
+    load, probe = F.least(load, F.lit(1)), F.col("probe")
     sizes = members.groupBy("group").agg(
         F.ceil(F.sum(F.when(probe, load).otherwise(0))).alias("probing"),
         F.ceil(F.sum(F.when(~probe, load).otherwise(0))).alias("resting"),
     )
-    probing, resting, dealt = F.col("probing"), F.col("resting"), partial(F.pmod, F.xxhash64("node"))
+    probing, resting = F.col("probing"), F.col("resting")
+    dealt = partial(F.pmod, F.xxhash64("node"))
     block = F.when(probe, dealt(probing)).otherwise(probing + dealt(resting))
     partners = F.when(probe, probing + resting).otherwise(probing)
     return (

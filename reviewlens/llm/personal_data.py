@@ -17,10 +17,13 @@ GIVEN_NAMES = {
     ).split(),
     ("Latin", "male"): (
         "Andreas Antonio Carlos Charles Daniel David François George Hans Jacques James Javier John"
-        " José Joseph Juan Klaus Louis Michael Miguel Paul Peter Pierre Richard Robert Thomas William"
+        " José Joseph Juan Klaus Louis Michael Miguel Paul Peter Pierre Richard Robert Thomas"
+        " William"
     ).split(),
     ("Cyrillic", "female"): "Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Татьяна".split(),
-    ("Cyrillic", "male"): "Александр Алексей Андрей Дмитрий Иван Михаил Николай Павел Сергей".split(),
+    ("Cyrillic", "male"): (
+        "Александр Алексей Андрей Дмитрий Иван Михаил Николай Павел Сергей"
+    ).split(),
     ("Greek", "female"): "Αγγελική Βασιλική Γεωργία Δήμητρα Ελένη Κατερίνα Μαρία Σοφία".split(),
     ("Greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος".split(),
 }
@@ -53,7 +56,9 @@ _HEX = "[0-9a-fA-F]"
 
 # Where several fit, the first wins.
 FORMATS = (
-    Format("email", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}"),
+    Format(
+        "email", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}"
+    ),
     Format(
         "secret",
         r"""[^\s"',;]{5,}[^\s"',;.)]""",

@@ -53,7 +53,9 @@ def apply_quality_rules(
         for buckets, counts in _hashed_ngrams(texts, words, hashes, bucket_bits):
             sums += totals(shared.value[buckets], counts)
             features += counts
-        return struct_of(**base_counts(texts, words, hashes), log_ratio=sums / np.maximum(features, 1))
+        return struct_of(
+            **base_counts(texts, words, hashes), log_ratio=sums / np.maximum(features, 1)
+        )
 
     fields = ", ".join([*(f"{name} bigint" for name in _COUNTS), "log_ratio double"])
     found = F.col("found")
@@ -72,7 +74,9 @@ def _fit_log_ratios(documents: DataFrame, trusted: DataFrame, bits: int) -> np.n
     """For each bucket, the log of its probability among trusted n-grams over that among all."""
     ids = store(trusted.select("doc_id", F.lit(1).alias("trusted")).distinct())
     marked = documents.select("doc_id", "text").join(broadcast_if_small(ids), "doc_id", "left")
-    partial_counts = marked.mapInArrow(partial(_count, bits), "bucket bigint, raw bigint, target bigint")
+    partial_counts = marked.mapInArrow(
+        partial(_count, bits), "bucket bigint, raw bigint, target bigint"
+    )
     counted = partial_counts.groupBy("bucket").sum("raw", "target").toArrow()
     buckets, raw, target = (column.to_numpy() for column in counted.columns)
     ratios = np.zeros(1 << bits)

@@ -222,8 +222,9 @@ def _find_runs(texts: Texts, window: int) -> tuple[np.ndarray, np.ndarray, np.nd
         opens[1:] = (lowest[1:] != lowest[:-1]) | (hashes[: len(lowest) - 1] == lowest[:-1])
         opens[texts.bounds[(texts.bounds >= first) & (texts.bounds < last)] - first] = True
         starts = np.flatnonzero(opens) + first
-        ends = np.minimum(np.r_[starts[1:], last], texts.bounds[texts.owner(starts) + 1] - window + 1)
-        found.append(np.stack([starts, ends - starts, lowest[opens].view(np.int64)])[:, ends > starts])
+        text_ends = texts.bounds[texts.owner(starts) + 1]
+        lengths = np.minimum(np.r_[starts[1:], last], text_ends - window + 1) - starts
+        found.append(np.stack([starts, lengths, lowest[opens].view(np.int64)])[:, lengths > 0])
     return tuple(np.concatenate(found, axis=1))
 
 
@@ -247,7 +248,9 @@ def _cut_pieces(window: int, batches: Batches) -> Batches:
             sizes, text = lengths[run] + window - 1, texts.owner(starts[run])
             piece = Texts(texts.data[ranges(starts[run], sizes)], bounds_of(sizes)).to_arrow()
             offsets = starts[run] - texts.bounds[text]
-            held.append(_run_rows(batch, text, offsets, lengths[run], bucket=buckets[run], piece=piece))
+            held.append(
+                _run_rows(batch, text, offsets, lengths[run], bucket=buckets[run], piece=piece)
+            )
             if (size := size + piece.nbytes) > _COMBINED_BYTES:
                 yield _without_copies(held)
                 held, size = [], 0

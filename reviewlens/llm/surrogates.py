@@ -82,7 +82,9 @@ def _proposals(entities: DataFrame, key: str, number: int) -> DataFrame:
 
     seeds = F.transform(F.sequence(F.lit(1), F.lit(_PROPOSALS if number else 1)), seed)
     stretch = max(0, number - _ROUNDS_IN_SHAPE + 1)
-    invented = F.transform(seeds, lambda drawn: invent(F.col("kind"), F.col("value"), drawn, stretch))
+    invented = F.transform(
+        seeds, lambda drawn: invent(F.col("kind"), F.col("value"), drawn, stretch)
+    )
     return entities.select(*_ENTITY, F.posexplode(invented).alias("attempt", "surrogate"))
 
 

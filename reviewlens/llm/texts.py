@@ -9,8 +9,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reviewlens.functions.batches import owners
-
 # Working arrays are some thirty times the size of their text. Slices this small keep them in cache.
 SLICE_BYTES = 1 << 19
 # The same for work that keeps a hash for every byte, which also cuts through long texts.
@@ -120,7 +118,8 @@ class Texts:
         long = np.flatnonzero(lengths > 8)
         further = (lengths[long] - 1) // 8
         span, offset = np.repeat(long, further), 8 * (places(further) + 1)
-        rest = octets[spans.starts[span] + offset] & LOW_BYTES[np.minimum(lengths[span] - offset, 8)]
+        rest = octets[spans.starts[span] + offset]
+        rest &= LOW_BYTES[np.minimum(lengths[span] - offset, 8)]
         sums[long] += np.add.reduceat(combine(mix(rest), offset), bounds_of(further)[:-1])
         return combine(sums, lengths)
 

@@ -118,7 +118,9 @@ def propagate(
     reaches a host without links goes no further. Sums are combined before each shuffle, so a host
     that a third of the web links to costs one row per task.
     """
-    ways = F.expr(f"stack(2, '{ALLOW}', site, linked, '{BLOCK}', linked, site) AS (verdict, site, next)")
+    ways = F.expr(
+        f"stack(2, '{ALLOW}', site, linked, '{BLOCK}', linked, site) AS (verdict, site, next)"
+    )
     key = ["verdict", "site"]
     edges = links.select(ways)
     edges = store(edges.join(store(edges.groupBy(*key).count()), key))

@@ -49,11 +49,14 @@ def test_neighbours_keep_a_block_that_would_go_alone():
 
 def test_markup_references_and_white_space():
     page = """<title>no</title><script>x = "</p>"</script><article><p title="a > b">
-        fish &amp;amp;\tch<b>ip</b>s<br>&#233;&nbsp;1 < 2 <!-- <p>no --></i></div><p>&lt;p&gt;<span"""
+        fish &amp;amp;\tch<b>ip</b>s<br>&#233;&nbsp;1 < 2
+        <!-- <p>no --></i></div><p>&lt;p&gt;<span"""
     assert main_text(page) == "fish &amp; chips é 1 < 2\n<p>"
 
 
-@given(st.lists(st.sampled_from([*"<>/='\" a", "<p>", "</p>", "<li>", "<svg>", "<br>", "&#", "<!--"])))
+@given(
+    st.lists(st.sampled_from([*"<>/='\" a", "<p>", "</p>", "<li>", "<svg>", "<br>", "&#", "<!--"]))
+)
 def test_any_markup_gives_trimmed_lines(parts):
     assert all(line == " ".join(line.split()) for line in main_text("".join(parts)).split("\n"))
 
@@ -74,7 +77,9 @@ def test_the_sample_pages(spark, sample_folder):
     expected = set()
     for page_id, url, markup in sample_rows(sample_folder, "pages", "page_id", "url", "html"):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", markup, re.DOTALL)[1])
-        text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        text = "\n".join(
+            " ".join(html.unescape(block).split()) for block in blocks if block.strip()
+        )
         expected.add((page_id, url, text, len(text)))
     assert set(map(tuple, main_texts(spark, sample_folder).collect())) == expected
 
@@ -88,7 +93,9 @@ def test_odd_pages_and_none(spark):
         "<p>line" * 20_000: "\n".join(["line"] * 20_000),
         f"&#{'9' * 5000};": "�",
     }
-    pages = with_clashing_columns(spark.createDataFrame([(page,) for page in expected] * 2, "html string"))
+    pages = with_clashing_columns(
+        spark.createDataFrame([(page,) for page in expected] * 2, "html string")
+    )
     found = extract_main_text(pages).collect()
     assert len(found) == 12 and all(row.text == expected[row.html] for row in found)
     assert extract_main_text(pages.limit(0)).collect() == []

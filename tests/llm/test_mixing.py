@@ -22,7 +22,7 @@ def skewed(spark):
         "id AS doc_id",
         "'' AS text",
         "CASE WHEN id % 10 < 6 THEN 'web' WHEN id % 10 < 8 THEN 'books' ELSE 'news' END AS source",
-        "CASE WHEN id % 7 < if(source = 'web', 5, 2) THEN 'en' WHEN id % 7 < 6 THEN 'de' END AS lang",
+        "if(id % 7 < if(source = 'web', 5, 2), 'en', if(id % 7 < 6, 'de', NULL)) AS lang",
         "least(id % 11, 6) DIV 3 AS topic",
         "10 + id % 13 * 9 AS n_tokens",
     )
@@ -36,7 +36,9 @@ def shares(mixed, column, weight):
 def test_all_margins_are_met_at_once(skewed):
     mixed = mix_to_targets(skewed, TARGETS, share=0.3).toPandas()
     assert np.average(mixed.probability, weights=mixed.n_tokens) == pytest.approx(0.3)
-    wanted = TARGETS | {"lang": {"en": 0.5, "de": 0.3, "none": 0.2}, "topic": dict.fromkeys(range(3), 1 / 3)}
+    wanted = TARGETS | {
+        "lang": {"en": 0.5, "de": 0.3, "none": 0.2}, "topic": dict.fromkeys(range(3), 1 / 3)
+    }
     for column, target in wanted.items():
         assert shares(mixed, column, "probability") == pytest.approx(target, abs=1e-6)
         assert shares(mixed, column, "selected") == pytest.approx(target, abs=0.02)
@@ -44,7 +46,9 @@ def test_all_margins_are_met_at_once(skewed):
 
 def test_the_draw_follows_the_seed_and_not_the_layout(skewed):
     def drawn(documents, seed):
-        return set(mix_to_targets(documents, TARGETS, seed=seed).where("selected").toPandas().doc_id)
+        return set(
+            mix_to_targets(documents, TARGETS, seed=seed).where("selected").toPandas().doc_id
+        )
 
     assert drawn(skewed.repartition(7), 0) == drawn(skewed, 0) != drawn(skewed, 1)
 
@@ -74,6 +78,8 @@ def test_odd_rows_and_none(spark):
     found = mix_to_targets(described).collect()
     topics = {row.doc_id: row.topic for row in found}
     assert len(found) == len(rows) and topics[1] is None and topics[20] == topics[21] is not None
-    assert all(row.n_tokens == len(words_of(row.text)) and 0 <= row.probability <= 1 for row in found)
+    assert all(
+        row.n_tokens == len(words_of(row.text)) and 0 <= row.probability <= 1 for row in found
+    )
     assert len({row.selected for row in found if row.doc_id == 5}) == 1
     assert mix_to_targets(described.limit(0)).collect() == []

@@ -12,16 +12,23 @@ from tests.llm.corpora import frame, odd_rows, sample_rows
 def test_each_stage_takes_effect_and_a_second_run_reuses_them(spark, sample_folder, tmp_path):
     pieces = corpus_pipeline.run(spark, sample_folder, str(tmp_path)).collect()
     kept = [spark.read.parquet(f"{tmp_path}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
-    assert all(stage.dtypes == spark.read.parquet(f"{sample_folder}/documents.parquet").dtypes for stage in kept)
+    assert all(
+        stage.dtypes == spark.read.parquet(f"{sample_folder}/documents.parquet").dtypes
+        for stage in kept
+    )
     good, unique, masked, mixed = ({row.doc_id: row for row in stage.collect()} for stage in kept)
 
     labels = sample_rows(sample_folder, "labels", "doc_id", "quality")
     assert sum((doc_id in good) == quality for doc_id, quality in labels) > 0.98 * len(labels)
-    assert len({row.text for row in unique.values()}) == len(unique) < len({r.text for r in good.values()})
+    assert len({row.text for row in unique.values()}) == len(unique) < len(
+        {r.text for r in good.values()}
+    )
     assert masked.keys() == unique.keys() and masked != unique
     assert all(row.n_chars == len(row.text) and "@mail" not in row.text for row in masked.values())
     assert mixed.items() < masked.items() and {row.doc_id for row in pieces} == mixed.keys()
-    assert Counter(corpus_pipeline.run(spark, sample_folder, str(tmp_path)).collect()) == Counter(pieces)
+    assert Counter(
+        corpus_pipeline.run(spark, sample_folder, str(tmp_path)).collect()
+    ) == Counter(pieces)
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
@@ -29,7 +36,9 @@ def test_odd_rows_and_none(spark, tmp_path, rows):
     unknown = dict.fromkeys(["lang", "source", "topic", "n_mentions"], F.lit(None).cast("string"))
     documents = frame(spark, rows).withColumns(unknown | {"n_chars": F.lit(None).cast("long")})
     documents.write.parquet(f"{tmp_path}/documents.parquet")
-    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
     pieces = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/output")
     mixed = spark.read.parquet(f"{tmp_path}/output/mixing")
     assert mixed.dtypes == documents.dtypes and pieces.where("piece = 0").count() == mixed.count()

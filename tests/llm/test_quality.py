@@ -37,11 +37,15 @@ def test_the_classifier_on_held_out_labels(spark, large_folder):
 
 
 def test_neither_held_out_labels_nor_the_layout_move_a_score(spark, sample_folder, tmp_path):
-    documents, labels = (spark.read.parquet(f"{sample_folder}/{t}.parquet") for t in ("documents", "labels"))
+    documents, labels = (
+        spark.read.parquet(f"{sample_folder}/{t}.parquet") for t in ("documents", "labels")
+    )
     flipped = F.when(is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
     labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     documents.drop("lang", "source").repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
-    before, after = (quality_scores(spark, str(folder)).collect() for folder in (sample_folder, tmp_path))
+    before, after = (
+        quality_scores(spark, str(folder)).collect() for folder in (sample_folder, tmp_path)
+    )
     assert sorted(before) == sorted(after)
 
 
@@ -56,10 +60,14 @@ def test_only_a_pairwise_table_can_learn_an_exclusive_or():
     assert ("a", "c") in model.tables and accuracies[0] < 0.6 and accuracies[1] > 0.95
 
 
-@pytest.mark.parametrize("labels", [[], [(1, 0), (5, 1), (5, 0), (7, 1), (6, None), (99, 1), (None, 0)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(1, 0), (5, 1), (5, 0), (7, 1), (6, None), (99, 1), (None, 0)]]
+)
 def test_the_classifier_on_odd_rows_and_after_saving(spark, tmp_path, labels):
     documents = frame(spark, odd_rows())
-    fitted = QualityClassifier.fit(documents, spark.createDataFrame(labels, "doc_id long, quality int"))
+    fitted = QualityClassifier.fit(
+        documents, spark.createDataFrame(labels, "doc_id long, quality int")
+    )
     fitted.save(spark, f"{tmp_path}/model.json")
     loaded = QualityClassifier.load(spark, f"{tmp_path}/model.json")
     assert loaded.model.to_json() == fitted.model.to_json()

@@ -73,7 +73,9 @@ def test_check_digits_are_right(masked):
 
 def test_all_spellings_of_an_entity_agree(masked):
     longest = masked[max(filter(None, masked), key=lambda text: len(text) * text.endswith("0143"))]
-    assert digits(masked["+1 (202) 555-0143"])[1:] == digits(masked["202.555.0143"]) == digits(longest)
+    assert (
+        digits(masked["+1 (202) 555-0143"])[1:] == digits(masked["202.555.0143"]) == digits(longest)
+    )
     assert digits(masked["4111 1111 1111 1111"]) == masked["4111111111111111"]
     assert masked["jo.doe7@mail.example.com"] in masked["to Jo.Doe7@mail.example.com."].lower()
 

@@ -16,7 +16,9 @@ from tests.support import assert_same_rows
 
 def pages_of(spark, rows):
     numbered = [(number, *row) for number, row in enumerate(rows)]
-    return with_clashing_columns(spark.createDataFrame(numbered, "page_id long, url string, html string"))
+    return with_clashing_columns(
+        spark.createDataFrame(numbered, "page_id long, url string, html string")
+    )
 
 
 def linking(host, *targets):
@@ -71,7 +73,9 @@ def test_trust_follows_links_and_distrust_runs_against_them(spark):
 
 def test_scores_solve_the_personalised_pagerank_equations(spark, low_limits):
     chance, hosts = random.Random(0), 40
-    links = {(chance.randrange(hosts), chance.choice([0, chance.randrange(hosts)])) for _ in range(150)}
+    links = {
+        (chance.randrange(hosts), chance.choice([0, chance.randrange(hosts)])) for _ in range(150)
+    }
     seeds = [("1", ALLOW), ("2", ALLOW), ("0", BLOCK)]
     scores = propagate(
         spark.createDataFrame([(str(a), str(b)) for a, b in links], "site string, linked string"),
@@ -84,7 +88,9 @@ def test_scores_solve_the_personalised_pagerank_equations(spark, low_limits):
     for side, (graph, starts) in enumerate([(forward, [1, 2]), (forward.T, [0])]):
         moves = graph / np.maximum(graph.sum(axis=1, keepdims=True), 1)
         exact = np.linalg.solve(np.eye(hosts) - 0.3 * moves.T, 0.7 * np.isin(range(hosts), starts))
-        assert [found.get(host, (0, 0))[side] for host in range(hosts)] == pytest.approx(exact, abs=2e-4)
+        assert [found.get(host, (0, 0))[side] for host in range(hosts)] == pytest.approx(
+            exact, abs=2e-4
+        )
 
 
 def test_no_pages(spark):
