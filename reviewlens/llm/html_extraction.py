@@ -22,6 +22,7 @@ WEIGHTS = {
     "bias": -3.5,
     "in_core": 5.0,
     "in_article": 2.5,
+    "in_insert": -4.0,
     "in_furniture": -15.0,
     "links": -6.0,
     "length": 2.0,
@@ -38,11 +39,12 @@ _CAPACITY_UNIT = 100
 # Elements, and words in class names, ids and roles, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORD = re.compile(
-    r"ads?|adsbygoogle|advert\w*|alert\w*|aside|banner|breadcrumbs?|comments?|commentlist"
-    r"|complementary|consent|contentinfo|cookie\w*|copyright|dialog|discussion|disqus|foot(?:er)?"
-    r"|gdpr|header|legal|login|masthead|\w*menu\w*|modal|nav|navbar|navigation|newsletter|notice"
-    r"|pager|pagination|popup|promo\w*|recommended|related|repl(?:y|ies)|respond|search|share"
-    r"|sharing|side|sidebar|signup|social|sponsor\w*|subscribe|toolbar|topbar|widget"
+    r"ad(?:s|box|slot|unit|vert\w*)?|alert\w*|aside|banner|(?:bread)?crumbs?|comment(?:s|list)?"
+    r"|complementary|consent|contentinfo|cookie\w*|copyright|dialog|disclaimer|discussion|feedback"
+    r"|foot(?:er)?|gdpr|header|legal|login|masthead|\w*menu\w*|modal|nav|navbar|navigation"
+    r"|newsletter|notice|pager|pagination|popular|popup|promo\w*|rail|recommended|related"
+    r"|repl(?:y|ies)|respon(?:d|ses)|search|share|sharing|side|sidebar|signup|social|sponsor\w*"
+    r"|subscribe|toolbar|topbar|trending|widget"
 )
 _CONTENT_WORDS = frozenset("article body content entry main post prose story text".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -76,12 +78,17 @@ def main_text(markup: str) -> str:
 def _features(page: Page) -> Iterator[dict[str, float]]:
     articles = _beneath(page, filter(_is_article, page.elements))
     furniture = _furniture(page, articles)
-    core = _core(page, [block for block in page.blocks if block.element not in furniture], articles)
+    plain = [block for block in page.blocks if block.element not in furniture]
+    body = _main_container([block for block in plain if block.element in articles] or plain)
+    core, inserts = _core(page, body), _inserts(page, body)
+    if _enclosing_article(body):
+        articles = core
     for block in page.blocks:
         yield {
             "bias": 1,
             "in_core": block.element in core,
             "in_article": block.element in articles,
+            "in_insert": block.element.box in inserts,
             "in_furniture": block.element in furniture,
             "links": block.link_share,
             "length": min(1, math.log2(1 + len(block.text) / 40) / 4),
@@ -127,12 +134,11 @@ def _furniture(page: Page, articles: set[Element]) -> set[Element]:
     return _beneath(page, filter(is_marked, page.elements))
 
 
-def _core(page: Page, blocks: list[Block], articles: set[Element]) -> set[Element]:
-    """The elements within the container that holds the most prose directly, or its article.
+def _main_container(blocks: list[Block]) -> Element | None:
+    """The element whose children, and at half weight grandchildren, hold the most prose.
 
     Prose counts more in a container that is named for content, or that goes on from the headline.
     """
-    blocks = [block for block in blocks if block.element in articles] or blocks
     credit: Counter[Element] = Counter()
     leading, after_headline = set(), False
     for block in blocks:
@@ -146,22 +152,37 @@ def _core(page: Page, blocks: list[Block], articles: set[Element]) -> set[Elemen
         elif after_headline and (holder.tag == "p" or len(block.text) > 80):
             leading.add(container)
             after_headline = False
-    if not credit:
-        return set()
 
     def appeal(element: Element) -> float:
         is_named = not _CONTENT_WORDS.isdisjoint(_name_words(element))
         return credit[element] * (1 + is_named) * (1 + 4 * (element in leading))
 
-    best = outer = max(credit, key=appeal)
-    while outer and outer.tag != "article":
-        outer = outer.box
-    if outer or not (best.names or best.tag == "section"):
-        return _beneath(page, [outer or best])
-    look = best.box, best.tag, best.names
+    return max(credit, key=appeal, default=None)
+
+
+def _enclosing_article(element: Element | None) -> Element | None:
+    while element and element.tag != "article":
+        element = element.box
+    return element
+
+
+def _core(page: Page, body: Element | None) -> set[Element]:
+    """The elements within the main container's article, or else within it and its look-alikes."""
+    if body is None:
+        return set()
+    if (article := _enclosing_article(body)) or not (body.names or body.tag == "section"):
+        return _beneath(page, [article or body])
+    look = body.box, body.tag, body.names
     return _beneath(page, (e for e in page.elements if (e.box, e.tag, e.names) == look))
 
 
+def _inserts(page: Page, body: Element | None) -> set[Element]:
+    """The elements within boxes that stand among the main container's own paragraphs."""
+    children = [element for element in page.elements if element.box is body]
+    boxes = [element for element in children if element.tag == "div"]
+    return _beneath(page, boxes if sum(e.tag == "p" for e in children) > len(boxes) else [])
+
+
 def _prose_length(block: Block) -> float:
     return len(block.text) * (1 - block.link_share)
 

@@ -28,6 +28,8 @@ LAYOUTS = {
         </div></div><div class=sidebar><p>{OTHER}</div><div class=comment-list>{REMARKS}</div>""",
     "nameless": f"""<div><ul>{MENU}</ul></div><div><div><h1>Title</h1>{STORY}</div>
         <div>{REMARKS}</div></div><div>© Site. All rights reserved.</div>""",
+    "nested": f"<div><h1>Title</h1>{STORY}<div>{REMARKS}</div></div>",
+    "beside": f"<main><article><h1>Title</h1>{STORY}</article><div>{REMARKS}</div></main>",
     "table": f"<table><tr><td><ul>{MENU}</ul><td><h1>Title</h1>{STORY}<tr><td>© Site</table>",
     "wrapped": f"<form><nav>{MENU}</nav><div><h1>Title</h1>{STORY}</div></form>",
     "interrupted": f"""<article><h1>Title</h1><p>{FIRST}</p><div class="ad">{OTHER}</div><p>Yes.</p>
