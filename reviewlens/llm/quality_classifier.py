@@ -10,6 +10,7 @@ from reviewlens.llm.additive_model import DEFAULT_BOOSTING, AdditiveModel, Boost
 from reviewlens.llm.text_statistics import prose_features
 from reviewlens.llm.texts import Texts, over_texts, struct_of
 from reviewlens.sources import files
+from reviewlens.workspace import store
 
 ACCEPTED_SCORE = 0.3
 _FOLDS = 5
@@ -42,8 +43,10 @@ class QualityClassifier:
         """
         usable = labels.where(F.col("quality").isin(0, 1))
         means = usable.groupBy("doc_id").agg(F.avg("quality").alias("label"))
-        known = means.join(documents.select("doc_id"), "doc_id", "left_semi")
-        chosen = known.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+        known = store(means.join(documents.select("doc_id"), "doc_id", "left_semi"))
+        # Thinned first, so that the final choice is not fed a full sample by every partition.
+        draw = F.pmod(F.xxhash64("doc_id"), known.count() or 1)
+        chosen = known.where(draw < 2 * max_examples).orderBy(draw, "doc_id").limit(max_examples)
         examples = (
             documents.select("doc_id", "text")
             .join(F.broadcast(chosen), "doc_id")
