@@ -80,7 +80,9 @@ FORMATS = (
 
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _TITLE = rf"(?:{'|'.join(TITLES)})\.? "
-_FAMILY = r"(?:\p{Lu}')?\p{Lu}\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
+# After "Dr." these words open the next sentence rather than name anyone.
+_NO_NAME = r"(?!(?:The|This|That|He|She|It|They|We|In|And|But)\b)"
+_FAMILY = _NO_NAME + r"(?:\p{Lu}')?\p{Lu}\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
 # The lookahead spares most words the lists.
 _PERSON = rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:{_TITLE}(?:{_FAMILY} )?|(?:{_GIVEN}) ){_FAMILY}"
 _NAME_PARTS = rf"^({_TITLE})?({_FAMILY}(?= )|(?:{_GIVEN})$)?( ?)({_FAMILY})?$"

@@ -30,6 +30,7 @@ SHAPES = {
     "AKIA" + "X7" * 8: r"AKIA((?:[A-Z]\d){8})",
 }
 CLEAN = "Version 1.2.3.4.5 of 2021-03-07 cost 1,204.50 at 10:30. Order 4111111111111112."
+CLEAN += " Ask the Dr. The secret: nothing."
 STORY = "Anna Keller met Mr. Keller and John O'Brien. Later Keller thanked Anna."
 FOREIGN = "Ольга Петрова, Иван Петров, Ελένη Νικολάου, Dr. Zork Blum"
 
