@@ -28,6 +28,10 @@ _SESSION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Large Arrow batches have been seen to stall on the loopback TCP link to a Python worker. A
+    # socket's path is limited to about 100 bytes, which a container's own folder may exceed.
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.python.unix.domain.socket.dir": "/tmp",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
