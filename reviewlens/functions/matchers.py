@@ -12,12 +12,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from reviewlens.functions.batches import chunks
+from reviewlens.functions.cones import Cones, narrow_groups
 from reviewlens.functions.vectors import SCORE_SCALE, Block, to_block
 
 # Sizes that keep a matrix of scores within a few megabytes.
 _QUERY_ROWS = 64
 _NEAREST_QUERY_ROWS = 128
-_NEAREST_ITEM_ROWS = 4096
+_BOUNDS_AT_ONCE = 1 << 20
 
 _NO_FLOOR = -np.finfo(float).max
 
@@ -58,6 +59,23 @@ class EveryCosine:
             yield Matches(rows[query], item, scores.ravel())
 
 
+class FarthestCosines(EveryCosine):
+    """Keeps each query's `k` items with the most stars and then the greatest rounded distance."""
+
+    def __init__(self, items: pa.Table, k: int):
+        super().__init__(items)
+        self._k = k
+        self._stars = items["overall"].fill_null(-np.inf).to_numpy()
+        self._ids = items["review_id"].to_numpy()
+
+    def match(self, queries: pa.Table, floors: np.ndarray) -> Iterator[Matches]:
+        for found in super().match(queries, floors):
+            distances = np.floor((1 - found.scores) * SCORE_SCALE + 0.5)
+            merits = self._ids[found.items], -distances, -self._stars[found.items], found.queries
+            order = np.lexsort(merits)
+            yield Matches(*(part[order[_places(found.queries) < self._k]] for part in found))
+
+
 class LeadingCosines:
     """Keeps each query's `k` best positive cosines, with one hit per `one_per` value.
 
@@ -99,42 +117,65 @@ class LeadingCosines:
 class Nearest:
     """Keeps each query's `k` best items in order, ties by `item_id`.
 
-    Items are scanned longest first, and a query drops out once no shorter item could beat its
-    k-th score. A query may bring a list of `excluded` ids. Under `cosine`, zero vectors take no
-    part.
+    The items are grouped by length and direction. A query starts with its most promising group, and
+    then skips every group in which no item could beat its k-th score. It may bring a list of
+    `excluded` ids, and a `route` that confines it to the items of some `cell`s. Under `cosine`,
+    zero vectors take no part.
     """
 
     def __init__(self, items: pa.Table, k: int, item_id: str, cosine: bool):
         self._k, self._cosine = k, cosine
         self._by_id = pc.sort_indices(items[item_id]).to_numpy().astype(np.int64)
-        self._ids = items[item_id].take(self._by_id)
-        vectors, norms, usable = self._read(to_block(items["vector"]).take(self._by_id))
-        longest_first = usable[np.argsort(-norms[usable], kind="stable")]
-        self._slices = [
-            (rows, vectors.take(rows), norms[rows].max())
-            for rows in map(np.sort, chunks(longest_first, _NEAREST_ITEM_ROWS))
-        ]
+        items = items.take(self._by_id).combine_chunks()
+        self._ids = items[item_id]
+        vectors, norms, usable = self._read(to_block(items["vector"]))
+        names = items["cell"] if "cell" in items.column_names else pa.repeat(0, len(items))
+        self._cell_names = names.unique()
+        cells = pc.index_in(names, self._cell_names).to_numpy()
+
+        self._groups = list(narrow_groups(vectors, norms, usable, cells))
+        self._blocks = [vectors.take(rows) for rows in self._groups]
+        self._cells = [cells[rows[0]] for rows in self._groups]
+        self._cones = Cones.around(self._blocks)
 
     def match(self, queries: pa.Table, floors: np.ndarray) -> Iterator[Matches]:
-        vectors, norms, usable = self._read(to_block(queries["vector"]))
-        barred_queries, barred_items = self._barred_pairs(queries)
-
-        for chunk in chunks(usable, _NEAREST_QUERY_ROWS):
-            barred = slice(*np.searchsorted(barred_queries, [chunk[0], chunk[-1] + 1]))
-            best = Matches(np.empty(0, int), np.empty(0, int), np.empty(0))
-            for items, block, longest in self._slices:
-                active = chunk[floors[chunk] <= norms[chunk] * longest * (1 + 1e-9)]
-                if not len(active):
-                    break
-                scores = vectors.take(active).dot(block)
-                query = _positions(barred_queries[barred], active)
-                item = _positions(barred_items[barred], items)
-                here = (query >= 0) & (item >= 0)
-                scores[query[here], item[here]] = -np.inf
-                query, item = self._contenders(scores, floors[active])
-                found = Matches(active[query], items[item], scores[query, item])
-                best = self._merge(best, found, floors)
-            yield best._replace(items=self._by_id[best.items])
+        if not self._groups:
+            return
+        vectors, _, usable = self._read(to_block(queries["vector"]))
+        for rows in chunks(usable, max(_NEAREST_QUERY_ROWS, _BOUNDS_AT_ONCE // len(self._groups))):
+            items, scores = self._lists(queries.take(rows), vectors.take(rows), floors[rows])
+            floors[rows] = np.maximum(floors[rows], scores[:, -1])
+            query, place = _where(items >= 0)
+            yield Matches(rows[query], self._by_id[items[query, place]], scores[query, place])
+
+    def _lists(
+        self, queries: pa.Table, vectors: Block, floors: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A row of `k` items and one of their scores for each query; -1 marks an empty place."""
+        lists = np.full((len(vectors), self._k), -1), np.full((len(vectors), self._k), -np.inf)
+        barred_queries, barred_items = _listed(queries, "excluded", self._ids)
+        reach = self._cones.best_case(vectors)
+        if "route" in queries.column_names:
+            is_routed = np.zeros((len(vectors), len(self._cell_names) + 1), bool)
+            is_routed[_listed(queries, "route", self._cell_names)] = True
+            reach[~is_routed[:, self._cells]] = -np.inf
+        is_first = reach.argmax(axis=1, keepdims=True) == np.arange(len(self._groups))
+
+        for is_due in (is_first, ~is_first):
+            for group in np.flatnonzero((is_due & (reach >= floors[:, None])).any(axis=0)):
+                members, block = self._groups[group], self._blocks[group]
+                hopeful = np.flatnonzero(is_due[:, group] & (reach[:, group] >= floors))
+                for active in chunks(hopeful, _NEAREST_QUERY_ROWS):
+                    scores = vectors.take(active).dot(block)
+                    barred = slice(*np.searchsorted(barred_queries, [active[0], active[-1] + 1]))
+                    query = _positions(barred_queries[barred], active)
+                    item = _positions(barred_items[barred], members)
+                    here = (query >= 0) & (item >= 0)
+                    scores[query[here], item[here]] = -np.inf
+                    query, item = self._contenders(scores, floors[active])
+                    self._merge(*lists, Matches(active[query], members[item], scores[query, item]))
+                    floors[active] = np.maximum(floors[active], lists[1][active, -1])
+        return lists
 
     def _read(self, vectors: Block) -> tuple[Block, np.ndarray, np.ndarray]:
         norms = vectors.norms()
@@ -142,13 +183,6 @@ class Nearest:
             return vectors.unit(), np.ones(len(vectors)), np.flatnonzero(norms)
         return vectors, norms, np.arange(len(vectors))
 
-    def _barred_pairs(self, queries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        if "excluded" not in queries.column_names:
-            return np.empty(0, int), np.empty(0, int)
-        lists = queries["excluded"].combine_chunks()
-        items = pc.index_in(lists.flatten(), self._ids).fill_null(-1)
-        return pc.list_parent_indices(lists).to_numpy(), items.to_numpy()
-
     def _contenders(self, scores: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Find a few entries per row that include its `k` best at or above its floor."""
         reach = scores >= floors[:, None]
@@ -161,15 +195,14 @@ class Nearest:
         keep[tied] = _places(query[tied]) < self._k
         return query[keep], item[keep]
 
-    def _merge(self, best: Matches, found: Matches, floors: np.ndarray) -> Matches:
-        """Keep `k` pairs per query, and raise the floor of each query whose list is full."""
-        queries, items, scores = map(np.concatenate, zip(best, found, strict=True))
-        order = np.lexsort((items, -scores, queries))
-        places = _places(queries[order])
-        last = order[places == self._k - 1]
-        floors[queries[last]] = scores[last]
-        kept = order[places < self._k]
-        return Matches(queries[kept], items[kept], scores[kept])
+    def _merge(self, items: np.ndarray, scores: np.ndarray, found: Matches) -> None:
+        """Let the pairs compete for the places in their queries' lists."""
+        touched = np.unique(found.queries)
+        held = np.repeat(touched, self._k), items[touched].ravel(), scores[touched].ravel()
+        rivals = Matches(*map(np.concatenate, zip(held, found, strict=True)))
+        order = np.lexsort((rivals.items, -rivals.scores, rivals.queries))
+        kept = order[_places(rivals.queries[order]) < self._k].reshape(-1, self._k)
+        items[touched], scores[touched] = rivals.items[kept], rivals.scores[kept]
 
 
 def starting_floors(queries: pa.Table) -> np.ndarray:
@@ -179,6 +212,15 @@ def starting_floors(queries: pa.Table) -> np.ndarray:
     return np.full(len(queries), _NO_FLOOR)
 
 
+def _listed(queries: pa.Table, column: str, names: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each entry of the lists in `column`, its query and its place among `names`, or -1."""
+    if column not in queries.column_names:
+        return np.empty(0, int), np.empty(0, int)
+    lists = queries[column].combine_chunks()
+    places = pc.index_in(lists.flatten(), names).fill_null(-1)
+    return pc.list_parent_indices(lists).to_numpy(), places.to_numpy()
+
+
 def _kth_largest(matrix: np.ndarray, k: int) -> np.ndarray:
     return np.partition(matrix, -k, axis=1)[:, -k]
 

@@ -1,8 +1,8 @@
 """Items sorted into *cells* of similar direction, so that a query need not meet them all."""
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.batches import chunks, to_lists
+from reviewlens.functions.cones import Cones, angle
 from reviewlens.functions.vectors import Block, DenseBlock, to_block
 from reviewlens.operators.joins import Size
 from reviewlens.workspace import materialize
@@ -17,15 +18,13 @@ from reviewlens.workspace import materialize
 # The cell of the longest vectors, which score high by dot product in whatever direction they point.
 LONGEST_CELL = -1
 
-# The centres are learned from a sample of bounded size, and are themselves bounded in number.
-MAX_CELLS = 4096
-_MAX_CENTRE_NUMBERS = 1 << 22
+# The centres travel to every task, so they may fill 128 MiB at most. That is 1.6 million cells for
+# factors of rank 10, 131,000 for sentence vectors, and 3,355 for a vocabulary of 5,000 terms.
+_MAX_CENTRE_NUMBERS = 1 << 24
 _SAMPLE_ROWS_PER_CELL = 32
-_SAMPLE_BYTES = 64 << 20
+_SAMPLE_BYTES = 128 << 20
 _CLUSTERING_STEPS = 6
-
-_ANGLE_MARGIN = 1e-6
-_CHUNK_ROWS = 1024
+_COSINES_AT_ONCE = 1 << 22
 
 # For each query, the cells in some order and whether to visit each.
 _Choice = tuple[np.ndarray, np.ndarray]
@@ -33,13 +32,11 @@ _Choice = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class _Shapes:
-    """For each cell that has items: its centre, size, widest angle and longest vector."""
+    """For each cell that has items: its number, how many it has, and the cone around them."""
 
     ids: np.ndarray
-    centres: np.ndarray
     rows: np.ndarray
-    radii: np.ndarray
-    longest: np.ndarray
+    cones: Cones
 
 
 @dataclass(frozen=True)
@@ -54,7 +51,7 @@ class Cells:
         cls, items: DataFrame, size: Size, count: int, longest: int = 0, count_zeros: bool = True
     ) -> "Cells":
         """Make up to `count` cells, after setting up to `longest` items apart in `LONGEST_CELL`."""
-        centres = _learn_centres(items, size, min(count, MAX_CELLS))
+        centres = _learn_centres(items, size, count)
 
         @F.arrow_udf("cell int, closeness double, norm double")
         def place(vectors: pa.Array) -> pa.Array:
@@ -76,15 +73,14 @@ class Cells:
             .agg(F.count_if((F.col("norm") > 0) | count_zeros), F.min("closeness"), F.max("norm"))
         )
         ids, rows, closeness, norms = map(np.array, zip(*sorted(summary.collect()), strict=True))
-        shapes = _Shapes(ids.astype(np.int32), centres[ids], rows, _angle(closeness), norms)
+        shapes = _Shapes(ids.astype(np.int32), rows, Cones(centres[ids], angle(closeness), norms))
         return cls(placed.drop("closeness", "norm"), shapes)
 
     def closest(self, count: int, at_least: int = 0) -> Column:
         """A query's `count` closest cells in order, and more until they hold `at_least` items."""
 
         def choose(shapes: _Shapes, vectors: Block) -> _Choice:
-            closeness = vectors.unit().dot(DenseBlock(shapes.centres))
-            order = np.argsort(-closeness, axis=1, kind="stable")
+            order = np.argsort(-shapes.cones.closeness(vectors), axis=1, kind="stable")
             items_before = np.cumsum(shapes.rows[order], axis=1) - shapes.rows[order]
             return order, (np.arange(order.shape[1]) < count) | (items_before < at_least)
 
@@ -94,15 +90,13 @@ class Cells:
         """The cells in which an item could reach a query's `floor`; all if that is null."""
 
         def choose(shapes: _Shapes, vectors: Block, floors: np.ndarray) -> _Choice:
-            closeness = vectors.unit().dot(DenseBlock(shapes.centres))
-            gaps = np.clip(_angle(closeness) - shapes.radii - _ANGLE_MARGIN, 0, np.pi / 2)
-            best_case = np.cos(gaps) * (1 + _ANGLE_MARGIN)
-            if not cosine:
-                best_case *= np.outer(vectors.norms(), shapes.longest)
-            chosen = ~(best_case < floors[:, None])
+            cones = shapes.cones
+            if cosine:
+                vectors, cones = vectors.unit(), replace(cones, longest=np.ones(len(shapes.ids)))
+            chosen = ~(cones.best_case(vectors) < floors[:, None])
             cells = np.broadcast_to(np.arange(chosen.shape[1]), chosen.shape)
             if only_closest:
-                chosen &= cells == closeness.argmax(axis=1, keepdims=True)
+                chosen &= cells == cones.closeness(vectors).argmax(axis=1, keepdims=True)
             return cells, chosen
 
         return self._route(choose, "vector", "floor")
@@ -115,7 +109,7 @@ class Cells:
             vectors = to_block(columns[0])
             extras = [column.to_numpy(zero_copy_only=False) for column in columns[1:]]
             routes = []
-            for rows in chunks(np.arange(len(vectors)), _CHUNK_ROWS):
+            for rows in _row_chunks(vectors, len(shapes.ids)):
                 cells, chosen = choose(shapes, vectors.take(rows), *(e[rows] for e in extras))
                 routes.append(to_lists(shapes.ids[cells[chosen]], chosen.sum(axis=1)))
             return pa.concat_arrays(routes)
@@ -135,19 +129,20 @@ def _learn_centres(items: DataFrame, size: Size, count: int) -> np.ndarray:
     centres = np.unique(sample.take(np.arange(count)).dense(), axis=0)
     for _ in range(_CLUSTERING_STEPS):
         cells, _ = _closest_centres(sample, centres)
-        members = (sample.take(np.flatnonzero(cells == cell)) for cell in np.unique(cells))
-        sums = [block.dense().sum(axis=0) for block in members]
+        order = np.argsort(cells, kind="stable")
+        members = np.split(order, np.flatnonzero(np.diff(cells[order])) + 1)
+        sums = [sample.take(rows).dense().sum(axis=0) for rows in members]
         centres = DenseBlock(np.array(sums)).unit().matrix
     return centres
 
 
 def _closest_centres(directions: Block, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     cells, closeness = np.empty(len(directions), np.int32), np.empty(len(directions))
-    for rows in chunks(np.arange(len(directions)), _CHUNK_ROWS):
+    for rows in _row_chunks(directions, len(centres)):
         cosines = directions.take(rows).dot(DenseBlock(centres))
         cells[rows], closeness[rows] = cosines.argmax(axis=1), cosines.max(axis=1)
     return cells, closeness
 
 
-def _angle(cosines: np.ndarray) -> np.ndarray:
-    return np.arccos(np.clip(cosines, -1, 1))
+def _row_chunks(vectors: Block, cells: int) -> Iterator[np.ndarray]:
+    return chunks(np.arange(len(vectors)), min(1024, math.ceil(_COSINES_AT_ONCE / cells)))

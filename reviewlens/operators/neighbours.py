@@ -3,8 +3,8 @@
 Each table has its id in the first column and a dense or sparse `vector`. Both are read more than
 once, so they should be cheap to read. Results have the two ids, `score` and `rank`.
 
-Where both tables are large, the items are sorted into `Cells` of at least `cell_rows` on average,
-and a query is sent only to the cells that are worth its while.
+A task never scores the items that cannot reach a query's list. Where the items are too many for
+one task, they are sorted into `Cells`, and a query is sent only to those that are worth its while.
 """
 
 import math
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.matchers import Nearest
 from reviewlens.functions.vectors import norm
-from reviewlens.operators.cells import LONGEST_CELL, MAX_CELLS, Cells
+from reviewlens.operators.cells import LONGEST_CELL, Cells
 from reviewlens.operators.joins import Size, measure
 from reviewlens.operators.ordering import top_per_group
 from reviewlens.operators.similarity import compare
@@ -25,9 +25,6 @@ from reviewlens.workspace import materialize
 
 # Sending a query to a cell costs about as much as scoring this many vectors of ten numbers.
 _CELL_ROWS = 32_768
-# With fewer cells or items than this, narrowing the search costs more than meeting every item.
-_MIN_CELLS = 16
-_MIN_SHORTENED_ITEMS = 4096
 _PILOT_QUERIES = 128
 
 
@@ -49,6 +46,11 @@ def nearest(
     """
     search = _Search.between(queries, items, k, cosine, within, excluded)
     spark = queries.sparkSession
+    if within and search.item_size.fits_broadcast(spark):
+        group = F.to_json(F.struct(*within))
+        routed = queries.dropna(subset=within).withColumn("route", F.array(group))
+        members = items.withColumn("cell", group).drop(*within)
+        return search.best(replace(search, within=()).visit(routed, members))
     if search.query_size.fits_broadcast(spark) or search.item_size.fits_broadcast(spark):
         return search.best(search.candidates(queries, items))
 
@@ -62,7 +64,7 @@ def nearest(
     asking, found = queries.withColumns(unvisited), None
     for wave in waves:
         routed = materialize(asking.withColumn("route", F.array_except(wave, "visited")))
-        met = search.visit(routed.drop("visited"), cells)
+        met = search.visit(routed.drop("visited"), cells.members)
         found = materialize(search.best(met if found is None else met.union(found.drop("rank"))))
         last_places = found.where(F.col("rank") == k)
         floors = last_places.select(*search.query_key, F.col("score").alias("floor"))
@@ -79,35 +81,36 @@ def approximate_nearest(
     cosine: bool = False,
     recall: float = 0.97,
     weight: str | None = None,
-    cell_rows: int = _CELL_ROWS,
+    cell_rows: int | None = None,
 ) -> DataFrame:
     """Find `k` items per query, of which about the share `recall` are among its true best.
 
     Scores are exact. A pilot sample of the queries, drawn by the column `weight` if there is one,
     is answered against all items. It shows how many of its closest cells a query must visit to
-    reach `recall` on this data, and all other queries visit that many.
+    reach `recall` on this data, and all other queries visit that many. By default there are as
+    many cells as each has items, so the share of all pairs that is scored falls as they grow.
     """
     if not 0 < recall <= 1:
         raise ValueError(f"the recall must be above 0 and at most 1, not {recall}")
     drawn = _draw_pilot(queries, weight)
     queries = queries.select(queries.columns[0], "vector")
     search = _Search.between(queries, items, k, cosine)
-    count = search.cell_count(cell_rows)
-    if count < _MIN_CELLS or search.query_size.rows <= _PILOT_QUERIES:
+    count = search.cell_count(cell_rows or math.isqrt(search.item_size.rows) + 1)
+    if not count:
         return search.best(search.candidates(queries, items))
 
     cells = Cells.build(items, search.item_size, count, count_zeros=not cosine)
     pilot = materialize(drawn.select(*queries.columns))
     trial = replace(search, query_size=measure(pilot))
     answered = materialize(trial.best(trial.candidates(pilot, cells.members)))
-    routes = pilot.select(search.query_id, cells.closest(MAX_CELLS).alias("route"))
+    routes = pilot.select(search.query_id, cells.closest(count).alias("route"))
     place = F.array_position("route", F.col("cell"))
     needed = answered.join(routes, search.query_id).agg(F.percentile_approx(place, recall))
-    route = cells.closest(needed.first()[0] or MAX_CELLS, at_least=k)
+    route = cells.closest(needed.first()[0] or count, at_least=k)
 
     others = queries.join(F.broadcast(pilot.select(search.query_id)), search.query_id, "left_anti")
-    found = search.best(search.visit(materialize(others.withColumn("route", route)), cells))
-    return found.unionByName(answered.drop("cell"))
+    found = search.visit(materialize(others.withColumn("route", route)), cells.members)
+    return search.best(found).unionByName(answered.drop("cell"))
 
 
 def shortlist(queries: DataFrame, items: DataFrame, k: int, recall: float) -> DataFrame:
@@ -115,11 +118,8 @@ def shortlist(queries: DataFrame, items: DataFrame, k: int, recall: float) -> Da
 
     A pilot sample of the queries is answered against all items, and shows how long that is.
     """
-    item_size = measure(items)
-    if item_size.rows <= _MIN_SHORTENED_ITEMS:
-        return items
     pilot = materialize(_draw_pilot(queries))
-    trial = _Search(queries.columns[0], items.columns[0], measure(pilot), item_size, k, False)
+    trial = _Search.between(pilot, items, k, False)
     measured = items.withColumn("length", norm(F.col("vector").cast("array<double>")))
     winners = trial.best(trial.candidates(pilot, measured))
     # Whatever the recall, one whole list stays, so that there are enough items to fill any.
@@ -172,10 +172,12 @@ class _Search:
         sizes = (self.query_size, self.item_size)
         return compare(queries, items, matcher, *sizes, [*self.within, *on], self.excluded)
 
-    def visit(self, routed: DataFrame, cells: Cells) -> DataFrame:
-        """The candidates in the cells of each query's `route`."""
+    def visit(self, routed: DataFrame, members: DataFrame) -> DataFrame:
+        """The candidates among the `members` of the cells on each query's `route`."""
+        if self.item_size.fits_broadcast(routed.sparkSession):
+            return self.candidates(routed, members).drop("cell")
         visits = routed.withColumn("cell", F.explode("route")).drop("route")
-        return self.candidates(visits, cells.members, "cell").drop("cell")
+        return self.candidates(visits, members, "cell").drop("cell")
 
     def best(self, candidates: DataFrame) -> DataFrame:
         if "rank" in candidates.columns:

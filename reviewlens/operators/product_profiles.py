@@ -27,17 +27,11 @@ def keywords(documents: DataFrame, vocabulary: Vocabulary, k: int = 10) -> DataF
 
 
 def similar_products(
-    documents: DataFrame,
-    vocabulary: Vocabulary,
-    k: int = 10,
-    recall: float = 0.93,
-    cell_rows: int = 128,
+    documents: DataFrame, vocabulary: Vocabulary, k: int = 10, recall: float = 0.93
 ) -> DataFrame:
     """For each product, `k` near-best `neighbour`s by the cosine of their summed weights."""
     weights = term_weights(documents, vocabulary)
     profiles = materialize(vocabulary.gather_vectors(weights, ["asin"]).drop("counts"))
     others = profiles.withColumnRenamed("asin", "neighbour")
-    found = approximate_nearest(
-        profiles, others, k + 1, cosine=True, recall=recall, cell_rows=cell_rows
-    )
+    found = approximate_nearest(profiles, others, k + 1, cosine=True, recall=recall)
     return without_self(found.withColumn("score", rounded(F.col("score"))), k)

@@ -5,7 +5,7 @@ the column that its hits are measured in.
 the stars first and the *least* similar review next; it exists only to compare with those.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar
@@ -13,7 +13,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions.matchers import EveryCosine, LeadingCosines
+from reviewlens.functions.matchers import EveryCosine, FarthestCosines, LeadingCosines, Matcher
 from reviewlens.functions.text import PRODUCT_PAGE, product_url
 from reviewlens.functions.vectors import rounded
 from reviewlens.operators.corpus import lowest_rated_per_reviewer
@@ -23,10 +23,12 @@ from reviewlens.operators.similarity import compare
 from reviewlens.workspace import materialize
 
 
-def cosine_distances(questions: DataFrame, reviews: DataFrame) -> DataFrame:
+def cosine_distances(
+    questions: DataFrame, reviews: DataFrame, matcher: Callable[..., Matcher] = EveryCosine
+) -> DataFrame:
     """Every review's rounded `distance` to every question; null where a `vector` is zero."""
     questions = materialize(questions)
-    scores = compare(questions, reviews, EveryCosine, measure(questions))
+    scores = compare(questions, reviews, matcher, measure(questions))
     return scores.withColumn("distance", rounded(1 - F.col("score"))).drop("score")
 
 
@@ -74,7 +76,8 @@ class Compat:
     def rank_vectors(self, questions: DataFrame, reviews: DataFrame) -> DataFrame:
         """Rank the vectors of the `candidates`."""
         order = [F.desc_nulls_last("overall"), F.desc_nulls_last("distance"), "review_id"]
-        return top_per_group(cosine_distances(questions, reviews), ["question_id"], order, self.k)
+        contenders = cosine_distances(questions, reviews, partial(FarthestCosines, k=self.k))
+        return top_per_group(contenders, ["question_id"], order, self.k)
 
 
 Ranking = Relevance | Compat

@@ -21,7 +21,7 @@ from reviewlens.operators.joins import Size, every_salt, lookup, measure
 from reviewlens.session import BLOCK_BYTES, limit, shuffle_tasks, task_count
 from reviewlens.workspace import materialize
 
-_MATCHER_INPUTS = ("vector", "floor", "excluded")
+_MATCHER_INPUTS = ("vector", "floor", "excluded", "route")
 _MIN_QUERIES_PER_TASK = 1024
 
 
@@ -50,12 +50,15 @@ def compare(
         [field for field in queries.schema if field.name not in _MATCHER_INPUTS],
         [field for field in items.schema if field.name not in (*_MATCHER_INPUTS, *on)],
     )
-    if not on and excluded is None:
-        items_first = item_size is not None and query_size.rows >= _MIN_QUERIES_PER_TASK
-        if items_first and item_size.fits_broadcast(spark):
+    if not on:
+        can_scan_items = excluded is None and query_size.fits_broadcast(spark)
+        items_first = not can_scan_items or query_size.rows >= _MIN_QUERIES_PER_TASK
+        if items_first and item_size is not None and item_size.fits_broadcast(spark):
+            if excluded is not None:
+                queries = _with_excluded(queries, items, excluded, [])
             tasks = task_count(spark, query_size.rows, _MIN_QUERIES_PER_TASK)
             return pairing.scan_queries(queries.repartition(tasks), items)
-        if query_size.fits_broadcast(spark):
+        if can_scan_items:
             return pairing.scan_items(queries, items)
     if item_size is None:
         items = materialize(items)

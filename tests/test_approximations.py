@@ -7,11 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from reviewlens.operators.corpus import prepare, tokenize
-from reviewlens.operators.product_profiles import similar_products
 from reviewlens.operators.profiling import estimate_top_terms
 from reviewlens.operators.recommender import top_products
-from reviewlens.operators.tfidf import Vocabulary
 from reviewlens.plans.corpus import approx_corpus_sizes
 from reviewlens.plans.embeddings_sql import ENCODED_SENTENCES
 from reviewlens.plans.keywords import approx_similar_products, approx_vocabulary
@@ -19,7 +16,6 @@ from reviewlens.plans.keywords_sql import PRODUCT_TERM_WEIGHTS
 from reviewlens.plans.search import approx_search_sentences
 from reviewlens.plans.shared_sql import CORPUS, tokens
 from reviewlens.plans.streams_sql import TERM_STATISTICS
-from reviewlens.sources.tables import Tables
 from tests.support import ranked_lists, run_sql, unit
 
 
@@ -92,14 +88,6 @@ def test_similar_products_are_mostly_the_true_best(spark, folder):
     assert_mostly_the_closest_products(approx_similar_products(spark, folder), folder)
 
 
-def test_similar_products_stay_so_when_sorted_into_cells(spark, large_folder):
-    tables = Tables(spark, large_folder)
-    documents = tokenize(prepare(tables.read_spread("reviews")).select("review_id", "asin", "text"))
-    vocabulary = Vocabulary.fit(documents, tables.read("stop_words"))
-    found = similar_products(documents, vocabulary, cell_rows=32)
-    assert_mostly_the_closest_products(found, large_folder)
-
-
 @pytest.mark.parametrize("recall", [0.9, 0.0001])
 def test_approximate_product_lists_are_full_and_reach_their_recall(spark, recall):
     draw = np.random.default_rng(4)

@@ -1,8 +1,13 @@
 """Exact and approximate nearest neighbours, against scoring every pair."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from reviewlens.functions.matchers import Nearest, starting_floors
+from reviewlens.functions.vectors import DenseBlock
+from reviewlens.operators import neighbours
 from reviewlens.operators.neighbours import approximate_nearest, nearest
 from reviewlens.operators.ranking import Relevance
 from tests.support import assert_same_rows, ranked_lists, unit
@@ -81,6 +86,41 @@ def test_approximate_lists_reach_the_asked_recall_with_true_scores(spark, cosine
     assert 0.87 < np.mean([scores[r.query, r.item] >= tenth_best[r.query] for r in found]) < 0.99
 
 
+def test_a_task_skips_most_pairs_of_clustered_vectors(monkeypatch):
+    draw = np.random.default_rng(9)
+    items = draw.normal(size=(40, 10))[draw.integers(40, size=60_000)]
+    items += draw.normal(scale=0.1, size=items.shape)
+    matcher = Nearest(pa.table({"item": range(len(items)), "vector": list(items)}), 5, "item", True)
+    queries, dot, scored = pa.table({"vector": list(items[:200])}), DenseBlock.dot, []
+    monkeypatch.setattr(DenseBlock, "dot", lambda a, b: scored.append(len(a) * len(b)) or dot(a, b))
+    (found,) = matcher.match(queries, starting_floors(queries))
+    best = np.argsort(-unit(items[:200]) @ unit(items).T)[:, :5]
+    assert found.items.tolist() == best.ravel().tolist() and sum(scored) < 0.25 * 200 * len(items)
+
+
+def test_the_share_of_pairs_that_an_approximate_search_meets_falls_with_size(spark, monkeypatch):
+    visit, shares = neighbours._Search.visit, []
+
+    def count_and_visit(search, routed, members):
+        met = routed.select(F.explode("route").alias("cell")).join(members, "cell").count()
+        shares.append(met / routed.count() / members.count())
+        return visit(search, routed, members)
+
+    monkeypatch.setattr(neighbours._Search, "visit", count_and_visit)
+    for rows in (1000, 30_000):
+        items = table(spark, "item", np.random.default_rng(rows).normal(size=(rows, 6)))
+        approximate_nearest(items.withColumnRenamed("item", "query"), items, cosine=True)
+    assert shares[1] < shares[0] / 3 < 0.2
+
+
+def test_a_small_item_table_is_not_shuffled_into_tiles(spark, capsys):
+    asking = table(spark, "query", tied_vectors(1, 20)).withColumn("shelf", F.lit(1))
+    offered = table(spark, "item", tied_vectors(2, 20)).withColumn("shelf", F.lit(1))
+    excluded = spark.createDataFrame([(0, 0)], "query int, item int")
+    nearest(asking, offered, within=["shelf"], excluded=excluded).explain()
+    assert "FlatMapGroups" not in capsys.readouterr().out
+
+
 def test_scores_that_round_alike_tie_and_go_to_the_better_stars(spark):
     rows = [(n, f"u{n}", float(n), [1.0, n * 1e-5]) for n in range(50)]
     reviews = spark.createDataFrame(rows, ["review_id", "reviewer_id", "overall", "vector"])
