@@ -1,6 +1,6 @@
 """Running array arithmetic over the Arrow batches of a table."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,8 @@ from pyspark.sql import types as T
 
 BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 BatchFunction = Callable[[pa.RecordBatch], Mapping[str, pa.Array]]
+# Some keys, and a matrix with a row for each.
+KeyedRows = tuple[pa.Array, np.ndarray]
 
 # Spark cuts batches by rows. Long texts would blow up what is computed from one, so each batch is
 # cut again after about this many list elements.
@@ -87,6 +89,30 @@ def chunks(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
     return (rows[start : start + size] for start in range(0, len(rows), size))
 
 
+def starts_run(values: pa.Array) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    changes = pc.not_equal(values[1:], values[:-1]).to_numpy(zero_copy_only=False)
+    return np.r_[True, changes][: len(values)]
+
+
+def add_sorted_rows(parts: Iterable[KeyedRows]) -> Iterator[KeyedRows]:
+    """Sum the rows of each key, given that they follow each other, also from part to part."""
+    held_keys, held = None, np.empty(0)
+    for keys, rows in parts:
+        if not len(keys):
+            continue
+        if not (is_new := starts_run(keys)).all():
+            keys, rows = keys.filter(is_new), np.add.reduceat(rows, np.flatnonzero(is_new))
+        if len(held) and held_keys[-1] == keys[0]:
+            rows[0] += held[-1]
+            held_keys, held = held_keys[:-1], held[:-1]
+        if len(held):
+            yield held_keys, held
+        held_keys, held = keys, rows
+    if len(held):
+        yield held_keys, held
+
+
 def _element_counts(lists: pa.Array) -> np.ndarray:
     lengths, elements = list_lengths(lists), lists.flatten()
     if not isinstance(elements, pa.ListArray):

@@ -1,101 +1,114 @@
-"""Single steps of alternating least squares.
+"""Alternating least squares over ratings that are laid out in blocks once and never move again.
 
-MLlib's ALS runs from a random start to the end, and keeps all ratings of an id in one task.
-These steps serve what it cannot: continuing from saved factors, measuring after each iteration,
-placing new reviewers, and ids with more ratings than one task should hold.
+Unlike MLlib's ALS, this can continue from saved factors, measures every iteration, and copes with
+ids that have more ratings than one task should hold.
 
-An id's best vector depends on its ratings only through their *moments*, the summed products of
-the other side's factors and the stars. Moments add up, so any task can contribute a part.
+Every id has a home block, in which it is solved. A half-step is one shuffle of *mail* between the
+two sides' blocks. An ordinary id's ratings lie in its home block, which is sent each factor that
+it needs once. A hot id's ratings lie with the other side instead, whose blocks send it their
+partial sums.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions.batches import matrix_to_lists
+from reviewlens.functions.batches import KeyedRows, add_sorted_rows, matrix_to_lists, starts_run
 from reviewlens.functions.hashing import seeded_vector
+from reviewlens.functions.normal_equations import MEASURES, Ridge, moments
 from reviewlens.functions.vectors import to_block
-from reviewlens.operators.joins import Size, lookup, measure, row_bytes
+from reviewlens.operators.joins import lookup
 from reviewlens.session import TASK_ROWS, limit, task_count
-from reviewlens.workspace import materialize, run_together
+from reviewlens.workspace import fixed_plan_session, in_session, materialize, run_together
 
-_SOLUTION = (
-    "factors array<double>, n_ratings bigint, squared_error double, penalty double,"
-    " n_held_out bigint, held_out_error double"
-)
+# Sums of squares of larger numbers overflow double precision, so ratings saturate here.
+LARGEST_RATING = 1e140
 
-# Relative to the equations, a smaller ridge would vanish in rounding and leave them singular.
-_SMALLEST_RIDGE = 1e-13
+_ITERATIONS_PER_CHECKPOINT = 10
+_ROWS_AT_ONCE = 8192
 
-# Ids in order, and for each its training and held-out moments.
-_Moments = tuple[pa.Array, np.ndarray]
+# The kinds of rows in a block: a rating of one of its ids, a block to which such an id's factors
+# must go, and a rating between such an id and a hot one.
+_RATING, _ROUTE, _HOT_RATING = range(3)
+# The kinds of mail: an id's factors, a part of its moments, and an iteration's summed measures.
+_FACTORS, _MOMENTS, _TOTALS = range(3)
 
 
 @dataclass(frozen=True)
-class Iteration:
-    """Both sides' `factors` after one iteration. `products` also carries the errors."""
+class Solution:
+    """Both sides' `factors` and `n_ratings` after the last iteration.
+
+    `history` has for each `iteration`: `n_train`, `train_rmse`, `objective`, `n_scored` and the
+    holdout `rmse`.
+    """
 
     reviewers: DataFrame
     products: DataFrame
+    history: DataFrame
+
+
+def starting_factors(rank: int, seed: int) -> Column:
+    """Factors to begin with, which depend only on the seed and the `asin`."""
+    return seeded_vector("asin", rank, seed, 0.0, 1.0)
 
 
 class AlternatingSolver:
     """Alternates over ratings of `reviewer_id`, `asin` and `overall`, in double precision.
 
-    Ratings marked by a boolean column `held_out` are scored, but never learned from.
+    Both ids must be of one type. Ratings marked by a boolean column `held_out` are scored, but
+    never learned from. The ratings are read several times while they are laid out.
     """
 
     def __init__(self, ratings: DataFrame, rank: int, regularisation: float):
+        self._spark, self._rank = ratings.sparkSession, rank
         if "held_out" not in ratings.columns:
             ratings = ratings.withColumn("held_out", F.lit(False))
-        training = ratings.where(~F.col("held_out"))
-        self._rank = rank
-        self._rated = training.select("asin").distinct()
+        marked, rows = _mark_hot_ids(ratings)
+        # Spark would shuffle a single partition again at every step.
+        blocks = max(2, task_count(self._spark, rows, min_rows=25_000))
+        marked = in_session(marked, fixed_plan_session(self._spark, blocks))
+        training = marked.where("NOT held_out")
+        lay_out = partial(_Side.lay_out, blocks, Ridge(rank, regularisation))
         self._reviewers, self._products = run_together(
-            ratings.sparkSession,
+            self._spark,
             [
-                partial(_Side.lay_out, training, "reviewer_id", "asin", rank, regularisation),
-                partial(_Side.lay_out, ratings, "asin", "reviewer_id", rank, regularisation),
+                partial(lay_out, "reviewer_id", training, "asin", marked),
+                partial(lay_out, "asin", marked, "reviewer_id", training),
             ],
         )
 
-    def start(self, seed: int, saved: DataFrame | None = None) -> DataFrame:
-        """Product factors to begin with: the `saved` ones, and seeded ones for all others."""
-        seeded = seeded_vector("asin", self._rank, seed, 0.0, 1.0)
-        if saved is None:
-            return self._rated.withColumn("factors", seeded)
-        known = self._rated.join(saved.select("asin", "factors"), "asin", "left")
-        return known.withColumn("factors", F.coalesce("factors", seeded))
-
-    def iterate(self, products: DataFrame) -> Iterator[Iteration]:
-        """Solve all reviewers and then all products, over and over, from `start` factors."""
-        while True:
-            reviewers = self._reviewers.solve(products, self._products.factor_size)
-            products = materialize(self._products.solve(reviewers, self._reviewers.factor_size))
-            yield Iteration(reviewers, products)
-
-
-def errors_by_iteration(iterations: dict[int, Iteration]) -> DataFrame:
-    """For each `iteration`: `n_train`, `train_rmse`, `objective`, `n_scored` and holdout `rmse`."""
-    first, *others = (
-        state.products.drop("factors").withColumn("iteration", F.lit(number))
-        for number, state in iterations.items()
-    )
-    for other in others:
-        first = first.union(other)
-    return first.groupBy("iteration").agg(
-        F.sum("n_ratings").alias("n_train"),
-        F.sqrt(F.sum("squared_error") / F.sum("n_ratings")).alias("train_rmse"),
-        (F.sum("squared_error") + F.sum("penalty")).alias("objective"),
-        F.sum("n_held_out").alias("n_scored"),
-        F.sqrt(F.try_divide(F.sum("held_out_error"), F.sum("n_held_out"))).alias("rmse"),
-    )
+    def run(self, products: DataFrame, iterations: range) -> Solution:
+        """From the `factors` of each `asin`, solve all reviewers and all products in turn."""
+        mail = self._products.send(self._products.address(products))
+        for number in iterations[:-1]:
+            mail = self._products.relay(self._reviewers.relay(mail), number)
+            # A lazy checkpoint only keeps the plan short: a later one is written in its place.
+            mail = mail.checkpoint(eager=number % _ITERATIONS_PER_CHECKPOINT == 0)
+        reviewers = materialize(self._reviewers.solve(mail))
+        mail = self._reviewers.send(reviewers)
+        products = materialize(self._products.solve(mail, iterations[-1]))
+        sides = self._factors(reviewers, "reviewer_id"), self._factors(products, "asin")
+        return Solution(*sides, _history(in_session(products, self._spark)))
+
+    def place_reviewers(self, products: DataFrame) -> DataFrame:
+        """Solve the reviewers once. Ratings of products that have no `factors` are left out."""
+        mail = self._products.send(self._products.address(products))
+        return self._factors(self._reviewers.solve(mail), "reviewer_id")
+
+    def _factors(self, solved: DataFrame, key: str) -> DataFrame:
+        rows = in_session(solved, self._spark).where(F.col("kind") == _FACTORS)
+        return rows.select(
+            F.col("id").alias(key),
+            F.col("values")[self._rank].cast("long").alias("n_ratings"),
+            F.slice("values", 1, self._rank).alias("factors"),
+        )
 
 
 def fold_in(
@@ -111,164 +124,170 @@ def fold_in(
     if known is not None:
         names = materialize(known.select("reviewer_id").distinct())
         ratings = lookup(ratings, names, "reviewer_id", "left_anti")
-    products = products.select("asin", "factors")
-    rank = max((len(row.factors) for row in products.take(1)), default=1)
-    training = materialize(ratings.withColumn("held_out", F.lit(False)))
-    side = _Side.lay_out(training, "reviewer_id", "asin", rank, regularisation)
-    return side.solve(products, measure(products)).select("reviewer_id", "n_ratings", "factors")
+    rank = max((len(row.factors) for row in products.select("factors").take(1)), default=1)
+    kept = materialize(ratings.select("reviewer_id", "asin", "overall"))
+    return AlternatingSolver(kept, rank, regularisation).place_reviewers(products)
+
+
+def _mark_hot_ids(ratings: DataFrame) -> tuple[DataFrame, int]:
+    """Add `hot_reviewer_id` and `hot_asin` to the ratings, and count them."""
+    keys = ("reviewer_id", "asin")
+    ends = ratings.unpivot("overall", keys, "key", "id")
+    counts = ends.groupBy("key", "id").agg(
+        F.count("*").alias("n"), F.max(F.abs("overall")).alias("largest")
+    )
+    is_hot = F.col("n") > limit(ratings.sparkSession, TASK_ROWS)
+    summary = counts.agg(F.sum("n"), F.count_if(is_hot), F.max("largest"))
+    mentions, hot_ids, largest = summary.first()
+    if not np.isfinite(largest or 0):
+        raise ValueError(f"a rating of {largest} cannot be factorized")
+
+    hot = materialize(counts.where(is_hot)) if hot_ids else None
+    for key in keys:
+        if hot is None:
+            ratings = ratings.withColumn(f"hot_{key}", F.lit(False))
+        else:
+            names = hot.where(F.col("key") == key).select("id", F.lit(True)).toDF(key, f"hot_{key}")
+            ratings = lookup(ratings, names, key, "left").fillna(False, f"hot_{key}")
+    stars = F.greatest(F.least("overall", F.lit(LARGEST_RATING)), F.lit(-LARGEST_RATING))
+    return ratings.withColumn("overall", stars), (mentions or 0) // len(keys)
+
+
+def _history(solved: DataFrame) -> DataFrame:
+    total = {name: F.sum(F.col("values")[at]) for at, name in enumerate(MEASURES)}
+    by_iteration = solved.where(F.col("kind") == _TOTALS).groupBy("iteration")
+    return by_iteration.agg(
+        total["n_ratings"].cast("long").alias("n_train"),
+        F.sqrt(total["squared_error"] / total["n_ratings"]).alias("train_rmse"),
+        (total["squared_error"] + total["penalty"]).alias("objective"),
+        total["n_held_out"].cast("long").alias("n_scored"),
+        F.sqrt(F.try_divide(total["held_out_error"], total["n_held_out"])).alias("rmse"),
+    )
+
+
+def _home(key: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(key), blocks).cast("int")
 
 
 @dataclass(frozen=True)
 class _Side:
-    """The ratings, laid out once for solving the ids in `key` against the factors of `other`.
-
-    The `ordinary` ids have all their ratings side by side in one partition. The ratings of `hot`
-    ids stay spread over the cluster, and only their partial moments are brought together.
-    """
+    """The `blocks` of the ids in `key`. The `layout` has one partition for each."""
 
     key: str
-    other: str
-    equations: "_Equations"
-    ordinary: DataFrame
-    hot: DataFrame | None
-    tasks: int
-    factor_size: Size
+    blocks: int
+    ridge: Ridge
+    layout: DataFrame
 
     @classmethod
     def lay_out(
-        cls, ratings: DataFrame, key: str, other: str, rank: int, regularisation: float
+        cls, blocks: int, ridge: Ridge, key: str, ours: DataFrame, other: str, theirs: DataFrame
     ) -> "_Side":
-        spark = ratings.sparkSession
-        ratings = ratings.select(key, other, "overall", "held_out")
-        counts = ratings.groupBy(key).count()
-        is_hot = F.col("count") > limit(spark, TASK_ROWS)
-        ids, hot_ids, rows, id_bytes = counts.agg(
-            F.count("*"), F.count_if(is_hot), F.sum("count"), F.sum(row_bytes(counts.schema))
-        ).first()
-        tasks = task_count(spark, rows or 0, min_rows=12_500)
-
-        hot = None
-        if hot_ids:
-            names = materialize(counts.where(is_hot).select(key))
-            hot = materialize(lookup(ratings, names, key, "left_semi").repartition(tasks))
-            ratings = lookup(ratings, names, key, "left_anti")
-        ordinary = ratings.repartition(tasks, key).sortWithinPartitions(key, "held_out")
-        factor_size = Size(ids, (id_bytes or 0) + ids * (16 + 8 * rank))
-        equations = _Equations(key, rank, regularisation)
-        return cls(key, other, equations, materialize(ordinary), hot, tasks, factor_size)
-
-    def solve(self, fixed: DataFrame, fixed_size: Size) -> DataFrame:
-        """Solve every id that has a training rating with an id of `fixed`."""
-        key, equations = self.key, self.equations
-        id_field = f"{key} {self.ordinary.schema[key].dataType.simpleString()}"
-
-        def with_factors(ratings: DataFrame) -> DataFrame:
-            factors = fixed.select(self.other, "factors")
-            return lookup(ratings, factors, self.other, size=fixed_size).drop(self.other)
-
-        rows = with_factors(self.ordinary)
-        # A broadcast join leaves the ratings where and as they lie; any other join does not.
-        if not fixed_size.fits_broadcast(fixed.sparkSession):
-            rows = rows.repartition(self.tasks, key).sortWithinPartitions(key, "held_out")
-        solved = rows.mapInArrow(equations.solve_ratings, f"{id_field}, {_SOLUTION}")
-        if self.hot is None:
-            return solved
-        return solved.union(
-            with_factors(self.hot)
-            .sortWithinPartitions(key, "held_out")
-            .mapInArrow(equations.sum_ratings, f"{id_field}, moments array<double>")
-            .repartition(key)
-            .sortWithinPartitions(key)
-            .mapInArrow(equations.solve_sums, f"{id_field}, {_SOLUTION}")
+        """`ours` are the ratings that this side is solved on, and `theirs` those of the other."""
+        rating = [f"{key} AS own", f"{other} AS other", "held_out", "overall"]
+        to = _home("other", blocks).alias("to")
+        ratings = ours.where(f"NOT hot_{key}").selectExpr(
+            *rating, "overall * overall AS squares", "1L AS n", f"{_RATING} AS role"
         )
-
-
-@dataclass(frozen=True)
-class _Equations:
-    """The arithmetic inside a task, on batches that are sorted by `key` and then `held_out`."""
-
-    key: str
-    rank: int
-    regularisation: float
-
-    def solve_ratings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(self._solve, _join_neighbours(map(self._moments, batches)))
-
-    def sum_ratings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, moments in _join_neighbours(map(self._moments, batches)):
-            flat = matrix_to_lists(moments.reshape(len(ids), -1))
-            yield pa.record_batch({self.key: ids, "moments": flat})
-
-    def solve_sums(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(self._solve, _join_neighbours(map(self._sums, batches)))
-
-    def _moments(self, ratings: pa.RecordBatch) -> _Moments:
-        held_out = ratings["held_out"].to_numpy(zero_copy_only=False).astype(int)
-        new_id = _starts_run(ratings[self.key])
-        starts = np.flatnonzero(new_id | _starts_run(ratings["held_out"]))
-        terms = np.vstack([to_block(ratings["factors"]).dense().T, ratings["overall"].to_numpy()])
-        terms = np.ascontiguousarray(terms)
-        sums = [np.add.reduceat(terms[at] * terms[at:], starts, axis=1) for at in range(len(terms))]
-        sums = np.vstack([*sums, np.diff(starts, append=len(ratings))]).T
-        moments = np.zeros((new_id.sum(), 2, sums.shape[1]))
-        moments[np.cumsum(new_id)[starts] - 1, held_out[starts]] = sums
-        return ratings[self.key].filter(new_id), moments
-
-    def _sums(self, partials: pa.RecordBatch) -> _Moments:
-        new_id = _starts_run(partials[self.key])
-        moments = to_block(partials["moments"]).dense().reshape(len(partials), 2, -1)
-        return partials[self.key].filter(new_id), np.add.reduceat(moments, np.flatnonzero(new_id))
-
-    def _solve(self, block: _Moments) -> pa.RecordBatch:
-        ids, moments = block
-        is_trained = moments[:, 0, -1] > 0
-        ids, moments = ids.filter(is_trained), moments[is_trained]
-        counts = moments[:, :, -1]
-        products = moments[:, :, _symmetric_places(self.rank + 1)]
-        gram, targets = products[:, 0, :-1, :-1], products[:, 0, :-1, -1:]
-        ridge = self.regularisation * counts[:, 0]
-        trace = np.einsum("nii->n", gram)
-        damping = np.maximum(ridge, _SMALLEST_RIDGE * trace)[:, None, None] * np.eye(self.rank)
-        factors = np.linalg.solve(gram + damping, targets)[:, :, 0]
-
-        residual = np.hstack([factors, -np.ones((len(factors), 1))])
-        halves = np.einsum("nsij,nj->nsi", products, residual)
-        errors = np.maximum(np.einsum("nsi,ni->ns", halves, residual), 0)
-        # The trace holds the other side's squared lengths once per rating, which is their penalty.
-        penalty = ridge * (factors**2).sum(axis=1) + self.regularisation * trace
-        return pa.record_batch(
-            {
-                self.key: ids,
-                "factors": matrix_to_lists(factors),
-                "n_ratings": counts[:, 0].astype(np.int64),
-                "squared_error": errors[:, 0],
-                "penalty": penalty,
-                "n_held_out": counts[:, 1].astype(np.int64),
-                "held_out_error": errors[:, 1],
-            }
+        theirs = theirs.selectExpr(*rating, f"hot_{other} AS hot")
+        routes = theirs.where("NOT hot").select("own", to, F.lit(_ROUTE).alias("role")).distinct()
+        pairs = theirs.where("hot").groupBy("own", "other", "held_out")
+        hot_ratings = pairs.agg(
+            to,
+            F.avg("overall").alias("overall"),
+            F.expr("sum(overall * overall) AS squares"),
+            F.count("*").alias("n"),
+            F.lit(_HOT_RATING).alias("role"),
+        )
+        rows = ratings.unionByName(routes, True).unionByName(hot_ratings, True)
+        summed_by = F.when(F.col("role") == _HOT_RATING, F.col("other")).otherwise(F.col("own"))
+        layout = rows.withColumn("home", _home("own", blocks)).repartitionById(blocks, "home")
+        order = ["home", "role", summed_by, "held_out", "own", "other", "overall"]
+        return cls(key, blocks, ridge, materialize(layout.sortWithinPartitions(*order)))
+
+    def address(self, factors: DataFrame) -> DataFrame:
+        """Give this side's `factors` the form in which `solve` returns them."""
+        return in_session(factors, self.layout.sparkSession).select(
+            _home(self.key, self.blocks).alias("block"),
+            F.lit(_FACTORS).alias("kind"),
+            F.lit(0).alias("iteration"),
+            F.col(self.key).alias("id"),
+            F.col("factors").cast("array<double>").alias("values"),
         )
 
+    def solve(self, mail: DataFrame, iteration: int = 0) -> DataFrame:
+        """Solve this side's ids. Given its number, the `iteration` is measured too."""
+        return self._deliver(mail, _BlockWork(self.ridge, iteration).solve)
 
-def _starts_run(values: pa.Array) -> np.ndarray:
-    return np.r_[True, pc.not_equal(values[1:], values[:-1]).to_numpy(zero_copy_only=False)]
+    def send(self, solved: DataFrame) -> DataFrame:
+        """The mail that the other side needs."""
+        return self._deliver(solved, _BlockWork(self.ridge).send)
 
+    def relay(self, mail: DataFrame, iteration: int = 0) -> DataFrame:
+        """Both `solve` and `send`, with no shuffle between them."""
+        work = _BlockWork(self.ridge, iteration)
+        return self._deliver(mail, work.solve, work.send)
 
-def _symmetric_places(size: int) -> np.ndarray:
-    """Where each entry of a symmetric matrix stands in its packed upper triangle."""
-    places = np.zeros((size, size), int)
-    places[np.triu_indices(size)] = np.arange(size * (size + 1) // 2)
-    return np.maximum(places, places.T)
+    def _deliver(self, mail: DataFrame, *steps: Callable[..., Iterator[list]]) -> DataFrame:
+        def answer(block: pa.Table, letters: pa.Table) -> pa.Table:
+            for step in steps:
+                made = [
+                    pa.table(columns, schema=letters.schema) for columns in step(block, letters)
+                ]
+                letters = pa.concat_tables([_where(letters, "kind", _TOTALS), *made])
+            return letters
 
+        inboxes = mail.repartitionById(self.blocks, "block").groupBy("block")
+        paired = self.layout.groupBy("home").cogroup(inboxes)
+        return paired.applyInArrow(answer, mail.schema.toNullable())
 
-def _join_neighbours(blocks: Iterator[_Moments]) -> Iterator[_Moments]:
-    """Hand an id that continues in the next block on to it, so that each id comes out once."""
-    held_ids, held = next(blocks, (None, None))
-    for ids, moments in blocks:
-        if held_ids[-1] == ids[0]:
-            moments[0] += held[-1]
-            held_ids, held = held_ids[:-1], held[:-1]
-        if len(held):
-            yield held_ids, held
-        held_ids, held = ids, moments
-    if held is not None:
-        yield held_ids, held
+
+@dataclass(frozen=True)
+class _BlockWork:
+    """What a task does with its block and its mail. Both steps yield the columns of new mail."""
+
+    ridge: Ridge
+    iteration: int = 0
+
+    def solve(self, block: pa.Table, mail: pa.Table) -> Iterator[list]:
+        of_ordinary_ids = self._moments("own", _where(block, "role", _RATING), "other", mail)
+        parts = _where(mail, "kind", _MOMENTS).sort_by("id").to_batches(_ROWS_AT_ONCE)
+        of_hot_ids = ((part["id"], to_block(part["values"]).dense()) for part in parts)
+        for sums in add_sorted_rows(chain(of_ordinary_ids, of_hot_ids)):
+            ids, values = self.ridge.solve(*sums)
+            home = np.full(len(ids), mail["block"][0].as_py(), np.int32)
+            yield self._letters(home, _FACTORS, ids, values)
+            if self.iteration and len(ids):
+                totals = values[:, self.ridge.rank :].sum(axis=0, keepdims=True)
+                yield self._letters(home[:1], _TOTALS, ids[:1], totals)
+
+    def send(self, block: pa.Table, solved: pa.Table) -> Iterator[list]:
+        for routes, factors in self._with_factors(_where(block, "role", _ROUTE), "own", solved):
+            yield self._letters(routes["to"], _FACTORS, routes["own"], factors)
+        hot = _where(block, "role", _HOT_RATING)
+        homes = hot.filter(starts_run(hot["other"]))
+        for ids, sums in add_sorted_rows(self._moments("other", hot, "own", solved)):
+            to = homes["to"].take(pc.index_in(ids, homes["other"]))
+            yield self._letters(to, _MOMENTS, ids, sums)
+
+    def _moments(self, by: str, ratings: pa.Table, of: str, mail: pa.Table) -> Iterator[KeyedRows]:
+        for rows, factors in self._with_factors(ratings, of, mail):
+            yield moments(rows[by], rows, factors)
+
+    def _with_factors(
+        self, rows: pa.Table, of: str, mail: pa.Table
+    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        """Batches of the rows whose id in the column `of` has factors in the mail, with those."""
+        known = _where(mail, "kind", _FACTORS)
+        factors = to_block(known["values"]).dense()[:, : self.ridge.rank]
+        places = pc.index_in(rows[of], known["id"])
+        placed = rows.append_column("place", places).filter(places.is_valid())
+        for batch in filter(len, placed.to_batches(_ROWS_AT_ONCE)):
+            yield batch, factors[batch["place"].to_numpy()]
+
+    def _letters(self, to: pa.Array, kind: int, ids: pa.Array, values: np.ndarray) -> list:
+        labels = (np.full(len(ids), label, np.int32) for label in (kind, self.iteration))
+        return [to, *labels, ids, matrix_to_lists(values)]
+
+
+def _where(rows: pa.Table, column: str, value: int) -> pa.Table:
+    return rows.filter(pc.equal(rows[column], value))

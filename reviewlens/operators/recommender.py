@@ -3,27 +3,23 @@
 import math
 from dataclasses import asdict, dataclass
 from functools import cached_property
-from itertools import islice
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.vectors import dot
 from reviewlens.operators.dictionaries import ID_COLUMN, PRODUCT, REVIEWER, IdDictionaries
 from reviewlens.operators.joins import Size, lookup, measure
-from reviewlens.operators.least_squares import AlternatingSolver, Iteration, fold_in
+from reviewlens.operators.least_squares import (
+    AlternatingSolver,
+    Solution,
+    fold_in,
+    starting_factors,
+)
 from reviewlens.operators.neighbours import approximate_nearest, nearest, shortlist, without_self
 from reviewlens.operators.ordering import top_per_group
-from reviewlens.session import TASK_ROWS, limit, task_count
 from reviewlens.sources import files
-from reviewlens.workspace import materialize
-
-_LARGEST_MLLIB_INDEX = (1 << 31) - 1
-# MLlib's Cholesky step breaks down on far larger ratings, such as a time in the wrong column.
-_LARGEST_MLLIB_RATING = 1e6
-# Beyond this, factors no longer fit in single precision.
-_LARGEST_RATING = 1e30
+from reviewlens.workspace import materialize, run_together
 
 
 @dataclass(frozen=True)
@@ -45,85 +41,47 @@ DEFAULT_SETTINGS = AlsSettings()
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Ratings whose `reviewer_id` and `asin` are indexes, ready for any number of fits."""
+    """Ratings that are cheap to read again, for any number of fits. Repeated pairs all count."""
 
-    dictionaries: IdDictionaries
-    indexed: DataFrame
+    ratings: DataFrame
 
-    @classmethod
-    def of(cls, ratings: DataFrame) -> "TrainingSet":
-        """Index ratings, which are read twice. Repeated pairs all count."""
-        dictionaries = IdDictionaries.fit(ratings)
-        return cls(dictionaries, materialize(by_index(ratings, dictionaries)))
+    @cached_property
+    def dictionaries(self) -> IdDictionaries:
+        return IdDictionaries.fit(self.ratings)
 
     def fit(self, settings: AlsSettings = DEFAULT_SETTINGS) -> "Recommender":
-        """Factorize with MLlib, or step by step where its limits are passed.
+        """Factorize the ratings."""
+        return self.model(self.solve(settings), settings)
 
-        The limit that large data meets is an id with too many ratings for one task.
-        """
-        rows, heaviest, last_index, largest = self._shape
-        if not largest <= _LARGEST_RATING:
-            raise ValueError(f"a rating of size {largest} cannot be factorized")
-        fits_tasks = 0 < heaviest <= limit(self.indexed.sparkSession, TASK_ROWS)
-        if fits_tasks and last_index <= _LARGEST_MLLIB_INDEX and largest <= _LARGEST_MLLIB_RATING:
-            return self.model(self._fit_with_mllib(settings, rows), settings)
-        solver = AlternatingSolver(self.indexed, settings.rank, settings.regularisation)
-        states = solver.iterate(solver.start(settings.seed))
-        last = next(islice(states, settings.iterations - 1 if rows else 0, None))
-        return self.model(last, settings)
-
-    def model(self, state: Iteration, settings: AlsSettings) -> "Recommender":
-        """Join factors that were solved on these indexes with the dictionaries."""
+    def solve(self, settings: AlsSettings, held_out: DataFrame | None = None) -> Solution:
+        """Run the iterations, and after each score the ratings in `held_out`."""
+        ratings = self.ratings.withColumn("held_out", F.lit(False))
+        if held_out is not None:
+            ratings = ratings.unionByName(held_out.withColumn("held_out", F.lit(True)))
+        seeded = starting_factors(settings.rank, settings.seed)
+        start = self.ratings.select("asin").distinct().withColumn("factors", seeded)
+
+        def alternate() -> Solution:
+            solver = AlternatingSolver(ratings, settings.rank, settings.regularisation)
+            return solver.run(start, range(1, settings.iterations + 1))
+
+        return run_together(ratings.sparkSession, [alternate, lambda: self.dictionaries])[0]
+
+    def model(self, solution: Solution, settings: AlsSettings) -> "Recommender":
+        """Join solved factors with the dictionaries."""
         reviewers, products = (
-            side.select(
-                F.lit(kind).alias("kind"),
-                F.col(ID_COLUMN[kind]).cast("long").alias("idx"),
-                F.col("factors").cast("array<float>"),
-            )
-            for kind, side in ((REVIEWER, state.reviewers), (PRODUCT, state.products))
+            side.select(F.lit(kind).alias("kind"), F.col(ID_COLUMN[kind]).alias("id"), "factors")
+            for kind, side in ((REVIEWER, solution.reviewers), (PRODUCT, solution.products))
         )
-        entries = self.dictionaries.entries.join(reviewers.union(products), ["kind", "idx"])
+        entries = self.dictionaries.entries.join(reviewers.union(products), ["kind", "id"])
         return Recommender(materialize(entries), settings)
 
-    @cached_property
-    def _shape(self) -> tuple[int, int, int, float]:
-        """The number of ratings, the most of one id, the last index and the largest rating."""
-        both = self.dictionaries.entries.unionByName(self.indexed, allowMissingColumns=True)
-        measures = (F.count("overall"), F.max("n_ratings"), F.max("idx"), F.max(F.abs("overall")))
-        return tuple(value or 0 for value in both.agg(*measures).first())
-
-    def _fit_with_mllib(self, settings: AlsSettings, rows: int) -> Iteration:
-        blocks = max(2, task_count(self.indexed.sparkSession, rows, min_rows=12_500))
-        fitted = ALS(
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.regularisation,
-            seed=settings.seed,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            userCol="reviewer_id",
-            itemCol="asin",
-            ratingCol="overall",
-        ).fit(self.indexed)
-        return Iteration(
-            fitted.userFactors.toDF("reviewer_id", "factors"),
-            fitted.itemFactors.toDF("asin", "factors"),
-        )
-
 
 def keep_ratings(ratings: DataFrame) -> DataFrame:
     """Keep the three columns that training needs, so that their source is read only once."""
     return materialize(ratings.select("reviewer_id", "asin", "overall"))
 
 
-def by_index(ratings: DataFrame, dictionaries: IdDictionaries) -> DataFrame:
-    """The ratings of known ids, with each id replaced by its index."""
-    encoded = dictionaries.encode(ratings.select("reviewer_id", "asin", "overall"))
-    return encoded.select(
-        F.col("reviewer_index").alias("reviewer_id"), F.col("asin_index").alias("asin"), "overall"
-    )
-
-
 @dataclass(frozen=True)
 class Recommender:
     """A fitted model: `entries` has the `factors` of each dictionary entry.
@@ -137,7 +95,7 @@ class Recommender:
     @staticmethod
     def fit(ratings: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS) -> "Recommender":
         """Fit on ratings of `reviewer_id`, `asin` and `overall`, none of them null."""
-        return TrainingSet.of(keep_ratings(ratings)).fit(settings)
+        return TrainingSet(keep_ratings(ratings)).fit(settings)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Recommender":
@@ -176,6 +134,11 @@ class Recommender:
         """`asin`, `n_ratings` and `factors`."""
         return self._side(PRODUCT)
 
+    def in_single_precision(self) -> "Recommender":
+        """The same model with its factors rounded to floats."""
+        rounded = F.col("factors").cast("array<float>")
+        return Recommender(self.entries.withColumn("factors", rounded), self.settings)
+
     def with_factors(self, pairs: DataFrame, keep_unknown: bool = False) -> DataFrame:
         """Add `reviewer_factors` and `product_factors` to rows of `reviewer_id` and `asin`."""
         is_small = self.size.fits_broadcast(pairs.sparkSession)
@@ -266,16 +229,14 @@ def recommend_within(
     With the group as part of every id, no rating links two groups. One run therefore fits all
     the models, however many there are and however uneven their sizes.
     """
-    qualified = {name: F.struct(group, F.col(name).alias("id")) for name in ID_COLUMN.values()}
+    qualified = {name: F.to_json(F.struct(group, name)) for name in ID_COLUMN.values()}
     model = Recommender.fit(ratings.withColumns(qualified), settings)
-    reviewers, products = (
-        side.select(
-            F.col(name)["id"].alias(name),
-            F.col(name)[group].alias(group),
-            F.col("factors").alias("vector"),
-        )
-        for name, side in (("reviewer_id", model.reviewers), ("asin", model.products))
-    )
+
+    def unqualified(side: DataFrame, name: str) -> DataFrame:
+        parsed = F.from_json(name, ratings.select(group, name).schema)
+        return side.select(parsed[name], parsed[group], "factors").toDF(name, group, "vector")
+
+    reviewers, products = map(unqualified, (model.reviewers, model.products), qualified)
     found = nearest(reviewers, products, k, within=[group])
     return found.select(group, "reviewer_id", "rank", "asin", "score")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators.evaluation import exposure
-from reviewlens.operators.recommender import Recommender, recommend_within
+from reviewlens.operators.recommender import Recommender, recommend_within, top_products
 from reviewlens.plans.inputs import review_ratings
 from reviewlens.sources.exports import write_lists
 from reviewlens.sources.tables import Tables
@@ -22,7 +22,7 @@ def recommend_for_user(spark: SparkSession, folder: str, output: str | None = No
 
 def recommend_all_users(spark: SparkSession, folder: str) -> DataFrame:
     """List ten products for every reviewer, with the two factor vectors behind each score."""
-    model = Recommender.fit(review_ratings(spark, folder))
+    model = Recommender.fit(review_ratings(spark, folder)).in_single_precision()
     lists = model.recommend()
     return model.with_factors(lists).select(*lists.columns, "reviewer_factors", "product_factors")
 
@@ -33,6 +33,13 @@ def recommend_unseen(spark: SparkSession, folder: str) -> DataFrame:
     return model.recommend(seen=Tables(spark, folder).read("reviews"))
 
 
+def recommend_unseen_from_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """Serve ten products that each reviewer has not reviewed, from saved factor tables."""
+    tables = Tables(spark, folder)
+    reviewers, products = tables.read("reviewer_factors"), tables.read("product_factors")
+    return top_products(reviewers, products, seen=tables.read("reviews"))
+
+
 def recommend_in_category(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Fit one model per category, and export each category's lists apart."""
     lists = recommend_within(review_ratings(spark, folder, "category"), "category")
@@ -46,4 +53,4 @@ def recommendation_exposure(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_products_by_factors(spark: SparkSession, folder: str) -> DataFrame:
     """List the ten products closest to each product in factor space."""
-    return Recommender.fit(review_ratings(spark, folder)).similar_products()
+    return Recommender.fit(review_ratings(spark, folder)).in_single_precision().similar_products()

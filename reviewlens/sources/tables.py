@@ -20,6 +20,8 @@ SCHEMAS = {
     "questions": "question_id bigint, question string, search_method string, asker_id string",
     "stop_words": "word string",
     "encoder_tokens": "token string, vector array<float>",
+    "reviewer_factors": "reviewer_id string, factors array<float>",
+    "product_factors": "asin string, factors array<float>",
 }
 
 # About what one task reads, and the usual size of a Parquet row group.

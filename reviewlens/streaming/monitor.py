@@ -39,7 +39,7 @@ class ErrorMonitor(MergingStreamJob):
         if not files.exists(spark, f"{folder}/watched"):
             ratings = keep_ratings(ratings)
             with files.publishing(spark, f"{folder}/watched") as draft:
-                TrainingSet.of(ratings).fit(settings).save(f"{draft}/model")
+                TrainingSet(ratings).fit(settings).save(f"{draft}/model")
                 baseline = {"mean_rating": ratings.agg(F.avg("overall")).first()[0]}
                 files.write_json(spark, f"{draft}/baseline.json", baseline)
         return cls(spark, folder)

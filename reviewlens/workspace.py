@@ -61,6 +61,27 @@ def store(frame: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def fixed_plan_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A sibling session that shuffles into so many partitions, without adaptive execution.
+
+    Only there does a checkpoint remember how it is partitioned, so that it need not be shuffled.
+    """
+    sibling = spark.newSession()
+    sibling.conf.set("spark.sql.shuffle.partitions", partitions)
+    sibling.conf.set("spark.sql.adaptive.enabled", "false")
+    return sibling
+
+
+def in_session(frame: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows, to be computed under the settings of a sibling session."""
+    name = f"reviewlens_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
+
+
 def run_together(
     spark: SparkSession, steps: Iterable[Callable[[], Result]], at_once: int = 4
 ) -> list[Result]:

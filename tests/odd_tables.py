@@ -35,6 +35,8 @@ _SCHEMAS = {
     },
     "stop_words": {"word": _TEXT},
     "encoder_tokens": {"token": _TEXT, "vector": pa.list_(pa.float32())},
+    "reviewer_factors": {"reviewer_id": _TEXT, "factors": pa.list_(pa.float32())},
+    "product_factors": {"asin": _TEXT, "factors": pa.list_(pa.float32())},
 }
 
 WORDS = (
@@ -144,6 +146,8 @@ def build() -> dict[str, list[Row]]:
         "encoder_tokens": [
             {"token": word, "vector": [draw.gauss(0.1, 1) for _ in range(128)]} for word in WORDS
         ],
+        "reviewer_factors": _factors(draw, "reviewer_id", "u"),
+        "product_factors": _factors(draw, "asin", "p"),
     }
 
 
@@ -165,6 +169,12 @@ def _id(draw: random.Random, prefix: str, count: int) -> str | None:
     return draw.choices(["hot", ordinary, odd, None], [33, 50, 13, 4])[0]
 
 
+def _factors(draw: random.Random, column: str, prefix: str) -> list[Row]:
+    """Short vectors of small whole numbers, so that scores tie and some vectors are zero."""
+    ids = ["hot", *ODD_IDS, *(f"{prefix}{number}" for number in range(5, 30))]
+    return [{column: name, "factors": draw.choices([-1.0, 0.0, 2.0], k=2)} for name in ids]
+
+
 def _text(draw: random.Random, longest: int) -> str:
     words = draw.choices(WORDS * 3 + _DIRT, k=draw.randint(1, longest))
     return "".join(word + draw.choice(_GAPS) for word in words)[:-1]

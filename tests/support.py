@@ -91,6 +91,18 @@ def assert_best_products(
         assert np.allclose([row.score for row in listed], sorted(scores.values())[::-1][:10])
 
 
+def assert_near_their_stars(
+    lists: Iterable[Row], ratings: Iterable[tuple[str, str, float]]
+) -> None:
+    """Four in five listed pairs that have ratings score within one star of their mean."""
+    stars = defaultdict(list)
+    for reviewer, product, rating in ratings:
+        stars[reviewer, product].append(rating)
+    rated = (row for row in lists if (row.reviewer_id, row.asin) in stars)
+    near = [abs(row.score - np.mean(stars[row.reviewer_id, row.asin])) <= 1 for row in rated]
+    assert near and np.mean(near) >= 0.8
+
+
 def solve_side(
     ratings: Iterable[tuple[str, str, float]], fixed: Factors, regularisation: float = 0.005
 ) -> dict[str, np.ndarray]:

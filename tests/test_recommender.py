@@ -18,6 +18,7 @@ from reviewlens.sources.exports import read_lists
 from reviewlens.sources.tables import Tables
 from tests.support import (
     assert_best_products,
+    assert_near_their_stars,
     assert_same_rows,
     factors_of,
     ranked_lists,
@@ -70,6 +71,13 @@ def test_the_side_solved_last_is_optimal(spark, odd_folder):
     assert by_reviewer or is_optimal(products, reviewers, "asin", "reviewer_id")
 
 
+def test_the_model_is_the_same_under_the_plan_for_large_data(
+    spark, odd_folder, factors, low_limits
+):
+    model = Recommender.fit(review_ratings(spark, odd_folder))
+    assert_best_products(model.recommend().collect(), *factors)
+
+
 def test_planted_tastes_are_recovered(spark):
     draw = np.random.default_rng(3)
     stars = draw.uniform(0.2, 1.6, (60, 2)) @ draw.uniform(0.2, 1.6, (2, 40))
@@ -82,14 +90,15 @@ def test_planted_tastes_are_recovered(spark):
     assert error == pytest.approx(RegressionEvaluator(labelCol="overall").evaluate(predicted))
 
 
-def test_a_time_in_the_rating_column_does_not_stop_training(spark):
+@pytest.mark.parametrize("stars", [1.5e12, 1e31, -1e300])
+def test_no_finite_rating_stops_training(spark, stars):
     rows = [(f"u{u}", f"p{p}", 1.0 + u * p % 5) for u in range(6) for p in range(u + 1)]
-    ratings = spark.createDataFrame([*rows, ("u3", "p0", 1.5e12)], RATING_COLUMNS)
+    ratings = spark.createDataFrame([*rows, ("u3", "p0", stars)], RATING_COLUMNS)
     lists = Recommender.fit(ratings, AlsSettings(iterations=4)).recommend().collect()
     assert len(lists) == 36 and np.isfinite([row.score for row in lists]).all()
 
 
-@pytest.mark.parametrize("stars", [-1e300, float("nan")])
+@pytest.mark.parametrize("stars", [float("inf"), float("nan")])
 def test_a_rating_that_no_factors_can_hold_is_an_error(spark, stars):
     with pytest.raises(ValueError, match="cannot be factorized"):
         Recommender.fit(spark.createDataFrame([("u", "p", 5.0), ("u", "q", stars)], RATING_COLUMNS))
@@ -118,6 +127,11 @@ def test_everyone_gets_their_best_products_with_the_factors(spark, odd_folder, f
         assert row.score == pytest.approx(np.dot(row.reviewer_factors, row.product_factors))
 
 
+def test_listed_products_that_were_rated_score_near_their_stars(spark, sample_folder):
+    lists = recommend.recommend_all_users(spark, sample_folder).collect()
+    assert_near_their_stars(lists, (row[2:5] for row in sql_ratings(sample_folder)))
+
+
 def test_askers_get_their_lists_and_all_lists_are_exported(spark, odd_folder, factors, tmp_path):
     reviewers, products = factors
     askers = {row.asker_id for row in run_sql(odd_folder, "FROM questions")} & reviewers.keys()
@@ -168,6 +182,13 @@ def test_each_category_lists_its_own_products_for_its_own_reviewers(spark, odd_f
         assert len(listed) == min(10, len(offered[category]))
     assert len(list(tmp_path.glob("lists/category=*"))) == len(offered)
 
+    own = review_ratings(spark, odd_folder, "category")
+    alone = Recommender.fit(own.where(own.category == max(offered)))
+    listed = [
+        row for (category, _), rows in lists.items() if category == max(offered) for row in rows
+    ]
+    assert_best_products(listed, factors_of(alone.reviewers), factors_of(alone.products))
+
 
 def test_the_stars_of_one_group_do_not_move_another(spark):
     def first_lists(other_stars: float) -> list:
@@ -178,7 +199,7 @@ def test_the_stars_of_one_group_do_not_move_another(spark):
         lists = recommend_within(ratings, "shelf", AlsSettings(iterations=3))
         return lists.where("shelf = 'first'").collect()
 
-    assert_same_rows(first_lists(1.0), first_lists(5.0))
+    assert_same_rows(first_lists(1.0), first_lists(2e6))
 
 
 def test_list_hits_count_the_held_out_products(spark, odd_folder):
@@ -190,6 +211,8 @@ def test_list_hits_count_the_held_out_products(spark, odd_folder):
         if row.asin in counts:
             (targets if row.held_out else rated)[row.reviewer_id].add(row.asin)
 
+    fitted = Recommender.fit(evaluation.training_part(split(review_ratings(spark, odd_folder))))
+    reviewers, products = factors_of(fitted.reviewers), factors_of(fitted.products)
     found = training.eval_top_ten(spark, odd_folder).collect()
     assert sorted(row.reviewer_id for row in found) == sorted(targets.keys() & rated.keys())
     for row in found:
@@ -199,6 +222,9 @@ def test_list_hits_count_the_held_out_products(spark, odd_folder):
         assert row.popular_hits == len(wanted & set(candidates[:10]))
         assert row.model_hits == len(wanted & set(row.recommended))
         assert len(set(row.recommended) & set(candidates)) == min(10, len(candidates))
+        scores = {asin: reviewers[row.reviewer_id] @ products[asin] for asin in candidates}
+        best = sorted(scores.values(), reverse=True)[:10]
+        assert [scores[asin] for asin in row.recommended] == pytest.approx(best)
 
 
 def test_hits_are_reordered_by_the_askers_predictions(spark, odd_folder, factors):

@@ -59,9 +59,9 @@ def test_stopped_training_resumes_with_the_same_rows(
     arguments = (review_ratings(spark, odd_folder), saved, str(tmp_path / "run"))
     save, attempts = jobs._save_progress, []
 
-    def save_or_stop(states, path, is_final):
-        attempts.append(list(states))
-        save(states, path, is_final)
+    def save_or_stop(solution, path, is_final):
+        attempts.append(sorted(row.iteration for row in solution.history.collect()))
+        save(solution, path, is_final)
         if len(attempts) == 2:
             raise Stopped
 
@@ -101,7 +101,7 @@ def test_tuning_saves_the_curve_both_models_and_the_lists(spark, odd_folder, tmp
     last = (30, len(learned), len(scored), rmse(learned, *factors), rmse(scored, *factors))
     assert tuple(max(spark.read.parquet(f"{output}/curve").collect())) == pytest.approx(last, 1e-5)
 
-    monkeypatch.delattr(TrainingSet, "of")
+    monkeypatch.delattr(TrainingSet, "solve")
     assert_same_rows(training.tune_and_export(spark, odd_folder, output).collect(), lists)
 
 
@@ -111,6 +111,10 @@ def test_the_curve_has_a_point_for_each_count_and_converges(spark, sample_folder
     assert [point.max_iter for point in curve] == list(range(10, 31))
     assert all(point.train_rmse < min(point.rmse, spread) for point in curve)
     assert curve[-1].train_rmse <= 1.05 * curve[0].train_rmse
+    errors = [
+        row.prediction - row.overall for row in training.als_predict(spark, sample_folder).collect()
+    ]
+    assert curve[20 - 10].rmse == pytest.approx(np.sqrt(np.mean(np.square(errors))))
 
 
 def test_the_best_setting_beats_the_mean_and_is_saved(spark, sample_folder, tmp_path):
