@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions import skip_gram
 from reviewlens.operators.corpus import prepare, tokenize
+from reviewlens.operators.ranking import Compat
 from reviewlens.operators.search import word_vector_search
-from reviewlens.operators.word2vec import learn_word_vectors
+from reviewlens.operators.word2vec import learn_word_vectors, shard_count
 from reviewlens.operators.word_vectors import WordVectors
 from reviewlens.plans import embeddings, search
 from reviewlens.plans.corpus_sql import LOWEST_RATED_REVIEWS
@@ -30,27 +31,33 @@ def test_every_token_gets_a_vector(spark, odd_folder, tmp_path):
     assert_same_rows(WordVectors.load(spark, str(tmp_path / "saved")).table.collect(), learned)
 
 
-def test_the_vectors_depend_on_the_seed_but_not_on_the_layout(spark, odd_folder):
+def test_the_vectors_depend_on_the_seed_but_not_on_layout_or_cores(
+    spark, odd_folder, monkeypatch, configure
+):
+    monkeypatch.setattr("reviewlens.operators.word2vec._SHARD_TOKENS", (50, 1000))
     documents = tokenize(prepare(Tables(spark, odd_folder).read("reviews")))
 
     def learn(frame, seed):
         return sorted(learn_word_vectors(frame, width=4, seed=seed).table.collect())
 
-    assert learn(documents.repartition(5), 1) == learn(documents, 1) != learn(documents, 2)
+    first = learn(documents, 1)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    configure({"spark.sql.shuffle.partitions": "2"})
+    assert learn(documents.repartition(5), 1) == first != learn(documents, 2)
 
 
 @pytest.mark.parametrize("words_per_text, learns", [(1, False), (2, True)])
 def test_a_context_ends_with_its_text(words_per_text, learns):
-    start = skip_gram.starting_vectors(np.array(["a", "b", "c"], object), 8, seed=0)
+    start = skip_gram.starting_state(np.array(["a", "b", "c"], object), 8, seed=0)
     places = np.arange(6000)
     learned = skip_gram.train(start, places % 3, places // words_per_text, window=5, seed=0)
     assert (learned != start).any() == learns
 
 
 def test_a_text_of_one_repeated_word_does_not_blow_up():
-    start = skip_gram.starting_vectors(np.array(["la"], object), 8, seed=0)
+    start = skip_gram.starting_state(np.array(["la"], object), 8, seed=0)
     same = np.zeros(200_000, int)
-    assert np.linalg.norm(skip_gram.train(start, same, same, window=5, seed=0)) < 10
+    assert np.linalg.norm(skip_gram.train(start, same, same, window=5, seed=0)[:, 0, :-1]) < 10
 
 
 def test_words_of_one_category_lie_together(spark, large_folder):
@@ -62,6 +69,9 @@ def test_words_of_one_category_lie_together(spark, large_folder):
     home = {token: category for token, category, _ in homes}
     typical = spark.createDataFrame([row[:1] for row in homes if row[2]], "token string")
     table = embeddings.word2vec_fit(spark, large_folder)
+    counts = run_sql(large_folder, TOKEN_COUNTS)
+    assert sorted(table.select("token", "occurrences").collect()) == sorted(counts)
+    assert shard_count(sum(count for _, count in counts)) >= 32
 
     def share_at_home(vectors: WordVectors, k: int) -> float:
         found = vectors.similar_words(typical, k).collect()
@@ -117,6 +127,33 @@ def test_a_review_with_the_words_of_the_question_scores_one(spark, odd_folder):
     assert not lists.keys() & {ids["xqzzv"], ids[""], ids[None]}
 
 
+def test_hits_share_a_word_with_their_question_more_often_than_other_reviews(spark, sample_folder):
+    reviews = run_sql(
+        sample_folder, f"WITH {CORPUS} SELECT review_id, {tokens('text')} FROM corpus"
+    )
+    hits = {
+        (row.question_id, row.review_id)
+        for row in search.search_word2vec(spark, sample_folder).collect()
+    }
+    shares = {True: [], False: []}
+    for question_id, asked in run_sql(sample_folder, ASKED):
+        for review_id, used in reviews:
+            shares[(question_id, review_id) in hits].append(not set(asked).isdisjoint(used))
+    assert np.mean(shares[True]) > 2 * np.mean(shares[False])
+
+
+def test_compat_distances_are_one_minus_the_cosine_of_the_means(spark):
+    table = spark.createDataFrame([("jazz", [1.0, 0.0]), ("rock", [0.0, 1.0])], ["token", "vector"])
+    rows = [
+        (n, "p", f"u{n}", 5.0, text) for n, text in enumerate(["jazz", "jazz rock", "rock", "new"])
+    ]
+    corpus = spark.createDataFrame(rows, ["review_id", "asin", "reviewer_id", "overall", "text"])
+    questions = spark.createDataFrame([(1, "jazz")], ["question_id", "question"])
+    hits = word_vector_search(corpus.coalesce(1), questions, Compat(k=3), WordVectors(table))
+    expected = [(1, 2, 1.0), (2, 1, 0.292893), (3, 0, 0.0)]
+    assert_same_rows(hits.select("rank", "review_id", "distance").collect(), expected)
+
+
 def test_compat_search_lists_lowest_rated_reviews_by_stars_then_distance(spark, odd_folder):
     lowest = {row.review_id: row.overall for row in run_sql(odd_folder, LOWEST_RATED_REVIEWS)}
     best_stars = sorted((stars for stars in lowest.values() if stars is not None), reverse=True)
