@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.operators.joins import lookup
+from reviewlens.operators.joins import lookup, measure
+from reviewlens.operators.ordering import with_sum_before
 from reviewlens.operators.profiling import dump_verdicts
 from reviewlens.sources import dumps, files
 from reviewlens.sources.lines import Listing, read_lines, read_numbered_lines
@@ -36,19 +37,20 @@ def convert_dumps(spark: SparkSession, source: str, output: str) -> Ingested:
     report, reviews = f"{output}/report", f"{output}/reviews"
 
     if not files.exists(spark, reviews):
-        lines = read_numbered_lines(spark, source)
+        lines = read_numbered_lines(spark, source, dumps.type_lines)
         if not files.exists(spark, report):
-            files.publish_table(dump_verdicts(dumps.parse_lines(lines)), report)
-        typed = dumps.type_lines(_number_accepted(lines, spark.read.parquet(report)))
+            files.publish_table(dump_verdicts(lines), report)
+        typed = _number_accepted(lines, spark.read.parquet(report))
         files.publish_table(typed.drop("is_record").withColumnRenamed("line", "record"), reviews)
     return Ingested(spark.read.parquet(reviews), spark.read.parquet(report).where("NOT accepted"))
 
 
 def _number_accepted(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Keep the lines of accepted files, and number them by a running sum over one row per file."""
-    earlier = F.sum("n_lines").over(Window.orderBy("file_name")) - F.col("n_lines")
-    starts = verdicts.where("accepted").select("file_name", earlier.alias("review_id"))
-    accepted = lookup(lines, starts, "file_name")
+    starts = with_sum_before(verdicts.where("accepted"), "file_name", "n_lines", "review_id")
+    accepted = lookup(
+        lines, starts.select("file_name", "review_id"), "file_name", size=measure(verdicts)
+    )
     return accepted.withColumn("review_id", F.col("review_id") + F.col("line_no"))
 
 

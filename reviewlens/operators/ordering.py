@@ -1,10 +1,12 @@
-"""The first rows of each group, found without sending a whole group to one task."""
+"""First rows and running sums, found without sending a whole group to one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlens.workspace import materialize
+
 _MAX_HEATS = 1024
 
 
@@ -37,6 +39,21 @@ def first_per_group(
     return top_per_group(frame, group, order, 1, "_place").drop("_place")
 
 
+def with_sum_before(frame: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Add the sum of `value` over the rows with a lower unique `key`, by a parallel sort."""
+
+    def before(window: Window) -> Column:
+        return F.sum(value).over(window) - F.col(value)
+
+    ordered = materialize(frame.orderBy(key).withColumn("_part", F.spark_partition_id()))
+    # One row per partition, so both the window and the broadcast are small.
+    parts = ordered.groupBy("_part").agg(F.sum(value).alias(value))
+    shifts = parts.select("_part", before(Window.orderBy("_part")).alias("_shift"))
+    total = F.col("_shift") + before(Window.partitionBy("_part").orderBy(key))
+    shifted = ordered.join(F.broadcast(shifts), "_part")
+    return shifted.withColumn(name, total).drop("_part", "_shift")
+
+
 def _first_rows(
     frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int, rank: str
 ) -> DataFrame:

@@ -1,7 +1,11 @@
 """Reports on the state and size of the data, to read before converting or training on it."""
 
 import math
+from collections.abc import Iterator
+from functools import partial
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,18 +13,16 @@ from reviewlens.functions.strict_json import json_type, members
 from reviewlens.operators.corpus import has_ids, has_text
 from reviewlens.operators.ordering import top_per_group
 from reviewlens.operators.tfidf import VOCABULARY_SIZE, without_stop_words
-from reviewlens.workspace import materialize
 
 _STATES = ("no_text", "no_id", "no_rating", "usable")
 
-# A frequent-items sketch that tracks n items is off by less than this over n, times the total.
-_SKETCH_ERROR = 3.5 * 0.75
+_BATCHES_PER_MERGE = 50
 
 
-def dump_verdicts(parsed: DataFrame) -> DataFrame:
-    """Per file of parsed dump lines: how many are bad, the first of them, and whether none is."""
-    is_bad = F.col("record").isNull()
-    return parsed.groupBy("file_name").agg(
+def dump_verdicts(typed: DataFrame) -> DataFrame:
+    """Per file of typed dump lines: how many are bad, the first of them, and whether none is."""
+    is_bad = ~F.col("is_record")
+    return typed.groupBy("file_name").agg(
         F.count("*").alias("n_lines"),
         F.count_if(is_bad).alias("bad_lines"),
         F.min(F.when(is_bad, F.col("line_no"))).alias("first_bad_line"),
@@ -103,27 +105,32 @@ def estimate_top_terms(
 ) -> DataFrame:
     """The `k` most frequent terms, with `occurrences` right to within `error` times their total.
 
-    Each task keeps a frequent-items sketch of fixed size, and the sketches are merged in two
-    levels, so no word is shuffled and no task counts every distinct word.
+    Each task keeps a Misra-Gries summary of fixed size, and only the summaries are added up. No
+    task counts every distinct word, and no estimate is too high.
     """
     # A plain explode would add a filter on the array, which tokenizes each text twice more.
     mentions = documents.select(F.explode_outer("tokens").alias("term")).dropna()
-    terms = without_stop_words(mentions, stop_words)
-    tracked = max(k, math.ceil(_SKETCH_ERROR / error))
-    groups = math.isqrt(documents.sparkSession.sparkContext.defaultParallelism)
-    frequent = materialize(
-        terms.groupBy(F.spark_partition_id() % groups)
-        .agg(F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"))
-        # Without a key an empty partition would offer a sketch too, which Spark cannot combine.
-        .groupBy(F.lit("all"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
-        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {k})")))
-        .toDF("term", "occurrences")
+    summarize = partial(_frequent_terms, max(k, math.ceil(1 / error)))
+    summaries = without_stop_words(mentions, stop_words).mapInArrow(
+        summarize, "term string, n long"
     )
-    # The sketch names only terms that stand out from its error. If a corpus has fewer than `k` of
-    # those, the rest of the list has to be counted.
-    if missing := k - frequent.count():
-        others = terms.join(F.broadcast(frequent), "term", "left_anti")
-        counted = others.groupBy("term").agg(F.count("*").alias("occurrences"))
-        frequent = frequent.union(counted.orderBy(F.desc("occurrences"), "term").limit(missing))
-    return top_per_group(frequent, [], [F.desc("occurrences"), "term"], k)
+    estimates = summaries.groupBy("term").agg(F.sum("n").alias("occurrences"))
+    return top_per_group(estimates, [], [F.desc("occurrences"), "term"], k)
+
+
+def _frequent_terms(tracked: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whenever more than `tracked` terms are held, all lose the count of the first one too many.
+
+    Terms that fall to 0 stay while there is room, so that a flat corpus still fills the list.
+    """
+    held = []
+    for group in iter(lambda: list(islice(batches, _BATCHES_PER_MERGE)), []):
+        counted = pa.Table.from_batches(group)["term"].value_counts()
+        stacked = pa.concat_tables([*held, pa.table(counted.flatten(), ["term", "n"])])
+        merged = stacked.group_by("term", use_threads=False).aggregate([("n", "sum")])
+        merged = merged.sort_by([("n_sum", "descending")])
+        counts = merged["n_sum"].to_numpy()
+        loss = counts[tracked:].max(initial=0)
+        held = [pa.table({"term": merged["term"][:tracked], "n": counts[:tracked] - loss})]
+    for summary in held:
+        yield from summary.to_batches()

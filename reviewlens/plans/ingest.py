@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlens.jobs.refresh import ReviewStore
 from reviewlens.operators.merging import combine_ratings
 from reviewlens.operators.profiling import dump_verdicts, field_census
-from reviewlens.sources.dumps import parse_lines
+from reviewlens.sources.dumps import parse_lines, type_lines
 from reviewlens.sources.ratings import rejected_lines, valid_ratings
 from reviewlens.sources.tables import Tables
 from reviewlens.workspace import scratch_path, store
@@ -13,7 +13,7 @@ from reviewlens.workspace import scratch_path, store
 
 def validate_review_dump(spark: SparkSession, folder: str) -> DataFrame:
     """Tell which dump files a conversion would refuse, and where each first breaks."""
-    return dump_verdicts(parse_lines(Tables(spark, folder).read_spread("dump_lines")))
+    return dump_verdicts(type_lines(Tables(spark, folder).read_spread("dump_lines")))
 
 
 def infer_dump_schema(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,13 +4,17 @@ A *record* is a line that is exactly one JSON object. A field that is absent or
 type reads as null, and unknown fields are ignored.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens.functions import strict_json
+from reviewlens.functions.batches import starts_run
 from reviewlens.functions.strict_json import member
 from reviewlens.sources.lines import file_name, position, reader
 
@@ -33,6 +37,12 @@ FIELDS = (
 COLUMNS = tuple(column for column, _, _ in FIELDS)
 CORE_COLUMNS = ("asin", "reviewer_id", "overall", "summary", "review_text")
 
+_DEPTH_STEPS = bytes.maketrans(b"[{}]x", np.int8([1, 1, -1, -1, 0]).tobytes())
+_NESTING = (
+    "part string, start bigint, serial bigint, net bigint, lowest bigint, marks_there bigint,"
+    " opens_array boolean"
+)
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add `record`: the `line` as a variant, or null if it is no record."""
@@ -84,20 +94,38 @@ def _require_single_arrays(spark: SparkSession, path: str) -> None:
     """Check what the JSON reader does not: it takes a file's first value and ignores the rest.
 
     With the strings blanked out, a file is cut into brackets and the stretches between them.
-    Exactly one of these may lie outside all brackets, and it must open an array.
+    Exactly one of these may lie outside all brackets, and it must open an array. Each batch of
+    lines is reduced to one row where it is read, and only those rows are put in order.
     """
     text = reader(spark).text(path)
     unquoted = F.regexp_replace("value", r'"(?:[^"\\]++|\\.)*+"', "x")
-    marks = F.regexp_extract_all(unquoted, F.lit(r"([\[\]{}]|\S)(?:(?<![\[\]{}])[^\[\]{}]*+)?"), 1)
-    marked = text.select(*position(), "value").select(
-        "part", "start", "serial", F.posexplode(marks).alias("place", "mark")
-    )
-    step = F.col("mark").isin("[", "{").cast("int") - F.col("mark").isin("]", "}").cast("int")
-    so_far = Window.partitionBy("part").orderBy("start", "serial", "place")
-    outermost = marked.withColumn("depth", F.sum(step).over(so_far) - step).where("depth <= 0")
-    is_one_array = (F.count("*") == 1) & (F.min("mark") == "[")
+    marks = F.regexp_replace(F.regexp_replace(unquoted, r"\s+", ""), r"[^\[\]{}]+", "x")
+    stretches = text.select(*position(), marks.alias("marks")).mapInArrow(_nesting, _NESTING)
+    so_far = Window.partitionBy("part").orderBy("start", "serial")
+    lowest = F.sum("net").over(so_far) - F.col("net") + F.col("lowest")
+    outermost = stretches.withColumn("depth", lowest).where("depth <= 0")
+    is_one_array = (F.sum("marks_there") == 1) & F.bool_and("opens_array")
     single = outermost.groupBy("part").agg(is_one_array.alias("ok"))
     good, example = single.agg(F.count_if("ok"), F.min(F.when(~F.col("ok"), F.col("part")))).first()
     if bad := len(text.inputFiles()) - good:
         example = example or "an empty one"
         raise ValueError(f"{bad} file(s) are not one JSON array, such as {example}")
+
+
+def _nesting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each stretch of a split: the change in depth, and the lowest depth before any mark."""
+    for batch in batches:
+        firsts = np.flatnonzero(starts_run(batch["part"]) | starts_run(batch["start"]))
+        for first, end in pairwise([*firsts, len(batch)]):
+            marks = "".join(batch["marks"][first:end].to_pylist()).encode()
+            if not marks:
+                continue
+            steps = np.frombuffer(marks.translate(_DEPTH_STEPS), np.int8)
+            depths = np.cumsum(steps) - steps
+            summary = {
+                "net": [steps.sum()],
+                "lowest": [depths.min()],
+                "marks_there": [np.count_nonzero(depths == depths.min())],
+                "opens_array": [marks[depths.argmin()] == ord("[")],
+            }
+            yield pa.record_batch(batch.slice(first, 1).drop_columns("marks").to_pydict() | summary)

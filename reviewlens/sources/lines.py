@@ -4,6 +4,7 @@ A delivery too large for one file may come as a folder `file_name=<name>/` of pa
 Spark writes them. The parts then count as one file of that name, in the order of their paths.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators.joins import lookup
 from reviewlens.sources.tables import SPLIT_BYTES
-from reviewlens.workspace import materialize
+from reviewlens.workspace import materialize, store
 
 # About how much JSON text grows when it is unzipped.
 _GZIP_RATIO = 4
@@ -22,7 +23,8 @@ class Listing:
     """What the names and sizes of some input files tell, without reading them."""
 
     total_bytes: int
-    largest_gzip: int
+    gzip_bytes: int
+    huge_gzip_bytes: int
     fingerprint: int
 
     @classmethod
@@ -30,7 +32,8 @@ class Listing:
         listed = reader(spark).format("binaryFile").load(path)
         summary = listed.agg(
             F.sum("length"),
-            F.max(F.when(F.col("path").endswith(".gz"), F.col("length"))),
+            F.sum(F.when(F.col("path").endswith(".gz"), F.col("length"))),
+            F.sum(F.when(_is_huge_gzip("path", "length"), F.col("length"))),
             F.bit_xor(F.xxhash64("path", "length")),
         )
         return cls(*(value or 0 for value in summary.first()))
@@ -62,18 +65,21 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _scan(spark, path)
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read `file_name`, `line` and `line_no`, from 1.
+def read_numbered_lines(
+    spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> DataFrame:
+    """Read `file_name`, `line_no` from 1, `line`, and the columns that `parse` adds to it once.
 
     Each split of a file numbers its own lines, and is then shifted by the splits before it.
     """
     split = ["file_name", "part", "start"]
-    lines = materialize(_scan(spark, path, *position()))
+    lines = store(parse(_scan(spark, path, *position())))
     extents = lines.groupBy(*split).agg(F.count("*").alias("n"), F.max("serial").alias("last"))
     through = F.sum("n").over(Window.partitionBy("file_name").orderBy("part", "start"))
     shifts = materialize(extents.select(*split, (through - F.col("last")).alias("shift")))
     line_no = (F.col("serial") + F.col("shift")).alias("line_no")
-    return lookup(lines, shifts, split).select("file_name", line_no, "line")
+    content = lines.drop(*split, "serial").columns
+    return lookup(lines, shifts, split).select("file_name", line_no, *content)
 
 
 def position() -> list[Column]:
@@ -85,12 +91,20 @@ def position() -> list[Column]:
     ]
 
 
+def _is_huge_gzip(path: str, size: str) -> Column:
+    return F.col(path).endswith(".gz") & (F.col(size) > SPLIT_BYTES)
+
+
 def _scan(spark: SparkSession, path: str, *extra: Column) -> DataFrame:
     """One task must unzip a gzip file, but the lines of few or huge ones are parsed by many."""
-    lines = reader(spark).text(path).select(file_name(), F.col("value").alias("line"), *extra)
+    text, columns = reader(spark).text(path), [file_name(), F.col("value").alias("line"), *extra]
     listing = Listing.of(spark, path)
     cores = spark.sparkContext.defaultParallelism
-    is_small = listing.total_bytes < cores * SPLIT_BYTES
-    if listing.largest_gzip > SPLIT_BYTES or (listing.largest_gzip and is_small):
-        return lines.repartition(max(cores, _GZIP_RATIO * listing.total_bytes // SPLIT_BYTES))
-    return lines
+    if listing.huge_gzip_bytes:
+        is_huge = _is_huge_gzip("_metadata.file_path", "_metadata.file_size")
+        tasks = max(cores, _GZIP_RATIO * listing.huge_gzip_bytes // SPLIT_BYTES)
+        spread = text.where(is_huge).select(columns).repartition(tasks)
+        return spread.union(text.where(~is_huge).select(columns))
+    if listing.gzip_bytes and listing.total_bytes < cores * SPLIT_BYTES:
+        return text.select(columns).repartition(cores)
+    return text.select(columns)

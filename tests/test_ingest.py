@@ -114,6 +114,28 @@ def test_a_file_that_is_not_one_array_is_refused(spark, tmp_path, content):
         dumps.read_arrays(spark, str(tmp_path))
 
 
+def test_a_large_array_is_checked_across_its_splits(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    half = ",\n".join(LINES * 30_000)
+    (tmp_path / "one.json").write_text(f"[{half},\n{half}]")
+    assert dumps.read_arrays(spark, str(tmp_path)).count() == 120_000
+    (tmp_path / "two.json").write_text(f"[{half}]\n[{half}]")
+    with pytest.raises(ValueError, match="two.json"):
+        dumps.read_arrays(spark, str(tmp_path))
+
+
+def test_only_huge_gzip_files_are_spread(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("reviewlens.sources.lines.SPLIT_BYTES", 500)
+    for name, count in (("huge.gz", 2000), ("small.gz", 20)):
+        write_dump(tmp_path / name, list(map(str, range(1, count + 1))))
+    lines = read_numbered_lines(
+        spark, str(tmp_path), lambda rows: rows.selectExpr("*", "spark_partition_id() AS task")
+    ).collect()
+    assert len(lines) == 2020 and all(row.line == str(row.line_no) for row in lines)
+    assert len({row.task for row in lines if row.file_name == "small.gz"}) == 1
+    assert len({row.task for row in lines}) > 4
+
+
 def test_a_cut_off_array_fails_the_read(spark, tmp_path):
     (tmp_path / "cut.json").write_text(json.dumps(RECORDS)[:-1])
     with pytest.raises(Exception, match="MALFORMED_RECORD"):

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from reviewlens.operators.corpus import prepare, tokenize
 from reviewlens.operators.dictionaries import IdDictionaries
 from reviewlens.operators.joins import fetch, lookup, measure
-from reviewlens.operators.ordering import top_per_group
+from reviewlens.operators.least_squares import AlternatingSolver
+from reviewlens.operators.ordering import top_per_group, with_sum_before
 from reviewlens.operators.sampling import sample, split
 from reviewlens.operators.tfidf import Vocabulary
 from reviewlens.plans import corpus, search
@@ -93,6 +94,23 @@ def test_ids_are_numbered_across_many_partitions(facts, configure):
         assert [idx for *_, idx in ordered] == list(range(len(ordered)))
 
 
+@pytest.mark.usefixtures("low_limits")
+def test_a_least_squares_step_shuffles_no_rating_and_splits_a_hot_id(facts, plan_of):
+    ratings = facts.dropna().selectExpr("id % 900 AS reviewer_id", "key AS asin", "3d AS overall")
+    solver = AlternatingSolver(ratings, rank=1, regularisation=0.1)
+    start = facts.sparkSession.range(400).selectExpr("id AS asin", "array(1d) AS factors")
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(solver.place_reviewers(start)))
+    assert len(shuffled) == 2 and not any("overall" in columns for columns in shuffled)
+    for side in (solver._reviewers, solver._products):
+        assert side.layout.groupBy("home").count().agg(F.max("count")).first()[0] < 300
+
+
+def test_a_running_sum_is_right_across_many_partitions(facts, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    summed = with_sum_before(facts.withColumn("n", F.col("id")), "id", "n", "before")
+    assert summed.where("before = id * (id - 1) / 2").count() == 3000
+
+
 def test_samples_nest_and_ignore_the_layout(facts):
     small, large = (set(sample(facts, share, key="id").collect()) for share in (0.1, 0.3))
     assert small < large and len(large) == pytest.approx(900, rel=0.1)
