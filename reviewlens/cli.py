@@ -19,6 +19,7 @@ from reviewlens.operators.corpus import prepare, ratings_of
 from reviewlens.operators.encoders import SentenceEncoder, TokenTableEncoder, onnx_encoder
 from reviewlens.operators.ranking import Compat, Relevance
 from reviewlens.operators.recommender import AlsSettings, Recommender, top_products
+from reviewlens.operators.tfidf import VOCABULARY_SIZE
 from reviewlens.plans.catalogue import named_queries, purpose
 from reviewlens.session import build_session
 from reviewlens.sources import files
@@ -27,6 +28,8 @@ from reviewlens.workspace import materialize
 
 _RATING_FILES = "ratings"
 _SHOWN_ROWS = 20
+_SHOWN_HIT_FIELDS = "rank int, score double, overall double, product_url string, text string"
+_SHOWN_COMPAT_FIELDS = "cosine_similarity double, overall double, asin string, reviewText string"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -61,12 +64,14 @@ def _search(options: Namespace) -> None:
         ingest.load_reviews(spark, options.reviews, options.layout),
         questions,
         options.output,
-        search.Searcher(stop_words, encoder, ranking, options.product_page),
+        search.Searcher(
+            stop_words, encoder, ranking, options.product_page, options.vocabulary_size
+        ),
         options.fraction,
         _als_settings(options),
     )
-    shown = f"rank int, {ranking.value} double, overall double, product_url string, text string"
-    spark.read.json(f"{options.output}/hits", shown).orderBy("rank").show(truncate=60)
+    shown = _SHOWN_COMPAT_FIELDS if options.compat else _SHOWN_HIT_FIELDS
+    spark.read.json(f"{options.output}/hits", shown).show(truncate=60)
     recommendations.orderBy("rank").select("reviewer_id", "rank", "asin", "score").show()
 
 
@@ -175,6 +180,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--fraction", type=float, default=1.0, help="use a sample of the reviews")
     command.add_argument("--compat", action="store_true", help="rank as older saved results were")
     command.add_argument("--stop-words", metavar="PARQUET", help="default: Spark's English list")
+    command.add_argument("--vocabulary-size", type=int, default=VOCABULARY_SIZE, help="for TFIDF")
     command.add_argument("--product-page", default=PRODUCT_PAGE, help="what precedes a product id")
     _add_encoder_options(command)
     _add_als_options(command)

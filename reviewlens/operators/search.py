@@ -123,7 +123,7 @@ def approximate_sentence_search(
             top_per_group(openings, ["text"], ["review_id"], k).drop("rank"),
         )
     )
-    found = approximate_nearest(asked, offered, k, cosine=True, weight="times_asked", cell_rows=512)
+    found = approximate_nearest(asked, offered, k, cosine=True, weight="times_asked")
     scored = found.withColumn("score", rounded(F.col("score")))
     answers = top_per_group(scored, ["question"], [F.desc("score"), "review_id"], k)
     return lookup(questions, materialize(answers), "question").drop("question")
@@ -159,6 +159,11 @@ def question_texts(questions: DataFrame) -> DataFrame:
     return questions.select("question_id", F.col("question").alias("text")).dropna(subset="text")
 
 
+def with_tokens(corpus: DataFrame, ranking: Ranking) -> DataFrame:
+    """Add the `tokens` that searches under this ranking use, to be stored once for several."""
+    return corpus.withColumn("tokens", _tokenizer_for(ranking)(F.col("text")))
+
+
 def _tokenizer_for(ranking: Ranking) -> Tokenizer:
     return compat_tokens if isinstance(ranking, Compat) else white_space_tokens
 
@@ -167,6 +172,8 @@ def _tokenized(
     corpus: DataFrame, questions: DataFrame, tokenizer: Tokenizer, keep: bool = True
 ) -> tuple[DataFrame, DataFrame]:
     """Tokenize both sides. To `keep` a corpus that is read twice beats tokenizing it again."""
-    documents = tokenize(corpus.select(*REVIEW_FIELDS, "text"), tokenizer=tokenizer)
     asked = tokenize(question_texts(questions), tokenizer=tokenizer)
+    if "tokens" in corpus.columns:
+        return corpus.select(*REVIEW_FIELDS, "tokens"), asked
+    documents = tokenize(corpus.select(*REVIEW_FIELDS, "text"), tokenizer=tokenizer)
     return materialize(documents) if keep else documents, asked

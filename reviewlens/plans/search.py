@@ -14,7 +14,7 @@ from reviewlens.operators.encoders import SentenceEncoder
 from reviewlens.operators.ranking import Compat, Ranking, Relevance
 from reviewlens.operators.recommender import Recommender
 from reviewlens.operators.search import RELEVANCE
-from reviewlens.operators.tfidf import Vocabulary
+from reviewlens.operators.tfidf import VOCABULARY_SIZE, Vocabulary
 from reviewlens.operators.word_vectors import WordVectors
 from reviewlens.plans.inputs import distinct_requests, review_ratings, supplied_encoder
 from reviewlens.sources.dumps import records
@@ -173,14 +173,16 @@ def search_then_recommend(
     output: str | None = None,
     fraction: float = 1.0,
     ranking: Ranking = RELEVANCE,
+    vocabulary_size: int = VOCABULARY_SIZE,
 ) -> DataFrame:
     """Search by each question's own method, then recommend products to the top hit's author."""
     tables = Tables(spark, folder)
+    models = tables.read("stop_words"), supplied_encoder(tables)
     return jobs.search_then_recommend(
         tables.read_spread("reviews"),
         tables.read("questions"),
         output or scratch_path(spark, "search"),
-        Searcher(tables.read("stop_words"), supplied_encoder(tables), ranking),
+        Searcher(*models, ranking, vocabulary_size=vocabulary_size),
         fraction,
     )
 
@@ -203,10 +205,13 @@ def _saved_search(
     ranking: Ranking = RELEVANCE,
     encoder: SentenceEncoder | None = None,
 ) -> DataFrame:
+    stop_words = tables.read("stop_words") if method == TFIDF else None
+    if method == BERT:
+        encoder = encoder or supplied_encoder(tables)
     return jobs.search_to_folder(
         tables.read_spread("reviews"),
         tables.read("questions"),
         output or scratch_path(tables.spark, "hits"),
         method,
-        Searcher(tables.read("stop_words"), encoder or supplied_encoder(tables), ranking),
+        Searcher(stop_words, encoder, ranking),
     )

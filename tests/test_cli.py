@@ -10,7 +10,7 @@ import pytest
 import reviewlens
 from reviewlens.cli import main
 from reviewlens.plans.corpus_sql import REVIEW_AUDIT
-from reviewlens.sources.exports import read_lists
+from reviewlens.sources.exports import COMPAT_HIT_FIELDS, read_lists
 from tests import odd_tables
 from tests.support import assert_matches_sql, assert_same_rows
 
@@ -50,7 +50,8 @@ def test_search_offers_a_sample_and_the_older_ranking(spark, odd_folder, tmp_pat
     arguments = [f"{odd_folder}/reviews.parquet", "jazz", str(tmp_path / "run"), "TFIDF"]
     main(["search", *arguments, "--compat", "--fraction", "0.02", *QUICK])
     hits = spark.read.json(str(tmp_path / "run" / "hits"))
-    assert "distance" in hits.columns and 0 < hits.count() < 10
+    assert set(hits.columns) == {"question_id", *COMPAT_HIT_FIELDS.values()}
+    assert 0 < hits.count() < 10
 
 
 def test_a_trained_model_serves_the_exported_lists(spark, trained, tmp_path):
