@@ -5,51 +5,107 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.functions.vectors import norm
 from reviewlens.operators.corpus import REVIEW_FIELDS, tokenize
 from reviewlens.operators.joins import lookup
 from reviewlens.operators.ranking import Relevance
 from reviewlens.operators.tfidf import Vocabulary
 from reviewlens.sources import files
-from reviewlens.workspace import materialize
+from reviewlens.workspace import materialize, store
+
+# Regrouping postings by review costs about ten times as much as scanning them as whole vectors.
+_SHARE_WORTH_LOOKING_UP = 0.1
+_MAX_PUSHED_TERMS = 2000
 
 
 @dataclass(frozen=True)
 class KeywordIndex:
-    """A vocabulary, and the `reviews` with their ids, stars, TF-IDF `vector` and term `counts`."""
+    """A vocabulary, and the `reviews` with their ids, stars, TF-IDF `vector` and term `counts`.
+
+    An index that serves small batches also has the normalised weights `by_term`, in term order.
+    """
 
     vocabulary: Vocabulary
     reviews: DataFrame
+    by_term: DataFrame | None = None
 
     @classmethod
-    def build(cls, corpus: DataFrame, stop_words: DataFrame, path: str) -> "KeywordIndex":
+    def build(
+        cls, corpus: DataFrame, stop_words: DataFrame, path: str, by_term: bool = False
+    ) -> "KeywordIndex":
         """Index a prepared corpus into the new folder `path`."""
         spark = corpus.sparkSession
         with files.publishing(spark, path) as draft:
             documents = materialize(tokenize(corpus.select(*REVIEW_FIELDS, "text")))
             vocabulary = Vocabulary.fit(documents, stop_words)
             vocabulary.save(f"{draft}/vocabulary")
-            vocabulary.vectorize(documents, with_counts=True).write.parquet(f"{draft}/reviews")
-        return cls(vocabulary, spark.read.parquet(f"{path}/reviews"))
+            reviews = store(vocabulary.vectorize(documents, with_counts=True), f"{draft}/reviews")
+            if by_term:
+                _in_term_order(reviews).write.parquet(f"{draft}/by_term")
+        return cls._open(spark, path, vocabulary)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KeywordIndex":
         """Open an index written by `build`."""
-        vocabulary = Vocabulary.load(spark, f"{path}/vocabulary")
-        return cls(vocabulary, spark.read.parquet(f"{path}/reviews"))
+        return cls._open(spark, path, Vocabulary.load(spark, f"{path}/vocabulary"))
+
+    @classmethod
+    def _open(cls, spark: SparkSession, path: str, vocabulary: Vocabulary) -> "KeywordIndex":
+        tables = ["reviews", "by_term"] if files.exists(spark, f"{path}/by_term") else ["reviews"]
+        return cls(vocabulary, *(spark.read.parquet(f"{path}/{name}") for name in tables))
 
     def postings(self) -> DataFrame:
         """The index as one row per review and term."""
         return self.vocabulary.unpack_vectors(self.reviews)
 
     def answer(self, requests: DataFrame, k: int = 10) -> DataFrame:
-        """Replace each request's `question` by its hits, in one pass over the index.
+        """Replace each request's `question` by its hits.
 
         Popular questions make up most of a request log, so each distinct text is searched once.
-        Common words match too many reviews to join thousands of questions with their postings;
-        the blocks of the index are scored where they lie instead.
         """
         texts = requests.select(F.col("question").alias("question_id")).distinct()
         asked = self.vocabulary.vectorize(tokenize(texts.withColumn("text", F.col("question_id"))))
-        hits = Relevance(k).rank_vectors(asked, self.reviews.drop("counts"))
+        hits = Relevance(k).rank_vectors(asked, self.reviews_for(asked))
         answers = materialize(hits.withColumnRenamed("question_id", "question"))
         return lookup(requests, answers, "question").drop("question")
+
+    def reviews_for(self, asked: DataFrame) -> DataFrame:
+        """Reviews with a `vector` that has the right cosine with every `vector` of `asked`.
+
+        If the asked terms hold a small share of the postings, only theirs are read. Common words
+        match too many reviews for that, and the whole vectors are scored where they lie instead.
+        """
+        terms = self._terms_to_look_up(asked) if self.by_term is not None else None
+        if terms is None:
+            return self.reviews.drop("counts")
+        entries = F.sort_array(F.collect_list(F.struct("term_index", "weight")))
+        # One more component, which no question has, stands for the review's other terms.
+        spare = min(set(range(len(terms) + 1)) - set(terms))
+        rest = F.sqrt(F.greatest(1 - F.sum(F.col("weight") ** 2), F.lit(0.0)))
+        vector = F.struct(
+            F.lit(self.vocabulary.size.rows).alias("width"),
+            F.array_append(entries["term_index"], spare).alias("indices"),
+            F.array_append(entries["weight"], rest).alias("values"),
+        )
+        wanted = self.by_term.where(F.col("term_index").isin(terms))
+        return wanted.groupBy(*REVIEW_FIELDS).agg(vector.alias("vector"))
+
+    def _terms_to_look_up(self, asked: DataFrame) -> list[int] | None:
+        used = asked.select(F.explode("vector.indices").alias("term_index"))
+        known = self.vocabulary.terms.join(used, "term_index", "left_semi")
+        terms = known.take(_MAX_PUSHED_TERMS + 1)
+        postings = self.vocabulary.terms.agg(F.sum("df")).first()[0] or 0
+        is_selective = sum(term.df for term in terms) < _SHARE_WORTH_LOOKING_UP * postings
+        if is_selective and len(terms) <= _MAX_PUSHED_TERMS:
+            return [term.term_index for term in terms]
+        return None
+
+
+def _in_term_order(reviews: DataFrame) -> DataFrame:
+    """The id takes part in the order so that a common term is spread over many files."""
+    pairs = F.arrays_zip("vector.indices", "vector.values")
+    entries = F.inline(pairs).alias("term_index", "weight")
+    measured = reviews.withColumn("norm", norm(F.col("vector.values")))
+    weights = measured.select(*REVIEW_FIELDS, "norm", entries).where("weight > 0")
+    scaled = weights.withColumn("weight", F.col("weight") / F.col("norm")).drop("norm")
+    return scaled.orderBy("term_index", "review_id")

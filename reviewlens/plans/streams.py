@@ -56,8 +56,8 @@ def stream_answer_requests(
     if files.exists(spark, f"{output}/index"):
         index = KeywordIndex.load(spark, f"{output}/index")
     else:
-        corpus = prepare(tables.read_spread("reviews"))
-        index = KeywordIndex.build(corpus, tables.read("stop_words"), f"{output}/index")
+        corpus, stop_words = prepare(tables.read_spread("reviews")), tables.read("stop_words")
+        index = KeywordIndex.build(corpus, stop_words, f"{output}/index", by_term=True)
     return RequestAnswers(spark, output, index).catch_up(tables.stream("search_requests"))
 
 

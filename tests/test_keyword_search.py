@@ -1,6 +1,7 @@
 """The keyword model and the two rankings, on examples small enough to check by hand."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -9,9 +10,11 @@ from pyspark.ml.feature import IDF, CountVectorizer, StopWordsRemover
 
 from reviewlens.jobs.search import TFIDF, Searcher, search_to_folder
 from reviewlens.operators.corpus import prepare, tokenize
+from reviewlens.operators.keyword_index import KeywordIndex
 from reviewlens.operators.ranking import Compat, Relevance, top_authors
 from reviewlens.operators.search import keyword_search
 from reviewlens.operators.tfidf import Vocabulary
+from reviewlens.plans import search
 from reviewlens.sources.tables import Tables
 from tests.support import assert_same_rows
 
@@ -76,6 +79,44 @@ def test_compat_hits_have_the_older_order_and_fields(reviews, questions, stop_wo
     ]
 
 
+def test_the_job_passes_the_vocabulary_size_on(reviews, questions, stop_words):
+    hits = Searcher(stop_words, vocabulary_size=1).search(TFIDF, prepare(reviews), questions)
+    assert sorted(hits.select("review_id", "score").collect()) == [(1, 1.0), (3, 1.0)]
+
+
+@pytest.mark.parametrize("form", ["", "_compat"])
+@pytest.mark.parametrize(
+    "method, extra", [
+        ("tfidf", ["stop_words"]), ("word2vec", []), ("sentences", ["encoder_tokens"])
+    ]
+)
+def test_a_search_opens_only_its_own_tables(spark, odd_folder, tmp_path, method, extra, form):
+    for table in ("reviews", "questions", *extra):
+        (tmp_path / f"{table}.parquet").symlink_to(Path(odd_folder, f"{table}.parquet"))
+    assert getattr(search, f"search_{method}{form}")(spark, str(tmp_path)).count() > 0
+
+
+def test_a_small_batch_reads_only_its_terms_and_gets_the_same_hits(
+    spark, sample_folder, tmp_path, capsys
+):
+    tables = Tables(spark, sample_folder)
+    inputs = prepare(tables.read("reviews")), tables.read("stop_words")
+    index = KeywordIndex.build(*inputs, str(tmp_path / "index"), by_term=True)
+    terms = [
+        row.term for row in index.vocabulary.terms.where("term_index IN (1, 40, 900)").collect()
+    ]
+    requests = spark.createDataFrame(
+        [(1, " ".join(terms)), (2, terms[0])], ["request_id", "question"]
+    )
+    index.reviews_for(
+        index.vocabulary.vectorize(tokenize(requests, "question"))
+    ).explain("formatted")
+    assert "PushedFilters: [In(term_index" in capsys.readouterr().out
+    hits = index.answer(requests).collect()
+    assert len(hits) == 20
+    assert_same_rows(hits, replace(index, by_term=None).answer(requests).collect())
+
+
 def test_an_unknown_method_is_an_error(reviews, questions):
     with pytest.raises(ValueError, match="FUZZY"):
         Searcher().search("FUZZY", prepare(reviews), questions)
