@@ -18,6 +18,8 @@ from reviewlens.sources.increments import IncrementalTable
 from reviewlens.workspace import materialize
 
 _FIRST = "first"
+# Sixty-four lines in a row, which share one number for their bits.
+_RUN_OF_LINES = ("file_name", "run")
 
 
 class ReviewStore:
@@ -55,19 +57,21 @@ class TermStatisticsStore:
 
     def create(self, reviews: DataFrame) -> None:
         """Count the reviews loaded so far. Does nothing if that is already done."""
-        no_files = reviews.sparkSession.range(0).select(F.lit("").alias("file_name"))
-        self._table.add(_count_terms(reviews), _FIRST, counted_files=no_files)
+        none = reviews.sparkSession.range(0).selectExpr(
+            "'' AS file_name", "id AS run", "id AS counted"
+        )
+        self._table.add(_count_terms(reviews), _FIRST, counted_lines=none)
 
     def refresh(self, lines: DataFrame, stop_words: DataFrame) -> DataFrame:
-        """Count the dump files among `lines` that are new, and report how the vocabulary moves.
+        """Count the numbered dump `lines` that are new, and report how the vocabulary moves.
 
         Each term of the old or the new vocabulary has its `status`, `old_idf`, `new_idf` and its
-        `occurrences` now.
+        `occurrences` now. One bit is kept for each counted line, so a file may arrive in parts.
         """
         old = Vocabulary.from_statistics(self._table.read(), stop_words)
-        fresh = lookup(lines, self._table.read_notes("counted_files"), "file_name", "left_anti")
-        names = fresh.select("file_name").distinct()
-        self._table.add(_count_terms(dumps.records(fresh)), counted_files=names)
+        fresh = self._uncounted(lines)
+        counted = fresh.groupBy(*_RUN_OF_LINES).agg(F.bit_or("bit").alias("counted"))
+        self._table.add(_count_terms(dumps.records(fresh)), counted_lines=counted)
         changes = compare_vocabularies(old, self.vocabulary(stop_words))
         return self._table.read().drop("df").join(changes, "term")
 
@@ -75,6 +79,12 @@ class TermStatisticsStore:
         """The vocabulary that a fresh fit on everything counted would give."""
         return Vocabulary.from_statistics(self._table.read(), stop_words)
 
+    def _uncounted(self, lines: DataFrame) -> DataFrame:
+        notes = self._table.read_notes("counted_lines").groupBy(*_RUN_OF_LINES)
+        earlier = materialize(notes.agg(F.bit_or("counted").alias("counted")))
+        placed = lines.selectExpr("*", "line_no >> 6 AS run", "1L << int(line_no & 63) AS bit")
+        return lookup(placed, earlier, _RUN_OF_LINES, "left").where("(bit & nvl(counted, 0)) = 0")
+
 
 def _count_terms(reviews: DataFrame) -> DataFrame:
     return term_statistics(tokenize(prepare(reviews).select("text")))

@@ -78,6 +78,18 @@ def test_a_delivery_counts_once_in_the_vocabulary(spark, odd_folder, tmp_path):
     )
 
 
+def test_a_file_that_arrives_in_parts_is_counted_whole(spark, odd_folder, tmp_path):
+    tables, store = Tables(spark, odd_folder), TermStatisticsStore(spark, str(tmp_path))
+    store.create(tables.read("reviews"))
+    for part in ("line_no % 3 = 0", "line_no % 3 > 0 OR line_no > 20"):
+        changes = store.refresh(tables.read("dump_lines").where(part), tables.read("stop_words"))
+    expected = run_sql(odd_folder, keywords_sql.VOCABULARY_CHANGES)
+    assert_same_rows(
+        changes.select("term", "occurrences", "new_idf").collect(),
+        [(row.term, row.occurrences, row.new_idf) for row in expected],
+    )
+
+
 def test_extending_the_dictionaries_again_adds_nothing(spark, odd_folder, tmp_path):
     ratings.extend_id_dictionaries(spark, odd_folder, str(tmp_path))
     before = set(tmp_path.rglob("*"))
