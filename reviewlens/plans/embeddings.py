@@ -50,9 +50,9 @@ def detect_sentences_by_language_rules(spark: SparkSession, folder: str) -> Data
     Abbreviations, initials, numbers, lists, quotations and ellipses are respected. That needs the
     short words, so the offsets are those in the uncleaned field named by `part`.
     """
-    reviews = prepare(Tables(spark, folder).read_spread("reviews"))
+    reviews = prepare(Tables(spark, folder).read_spread("reviews"), keep_partial=True)
     parts = reviews.unpivot("review_id", ["summary", "review_text"], "part", "text")
-    return sentences.split(parts, READER_BOUNDARY)
+    return sentences.split(parts.dropna(subset="text"), READER_BOUNDARY)
 
 
 def embed_sentences(

@@ -95,8 +95,8 @@ def test_language_rules_cut_where_a_reader_would(spark, marked):
 
 
 def test_detected_sentences_cover_each_whole_text(spark, odd_folder):
-    reviews = run_sql(odd_folder, "FROM reviews WHERE summary || review_text IS NOT NULL")
-    texts = {(r.review_id, part): r[part] for r in reviews for part in ("summary", "review_text")}
+    reviews, parts = run_sql(odd_folder, "FROM reviews"), ("summary", "review_text")
+    texts = {(row.review_id, part): row[part] or "" for row in reviews for part in parts}
     rebuilt = dict.fromkeys(texts, "")
     for row in sorted(detect_sentences_by_language_rules(spark, odd_folder).collect()):
         key = row.review_id, row.part
