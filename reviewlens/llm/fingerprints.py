@@ -41,7 +41,7 @@ _MATCH = (
 
 @dataclass(frozen=True)
 class Syncmers:
-    """Column functions for one choice of `k` and `s`. Neither of them shuffles."""
+    """Column functions for one choice of `k` and `s`. None of them shuffles."""
 
     k: int = 32
     s: int = 8
@@ -71,6 +71,26 @@ class Syncmers:
 
         return match(fingerprint, other)
 
+    def compare(self, text: Column | str, **others: Column | str) -> Column:
+        """A text's `fingerprint`, and under each other's name its `fingerprint` and their `match`.
+
+        Unlike nested calls of the two functions, this needs only one Python worker for a task.
+        """
+        names = list(others)
+        fields = [f"{name} struct<fingerprint: string, match: struct<{_MATCH}>>" for name in names]
+
+        def compare_slice(*texts: pa.Array) -> pa.StructArray:
+            own, *prints = (self._encode(Texts.of(column)) for column in texts)
+            compared = (struct_of(fingerprint=one, match=self._match(own, one)) for one in prints)
+            return struct_of(fingerprint=own, **dict(zip(names, compared)))
+
+        @F.arrow_udf(", ".join(["fingerprint string", *fields]))
+        def compare(*texts: pa.Array) -> pa.Array:
+            parts = ([column[at] for column in texts] for at in slices(texts[0]))
+            return pa.concat_arrays([compare_slice(*part) for part in parts])
+
+        return compare(text, *others.values())
+
     def anchors(self, texts: Texts) -> Spans:
         """The closed syncmers of a batch."""
         octets, inner = texts.octets(), self.k - self.s
