@@ -12,7 +12,7 @@ def hash_bucket(seed: int, *keys: str) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % BUCKETS
 
 
-def seeded_vector(key: str, width: int, seed: int, low: float, high: float) -> Column:
+def seeded_vector(key: Column | str, width: int, seed: int, low: float, high: float) -> Column:
     """An array of `width` numbers spread evenly between `low` and `high`."""
     steps = 1 << 30
     return F.transform(

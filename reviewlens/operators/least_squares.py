@@ -54,9 +54,9 @@ class Solution:
     history: DataFrame
 
 
-def starting_factors(rank: int, seed: int) -> Column:
-    """Factors to begin with, which depend only on the seed and the `asin`."""
-    return seeded_vector("asin", rank, seed, 0.0, 1.0)
+def starting_factors(rank: int, seed: int, key: Column | str = "asin") -> Column:
+    """Factors to begin with, which depend only on the seed and the `key`."""
+    return seeded_vector(key, rank, seed, 0.0, 1.0)
 
 
 class AlternatingSolver:

@@ -4,7 +4,7 @@ import math
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.vectors import dot
@@ -41,9 +41,13 @@ DEFAULT_SETTINGS = AlsSettings()
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Ratings that are cheap to read again, for any number of fits. Repeated pairs all count."""
+    """Ratings that are cheap to read again, for any number of fits. Repeated pairs all count.
+
+    A product's starting factors follow the seed and its `start_key`.
+    """
 
     ratings: DataFrame
+    start_key: Column | str = "asin"
 
     @cached_property
     def dictionaries(self) -> IdDictionaries:
@@ -58,7 +62,7 @@ class TrainingSet:
         ratings = self.ratings.withColumn("held_out", F.lit(False))
         if held_out is not None:
             ratings = ratings.unionByName(held_out.withColumn("held_out", F.lit(True)))
-        seeded = starting_factors(settings.rank, settings.seed)
+        seeded = starting_factors(settings.rank, settings.seed, self.start_key)
         start = self.ratings.select("asin").distinct().withColumn("factors", seeded)
 
         def alternate() -> Solution:
@@ -227,16 +231,16 @@ def recommend_within(
     """Fit a separate model for each value of `group`, and recommend within it.
 
     With the group as part of every id, no rating links two groups. One run therefore fits all
-    the models, however many there are and however uneven their sizes.
+    the models, however many there are and however uneven their sizes, each as if it were alone.
     """
     qualified = {name: F.to_json(F.struct(group, name)) for name in ID_COLUMN.values()}
-    model = Recommender.fit(ratings.withColumns(qualified), settings)
-
-    def unqualified(side: DataFrame, name: str) -> DataFrame:
-        parsed = F.from_json(name, ratings.select(group, name).schema)
-        return side.select(parsed[name], parsed[group], "factors").toDF(name, group, "vector")
-
-    reviewers, products = map(unqualified, (model.reviewers, model.products), qualified)
+    parsed = {name: F.from_json(name, ratings.select(name, group).schema) for name in qualified}
+    joint = TrainingSet(keep_ratings(ratings.withColumns(qualified)), parsed["asin"].asin)
+    model = joint.fit(settings)
+    reviewers, products = (
+        side.select(parsed[name].alias("key"), "factors").selectExpr("key.*", "factors AS vector")
+        for name, side in (("reviewer_id", model.reviewers), ("asin", model.products))
+    )
     found = nearest(reviewers, products, k, within=[group])
     return found.select(group, "reviewer_id", "rank", "asin", "score")
 
