@@ -2,8 +2,12 @@
 
 Each stage takes the session, the documents that the stage before kept, and the folder of tables.
 All but the last return the columns they were given.
+
+Usage: spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from reviewlens.llm.queries import surrogate_secret, training_labels
 from reviewlens.llm.rows import unwrap, wrap
 from reviewlens.llm.surrogates import replace_personal_data
 from reviewlens.llm.tables import CorpusTables
+from reviewlens.session import build_session
 from reviewlens.sources import files
 from reviewlens.workspace import scratch_path
 
@@ -72,3 +77,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             files.publish_table(stage(spark, docs, sf_dir), path)
         docs = spark.read.parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for each stage's result")
+    options = parser.parse_args()
+    run(build_session(), options.tables, options.output)
