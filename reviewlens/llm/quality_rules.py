@@ -28,7 +28,7 @@ _PRIOR_COUNT = 5.0
 
 
 def apply_quality_rules(
-    documents: DataFrame, trusted: DataFrame, min_log_ratio: float = -0.25, bucket_bits: int = 18
+    documents: DataFrame, trusted: DataFrame, min_log_ratio: float = -0.5, bucket_bits: int = 18
 ) -> DataFrame:
     """Judge every `text`, taking those whose `doc_id` is in `trusted` as the target.
 
