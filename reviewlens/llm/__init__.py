@@ -1,5 +1,6 @@
 """Preparing a text corpus for language-model training: filter, deduplicate, mask, mix and pack.
 
 Operators take and return DataFrames. Unless one says otherwise, it returns every input row with
-all its columns, and a result column replaces an input column of the same name.
+all its columns, and a result column replaces an input column of the same name. Texts of any length
+are processed whole, and an empty table gives an empty result with the same columns.
 """

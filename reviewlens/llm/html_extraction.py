@@ -57,7 +57,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, and white space within a block becomes one space. Null html,
     or a page without content, gives the empty string. Broken markup is read as far as it goes.
-    Each page is handled where it lies and on its own, so repeated rows get the same text.
+    Each page is handled where it lies and on its own, so repeated rows get the same text. No
+    length or depth is too great, no pages give no rows, and an existing `text` is replaced.
     """
 
     def extract(markup: Texts) -> pa.StringArray:

@@ -81,7 +81,8 @@ def mix_to_targets(
 
     Null is a value like any other, and a null token count is 0. The draw is a hash of `doc_id` and
     `text`, so it ignores the layout and repeated rows share their fate. More than `MAX_CELLS`
-    combinations of values are refused.
+    combinations of values are refused. A text is taken whole or not at all, an empty one at its
+    cell's rate. No rows give no rows, and same-named columns are replaced.
     """
     if not targets or not 0 < share <= 1:
         raise ValueError("a mixture needs a target, and a share above 0 and at most 1")

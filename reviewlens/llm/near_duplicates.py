@@ -41,7 +41,8 @@ def group_near_duplicates(
     shingle is one shingle; a null or blank text has none and is linked with nothing. Every link is
     confirmed on the full sets. `component_id` is the smallest `doc_id` that links reach, and `kept`
     says whether that is the row's own. Repeated rows get the same answer, and rows that share only
-    an id are separate documents. A null id names its component only if that has no other.
+    an id are separate documents. A null id names its component only if that has no other. Long
+    texts are compared whole, no rows give no rows, and other columns are ignored.
     """
     grouped = _grouped(documents, resemblance)
     kept = F.col("doc_id").eqNullSafe(F.col("leader.doc_id"))
@@ -53,7 +54,10 @@ def group_near_duplicates(
 def drop_near_duplicates(
     documents: DataFrame, resemblance: Resemblance = DEFAULT_RESEMBLANCE
 ) -> DataFrame:
-    """Keep exactly one row of each group of `group_near_duplicates`: one with the smallest id."""
+    """Keep exactly one row of each group of `group_near_duplicates`: one with the smallest id.
+
+    All columns stay as they are. Texts without words all stay, but only once for each id.
+    """
     leads = (F.col("id") == F.col("leader.id")) & (F.col("variant") == F.col("leader.variant"))
     verdicts = _grouped(documents, resemblance).groupBy(*DOCUMENT_KEY, leads.alias("leads")).count()
     exceptions = store(verdicts.where("NOT leads OR count > 1").drop("count"))

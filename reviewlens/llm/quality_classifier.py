@@ -71,7 +71,8 @@ class QualityClassifier:
     def score(self, documents: DataFrame, accepted: float = ACCEPTED_SCORE) -> DataFrame:
         """Add `score`, the probability of good quality, and `predicted`: 1 from `accepted` upward.
 
-        A null text scores as an empty one, and equal texts score alike. Nothing is shuffled.
+        A null text scores as an empty one, and equal texts score alike. Long texts are measured
+        whole, no rows give no rows, and same-named columns are replaced. Nothing is shuffled.
         """
         scored = documents.withColumn("score", self._probability())
         return scored.withColumn("predicted", (F.col("score") >= accepted).cast("int"))

@@ -41,6 +41,7 @@ def apply_quality_rules(
 
     A null text is empty: all counts and its ratio are 0, and it fails. Repeated rows count each
     time and get one answer. A null id is never trusted. With no trusted text every ratio is 0.
+    Long texts are counted whole, no rows give no rows, and same-named columns are replaced.
     """
     if not 1 <= bucket_bits <= 22:
         raise ValueError("bucket_bits must be between 1 and 22")

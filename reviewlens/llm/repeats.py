@@ -68,6 +68,7 @@ def remove_repeats(documents: DataFrame, window: int = 100) -> DataFrame:
 
     A null text is empty. A null `doc_id` comes last. Rows equal in `doc_id` and `text` are one
     document and all get its result; different texts under one id are ordered by their hash.
+    Long texts are searched whole, no rows give no rows, and same-named columns are replaced.
     """
     if not 0 < window < 1 << _RUN_BITS:
         raise ValueError(f"the window must be between 1 and {(1 << _RUN_BITS) - 1} bytes")

@@ -32,7 +32,8 @@ def replace_personal_data(documents: DataFrame, secret: str) -> DataFrame:
     corpus, except that given names replace each other.
 
     The result depends only on `secret` and the set of entities, so repeated rows stay equal. A null
-    text stays null with no mentions. A key derived from the secret shows in Spark's query plans.
+    text stays null with no mentions. Long texts are searched whole, no rows give no rows, and an
+    existing `n_mentions` is replaced. A key derived from the secret shows in Spark's query plans.
     """
     if not secret:
         raise ValueError("surrogates need a secret")

@@ -76,7 +76,8 @@ def filter_urls(
     and `verdict` in `seeds`, which is the place for long lists.
 
     A null url, or one without `://`, has an empty host and path and is allowed. Null html has no
-    links. Repeated rows get the same verdict, as each pair of hosts is linked only once.
+    links. Repeated rows get the same verdict, as each pair of hosts is linked only once. Pages
+    of any length are searched whole, no pages give no rows, and same-named columns are replaced.
     """
     links = store(host_links(pages))
     sites = links.select(F.explode(F.array("site", "linked")).alias("site")).where("site <> ''")
