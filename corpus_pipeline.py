@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before kept, and the folder of tables.
-All but the last return the columns they were given.
+All but the last return the columns they were given, whatever else those hold or are called, and no
+rows give no rows. A null text is judged as an empty one, and if kept stays null until it is packed
+as a lone end token. Long texts are never shortened. Of repeated rows one survives the second
+stage, and a null language or source is a category of its own.
 
 Usage: spark-submit corpus_pipeline.py TABLES OUTPUT
 """
