@@ -55,9 +55,9 @@ def cut_into_pieces(
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    definition = documents.sparkSession.sparkContext.broadcast(path.read_text("utf-8"))
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": path.read_text("utf-8")})
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(partial(_cut_pieces, definition, capacity, end_id), _PIECES)
+    return texts.mapInArrow(partial(_cut_pieces, shared, capacity, end_id), _PIECES)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
@@ -96,13 +96,20 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _workers_tokenizer(shared: Broadcast) -> WordwiseTokenizer:
+    """A worker keeps a broadcast value between tasks, and with it the words that it has seen."""
+    if "tokenizer" not in shared.value:
+        # A task has one core, so the tokenizer's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        shared.value["tokenizer"] = WordwiseTokenizer(shared.value["definition"])
+    return shared.value["tokenizer"]
+
+
 def _cut_pieces(
-    definition: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    shared: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A task's pieces, each with its `rank` among those of the same length in this `task`."""
-    # A task has one core, so the tokenizer's own threads would only compete with other tasks.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = WordwiseTokenizer(definition.value)
+    tokenizer = _workers_tokenizer(shared)
     seen = np.zeros(capacity + 1, np.int64)
     for batch in sliced(batches, _TOKENIZED_AT_ONCE):
         ids, counts = tokenizer.encode(Texts.of(batch["text"]))

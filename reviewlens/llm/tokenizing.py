@@ -2,7 +2,7 @@
 
 import json
 import string
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +14,10 @@ from reviewlens.llm.texts import Texts, totals
 
 _REMEMBERED_BYTES = 48 << 20
 _PARTS_AT_ONCE = 1 << 9
-# How a byte-level vocabulary spells a space.
-_SPACE = "Ġ"
-# A space and one word that ends visibly. Such parts keep their ids when they are strung together.
-_SPACED_WORD = r"^ [^\x00-\x20]*(?:[!-~]|[\xc3-\xdf][\x80-\xbf])$"
+# A byte-level vocabulary spells the invisible bytes, in order, as the characters from U+0100 on.
+_SPELLING = dict(zip([*range(0x21), *range(0x7F, 0xA1), 0xAD], count(0x100)))
+# A space and then Latin or Cyrillic letters in UTF-8, which the splitting rules leave in one piece.
+_PLAIN_WORD = r"^ (?:[A-Za-z]|\xc3[^\x97\xb7]|[\xc4-\xc9\xd0\xd1][\x80-\xbf])+$"
 
 
 class WordwiseTokenizer:
@@ -32,9 +32,6 @@ class WordwiseTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._closing_marks = _closing_marks(self._tokenizer)
-        tokens = self._tokenizer.get_vocab()
-        self._opens_word = np.zeros(max(tokens.values()) + 1, bool)
-        self._opens_word[[tokens[token] for token in tokens if token.startswith(_SPACE)]] = True
         self._forget()
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +62,7 @@ class WordwiseTokenizer:
         found = np.full(len(parts), -1)
         found[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         unseen = np.flatnonzero(found < 0)
-        is_word = pc.match_substring_regex(parts.take(unseen), _SPACED_WORD).to_numpy(False)
+        is_word = pc.match_substring_regex(parts.take(unseen), _PLAIN_WORD).to_numpy(False)
         is_word = is_word & (self._closing_marks is not None)
         words, others = unseen[is_word], unseen[~is_word]
         found[np.r_[words, others]] = len(self._parts) + np.arange(len(unseen))
@@ -74,17 +71,23 @@ class WordwiseTokenizer:
         self._ids = pa.concat_arrays(
             [
                 self._ids,
-                *map(self._ask_together, chunks(words, _PARTS_AT_ONCE)),
-                *map(self._ask_apart, chunks(others, _PARTS_AT_ONCE)),
+                *map(self._ask_model, chunks(words, _PARTS_AT_ONCE)),
+                *map(self._ask_tokenizer, chunks(others, _PARTS_AT_ONCE)),
             ]
         )
         return self._ids.take(found)
 
-    def _ask_together(self, words: pa.BinaryArray) -> pa.ListArray:
-        ids = self._ask_apart(pa.array([Texts.of(words).data.tobytes()])).flatten().to_numpy()
-        return to_lists(ids, np.diff(np.flatnonzero(self._opens_word[ids]), append=len(ids)))
+    def _ask_model(self, words: pa.BinaryArray) -> pa.ListArray:
+        """Plain words need only the merges, which are a third of the tokenizer's work."""
+        spelled = Texts.of(words).data.tobytes().decode("latin-1").translate(_SPELLING)
+        space = chr(_SPELLING[ord(" ")])
+        tokens = list(
+            map(self._tokenizer.model.tokenize, spelled.replace(space, f" {space}").split())
+        )
+        ids = np.array([token.id for word in tokens for token in word], np.uint32)
+        return to_lists(ids, list(map(len, tokens)))
 
-    def _ask_apart(self, parts: pa.BinaryArray) -> pa.ListArray:
+    def _ask_tokenizer(self, parts: pa.BinaryArray) -> pa.ListArray:
         strings = [part.decode(errors="replace") for part in parts.to_pylist()]
         encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         ids = [encoding.ids for encoding in encoded]
@@ -105,6 +108,7 @@ def _closing_marks(tokenizer: Tokenizer) -> str | None:
         tokenizer.normalizer is not None
         or not plain.items() <= splitter.items()
         or any(token.lstrip or token.rstrip or token.single_word for token in added)
+        or any(token.content.isalpha() for token in added)
         or reserved & set(string.whitespace)
     ):
         return None

@@ -58,7 +58,7 @@ def best_fit_decreasing(lengths, capacity):
 def test_remembering_words_changes_no_id(name):
     plain, wordwise = Tokenizer.from_str(definition(name)), WordwiseTokenizer(definition(name))
 
-    @settings(max_examples=300, deadline=None)
+    @settings(max_examples=300)
     @given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=30).map("".join), max_size=5))
     def check(texts):
         expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
@@ -66,9 +66,11 @@ def test_remembering_words_changes_no_id(name):
         assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
 
     check()
+    every_character = "".join(f" a{chr(code)} {chr(code)}b{chr(code)}  " for code in range(0x900))
+    ids, _ = wordwise.encode(Texts.of(pa.array([every_character])))
+    assert ids.tolist() == plain.encode(every_character, add_special_tokens=False).ids
 
 
-@settings(deadline=None)
 @given(st.dictionaries(st.integers(1, 40), st.integers(1, 5) | st.integers(1, 10**12)))
 def test_a_plan_holds_every_piece_once(histogram):
     placed = Counter()
