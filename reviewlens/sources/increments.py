@@ -33,24 +33,39 @@ class IncrementalTable:
 
     def add(self, rows: DataFrame, name: str | None = None, **notes: DataFrame) -> None:
         """Add an increment, unless one of this name is there. `notes` are side tables of it."""
-        if name is not None and self.has(name):
-            return
-        number = len(self._increments())
-        folder = f"{self.path}/increments/{number:010d}-{name or ''}"
-        with files.publishing(self.spark, folder) as draft:
-            self.merge(rows).write.parquet(f"{draft}/rows")
-            for label, note in notes.items():
-                note.write.parquet(f"{draft}/{label}")
-
-        end, span = number + 1, 1
-        while end % (span * self.fan_in) == 0:
-            span *= self.fan_in
-        if span > 1:
-            files.publish_table(self.read(since=end - span), self._merged(end - span, end))
-
-    def read(self, since: int = 0) -> DataFrame:
-        """The merge of the increments from number `since` on. Later ones do not change it."""
-        parts = list(self._parts(since))
+        self.writer()(rows, name, **notes)
+
+    def writer(self) -> Callable[..., None]:
+        """An `add` for a long-running job, which lists the earlier increments only once."""
+        increments = self._increments()
+        names = {folder.partition("-")[2] for folder in increments}
+
+        def add(rows: DataFrame, name: str | None = None, **notes: DataFrame) -> None:
+            if name is not None and name in names:
+                return
+            folder = f"{len(increments):010d}-{name or ''}"
+            with files.publishing(self.spark, f"{self.path}/increments/{folder}") as draft:
+                self.merge(rows).write.parquet(f"{draft}/rows")
+                for label, note in notes.items():
+                    note.write.parquet(f"{draft}/{label}")
+            increments.append(folder)
+            names.add(name)
+
+            end, span = len(increments), 1
+            while end % (span * self.fan_in) == 0:
+                span *= self.fan_in
+            if span > 1:
+                merged = self._read(increments, since=end - span)
+                files.publish_table(merged, self._merged(end - span, end))
+
+        return add
+
+    def read(self) -> DataFrame:
+        """The merge of the increments so far. Later ones do not change it."""
+        return self._read(self._increments(), since=0)
+
+    def _read(self, increments: list[str], since: int) -> DataFrame:
+        parts = list(self._parts(increments, since))
         if not parts:
             raise FileNotFoundError(f"nothing was added to {self.path} yet")
         base = self.spark.read.parquet(parts[0])
@@ -73,12 +88,11 @@ class IncrementalTable:
     def _merged(self, first: int, end: int) -> str:
         return f"{self.path}/merged/{first:010d}-{end:010d}"
 
-    def _parts(self, number: int) -> Iterator[str]:
+    def _parts(self, increments: list[str], number: int) -> Iterator[str]:
         """The fewest folders that hold each increment from `number` on once."""
         # The names are sorted, so of the merges that start alike the longest is kept.
         merges = files.children(self.spark, f"{self.path}/merged")
         ends = dict(map(int, name.split("-")) for name in merges)
-        increments = self._increments()
         while number < len(increments):
             if number in ends:
                 yield self._merged(number, ends[number])

@@ -55,8 +55,10 @@ class MergingStreamJob(StreamJob):
         return IncrementalTable(self.spark, f"{self.folder}/table", self._merge, self.key)
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        write = self._table.writer()
+
         def add(batch: DataFrame, number: int) -> None:
-            self._table.add(self._reduce(batch), f"batch{number}")
+            write(self._reduce(batch), f"batch{number}")
 
         return arrivals.writeStream.foreachBatch(add)
 
