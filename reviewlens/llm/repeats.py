@@ -45,6 +45,9 @@ from reviewlens.workspace import store
 
 Batches = Iterator[pa.RecordBatch]
 
+# With longer windows, a full bucket could have more groups than a sort key has room for.
+MAX_WINDOW = 1000
+
 # A run is one number: its first window's offset, and below that this many bits for its length.
 _RUN_BITS = 16
 # A pass sorts 64-bit keys: a digit of five bytes below the number of the suffix's group.
@@ -70,8 +73,8 @@ def remove_repeats(documents: DataFrame, window: int = 100) -> DataFrame:
     document and all get its result; different texts under one id are ordered by their hash.
     Long texts are searched whole, no rows give no rows, and same-named columns are replaced.
     """
-    if not 0 < window < 1 << _RUN_BITS:
-        raise ValueError(f"the window must be between 1 and {(1 << _RUN_BITS) - 1} bytes")
+    if not 0 < window <= MAX_WINDOW:
+        raise ValueError(f"the window must be between 1 and {MAX_WINDOW} bytes")
     texts = _keyed(documents)
     runs = texts.select(*DOCUMENT_KEY, "row.text").mapInArrow(
         partial(_list_runs, window), f"{_RUNS}, bucket bigint"
