@@ -70,11 +70,13 @@ def term_counts(documents: DataFrame) -> DataFrame:
 class Vocabulary:
     """The most frequent terms of a corpus, or of each corpus named by the columns `by`.
 
-    `terms` has `term`, `term_index`, `occurrences`, `df`, `idf` and `n_documents`.
+    `terms` has `term`, `term_index`, `occurrences`, `df`, `idf` and `n_documents`. Vectors have a
+    component for each term, unless terms share their indexes and a `width` is given.
     """
 
     terms: DataFrame
     by: tuple[str, ...] = ()
+    width: int | None = None
 
     @classmethod
     def fit(
@@ -152,12 +154,12 @@ class Vocabulary:
             weighed = self.weigh(term_counts(documents), "left")
             gathered = self.gather_vectors(weighed, _identity(documents))
             return gathered if with_counts else gathered.drop("counts")
-        shared = self._shared
+        shared, width = self._shared, self.width or self.size.rows
         return map_lists(
             documents.withColumn("_corpus", self._corpus) if self.by else documents,
             ["tokens", "_corpus"],
             f"vector {SPARSE_VECTOR}" + (", counts array<bigint>" if with_counts else ""),
-            lambda: partial(_weigh_tokens, shared.value),
+            lambda: partial(_weigh_tokens, shared.value, width),
         )
 
     def postings(self, documents: DataFrame) -> DataFrame:
@@ -177,7 +179,7 @@ class Vocabulary:
         entry = F.when(F.col("weight").isNotNull(), F.struct("term_index", "term_count", "weight"))
         entries = F.sort_array(F.collect_list(entry))
         vector = F.struct(
-            F.lit(self.size.rows).alias("width"),
+            F.lit(self.width or self.size.rows).alias("width"),
             entries["term_index"].alias("indices"),
             entries["weight"].alias("values"),
         )
@@ -238,7 +240,7 @@ def _identity(documents: DataFrame) -> list[str]:
     return [name for name in documents.columns if name != "tokens"]
 
 
-def _weigh_tokens(terms: pa.Table, documents: pa.RecordBatch) -> dict[str, pa.Array]:
+def _weigh_tokens(terms: pa.Table, width: int, documents: pa.RecordBatch) -> dict[str, pa.Array]:
     keys, holders = documents["tokens"].flatten(), owners(list_lengths(documents["tokens"]))
     if "_corpus" in documents.column_names:
         keys = pc.binary_join_element_wise(documents["_corpus"].take(holders), keys, "")
@@ -247,7 +249,7 @@ def _weigh_tokens(terms: pa.Table, documents: pa.RecordBatch) -> dict[str, pa.Ar
     holders, places = np.divmod(entries, len(terms))
     lengths = np.bincount(holders, minlength=len(documents))
     vector = {
-        "width": np.full(len(documents), len(terms), np.int32),
+        "width": np.full(len(documents), width, np.int32),
         "indices": to_lists(terms["term_index"].to_numpy()[places], lengths),
         "values": to_lists(counts * terms["idf"].to_numpy()[places], lengths),
     }

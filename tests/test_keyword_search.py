@@ -14,7 +14,8 @@ from reviewlens.operators.keyword_index import KeywordIndex
 from reviewlens.operators.ranking import Compat, Relevance, top_authors
 from reviewlens.operators.search import keyword_search
 from reviewlens.operators.tfidf import Vocabulary
-from reviewlens.plans import search
+from reviewlens.operators.vocabulary_tuning import compare_sizes
+from reviewlens.plans import keywords, search
 from reviewlens.sources.tables import Tables
 from tests.support import assert_same_rows
 
@@ -117,6 +118,22 @@ def test_a_small_batch_reads_only_its_terms_and_gets_the_same_hits(
     assert_same_rows(hits, replace(index, by_term=None).answer(requests).collect())
 
 
+@pytest.mark.usefixtures("either_plan")
+def test_vocabulary_sizes_are_compared_over_all_requests(spark, reviews, stop_words):
+    asked = ["jazz trio", "jazz trio", "smooth", "piano solo", "unheard", None]
+    requests = spark.createDataFrame(enumerate(asked), "request_id long, question string")
+    # The two terms "jazz" and "piano" make up 6 of the 20 tokens, and find nothing for "smooth".
+    expected = [(2, 2, 0.3, 6, 3, 7, 7, 3), (99, 14, 1.0, 6, 4, 8, 8, 4)]
+    assert_same_rows(
+        compare_sizes(prepare(reviews), requests, stop_words, [2, 99]).collect(), expected
+    )
+
+
+def test_without_reviews_no_size_finds_anything(spark, empty_folder):
+    found = keywords.tune_vocabulary_size(spark, empty_folder, sizes=[5]).collect()
+    assert found == [(5, 0, None, 0, 0, 0, 0, 0)]
+
+
 def test_an_unknown_method_is_an_error(reviews, questions):
     with pytest.raises(ValueError, match="FUZZY"):
         Searcher().search("FUZZY", prepare(reviews), questions)
