@@ -127,7 +127,8 @@ def component_roots(edges: DataFrame) -> Merges:
     """
     few = min(_LAST_EDGES, limit(edges.sparkSession, TASK_ROWS))
     steps = []
-    for step in count():
+    while edges.count() > few:
+        step = len(steps)
         # At first low numbers win: they tend to be the busy ids, which absorb the most nodes.
         own, other = (F.xxhash64(F.lit(step), end) if step else F.col(end) for end in "ab")
         offers = edges.select(
@@ -139,8 +140,6 @@ def component_roots(edges: DataFrame) -> Merges:
         steps.append(merges)
         moved = merges.follow(merges.follow(edges, "a"), "b").where("a <> b")
         edges = materialize(moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        if edges.count() <= few:
-            break
 
     roots = Merges.of(edges.coalesce(1).mapInArrow(_connect, edges.schema).toDF("node", "target"))
     for earlier in reversed(steps):
