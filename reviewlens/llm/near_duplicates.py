@@ -4,12 +4,13 @@ Documents with the same shingle set become one node before any band is looked at
 a bucket are then linked without listing the bucket's pairs:
 
 1. Every member is compared with the bucket's first, its pivot. That settles groups of near copies.
-2. Where a bucket still spans several components, members with too many shingles of their own to
+   Buckets with the same pivot mostly overlap, and are treated as one group.
+2. Where a group still spans several components, members with too many shingles of their own to
    resemble anyone are set aside. That settles texts which merely share a passage.
 3. The rest is compared exactly, in tiles of bounded size that return only a spanning forest.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -86,29 +87,34 @@ def _grouped(documents: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 def _components(nodes: DataFrame, texts: DataFrame, resemblance: Resemblance) -> Merges:
     """The components under all confirmed links between nodes that share a bucket."""
-    members = nodes.select("node", F.explode("buckets").alias("group"))
-    buckets = members.groupBy("group").agg(
-        F.count("*").alias("size"), F.min("node").alias("pivot"), F.max("node").alias("node")
-    )
-    buckets = store(buckets.where("size > 1"))
-    # The aggregate already names both members of most buckets.
-    larger = broadcast_if_small(buckets.where("size > 2").select("group", "pivot"))
-    followers = store(members.join(larger, "group").where("node <> pivot"))
-    pairs = buckets.select("pivot", "node").union(followers.select("pivot", "node"))
-    stars = store(pairs.selectExpr("pivot AS group", "stack(2, pivot, node) AS node").distinct())
+    stars = store(_stars(nodes))
     candidates = _with_text(nodes.join(stars, "node", "left_semi"), texts)
 
     links = _confirm(stars.withColumn("probe", F.expr("node = group")), candidates, resemblance)
     roots = component_roots(links)
-    unsettled = _unsettled(roots.follow(followers.withColumn("root", F.col("node")), "root"))
+    followers = stars.where("node <> group").withColumn("root", F.col("node"))
+    unsettled = store(_unsettled(roots.follow(followers, "root")))
     if unsettled.isEmpty():
         return roots
     loners = _too_original(candidates.join(unsettled, "node", "left_semi"), resemblance)
-    remaining = _unsettled(unsettled.join(loners, "node", "left_anti"))
+    remaining = _unsettled(store(unsettled.join(loners, "node", "left_anti")))
     further = _confirm(remaining, candidates, resemblance)
     return roots if further.isEmpty() else component_roots(links.union(further))
 
 
+def _stars(nodes: DataFrame) -> DataFrame:
+    """Each pivot as a `group`, with every `node` of the buckets that it leads."""
+    members = nodes.select("node", F.explode("buckets").alias("bucket"))
+    buckets = members.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.min("node").alias("pivot"), F.max("node").alias("node")
+    )
+    buckets = store(buckets.where("size > 1"))
+    # The aggregate already names both members of most buckets.
+    larger = broadcast_if_small(buckets.where("size > 2").select("bucket", "pivot"))
+    pairs = buckets.drop("size").unionByName(members.join(larger, "bucket"))
+    return pairs.selectExpr("pivot AS group", "stack(2, pivot, node) AS node").distinct()
+
+
 def _with_text(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """`node`, `n_shingles` and one `text` for each of some nodes."""
     wanted = store(nodes.select(*DOCUMENT_KEY, "node", "n_shingles"))
@@ -122,7 +128,7 @@ def _unsettled(members: DataFrame) -> DataFrame:
     commonest = F.max_by("root", F.struct("count", "root")).alias("commonest")
     mixed = parts.groupBy("group").agg(F.count("*").alias("roots"), commonest).where("roots > 1")
     joined = members.join(store(mixed), "group")
-    return store(joined.select("group", "node", "root", F.expr("root <> commonest").alias("probe")))
+    return joined.withColumn("probe", F.expr("root <> commonest")).drop("commonest")
 
 
 def _too_original(candidates: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -138,14 +144,14 @@ def _too_original(candidates: DataFrame, resemblance: Resemblance) -> DataFrame:
     holders = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
     own = holders.where("n = 1").groupBy("node").count().join(candidates.drop("text"), "node")
     shared = F.col("n_shingles") - F.col("count")
-    return store(own.where(100 * shared < resemblance.percent * F.col("n_shingles")).select("node"))
+    return own.where(100 * shared < resemblance.percent * F.col("n_shingles")).select("node")
 
 
 def _confirm(members: DataFrame, candidates: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Edges `a`, `b` that connect each `probe` with all in its `group` that it resembles."""
     tiles = _tiles(members.join(candidates.drop("text"), "node"))
     filled = tiles.join(candidates.select("node", "text"), "node").groupBy("group", "low", "high")
-    return store(filled.applyInArrow(_linker(resemblance), "a bigint, b bigint").distinct())
+    return store(filled.applyInArrow(_linker(resemblance), "a bigint, b bigint"))
 
 
 def _tiles(members: DataFrame) -> DataFrame:
@@ -170,7 +176,7 @@ def _tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _linker(resemblance: Resemblance):
+def _linker(resemblance: Resemblance) -> Callable[[pa.Table], pa.Table]:
     def link(tile: pa.Table) -> pa.Table:
         nodes, probes = tile["node"].to_numpy(), np.flatnonzero(tile["probe"].to_numpy())
         links = resemblance.links(Texts.of(tile["text"].combine_chunks()), probes)
