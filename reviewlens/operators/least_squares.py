@@ -26,12 +26,19 @@ from reviewlens.functions.normal_equations import MEASURES, Ridge, moments
 from reviewlens.functions.vectors import to_block
 from reviewlens.operators.joins import lookup
 from reviewlens.session import TASK_ROWS, limit, task_count
-from reviewlens.workspace import fixed_plan_session, in_session, materialize, run_together
+from reviewlens.workspace import (
+    fixed_plan_session,
+    in_background,
+    in_session,
+    materialize,
+    run_together,
+)
 
 # Sums of squares of larger numbers overflow double precision, so ratings saturate here.
 LARGEST_RATING = 1e140
 
-_ITERATIONS_PER_CHECKPOINT = 10
+_ITERATIONS_PER_CHECKPOINT = 6
+_FIRST_CHECKPOINT = 3
 _ROWS_AT_ONCE = 8192
 
 # The kinds of rows in a block: a rating of one of its ids, a block to which such an id's factors
@@ -72,7 +79,7 @@ class AlternatingSolver:
             ratings = ratings.withColumn("held_out", F.lit(False))
         marked, rows = _mark_hot_ids(ratings)
         # Spark would shuffle a single partition again at every step.
-        blocks = max(2, task_count(self._spark, rows, min_rows=25_000))
+        blocks = max(2, task_count(self._spark, rows, min_rows=12_500))
         marked = in_session(marked, fixed_plan_session(self._spark, blocks))
         training = marked.where("NOT held_out")
         lay_out = partial(_Side.lay_out, blocks, Ridge(rank, regularisation))
@@ -87,10 +94,13 @@ class AlternatingSolver:
     def run(self, products: DataFrame, iterations: range) -> Solution:
         """From the `factors` of each `asin`, solve all reviewers and all products in turn."""
         mail = self._products.send(self._products.address(products))
-        for number in iterations[:-1]:
-            mail = self._products.relay(self._reviewers.relay(mail), number)
-            # A lazy checkpoint only keeps the plan short: a later one is written in its place.
-            mail = mail.checkpoint(eager=number % _ITERATIONS_PER_CHECKPOINT == 0)
+        with in_background(self._spark) as submit:
+            for number in iterations[:-1]:
+                # The checkpoint keeps the plan short, and is only written if an action ends there.
+                # Those actions run while the next iterations are being planned.
+                mail = self._products.relay(self._reviewers.relay(mail), number).checkpoint(False)
+                if number % _ITERATIONS_PER_CHECKPOINT == _FIRST_CHECKPOINT:
+                    submit(mail.count)
         reviewers = materialize(self._reviewers.solve(mail))
         mail = self._reviewers.send(reviewers)
         products = materialize(self._products.solve(mail, iterations[-1]))

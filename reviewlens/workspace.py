@@ -4,8 +4,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -90,3 +91,13 @@ def run_together(
     with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+@contextmanager
+def in_background(spark: SparkSession) -> Iterator[Callable[[Callable[[], object]], None]]:
+    """Yield a function that queues steps to run one by one. All have ended when the block has."""
+    queued = []
+    with ThreadPoolExecutor(1) as pool:
+        yield lambda step: queued.append(pool.submit(inheritable_thread_target(spark)(step)))
+    for step in queued:
+        step.result()

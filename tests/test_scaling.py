@@ -99,8 +99,8 @@ def test_a_least_squares_step_shuffles_no_rating_and_splits_a_hot_id(facts, plan
     ratings = facts.dropna().selectExpr("id % 900 AS reviewer_id", "key AS asin", "3d AS overall")
     solver = AlternatingSolver(ratings, rank=1, regularisation=0.1)
     start = facts.sparkSession.range(400).selectExpr("id AS asin", "array(1d) AS factors")
-    shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(solver.place_reviewers(start)))
-    assert len(shuffled) == 2 and not any("overall" in columns for columns in shuffled)
+    moved = re.findall(r"\) (?:Exchange|Sort).*\nInput.*", plan_of(solver.place_reviewers(start)))
+    assert len(moved) == 4 and not any("overall" in columns for columns in moved)
     for side in (solver._reviewers, solver._products):
         assert side.layout.groupBy("home").count().agg(F.max("count")).first()[0] < 300
 
