@@ -27,6 +27,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Every sort and aggregate clears a whole memory page first, by default of up to 64 MiB.
+    "spark.buffer.pageSize": "2m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Large Arrow batches have been seen to stall on the loopback TCP link to a Python worker. A
     # socket's path is limited to about 100 bytes, which a container's own folder may exceed.
