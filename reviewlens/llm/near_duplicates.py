@@ -29,7 +29,7 @@ from reviewlens.workspace import store
 DEFAULT_RESEMBLANCE = Resemblance()
 
 # A tile is two blocks. A block has about this many texts at most, and fewer if they are long.
-_BLOCK_TEXTS = 256
+_BLOCK_TEXTS = 96
 _BLOCKS_PER_TASK = 8
 
 
