@@ -2,11 +2,11 @@
 
 Tokens are summed for each combination of the columns, a *cell*. Iterative proportional fitting
 then scales the cells' sampling rates column by column until every margin agrees with its target.
-Documents stay where they are, however large their source: the rates come to them.
+While the rates fit a broadcast, documents stay where they are, however large their source. Beyond
+that they are joined by shuffle, where adaptive execution splits the hot cells.
 """
 
-from collections.abc import Hashable, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -14,28 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.batches import owners
+from reviewlens.llm.raking import Flattened, Target, fit_rates
 from reviewlens.llm.rows import unwrap, wrap
 from reviewlens.llm.texts import Texts, over_texts, struct_of, totals
 
-# A mixture is stated over a few categories. This bound keeps the table of rates broadcastable.
-MAX_CELLS = 500_000
-
-_SWEEPS = 500
-_TOLERANCE = 1e-9
 _DRAWS = 1 << 52
 _KEYWORD_BYTES = 5
 _KEYWORD_BITS = 32
 
-
-@dataclass(frozen=True)
-class Flattened:
-    """Shares in proportion to a power of the present ones: 1 keeps them, 0 makes them equal."""
-
-    power: float
-
-
-Target = Mapping[Hashable, float] | Flattened
-
 BALANCED: Mapping[str, Target] = {
     "topic": Flattened(0.5),
     "lang": Flattened(0.5),
@@ -68,9 +54,10 @@ def with_tokens_and_topic(documents: DataFrame, topics: int = 8) -> DataFrame:
 
 
 def mix_to_targets(
-    documents: DataFrame, targets: Mapping[
-        str, Target
-    ] = BALANCED, share: float = 0.4, seed: int = 0
+    documents: DataFrame,
+    targets: Mapping[str, Target] = BALANCED,
+    share: float = 0.4,
+    seed: int = 0,
 ) -> DataFrame:
     """Add each row's sampling `probability`, and whether it is `selected`.
 
@@ -80,9 +67,9 @@ def mix_to_targets(
     Where the targets contradict each other, the last column comes closest.
 
     Null is a value like any other, and a null token count is 0. The draw is a hash of `doc_id` and
-    `text`, so it ignores the layout and repeated rows share their fate. More than `MAX_CELLS`
-    combinations of values are refused. A text is taken whole or not at all, an empty one at its
-    cell's rate. No rows give no rows, and same-named columns are replaced.
+    `text`, so it ignores the layout and repeated rows share their fate. The columns may have any
+    number of values. A text is taken whole or not at all, an empty one at its cell's rate. No rows
+    give no rows, and same-named columns are replaced.
     """
     if not targets or not 0 < share <= 1:
         raise ValueError("a mixture needs a target, and a share above 0 and at most 1")
@@ -93,60 +80,6 @@ def mix_to_targets(
         draw=F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), _DRAWS) / _DRAWS,
     )
     cells = rows.groupBy("cell").agg(F.sum("tokens").alias("tokens"))
-    cells = cells.orderBy("cell").limit(MAX_CELLS + 1).toArrow()
-    if len(cells) > MAX_CELLS:
-        raise ValueError(
-            f"{', '.join(targets)} have over {MAX_CELLS} combinations; group them first"
-        )
-
-    tokens, keys = cells["tokens"].to_numpy().astype(float), cells["cell"].combine_chunks()
-    margins = [_margin(keys.field(name), tokens, targets[name], share) for name in targets]
-    rates = pa.table({"cell": keys, "probability": rake(tokens, margins)})
-    rated = rows.join(F.broadcast(documents.sparkSession.createDataFrame(rates)), "cell", "left")
+    rated = rows.join(fit_rates(cells, targets, share), "cell", "left")
     probability = F.col("probability")
     return unwrap(rated, probability=probability, selected=F.col("draw") < probability)
-
-
-def rake(tokens: np.ndarray, margins: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """The rate of each cell: a product of one factor per margin, but at most 1.
-
-    A margin gives each cell's category, and the number of tokens wanted from each category.
-    """
-    factors = np.ones(len(tokens))
-    for _ in range(_SWEEPS):
-        worst = 0.0
-        for categories, wanted in margins:
-            taken = np.bincount(categories, tokens * np.minimum(factors, 1), len(wanted))
-            change = np.divide(wanted, taken, out=np.zeros(len(wanted)), where=taken > 0)
-            factors = np.minimum(factors * change[categories], 1 / _TOLERANCE)
-            worst = max(worst, np.abs(wanted - taken).max(initial=0))
-        if worst <= _TOLERANCE * tokens.sum():
-            break
-    return np.minimum(factors, 1)
-
-
-def _margin(
-    values: pa.Array, tokens: np.ndarray, target: Target, share: float
-) -> tuple[np.ndarray, np.ndarray]:
-    coded = values.dictionary_encode(null_encoding="encode")
-    categories = coded.indices.to_numpy()
-    supply = np.bincount(categories, tokens).astype(float)
-    if isinstance(target, Flattened):
-        weights = np.power(supply, target.power, out=np.zeros(len(supply)), where=supply > 0)
-    else:
-        weights = np.array([target.get(value, 0) for value in coded.dictionary.to_pylist()], float)
-    if not (np.isfinite(weights) & (weights >= 0)).all():
-        raise ValueError(f"weights must be finite and not negative: {target}")
-    return categories, _apportion(share * tokens.sum(), weights, supply)
-
-
-def _apportion(budget: float, weights: np.ndarray, supply: np.ndarray) -> np.ndarray:
-    """Divide the budget by weight, passing on what a category cannot supply."""
-    wanted, is_open = np.zeros(len(weights)), weights > 0
-    while is_open.any():
-        rest = budget - wanted[~is_open].sum()
-        wanted[is_open] = rest * weights[is_open] / weights[is_open].sum()
-        if not (is_short := wanted > supply).any():
-            break
-        wanted[is_short], is_open[is_short] = supply[is_short], False
-    return wanted

@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reviewlens.llm.mixing import Flattened, mix_to_targets, rake, with_tokens_and_topic
+from reviewlens.llm.mixing import mix_to_targets, with_tokens_and_topic
 from reviewlens.llm.queries import balanced_mixture
+from reviewlens.llm.raking import Flattened, rake
+from reviewlens.session import BROADCAST_BYTES
 from tests.llm.corpora import frame, odd_rows, words_of
 
 TARGETS = {
@@ -37,7 +39,8 @@ def test_all_margins_are_met_at_once(skewed):
     mixed = mix_to_targets(skewed, TARGETS, share=0.3).toPandas()
     assert np.average(mixed.probability, weights=mixed.n_tokens) == pytest.approx(0.3)
     wanted = TARGETS | {
-        "lang": {"en": 0.5, "de": 0.3, "none": 0.2}, "topic": dict.fromkeys(range(3), 1 / 3)
+        "lang": {"en": 0.5, "de": 0.3, "none": 0.2},
+        "topic": dict.fromkeys(range(3), 1 / 3),
     }
     for column, target in wanted.items():
         assert shares(mixed, column, "probability") == pytest.approx(target, abs=1e-6)
@@ -59,6 +62,31 @@ def test_a_scarce_source_is_taken_whole_and_an_unnamed_one_not_at_all(skewed):
     assert rates == pytest.approx({"books": 1, "web": 0.5, "news": 0}, abs=1e-3)
 
 
+@pytest.mark.parametrize(
+    ("targets", "share"),
+    [
+        ({"lang": TARGETS["lang"], "topic": Flattened(0.5)}, 0.3),
+        ({"source": {"books": 9, "web": 1}}, 0.5),
+        ({"source": {"books": 1}}, 0.9),
+        ({"lang": {None: 1}}, 0.1),
+    ],
+    ids=["two_margins", "scarce_source", "nothing_left", "only_null"],
+)
+def test_cells_too_many_to_broadcast_get_the_same_rates(skewed, configure, targets, share):
+    def rates():
+        return mix_to_targets(skewed, targets, share).toPandas().sort_values("doc_id").probability
+
+    as_arrays = rates()
+    configure({BROADCAST_BYTES: "500"})
+    np.testing.assert_allclose(rates(), as_arrays, rtol=1e-9)
+
+
+@pytest.mark.parametrize("target", [{"web": -1}, {"web": np.nan}, Flattened(np.inf)])
+def test_senseless_weights_are_refused(skewed, target):
+    with pytest.raises(ValueError, match="finite and not negative"):
+        mix_to_targets(skewed, {"source": target})
+
+
 def test_raking_keeps_the_odds_ratio():
     rows, columns = np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])
     margins = [(rows, np.array([10.0, 10.0])), (columns, np.array([8.0, 12.0]))]
