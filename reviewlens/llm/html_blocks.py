@@ -33,12 +33,14 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Class names of adverts, which may also stand within a line of text.
+_ADVERT_NAME = re.compile(r"(?<!\S)(?:ads?|ads(?:by|ense)\w*|advert\w*|sponsored)(?![^\s_-])")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """`names` joins the class, id, role and itemprop. `box` is the nearest block-level ancestor."""
+    """`names` joins the class, id, role and the like. `box` is the nearest block-level ancestor."""
 
     tag: str
     names: str = ""
@@ -56,6 +58,10 @@ class Block:
     link_share: float
     element: Element
 
+    @property
+    def is_sentence(self) -> bool:
+        return self.text[-1] in ".!?…。"
+
 
 @dataclass
 class Page:
@@ -63,6 +69,7 @@ class Page:
 
     blocks: list[Block] = field(default_factory=list)
     elements: list[Element] = field(default_factory=lambda: [Element("html")])
+    title: str = ""
 
 
 def read_page(markup: str) -> Page:
@@ -72,8 +79,11 @@ def read_page(markup: str) -> Page:
         if position < token.start():
             reader.add_text(markup[position : token.start()])
         position = token.end()
-        _, is_end, tag, attributes = token.groups()
-        if is_end:
+        raw, is_end, tag, attributes = token.groups()
+        if raw and raw.lower() == "title" and not reader.page.title:
+            title = token[0].partition(">")[2].rpartition("<")[0]
+            reader.page.title = " ".join(_decoded(title).split())
+        elif is_end:
             reader.close(tag.lower())
         elif tag:
             reader.open(tag.lower(), attributes)
@@ -82,6 +92,10 @@ def read_page(markup: str) -> Page:
     return reader.page
 
 
+def _decoded(text: str) -> str:
+    return html.unescape(_OVERLONG_REFERENCE.sub("�", text))
+
+
 class _Reader:
     def __init__(self) -> None:
         self.page = Page()
@@ -94,7 +108,7 @@ class _Reader:
     def add_text(self, text: str) -> None:
         if self._stack[-1].is_unseen:
             return
-        text = html.unescape(_OVERLONG_REFERENCE.sub("�", text))
+        text = _decoded(text)
         self._parts.append(text)
         self._after_break &= text.isspace()
         if self._stack[-1].is_link:
@@ -115,10 +129,14 @@ class _Reader:
         }
         style = attributes.get("style", "")
         is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(style))
+        names = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop"))))
+        if (label := attributes.get("aria-label", "")).isalpha():
+            names += f" {label}"
+        is_hidden |= tag not in _BLOCK_TAGS and bool(_ADVERT_NAME.search(names))
         parent, box = self._stack[-1], self._box()
         element = Element(
             tag,
-            " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop")))),
+            names,
             box,
             box.depth + 1,
             is_link=parent.is_link or (tag == "a" and "href" in attributes),

@@ -6,14 +6,13 @@ by edges, so a short line amid prose stays and a long one amid menus goes.
 """
 
 import math
-import re
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reviewlens.llm.html_blocks import Block, Element, Page, read_page
+from reviewlens.llm.html_layout import Layout
 from reviewlens.llm.minimum_cut import Edge, source_side
 from reviewlens.llm.texts import Texts, over_texts
 
@@ -36,21 +35,6 @@ _SIBLING_COST = 1.0
 _FARTHEST = 8
 _CAPACITY_UNIT = 100
 
-# Elements, and words in class names, ids and roles, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORD = re.compile(
-    r"ad(?:s|box|slot|unit|vert\w*)?|alert\w*|aside|banner|(?:bread)?crumbs?|comment(?:s|list)?"
-    r"|complementary|consent|contentinfo|cookie\w*|copyright|dialog|disclaimer|discussion|feedback"
-    r"|foot(?:er)?|gdpr|header|legal|login|masthead|\w*menu\w*|modal|nav|navbar|navigation"
-    r"|newsletter|notice|pager|pagination|popular|popup|promo\w*|rail|recommended|related"
-    r"|repl(?:y|ies)|respon(?:d|ses)|search|share|sharing|side|sidebar|signup|social|sponsor\w*"
-    r"|subscribe|toolbar|topbar|trending|widget"
-)
-_CONTENT_WORDS = frozenset("article body content entry main post prose story text".split())
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Names such as "has-sidebar" or "tag-social" say something about an element, not what it is.
-_REMARK = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S+")
-
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add `text`: the content blocks of `html` in page order, one to a line.
@@ -77,126 +61,22 @@ def main_text(markup: str) -> str:
 
 
 def _features(page: Page) -> Iterator[dict[str, float]]:
-    articles = _beneath(page, filter(_is_article, page.elements))
-    furniture = _furniture(page, articles)
-    plain = [block for block in page.blocks if block.element not in furniture]
-    body = _main_container([block for block in plain if block.element in articles] or plain)
-    core, inserts = _core(page, body), _inserts(page, body)
-    if _enclosing_article(body):
-        articles = core
+    layout = Layout.of(page)
     for block in page.blocks:
         yield {
             "bias": 1,
-            "in_core": block.element in core,
-            "in_article": block.element in articles,
-            "in_insert": block.element.box in inserts,
-            "in_furniture": block.element in furniture,
+            "in_core": block.element in layout.core,
+            "in_article": block.element in layout.articles,
+            "in_insert": block.element.box in layout.inserts,
+            "in_furniture": block.element in layout.furniture,
             "links": block.link_share,
             "length": min(1, math.log2(1 + len(block.text) / 40) / 4),
-            "sentence": block.text[-1] in ".!?…。",
+            "sentence": block.is_sentence,
             "paragraph": block.element.tag == "p",
-            "headline": block.element.tag == "h1",
+            "headline": block is layout.headline,
         }
 
 
-def _is_article(element: Element) -> bool:
-    return element.tag in ("article", "main") or "articleBody" in element.names
-
-
-def _name_words(element: Element) -> set[str]:
-    return set(map(str.lower, _NAME_WORD.findall(_REMARK.sub("", element.names))))
-
-
-def _furniture(page: Page, articles: set[Element]) -> set[Element]:
-    """The elements within anything marked as menu, advert, comment or the like.
-
-    The mark is ignored on a mere wrapper, which holds the headline and most of the page's prose.
-    """
-    prose: Counter[Element] = Counter()
-    for block in page.blocks:
-        prose[block.element] += _prose_length(block)
-    headed = {element for element in page.elements if element.tag in ("h1", "main")}
-    for element in reversed(page.elements[1:]):
-        prose[element.box] += prose[element]
-        if element in headed:
-            headed.add(element.box)
-
-    def is_marked(element: Element) -> bool:
-        if not element.names and element.tag not in _FURNITURE_TAGS:
-            return False
-        words = _name_words(element)
-        marks = {*filter(_FURNITURE_WORD.fullmatch, words), *({element.tag} & _FURNITURE_TAGS)}
-        if element in articles or (element in headed and words & {"article", "entry", "post"}):
-            marks.discard("header")
-        is_wrapper = element in headed and 2 * prose[element] > prose[page.elements[0]]
-        is_page = element.tag in ("html", "body", "main") or (is_wrapper and "header" not in marks)
-        return bool(marks) and not is_page
-
-    return _beneath(page, filter(is_marked, page.elements))
-
-
-def _main_container(blocks: list[Block]) -> Element | None:
-    """The element whose children, and at half weight grandchildren, hold the most prose.
-
-    Prose counts more in a container that is named for content, or that goes on from the headline.
-    """
-    credit: Counter[Element] = Counter()
-    leading, after_headline = set(), False
-    for block in blocks:
-        holder = block.element
-        container = holder if _is_article(holder) else holder.box or holder
-        credit[container] += _prose_length(block)
-        if container.box and not _is_article(container):
-            credit[container.box] += _prose_length(block) / 2
-        if holder.tag == "h1":
-            after_headline = True
-        elif after_headline and (holder.tag == "p" or len(block.text) > 80):
-            leading.add(container)
-            after_headline = False
-
-    def appeal(element: Element) -> float:
-        is_named = not _CONTENT_WORDS.isdisjoint(_name_words(element))
-        return credit[element] * (1 + is_named) * (1 + 4 * (element in leading))
-
-    return max(credit, key=appeal, default=None)
-
-
-def _enclosing_article(element: Element | None) -> Element | None:
-    while element and element.tag != "article":
-        element = element.box
-    return element
-
-
-def _core(page: Page, body: Element | None) -> set[Element]:
-    """The elements within the main container's article, or else within it and its look-alikes."""
-    if body is None:
-        return set()
-    if (article := _enclosing_article(body)) or not (body.names or body.tag == "section"):
-        return _beneath(page, [article or body])
-    look = body.box, body.tag, body.names
-    return _beneath(page, (e for e in page.elements if (e.box, e.tag, e.names) == look))
-
-
-def _inserts(page: Page, body: Element | None) -> set[Element]:
-    """The elements within boxes that stand among the main container's own paragraphs."""
-    children = [element for element in page.elements if element.box is body]
-    boxes = [element for element in children if element.tag == "div"]
-    return _beneath(page, boxes if sum(e.tag == "p" for e in children) > len(boxes) else [])
-
-
-def _prose_length(block: Block) -> float:
-    return len(block.text) * (1 - block.link_share)
-
-
-def _beneath(page: Page, tops: Iterable[Element]) -> set[Element]:
-    """These elements and all their descendants."""
-    found = set(tops)
-    for element in page.elements:
-        if element.box in found:
-            found.add(element)
-    return found
-
-
 def _ties(blocks: list[Block]) -> Iterator[Edge]:
     last_child: dict[Element | None, int] = {}
     for number, block in enumerate(blocks):

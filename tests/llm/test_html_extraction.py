@@ -35,6 +35,21 @@ LAYOUTS = {
     "interrupted": f"""<article><h1>Title</h1><p>{FIRST}</p><div class="ad">{OTHER}</div><p>Yes.</p>
         <p hidden>{OTHER}<p>{SECOND}</p><ul>{MENU}</ul><button>Print</button></article>""",
     "breaks": f"<ul>{MENU}</ul><h1>Title</h1><div>{FIRST}<br><br>Yes.<br> <br>{SECOND}</div>",
+    "boxed_paragraphs": f"""<div><h1>Title</h1><div><p>{FIRST}</div><div><p>Yes.</div>
+        <div><p>{SECOND}</div></div><div>{REMARKS}</div>""",
+    "lead": f"<div><div><h1>Title</h1><p>{FIRST}</div><div><p>Yes.<p>{SECOND}</div></div>",
+    "halves": f"""<div><h1>Title</h1><div class=x1><p>{FIRST}<p>Yes.</div>
+        <div class=ad>{OTHER}</div><div class=x2><p>{SECOND}</div></div>""",
+    "masthead": f"""<div><h1>Site</h1><ul>{MENU}</ul></div><div><h2>Title</h2>{STORY}</div>
+        <div>{REMARKS * 9}</div>""",
+    "titled": f"""<title>Title | Site</title><div><h2>About us</h2><p>{OTHER}</div>
+        <div><h2>Title</h2>{STORY}</div>""",
+    "announced": f"<article><h1>Title</h1>{STORY}<section><h3>3 Comments</h3><p>{OTHER}</section>",
+    "replies": f"<article><h1>Title</h1>{STORY}<section>" + f"<article><p>{OTHER}</article>" * 2,
+    "teasers": f"<div><h1>Title</h1>{STORY}</div><div><article><p>{SECOND}</article></div>",
+    "thread_in_main": f"<main><div><h1>Title</h1>{STORY}</div><div>{REMARKS}</div></main>",
+    "inline_adverts": f"""<article><h1>Title</h1><p>{FIRST}<span class=ad>{OTHER}</span><p>Yes.</p>
+        <div aria-label=Advertisement><p>{OTHER}</div><p>{SECOND}</article>""",
 }
 
 
@@ -43,6 +58,14 @@ def test_only_the_article_remains(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == ["Title", FIRST, "Yes.", SECOND]
 
 
+def test_labelled_steps_within_an_article_are_not_taken_for_posts():
+    steps = "".join(f"<li><div>Step {number}</div><p>{OTHER}" for number in (1, 2))
+    listed = ["Step 1", OTHER, "Step 2", OTHER]
+    amid = main_text(f"<article><h1>Title</h1><p>{FIRST}<ol>{steps}</ol><p>{SECOND}")
+    assert amid.split("\n") == ["Title", FIRST, *listed, SECOND]
+    assert main_text(f"<article><h1>Title</h1><ol>{steps}</ol>").split("\n") == ["Title", *listed]
+
+
 def test_neighbours_keep_a_block_that_would_go_alone():
     link = "<p><a href=/source>Source</a></p>"
     assert main_text(f"<article>{link}</article>") == ""
