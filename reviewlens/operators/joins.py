@@ -12,7 +12,7 @@ from reviewlens.workspace import materialize
 
 # A key at the task limit is expected this many times in the sample that finds hot keys.
 _SAMPLED_ROWS_PER_TASK = 200
-# Only the heaviest keys are salted, which bounds the broadcast; all others are joined as usual.
+# So many of the heaviest keys get a number of salts of their own, which bounds the broadcast.
 _MAX_HOT_KEYS = 100_000
 _ANY_SALT = 1 << 30
 # Up to this many keys become a filter inside the plan.
@@ -78,7 +78,9 @@ def lookup(
         return facts.join(F.broadcast(table), keys, how)
 
     hot = F.broadcast(_hot_keys(facts, keys))
-    salts = F.coalesce("_salts", F.lit(1))
+    # If the list is full, any other key may be as heavy as its last.
+    listed, lightest = hot.agg(F.count("*"), F.min("_salts")).first()
+    salts = F.coalesce("_salts", F.lit(lightest if listed == _MAX_HOT_KEYS else 1))
     # A null key matches nothing, so its rows may go to any task.
     spread = F.coalesce(*(F.when(F.col(key).isNull(), _ANY_SALT) for key in keys), salts)
     salted = facts.join(hot, keys, "left").withColumn("_salt", _salt(facts.columns, spread))

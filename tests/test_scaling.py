@@ -55,6 +55,17 @@ def test_no_task_gets_a_whole_hot_key(facts, names, configure, hot):
     assert loads.agg(F.max("count")).first()[0] < 500
 
 
+@pytest.mark.usefixtures("low_limits")
+def test_hot_keys_beyond_the_listed_ones_are_split_too(spark, configure, monkeypatch):
+    monkeypatch.setattr("reviewlens.operators.joins._MAX_HOT_KEYS", 2)
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    crowded = spark.range(3000).withColumn("key", F.col("id") % 5)
+    joined = lookup(crowded, spark.range(100).toDF("key"), "key")
+    placed = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(placed.id) == list(range(3000))
+    assert placed.groupby(["key", "task"]).size().max() < 300
+
+
 def test_a_table_is_broadcast_only_within_the_limit(facts, names, plan_of, request):
     broadcasts_names = r"BroadcastExchange\nInput .*name#"
     assert re.search(broadcasts_names, plan_of(lookup(facts, names, "key")))
