@@ -5,6 +5,7 @@ a `cue` that stays, such as a title or a country code, and the `written` value t
 """
 
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,13 +13,16 @@ from pyspark.sql import functions as F
 # Common given names, a list for each script and gender. They signal a name, and replace each other.
 GIVEN_NAMES = {
     ("Latin", "female"): (
-        "Alice Anna Barbara Camille Carmen Claire Claudia Elena Elizabeth Emily Emma Hannah Isabel"
-        " Jane Jennifer Julia Laura Linda Lucía Maria Marie Mary Olivia Petra Sarah Sophie Susan"
+        "Alice Amanda Angela Anna Ashley Barbara Camille Carmen Catherine Claire Claudia Deborah"
+        " Elena Elizabeth Emily Emma Fatima Hannah Helen Isabel Jane Jennifer Jessica Julia Karen"
+        " Laura Linda Lisa Lucía Margaret Maria Marie Mary Melissa Michelle Monika Nancy Nathalie"
+        " Olivia Patricia Petra Rachel Rebecca Sabine Sandra Sarah Sophie Stephanie Susan Ursula"
     ).split(),
     ("Latin", "male"): (
-        "Andreas Antonio Carlos Charles Daniel David François George Hans Jacques James Javier John"
-        " José Joseph Juan Klaus Louis Michael Miguel Paul Peter Pierre Richard Robert Thomas"
-        " William"
+        "Ahmed Andreas Andrew Anthony Antonio Brian Carlos Charles Christopher Daniel David Edward"
+        " François George Hans Henry Jacques James Jason Javier John José Joseph Joshua Juan Jürgen"
+        " Kenneth Kevin Klaus Louis Manuel Matthew Michael Miguel Mohammed Nicolas Paul Pedro Peter"
+        " Philippe Pierre Richard Robert Ryan Stefan Stephen Steven Thomas William Wolfgang"
     ).split(),
     ("Cyrillic", "female"): "Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Татьяна".split(),
     ("Cyrillic", "male"): (
@@ -29,10 +33,15 @@ GIVEN_NAMES = {
 }
 
 # Forms of address in English, German, French, Spanish, Russian and Greek.
-TITLES = (
-    "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sra Господин Госпожа"
-    " Κύριος Κυρία"
-).split()
+TITLES = {
+    "female": "Mrs Ms Miss Frau Madame Mme Señora Sra Госпожа Κυρία".split(),
+    "male": "Mr Herr Monsieur Señor Господин Κύριος".split(),
+    "any": "Dr Prof".split(),
+}
+
+# The words that end a street's name in English, and the endings that do so in German.
+STREET_WORDS = "Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St"
+STREET_ENDINGS = "allee|gasse|strasse|straße"
 
 # The masculine and feminine endings of family names that have both.
 GENDERED_ENDINGS = {"ов": "ова", "ев": "ева", "ин": "ина", "ский": "ская", "ος": "ου"}
@@ -53,12 +62,20 @@ class Format:
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9a-fA-F]"
+_NUMBER_LABEL = r"(?i: number| no)?\.?:? "
+# Calling codes have one digit, or three if they begin like these, or else two.
+_COUNTRY = r"(?:[17]|(?:2[1-689]|3[578]|42|5[09]|6[7-9]|8[0578]|9[679])\d|[2-9]\d)"
+_DIALLED = r"\(?\d(?:[ .()-]{0,2}\d){7,11}"
 
 # Where several fit, the first wins.
 FORMATS = (
     Format(
-        "email", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}"
+        "email",
+        r"(?:\p{L}')?[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+"
+        r"@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
     ),
+    # The user, password and host of a connection string.
+    Format("secret", r"[\w.-]{1,64}:[^\s@/]{1,128}@[\w.-]*\w", "[a-z]{2,12}+://"),
     Format(
         "secret",
         r"""[^\s"',;]{5,}[^\s"',;.)]""",
@@ -66,26 +83,41 @@ FORMATS = (
         r"""["']? ?(?:=|:(?= ?\S{0,64}\d)) ?["']?""",
     ),
     Format("secret", "[A-Z0-9]{16}", "A[KS]IA"),
-    Format("secret", "[A-Za-z0-9]{20,}", "gh[pousr]_|sk-|sk_live_"),
+    Format("secret", r"[\w-]{19,}[A-Za-z0-9]", "AIza|gh[pousr]_|glpat-|sk-|sk_live_|xox[abps]-"),
+    Format("secret", r"[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}", "eyJ"),
+    Format("iban", r"(?:FR|MC)\d\d(?: ?[A-Z0-9]{4}){5} ?[A-Z0-9]\d\d"),
     Format("iban", r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?"),
     Format("card", r"[2-6]\d{3}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}"),
+    Format("card", r"3[068]\d\d[ -]\d{6}[ -]\d{4}"),
     Format("social_security", r"\d{3}-\d\d-\d{4}"),
+    Format("social_security", r"\d{3} ?\d\d ?\d{4}", f"(?i:ssn|social security){_NUMBER_LABEL}"),
+    Format("passport", r"[A-Z]{0,2}\d[A-Z0-9]{5,8}", f"(?i:passport){_NUMBER_LABEL}"),
     Format("ipv4", rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
     Format("phone", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", r"(?:\+?1[ .-]?)?"),
-    Format("phone", r"\(?\d(?:[ .()-]{0,2}\d){7,11}", r"\+(?:[17]|\d\d)[ .-]?"),
+    Format("phone", _DIALLED, rf"(?:\+{_COUNTRY}[ .-]?|00{_COUNTRY} )(?:\(0\) ?)?"),
+    Format("phone", r"[17]\d{3} \d{6}", "0"),
+    Format("phone", r"[1-9]\d{1,3}\) ?\d{3,4} ?\d{3,4}", r"\(0"),
     Format("phone", r"[1-9](?:[ .]\d\d){4}|[1-9]\d{1,3}[ /]\d{3,4} ?\d{4}", "0"),
+    Format("phone", r"[1-9]\d{6,10}|\d{3}-\d{4}", f"(?i:fax|mobile|phone|tel){_NUMBER_LABEL}0?"),
+    Format("street", rf"[1-9]\d{{0,4}} (?:\p{{Lu}}\p{{Ll}}{{1,30}} ){{1,3}}(?:{STREET_WORDS})"),
+    Format("street", rf"\p{{Lu}}\p{{Ll}}{{2,30}}(?:{STREET_ENDINGS}) [1-9]\d{{0,2}}"),
     Format("device", rf"(?:{_HEX}{{1,4}}:){{7}}{_HEX}{{1,4}}|(?:{_HEX}{{2}}:){{5}}{_HEX}{{2}}"),
     Format("device", rf"{_HEX}{{4}}:(?:{_HEX}{{1,4}}:){{0,5}}(?::{_HEX}{{1,4}}){{1,6}}"),
 )
 
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
-_TITLE = rf"(?:{'|'.join(TITLES)})\.? "
+_TITLE = rf"(?:{'|'.join(chain(*TITLES.values()))})\.? "
 # After "Dr." these words open the next sentence rather than name anyone.
 _NO_NAME = r"(?!(?:The|This|That|He|She|It|They|We|In|And|But)\b)"
 _FAMILY = _NO_NAME + r"(?:\p{Lu}')?\p{Lu}\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
+# Initials and particles before a family name, which stay as they are.
+_BETWEEN = r"(?:\p{Lu}\. ){0,2}(?:(?:van de[nr]|van|von|de la|de) )?"
 # The lookahead spares most words the lists.
-_PERSON = rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:{_TITLE}(?:{_FAMILY} )?|(?:{_GIVEN}) ){_FAMILY}"
-_NAME_PARTS = rf"^({_TITLE})?({_FAMILY}(?= )|(?:{_GIVEN})$)?( ?)({_FAMILY})?$"
+_PERSON = (
+    r"(?=\p{Lu}\p{Ll}++\.? [\p{Lu}dv])"
+    rf"(?:{_TITLE}(?:{_FAMILY} )?|(?:{_GIVEN}) ){_BETWEEN}{_FAMILY}"
+)
+_NAME_PARTS = rf"^({_TITLE})?({_FAMILY}(?= )|(?:{_GIVEN})$)?( ?{_BETWEEN})({_FAMILY})?$"
 _IDENTIFIERS = "|".join(f"(?:{shape.cue})(?:{shape.value})" for shape in FORMATS)
 
 
@@ -102,8 +134,19 @@ def names_in(mentions: Column) -> Column:
     return F.sort_array(F.array_distinct(F.array_remove(F.flatten(pairs), "")), asc=False)
 
 
-def parts_of(mention: Column) -> Column:
-    """A mention as an array of `kind`, `cue` and `written`.
+def given_names_in(mentions: Column) -> Column:
+    """The distinct given names within an array of mentions."""
+    return F.array_distinct(F.transform(mentions, lambda mention: _name_groups(mention)[1]))
+
+
+def addresses_woman(cue: Column) -> Column:
+    """Whether a cue is a woman's title rather than a man's; null if it is neither."""
+    title = F.rtrim(cue, F.lit(". "))
+    return F.when(title.isin(TITLES["female"]), True).when(title.isin(TITLES["male"]), False)
+
+
+def parts_of(mention: Column, given_names: Column) -> Column:
+    """A mention as an array of `kind`, `cue` and `written`, in a text with these `given_names`.
 
     `written` is empty for a missing half of a name, and for an unspaced run of digits that fails
     the card check, which is more likely an order or serial number.
@@ -114,6 +157,8 @@ def parts_of(mention: Column) -> Column:
 
     title, given, space, family = _name_groups(mention)
     parts = F.array(part("given_name", title, given), part("family_name", space, family))
+    alone = F.array(part("given_name", F.lit(""), mention))
+    parts = F.when(F.array_contains(given_names, mention), alone).otherwise(parts)
     for shape in reversed(FORMATS):
         whole = f"^({shape.cue})({shape.value})$"
         found = part(shape.kind, *(F.regexp_extract(mention, whole, group) for group in (1, 2)))

@@ -13,6 +13,8 @@ from reviewlens.llm.personal_data import (
     GIVEN_NAMES,
     NUMBER_KINDS,
     SEPARATOR,
+    STREET_ENDINGS,
+    STREET_WORDS,
     luhn_remainder,
 )
 
@@ -24,7 +26,7 @@ _SPELLING = {
 }
 
 
-def invent(kind: Column, value: Column, seed: Column, stretch: int) -> Column:
+def invent(kind: Column, value: Column, is_female: Column, seed: Column, stretch: int) -> Column:
     """A canonical value of the same kind, shape, script and gender.
 
     `stretch` loosens the shape, mostly by lengthening it, for entities whose own is used up.
@@ -34,8 +36,9 @@ def invent(kind: Column, value: Column, seed: Column, stretch: int) -> Column:
     mailbox = F.concat(F.lit("x" * stretch), F.left(value, F.length(value) - F.length(ending)))
     is_hexadecimal = value.rlike("^[0-9a-fA-F:]+$")
     return (
-        F.when(kind == "given_name", _given_name(value, seed, 1 + stretch))
+        F.when(kind == "given_name", _given_name(value, is_female, seed, 1 + stretch))
         .when(kind == "family_name", _family_name(value, seed, 2 + stretch))
+        .when(kind == "street", _street(value, seed, 2 + stretch))
         .when(kind == "email", F.concat(_scrambled(mailbox, seed), ending))
         .when(kind == "ipv4", _ipv4(value, seed, keep_widths=not stretch))
         .when(kind == "card", _card(longer, seed))
@@ -107,14 +110,19 @@ def _scrambled(value: Column, seed: Column, latin: str = string.ascii_lowercase)
     return F.concat_ws("", F.transform(F.split(value, ""), replace))
 
 
-def _given_name(value: Column, seed: Column, parts: int) -> Column:
-    """Other names of the same list, joined by hyphens. An unlisted name only keeps its script."""
+def _given_name(value: Column, is_female: Column, seed: Column, parts: int) -> Column:
+    """Other names of the same list, joined by hyphens. An unlisted name keeps its script, and its
+    gender if that is known."""
+
+    def of_gender(script: str) -> Column:
+        female, male = (_array(GIVEN_NAMES[script, gender]) for gender in ("female", "male"))
+        return F.when(is_female, female).when(~is_female, male).otherwise(F.concat(female, male))
 
     def choose(pool: Column) -> Column:
         others = F.array_remove(pool, value)
         return F.concat_ws("-", *(others[_draw(seed, at, F.size(others))] for at in range(parts)))
 
-    unlisted = {s: _array(GIVEN_NAMES[s, "female"] + GIVEN_NAMES[s, "male"]) for s in _SPELLING}
+    unlisted = {script: of_gender(script) for script in _SPELLING}
     lists = F.array(*map(_array, GIVEN_NAMES.values()))
     listed = F.get(F.filter(lists, lambda names: F.array_contains(names, value)), 0)
     return choose(F.coalesce(listed, _by_script(value, unlisted)))
@@ -128,6 +136,14 @@ def _family_name(value: Column, seed: Column, syllables: int) -> Column:
     return _by_script(value, names)
 
 
+def _street(value: Column, seed: Column, syllables: int) -> Column:
+    """Another name and house number, on the same kind of street."""
+    digits = _scrambled(F.regexp_extract(value, r"\d+", 0), seed)
+    numbered = F.regexp_replace(value, r"\d+", F.overlay(digits, _pick("123456789", seed, -1), 1))
+    name = rf"\p{{Lu}}.*(?= (?:{STREET_WORDS})$|(?:{STREET_ENDINGS}) \d)"
+    return F.regexp_replace(numbered, name, _family_name(value, seed, syllables))
+
+
 def _ipv4(value: Column, seed: Column, keep_widths: bool) -> Column:
     def octet(old: Column, at: Column) -> Column:
         limits = F.lit([0, 10, 100, 256])

@@ -9,7 +9,14 @@ import hashlib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.personal_data import canonical, mention_pattern, names_in, parts_of
+from reviewlens.llm.personal_data import (
+    addresses_woman,
+    canonical,
+    given_names_in,
+    mention_pattern,
+    names_in,
+    parts_of,
+)
 from reviewlens.llm.rows import broadcast_if_small, unwrap, wrap
 from reviewlens.llm.surrogate_values import invent, write_like
 from reviewlens.operators.ordering import first_per_group
@@ -29,7 +36,7 @@ def replace_personal_data(documents: DataFrame, secret: str) -> DataFrame:
     `personal_data` says what is found. A name that a text gives in full or with a title is also
     replaced where it stands alone in that text. Throughout the corpus an entity has one surrogate,
     however it is spelled, and no two entities have the same. No surrogate is a value found in the
-    corpus, except that given names replace each other.
+    corpus, except that given names replace each other, within the gender of their list or title.
 
     The result depends only on `secret` and the set of entities, so repeated rows stay equal. A null
     text stays null with no mentions. Long texts are searched whole, no rows give no rows, and an
@@ -38,7 +45,8 @@ def replace_personal_data(documents: DataFrame, secret: str) -> DataFrame:
     if not secret:
         raise ValueError("surrogates need a secret")
     parts = store(_parts(documents))
-    entities = store(parts.where("value <> ''").select(*_ENTITY).distinct())
+    is_female = F.max(addresses_woman(F.col("cue"))).alias("is_female")
+    entities = store(parts.where("value <> ''").groupBy(*_ENTITY).agg(is_female))
     surrogates = assign_surrogates(entities, secret)
     edits = store(_edits(parts.join(surrogates, _ENTITY, "left")))
 
@@ -57,11 +65,14 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     """Give each distinct `kind` and canonical `value` a `surrogate` of its own.
 
     In every round the entities still without one propose some. A proposal that is already taken
-    fails, and one that several make goes to the first of them.
+    fails, and one that several make goes to the first of them. A column `is_female` may tell the
+    gender of given names that are not listed.
     """
+    if "is_female" not in entities.columns:
+        entities = entities.withColumn("is_female", F.lit(None).cast("boolean"))
     key = hashlib.sha256(secret.encode()).hexdigest()
-    originals = entities.where("kind <> 'given_name'").toDF(*_CLAIM)
-    assigned = entities.withColumn("surrogate", F.col("value")).limit(0)
+    originals = entities.where("kind <> 'given_name'").select(*_ENTITY).toDF(*_CLAIM)
+    assigned = entities.select(*_ENTITY, F.col("value").alias("surrogate")).limit(0)
     pending = entities
     for number in range(_ROUNDS):
         taken = originals.union(assigned.select(*_CLAIM))
@@ -83,9 +94,8 @@ def _proposals(entities: DataFrame, key: str, number: int) -> DataFrame:
 
     seeds = F.transform(F.sequence(F.lit(1), F.lit(_PROPOSALS if number else 1)), seed)
     stretch = max(0, number - _ROUNDS_IN_SHAPE + 1)
-    invented = F.transform(
-        seeds, lambda drawn: invent(F.col("kind"), F.col("value"), drawn, stretch)
-    )
+    kind, value, is_female = map(F.col, (*_ENTITY, "is_female"))
+    invented = F.transform(seeds, lambda drawn: invent(kind, value, is_female, drawn, stretch))
     return entities.select(*_ENTITY, F.posexplode(invented).alias("attempt", "surrogate"))
 
 
@@ -104,13 +114,14 @@ def _parts(documents: DataFrame) -> DataFrame:
     matches = F.regexp_extract_all("text", mention_pattern(), 0)
     with_bare_names = F.regexp_extract_all("text", mention_pattern(F.col("names")), 0)
     mentions = F.when(F.size("names") > 0, with_bare_names).otherwise(F.col("matches"))
-    parts = F.posexplode(parts_of(F.col("mention"))).alias("half", "part")
+    parts = F.posexplode(parts_of(F.col("mention"), F.col("given"))).alias("half", "part")
     return (
         documents.select("text", _once(matches).alias("matches"))
         .where(F.size("matches") > 0)
         .withColumn("names", _once(names_in(F.col("matches"))))
+        .withColumn("given", _once(given_names_in(F.col("matches"))))
         .withColumn("digest", _once(_digest()))
-        .select("digest", "names", F.posexplode(mentions).alias("place", "mention"))
+        .select("digest", "names", "given", F.posexplode(mentions).alias("place", "mention"))
         .withColumn("names", F.when(F.col("place") == 0, F.col("names")))
         .select("digest", "names", "place", parts)
         .select("digest", "names", "place", "half", "part.*")

@@ -28,16 +28,32 @@ SHAPES = {
     'token = "0a1b2c3d4e5f"': r'token = "((?:\d[a-f]){6})"',
     "db_password=Hunter-22.": r"db_password=([A-Z][a-z]{5}-\d\d)\.",
     "AKIA" + "X7" * 8: r"AKIA((?:[A-Z]\d){8})",
+    "o'doe@corp.example": r"([a-z]'[a-z]{3}@[a-z]{4})\.example",
+    "Phone: 2025550143": r"Phone: (\d{10})",
+    "07700 900123": r"0(\d{4} \d{6})",
+    "(020) 7946 0958": r"\(0(\d\d\) \d{4} \d{4})",
+    "+44 (0)20 7946 0958": r"\+44 \(0\)(\d\d \d{4} \d{4})",
+    "00353 20 912 3456": r"00353 (\d\d \d{3} \d{4})",
+    "SSN: 000123456": r"SSN: (\d{9})",
+    "Passport no. X1234567": r"Passport no\. ([A-Z]\d{7})",
+    "3000 000000 0004": r"3(\d{3} \d{6} \d{4})",
+    "FR00 1234 5678 9012 3456 7M89 012": r"FR\d\d(?: \d{4}){4} (\d[A-Z]\d\d \d{3})",
+    "at 221 Old Mill Road.": r"at ([1-9]\d\d [A-Z][a-z]+(?: Mill)?) Road\.",
+    "Musterstraße 12": r"([A-Z][a-z]+)straße [1-9]\d",
+    "sql://admin:pass22@db.example/x": r"sql://[a-z]{5}:([a-z]{4}\d\d)@[a-z]{2}\.[a-z]{7}/x",
+    "xoxb-" + "7" * 9 + "-" + "x" * 12: r"xoxb-(\d{9}-[a-z]{12})",
+    "eyJ" + ".".join(["x" * 9] * 3): r"eyJ((?:[a-z]{9}\.){2}[a-z]{9})",
 }
 CLEAN = "Version 1.2.3.4.5 of 2021-03-07 cost 1,204.50 at 10:30. Order 4111111111111112."
 CLEAN += " Ask the Dr. The secret: nothing."
 STORY = "Anna Keller met Mr. Keller and John O'Brien. Later Keller thanked Anna."
 FOREIGN = "Ольга Петрова, Иван Петров, Ελένη Νικολάου, Dr. Zork Blum"
+UNLISTED = "Mrs. Zorka van Blum met Mr. Zorko F. Blum. Then Zorka left."
 
 
 @pytest.fixture(scope="module")
 def masked(spark):
-    texts = [*SHAPES, CLEAN, STORY, FOREIGN, "Frau Keller", "jo.doe7@mail.example.com"]
+    texts = [*SHAPES, CLEAN, STORY, FOREIGN, UNLISTED, "Frau Keller", "jo.doe7@mail.example.com"]
     texts.append(f"{prose(0, 100_000)} 202-555-0143")
     rows = odd_rows() + [(None, text) for text in texts] * 2
     result = replace_personal_data(frame(spark, rows), "a secret")
@@ -89,6 +105,12 @@ def test_names_keep_gender_and_coreference(masked):
     assert masked["Frau Keller"] == f"Frau {keller}"
 
 
+def test_an_unlisted_name_has_the_gender_of_its_title_also_where_it_stands_alone(masked):
+    retold = r"Mrs\. (\w+) van (?!Blum)(\w+) met Mr\. (\w+) F\. \2\. Then \1 left\."
+    zorka, _, zorko = re.fullmatch(retold, masked[UNLISTED]).groups()
+    assert zorka in GIVEN_NAMES["Latin", "female"] and zorko in GIVEN_NAMES["Latin", "male"]
+
+
 def test_names_keep_their_script(masked):
     retold = r"(\w+) ([А-Я][а-я]+)а, (\w+) \2, (\w+) [Α-Ω]\w+ου, Dr\. (?!Zork)\w+ (?!Blum)\w+"
     olga, _, ivan, eleni = re.fullmatch(retold, masked[FOREIGN]).groups()
