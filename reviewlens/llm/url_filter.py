@@ -14,8 +14,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.llm.link_graph import LinkGraph
 from reviewlens.llm.rows import broadcast_if_small, unwrap, wrap
-from reviewlens.workspace import store
+from reviewlens.operators.joins import lookup, measure
+from reviewlens.workspace import in_session, store
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -119,26 +121,30 @@ def propagate(
     reaches a host without links goes no further. Sums are combined before each shuffle, so a host
     that a third of the web links to costs one row per task.
     """
-    ways = F.expr(
-        f"stack(2, '{ALLOW}', site, linked, '{BLOCK}', linked, site) AS (verdict, site, next)"
-    )
-    key = ["verdict", "site"]
-    edges = links.select(ways)
-    edges = store(edges.join(store(edges.groupBy(*key).count()), key))
-
-    waves = [store(seeds.select(*key, F.lit(1 - propagation.damping).alias("amount")))]
+    sites = links.select(F.explode(F.array("site", "linked"))).union(seeds.select("site"))
+    numbers = store(sites.toDF("site").distinct().withColumn("id", F.monotonically_increasing_id()))
+    size = measure(numbers)
+    numbered = lookup(links, numbers, "site", size=size).drop("site")
+    numbered = lookup(numbered, numbers.toDF("linked", "other"), "linked", size=size).drop("linked")
+    # A site is two nodes: an even one for trust, and an odd one, with reversed edges, for distrust.
+    ways = "stack(2, 2 * id, 2 * other, 2 * other + 1, 2 * id + 1) AS (node, next)"
+    graph = LinkGraph.of(store(numbered).selectExpr(ways))
+
+    node = 2 * F.col("id") + (F.col("verdict") == BLOCK).cast("int")
+    seeded = seeds.where(F.col("verdict").isin(ALLOW, BLOCK)).join(numbers, "site")
+    start = F.lit(1.0 - propagation.damping)
+    waves = [graph.place(seeded.select(node.alias("node"), start.alias("amount")))]
     for _ in range(propagation.steps):
         if waves[-1].where(F.col("amount") >= propagation.tolerance).isEmpty():
             break
-        sent = edges.join(broadcast_if_small(waves[-1]), key)
-        amount = propagation.damping * F.sum(F.col("amount") / F.col("count"))
-        waves.append(store(sent.groupBy("verdict", "next").agg(amount).toDF(*key, "amount")))
+        waves.append(graph.move(waves[-1], propagation.damping))
 
-    def total(verdict: str) -> Column:
-        return F.round(F.sum(F.when(F.col("verdict") == verdict, F.col("amount")).otherwise(0)), 9)
-
-    received = reduce(DataFrame.union, waves).groupBy("site")
-    return store(received.agg(total(ALLOW).alias("trust"), total(BLOCK).alias("distrust")))
+    received = in_session(reduce(DataFrame.union, waves), links.sparkSession)
+    scores = received.groupBy(F.expr("node DIV 2 AS id")).agg(
+        F.expr("round(sum(if(node % 2 = 0, amount, 0)), 9) AS trust"),
+        F.expr("round(sum(if(node % 2 = 1, amount, 0)), 9) AS distrust"),
+    )
+    return store(numbers.join(scores, "id").drop("id"))
 
 
 def _url_part(group: int) -> Column:
