@@ -20,15 +20,13 @@ def test_each_stage_takes_effect_and_a_second_run_reuses_them(spark, sample_fold
 
     labels = sample_rows(sample_folder, "labels", "doc_id", "quality")
     assert sum((doc_id in good) == quality for doc_id, quality in labels) > 0.98 * len(labels)
-    assert len({row.text for row in unique.values()}) == len(unique) < len(
-        {r.text for r in good.values()}
-    )
+    texts_before, texts_after = ({row.text for row in rows.values()} for rows in (good, unique))
+    assert len(texts_after) == len(unique) < len(texts_before)
     assert masked.keys() == unique.keys() and masked != unique
     assert all(row.n_chars == len(row.text) and "@mail" not in row.text for row in masked.values())
     assert mixed.items() < masked.items() and {row.doc_id for row in pieces} == mixed.keys()
-    assert Counter(
-        corpus_pipeline.run(spark, sample_folder, str(tmp_path)).collect()
-    ) == Counter(pieces)
+    again = corpus_pipeline.run(spark, sample_folder, str(tmp_path)).collect()
+    assert Counter(again) == Counter(pieces)
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
