@@ -71,27 +71,31 @@ def first_sentence(text: Column) -> Column:
     return F.array_remove(F.slice(F.split(trim_white_space(text), _GAP_AFTER_STOP, 2), 1, 1), "")
 
 
-def located_sentences(pieces: Column) -> Column:
-    """An array of `(begin_offset, end_offset, sentence)` for a text already cut into `pieces`.
+def pieces_of(text: Column, boundary: str) -> Column:
+    """Cut the text at each `boundary`. A blank piece joins the next, or at the end is dropped."""
+    # Unlike split, which would take longer over it than over the text, this compiles the pattern
+    # only once.
+    return F.regexp_extract_all(text, F.lit(rf"\G\s*+(?s:.+?)(?:(?:{boundary})|\z)"), 0)
 
-    The offsets are those of the first and last character, in code points from 0.
-    """
 
-    def locate(piece: Column, start: Column) -> Column:
-        sentence = trim_white_space(piece)
-        end = start + F.length(F.rtrim(piece, F.lit(ASCII_WHITE_SPACE)))
-        return F.struct(
-            (end - F.length(sentence)).alias("begin_offset"),
-            (end - 1).alias("end_offset"),
-            sentence.alias("sentence"),
-        )
+def with_ends(pieces: Column) -> Column:
+    """An array of each `piece` and its `end`: its length together with all before it."""
+    return F.arrays_zip(pieces.alias("piece"), _ends(pieces).alias("end"))
+
 
-    located = F.zip_with(pieces, _starts(pieces), locate)
-    return F.filter(located, lambda found: found["sentence"] != "")
+def located_sentence(piece: Column, end: Column) -> list[Column]:
+    """The `begin_offset`, the `end_offset` and the `sentence` in a piece that is not blank.
+
+    The offsets are those of the first and last character, in code points from 0.
+    """
+    sentence = trim_white_space(piece)
+    begin = end - F.length(F.ltrim(piece, F.lit(ASCII_WHITE_SPACE)))
+    last = begin + F.length(sentence) - 1
+    return [begin.alias("begin_offset"), last.alias("end_offset"), sentence.alias("sentence")]
 
 
-def _starts(pieces: Column) -> Column:
-    """The running sum of the lengths, from 0. Appending copies an array, so it goes by blocks."""
+def _ends(pieces: Column) -> Column:
+    """The running sum of the lengths. Appending copies an array, so it goes by blocks."""
 
     def add_piece(sums: Column, piece: Column) -> Column:
         return F.array_append(sums, F.element_at(sums, -1) + F.length(piece))
@@ -101,5 +105,6 @@ def _starts(pieces: Column) -> Column:
         sums = F.aggregate(F.slice(pieces, first, _PIECES_PER_BLOCK), so_far, add_piece)
         return F.array_append(blocks, F.slice(sums, 2, _PIECES_PER_BLOCK))
 
-    firsts = F.sequence(F.lit(1), F.array_size(pieces), F.lit(_PIECES_PER_BLOCK))
-    return F.flatten(F.aggregate(firsts, F.array(F.array(F.lit(0))), add_block))
+    count = F.array_size(pieces)
+    firsts = F.sequence(F.lit(1), F.greatest(count, F.lit(1)), F.lit(_PIECES_PER_BLOCK))
+    return F.slice(F.flatten(F.aggregate(firsts, F.array(F.array(F.lit(0))), add_block)), 2, count)

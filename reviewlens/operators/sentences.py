@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from reviewlens.functions.sentences import (
     PUNCTUATION_BOUNDARY,
     first_sentence,
-    located_sentences,
+    located_sentence,
+    pieces_of,
     sentence_list,
+    with_ends,
 )
 from reviewlens.operators.encoders import SentenceEncoder
 
@@ -23,9 +25,10 @@ Pooling = Literal["first", "mean"]
 def split(texts: DataFrame, boundary: str = PUNCTUATION_BOUNDARY) -> DataFrame:
     """One row per `sentence`, with its `sentence_no`, `begin_offset` and `end_offset`."""
     carried = texts.drop("text").columns
-    cut = texts.withColumn("pieces", F.split("text", boundary))
-    numbered = F.posexplode(located_sentences(F.col("pieces"))).alias("sentence_no", "found")
-    return cut.select(*carried, numbered).select(*carried, "sentence_no", "found.*")
+    cut = texts.withColumn("pieces", pieces_of(F.col("text"), boundary))
+    numbered = F.posexplode(with_ends(F.col("pieces"))).alias("sentence_no", "found")
+    located = located_sentence(F.col("found.piece"), F.col("found.end"))
+    return cut.select(*carried, numbered).select(*carried, "sentence_no", *located)
 
 
 def encode_in_order(texts: DataFrame, encoder: SentenceEncoder) -> DataFrame:

@@ -111,6 +111,17 @@ def test_offsets_stay_right_through_a_very_long_text(spark):
     assert sentences.split(frame).where(in_place).count() == 200_000
 
 
+def test_blank_pieces_count_for_offsets_but_not_as_sentences(spark):
+    texts = ["\n\n 😀 One.\n\n\n\nTwo \n\n", "", " \n\n ", None]
+    found = sentences.split(spark.createDataFrame(zip(texts), "text string"), READER_BOUNDARY)
+    assert list(map(tuple, found.collect())) == [(0, 3, 8, "😀 One."), (1, 13, 15, "Two")]
+
+
+def test_the_boundary_is_not_compiled_anew_for_every_text(spark, capsys):
+    sentences.split(spark.range(9).selectExpr("hex(id) AS text"), READER_BOUNDARY).explain()
+    assert "split(" not in capsys.readouterr().out
+
+
 def test_partial_reviews_can_be_kept(spark):
     rows = [("Title", None), (None, "Body"), (None, None)]
     reviews = spark.createDataFrame(rows, "summary string, review_text string")
