@@ -12,6 +12,7 @@ from reviewlens.operators.least_squares import AlternatingSolver
 from reviewlens.operators.ordering import top_per_group, with_sum_before
 from reviewlens.operators.sampling import sample, split
 from reviewlens.operators.tfidf import Vocabulary
+from reviewlens.operators.word_vectors import WordVectors
 from reviewlens.plans import corpus, search
 from reviewlens.session import TASK_ROWS
 from reviewlens.sources.tables import Tables
@@ -116,6 +117,21 @@ def test_a_least_squares_step_shuffles_no_rating_and_splits_a_hot_id(facts, plan
         assert side.layout.groupBy("home").count().agg(F.max("count")).first()[0] < 300
 
 
+@pytest.mark.usefixtures("low_limits")
+def test_only_rare_tokens_are_shuffled_to_fetch_their_vectors(spark, monkeypatch):
+    table = spark.range(200).selectExpr("string(id) AS token", "array(float(id)) AS vector")
+    documents = spark.range(3, 200).selectExpr("id", "array('0', '1', '2', string(id)) AS tokens")
+    joined = []
+
+    def count_and_join(uses, *arguments, **options):
+        joined.append(uses.count())
+        return lookup(uses, *arguments, **options)
+
+    monkeypatch.setattr("reviewlens.operators.word_vectors.lookup", count_and_join)
+    means = dict(WordVectors(table).vectorize(documents).collect())
+    assert means == {n: [(3 + n) / 4] for n in range(3, 200)} and joined == [197]
+
+
 def test_a_running_sum_is_right_across_many_partitions(facts, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     summed = with_sum_before(facts.withColumn("n", F.col("id")), "id", "n", "before")
