@@ -53,6 +53,7 @@ LARGEST_RATING = 1e140
 
 _ITERATIONS_PER_CHECKPOINT = 4
 _ROWS_AT_ONCE = 8192
+_NUMBERING_PASSES = 8
 
 # The kinds of rows in a block: a rating of one of its ids, a block to which such an id's factors
 # must go, a rating between such an id and a hot one, the id itself, and a block that sends factors.
@@ -62,6 +63,11 @@ _RATING, _ROUTE, _HOT_RATING, _ID, _SENDER = range(5)
 _FACTORS, _MOMENTS, _TOTALS, _PARCEL = range(4)
 
 _LAYOUT = "home int, serial int, role int, parcel binary"
+_COLUMNS_BY_ROLE = {
+    _RATING: ["own", "other", "to", "held_out", "overall"],
+    _ROUTE: ["own", "to"],
+    _HOT_RATING: ["own", "other", "to", "held_out", "overall", "squares", "n"],
+}
 
 
 @dataclass(frozen=True)
@@ -276,47 +282,84 @@ class _Side:
 
 def _pack(blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn the sorted rows of one block into its parcels."""
-    if not (batches := list(filter(len, batches))):
+    batches = filter(len, batches)
+    if (first := next(batches, None)) is None:
         return
-    rows = pa.Table.from_batches(batches)
-    home = rows["home"][0].as_py()
-    for serial, (role, columns) in enumerate(_parts(rows, home, blocks)):
+    home = first["home"][0].as_py()
+    for serial, (role, columns) in enumerate(_parts(chain([first], batches), home, blocks)):
         labels = [np.int32([label]) for label in (home, serial, role)]
         yield pa.record_batch([*labels, to_parcel(columns)], ["home", "serial", "role", "parcel"])
 
 
-def _parts(rows: pa.Table, home: int, blocks: int) -> Iterator[tuple[int, dict]]:
+def _parts(batches: Iterable[pa.RecordBatch], home: int, blocks: int) -> Iterator[tuple[int, dict]]:
     """A block's rows by role, each with the `place` where a task finds the factors for it."""
-    ids, own = _numbered(rows["own"])
-    others, other = _numbered(rows["other"])
-    to, roles = rows["to"].to_numpy(), rows["role"].to_numpy()
+    names, rows = _read_block(batches)
+    ids, own = _numbered(names)
     for part in chunks(ids, _ROWS_AT_ONCE):
         yield _ID, {"id": part}
+    yield from _route_parts(rows.pop(_ROUTE), ids, own, home)
+    yield from _rating_parts(rows.pop(_RATING), own, blocks)
+    for part in filter(len, rows.pop(_HOT_RATING).combine_chunks().to_batches(_ROWS_AT_ONCE)):
+        given = {name: part[name] for name in ("to", "held_out", "overall", "squares", "n")}
+        yield _HOT_RATING, {"id": part["other"], "place": own[part["own"].to_numpy()], **given}
 
-    ratings = np.flatnonzero(roles == _RATING)
-    homes = np.full(len(others), blocks, np.int32)
-    homes[other[ratings]] = to[ratings]
-    by_sender = [("home", "ascending"), ("id", "ascending")]
-    arrivals = pc.sort_indices(pa.table({"home": homes, "id": others}), by_sender)
-    places = np.argsort(arrivals.to_numpy()).astype(np.int32)
-    yield _SENDER, {"n": np.bincount(homes, minlength=blocks)[:blocks]}
-    stars, held_out = rows["overall"].to_numpy(), rows["held_out"].fill_null(False).to_numpy()
-    for part in chunks(ratings, _ROWS_AT_ONCE):
-        given = {"overall": stars[part], "held_out": held_out[part]}
-        yield _RATING, {"id": own[part], "place": places[other[part]], **given}
-
-    routes = np.flatnonzero(roles == _ROUTE)
-    routes = routes[np.lexsort((pc.rank(ids).to_numpy()[own[routes]], to[routes]))]
-    for shared in np.split(routes, np.flatnonzero(np.diff(to[routes])) + 1):
+
+def _read_block(batches: Iterable[pa.RecordBatch]) -> tuple[pa.ChunkedArray, dict[int, pa.Table]]:
+    """Each batch's distinct ids, and the columns that each role uses, `own` as a place among those.
+
+    No batch is kept as it came, since it repeats an id's name and every column in each of its rows.
+    """
+    names, seen, kept = [], 0, {role: [] for role in _COLUMNS_BY_ROLE}
+    for batch in batches:
+        coded = batch["own"].dictionary_encode("encode")
+        rows = batch.drop_columns("own").append_column("own", coded.indices.to_numpy() + seen)
+        for role, columns in _COLUMNS_BY_ROLE.items():
+            kept[role].append(rows.select(columns).filter(pc.equal(rows["role"], role)))
+        names.append(coded.dictionary)
+        seen += len(coded.dictionary)
+    tables = {role: pa.Table.from_batches(parts) for role, parts in kept.items()}
+    return pa.chunked_array(names), tables
+
+
+def _route_parts(
+    routes: pa.Table, ids: pa.Array, own: np.ndarray, home: int
+) -> Iterator[tuple[int, dict]]:
+    """For each block that needs them, the places of the ids that it is sent, in order."""
+    places, to = own[routes["own"].to_numpy()], routes["to"].to_numpy()
+    order = np.lexsort((pc.rank(ids).to_numpy().astype(np.int32)[places], to))
+    for shared in np.split(order, np.flatnonzero(np.diff(to[order])) + 1):
         for number, part in enumerate(chunks(shared, _ROWS_AT_ONCE)):
             address = {"to": to[part[:1]], "sender": [home], "first": [number * _ROWS_AT_ONCE]}
-            yield _ROUTE, {**address, "places": matrix_to_lists(own[part][None])}
+            yield _ROUTE, {**address, "places": matrix_to_lists(places[part][None])}
+
 
-    is_hot = roles == _HOT_RATING
-    hot = rows.filter(is_hot).append_column("place", pa.array(own[is_hot])).combine_chunks()
-    for part in filter(len, hot.to_batches(_ROWS_AT_ONCE)):
-        names = ("place", "to", "held_out", "overall", "squares", "n")
-        yield _HOT_RATING, {"id": part["other"], **{name: part[name] for name in names}}
+def _rating_parts(ratings: pa.Table, own: np.ndarray, blocks: int) -> Iterator[tuple[int, dict]]:
+    """How many factors each block sends, and the ratings with their places among those."""
+    counts, places = _arrivals(ratings, blocks)
+    yield _SENDER, {"n": counts}
+    for part in chunks(ratings.append_column("place", [places]), _ROWS_AT_ONCE):
+        given = {name: part[name].to_numpy() for name in ("place", "overall")}
+        held_out = part["held_out"].fill_null(False).to_numpy()
+        yield _RATING, {"id": own[part["own"].to_numpy()], **given, "held_out": held_out}
+
+
+def _arrivals(ratings: pa.Table, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """Count each sender's distinct `other` ids, and place the ratings by sender and then id.
+
+    Senders share no ids, so the hash table need only hold those of a few at a time.
+    """
+    to = ratings["to"].to_numpy()
+    counts, places = np.zeros(blocks, np.int64), np.empty(len(to), np.int32)
+    for senders in np.array_split(np.arange(blocks), min(blocks, _NUMBERING_PASSES)):
+        is_due = (to >= senders[0]) & (to <= senders[-1])
+        others, other = _numbered(ratings["other"].filter(is_due))
+        homes = np.empty(len(others), np.int32)
+        homes[other] = to[is_due]
+        by_sender = [("home", "ascending"), ("id", "ascending")]
+        order = pc.sort_indices(pa.table({"home": homes, "id": others}), by_sender)
+        places[is_due] = counts.sum() + np.argsort(order.to_numpy())[other]
+        counts += np.bincount(homes, minlength=blocks)
+    return counts, places
 
 
 def _numbered(ids: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
