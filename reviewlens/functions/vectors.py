@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reviewlens.functions.batches import list_lengths, owners
+from reviewlens.functions.batches import chunks, list_lengths, owners
 
 SPARSE_VECTOR = "struct<width:int,indices:array<int>,values:array<double>>"
 
@@ -22,6 +22,8 @@ SCORE_SCALE = 1e6
 
 # Up to this many entries per sparse vector, following postings beats a dense matrix product.
 _SHORT_VECTOR = 32
+# So many gathered vectors are still in the processor's cache when they are added up.
+_GATHERED_AT_ONCE = 1024
 
 
 def rounded(score: Column) -> Column:
@@ -49,10 +51,10 @@ def sum_runs(matrix: np.ndarray, rows: np.ndarray, lengths: np.ndarray) -> np.nd
     """Cut `rows` into runs of the given lengths, and add up each run's rows of `matrix`."""
     sums = np.zeros((len(lengths), matrix.shape[1]))
     starts = np.cumsum(lengths) - lengths
-    for length in np.unique(lengths):
-        runs = np.flatnonzero(lengths == length)
-        members = rows[starts[runs] + np.arange(length)[:, None]]
-        sums[runs] = matrix[members].sum(axis=0, dtype=float)
+    for length in np.unique(lengths[lengths > 0]):
+        for runs in chunks(np.flatnonzero(lengths == length), max(1, _GATHERED_AT_ONCE // length)):
+            members = rows[starts[runs] + np.arange(length)[:, None]]
+            sums[runs] = matrix[members].sum(axis=0, dtype=float)
     return sums
 
 

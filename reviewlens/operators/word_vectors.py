@@ -7,7 +7,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from reviewlens.functions.batches import (
     matrix_to_lists,
     owners,
 )
+from reviewlens.functions.string_index import StringIndex
 from reviewlens.functions.vectors import sum_runs
 from reviewlens.operators.joins import Size, lookup, measure, row_bytes
 from reviewlens.operators.neighbours import nearest, without_self
@@ -90,7 +90,9 @@ class WordVectors:
             frame, shared = self._fetch_rare(frame)
 
         def start() -> BatchFunction:
-            return lambda rows: columns(_sum_bags(rows, *shared.value))
+            tokens, matrix = shared.value
+            index = StringIndex(tokens)
+            return lambda rows: columns(_sum_bags(rows, index, matrix))
 
         return map_lists(frame, ["bags", "_rare"], outputs, start)
 
@@ -159,17 +161,18 @@ def _unpack(table: pa.Table, width: int = 0) -> tuple[pa.Array, np.ndarray]:
     return table["token"].combine_chunks(), numbers.reshape(len(table), -1 if len(table) else width)
 
 
-def _sum_bags(rows: pa.RecordBatch, tokens: pa.Array, matrix: np.ndarray) -> BagSums:
+def _sum_bags(rows: pa.RecordBatch, tokens: StringIndex, matrix: np.ndarray) -> BagSums:
     sources = [(tokens, matrix)]
     if "_rare" in rows.column_names:
         rare = pa.Table.from_struct_array(rows["_rare"].flatten())
-        sources.append(_unpack(rare, matrix.shape[1]))
+        names, vectors = _unpack(rare, matrix.shape[1])
+        sources.append((StringIndex(names), vectors))
 
     bags = rows["bags"].flatten()
     lengths = list_lengths(bags)
     known, sums = 0, 0
-    for names, vectors in sources:
-        places = pc.index_in(bags.flatten(), names).fill_null(-1).to_numpy()
+    for index, vectors in sources:
+        places = index.places(bags.flatten())
         found = np.bincount(owners(lengths)[places >= 0], minlength=len(bags))
         known, sums = known + found, sums + sum_runs(vectors, places[places >= 0], found)
     return BagSums(list_lengths(rows["bags"]), np.int32(lengths), np.int32(known), sums)
