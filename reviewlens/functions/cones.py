@@ -28,6 +28,9 @@ class Cones:
             radii.append(angle(directions.dot(centre).min()))
         return cls(np.array(centres), np.array(radii), np.array([g.norms().max() for g in groups]))
 
+    def take(self, groups: np.ndarray) -> "Cones":
+        return Cones(self.centres[groups], self.radii[groups], self.longest[groups])
+
     def closeness(self, queries: Block) -> np.ndarray:
         """The cosine of each query with each centre."""
         return queries.unit().dot(DenseBlock(self.centres))

@@ -135,35 +135,54 @@ class Nearest:
 
         self._groups = list(narrow_groups(vectors, norms, usable, cells))
         self._blocks = [vectors.take(rows) for rows in self._groups]
-        self._cells = [cells[rows[0]] for rows in self._groups]
+        self._cells = np.array([cells[rows[0]] for rows in self._groups], int)
         self._cones = Cones.around(self._blocks)
 
     def match(self, queries: pa.Table, floors: np.ndarray) -> Iterator[Matches]:
         if not self._groups:
             return
         vectors, _, usable = self._read(to_block(queries["vector"]))
-        for rows in chunks(usable, max(_NEAREST_QUERY_ROWS, _BOUNDS_AT_ONCE // len(self._groups))):
-            items, scores = self._lists(queries.take(rows), vectors.take(rows), floors[rows])
-            floors[rows] = np.maximum(floors[rows], scores[:, -1])
-            query, place = _where(items >= 0)
-            yield Matches(rows[query], self._by_id[items[query, place]], scores[query, place])
+        for party, groups in self._parties(queries, usable):
+            for rows in chunks(party, max(_NEAREST_QUERY_ROWS, _BOUNDS_AT_ONCE // len(groups))):
+                asking = queries.take(rows), vectors.take(rows), floors[rows]
+                items, scores = self._lists(*asking, groups)
+                floors[rows] = np.maximum(floors[rows], scores[:, -1])
+                query, place = _where(items >= 0)
+                yield Matches(rows[query], self._by_id[items[query, place]], scores[query, place])
+
+    def _parties(
+        self, queries: pa.Table, rows: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The `rows` in parts, each with the groups that it may meet.
+
+        Queries that are confined to the same cell go together if they are many, and then no other
+        cell costs them anything.
+        """
+        asking, cells = _listed(queries, "route", self._cell_names)
+        only_cell = np.full(len(queries), -1)
+        only_cell[asking] = np.where(np.bincount(asking)[asking] == 1, cells, -1)
+        visitors = np.bincount(only_cell[rows] + 1)[1:]
+        busy = np.flatnonzero(visitors >= _NEAREST_QUERY_ROWS)
+        for cell in np.intersect1d(busy, self._cells):
+            yield rows[only_cell[rows] == cell], np.flatnonzero(self._cells == cell)
+        yield rows[~np.isin(only_cell[rows], busy)], np.arange(len(self._groups))
 
     def _lists(
-        self, queries: pa.Table, vectors: Block, floors: np.ndarray
+        self, queries: pa.Table, vectors: Block, floors: np.ndarray, groups: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """A row of `k` items and one of their scores for each query; -1 marks an empty place."""
         lists = np.full((len(vectors), self._k), -1), np.full((len(vectors), self._k), -np.inf)
         barred_queries, barred_items = _listed(queries, "excluded", self._ids)
-        reach = self._cones.best_case(vectors)
+        reach = self._cones.take(groups).best_case(vectors)
         if "route" in queries.column_names:
             is_routed = np.zeros((len(vectors), len(self._cell_names) + 1), bool)
             is_routed[_listed(queries, "route", self._cell_names)] = True
-            reach[~is_routed[:, self._cells]] = -np.inf
-        is_first = reach.argmax(axis=1, keepdims=True) == np.arange(len(self._groups))
+            reach[~is_routed[:, self._cells[groups]]] = -np.inf
+        is_first = reach.argmax(axis=1, keepdims=True) == np.arange(len(groups))
 
         for is_due in (is_first, ~is_first):
             for group in np.flatnonzero((is_due & (reach >= floors[:, None])).any(axis=0)):
-                members, block = self._groups[group], self._blocks[group]
+                members, block = self._groups[groups[group]], self._blocks[groups[group]]
                 hopeful = np.flatnonzero(is_due[:, group] & (reach[:, group] >= floors))
                 for active in chunks(hopeful, _NEAREST_QUERY_ROWS):
                     scores = vectors.take(active).dot(block)

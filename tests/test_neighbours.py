@@ -98,6 +98,25 @@ def test_a_task_skips_most_pairs_of_clustered_vectors(monkeypatch):
     assert found.items.tolist() == best.ravel().tolist() and sum(scored) < 0.25 * 200 * len(items)
 
 
+def test_queries_confined_to_a_cell_pay_nothing_for_the_others(monkeypatch):
+    draw = np.random.default_rng(4)
+    items, cells = draw.normal(size=(2000, 4)), np.arange(2000) % 200
+    offered = pa.table({"item": range(2000), "vector": list(items), "cell": cells})
+    matcher = Nearest(offered, 3, "item", False)
+    routes = [[n % 4] for n in range(800)] + [[0, 7], [9], [999], []]
+    vectors, dot, scored = draw.normal(size=(len(routes), 4)), DenseBlock.dot, []
+    queries = pa.table({"vector": list(vectors), "route": routes})
+    monkeypatch.setattr(DenseBlock, "dot", lambda a, b: scored.append(len(a) * len(b)) or dot(a, b))
+    lists = [[] for _ in routes]
+    for found in matcher.match(queries, starting_floors(queries)):
+        for query, rank, item in zip(found.queries, found.ranks(), found.items, strict=True):
+            lists[query].append((rank, item))
+    for vector, route, listed in zip(vectors, routes, lists, strict=True):
+        order = np.argsort(-items @ vector)
+        assert listed == list(enumerate(order[np.isin(cells[order], route)][:3], 1))
+    assert sum(scored) < 15 * len(routes)
+
+
 def test_the_share_of_pairs_that_an_approximate_search_meets_falls_with_size(spark, monkeypatch):
     visit, shares = neighbours._Search.visit, []
 
