@@ -6,7 +6,6 @@ A row of moments has those of the training ratings first, then those of the held
 """
 
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,19 +27,38 @@ def moments(ids: pa.Array, ratings: pa.RecordBatch, factors: np.ndarray) -> Keye
     held_out = ratings["held_out"].to_numpy(zero_copy_only=False).astype(int)
     new_id = starts_run(ids)
     starts = np.flatnonzero(new_id | starts_run(ratings["held_out"]))
-    terms = np.ascontiguousarray(np.vstack([factors.T, ratings["overall"].to_numpy()]))
+    lengths = np.diff(starts, append=len(ratings))
+    terms = np.zeros((len(ratings) + 1, factors.shape[1] + 1))
+    terms[:-1, :-1], terms[:-1, -1] = factors, ratings["overall"].to_numpy()
     if "n" in ratings.column_names:
-        counts, squares = ratings["n"].to_numpy(), ratings["squares"].to_numpy()
+        weights = ratings["n"].to_numpy()
+        sums = _summed_products(terms * np.r_[weights, 0][:, None], terms, lengths)
+        sums[:, -1] = np.add.reduceat(ratings["squares"].to_numpy(), starts)
+        counts = np.add.reduceat(weights, starts)
     else:
-        counts, squares = np.ones(len(ratings)), terms[-1] * terms[-1]
-    with_factors = (counts * terms[at] * terms[at:] for at in range(len(terms) - 1))
-    products = chain(with_factors, [np.stack([squares, counts])])
-    sums = np.vstack([np.add.reduceat(rows, starts, axis=1) for rows in products]).T
-    both = np.zeros((new_id.sum(), 2, sums.shape[1]))
-    both[np.cumsum(new_id)[starts] - 1, held_out[starts]] = sums
+        sums, counts = _summed_products(terms, terms, lengths), lengths
+    both = np.zeros((new_id.sum(), 2, sums.shape[1] + 1))
+    owner, half = np.cumsum(new_id)[starts] - 1, held_out[starts]
+    both[owner, half, :-1], both[owner, half, -1] = sums, counts
     return ids.filter(new_id), both.reshape(len(both), -1)
 
 
+def _summed_products(left: np.ndarray, right: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The packed upper triangle of `left.T @ right` for each run of rows.
+
+    Both end in a row of zeros. It pads the runs to powers of two, which are multiplied in stacks.
+    """
+    upper = np.flatnonzero(np.tri(left.shape[1]).T)
+    sums = np.empty((len(lengths), len(upper)))
+    starts, padded = np.cumsum(lengths) - lengths, 1 << np.ceil(np.log2(lengths)).astype(int)
+    for length in np.unique(padded):
+        runs, steps = np.flatnonzero(padded == length), np.arange(length)
+        rows = np.where(steps < lengths[runs, None], starts[runs, None] + steps, -1)
+        products = left.take(rows, axis=0).mT @ right.take(rows, axis=0)
+        sums[runs] = products.reshape(len(runs), -1).take(upper, axis=1)
+    return sums
+
+
 @dataclass(frozen=True)
 class Ridge:
     """Regression with a penalty of `regularisation` per rating on the vector's squared length."""
@@ -52,25 +70,50 @@ class Ridge:
         """The factors and then the `MEASURES` of each id that has a training rating."""
         sums = sums.reshape(len(ids), 2, -1)
         is_trained = sums[:, 0, -1] > 0
-        ids, sums = ids.filter(is_trained), sums[is_trained]
-        counts = sums[:, :, -1]
-        products = sums[:, :, _symmetric_places(self.rank + 1)]
-        gram, targets = products[:, 0, :-1, :-1], products[:, 0, :-1, -1:]
-        ridge = self.regularisation * counts[:, 0]
-        trace = np.einsum("nii->n", gram)
-        damping = np.maximum(ridge, _SMALLEST_RIDGE * trace)[:, None, None] * np.eye(self.rank)
-        factors = np.linalg.solve(gram + damping, targets)[:, :, 0]
-
-        residual = np.hstack([factors, -np.ones((len(factors), 1))])
-        halves = np.einsum("nsij,nj->nsi", products, residual)
-        errors = np.maximum(np.einsum("nsi,ni->ns", halves, residual), 0)
+        counts, held_out = sums[is_trained, :, -1].T
+        equations = self._triangle(sums[is_trained, 0])
+        ridge = self.regularisation * counts
+        trace = sum(row[0] for row in equations[:-1])
+        factors = _eliminate(equations[:-1], np.maximum(ridge, _SMALLEST_RIDGE * trace))
+
+        errors = np.zeros((2, len(counts)))
+        errors[0] = _squared_errors(equations, factors)
+        if (is_scored := held_out > 0).any():
+            scored = self._triangle(sums[np.flatnonzero(is_trained)[is_scored], 1])
+            errors[1, is_scored] = _squared_errors(scored, factors[:, is_scored])
         # The trace holds the other side's squared lengths once per rating, which is their penalty.
-        penalty = ridge * (factors**2).sum(axis=1) + self.regularisation * trace
-        return ids, np.c_[factors, counts[:, 0], errors[:, 0], penalty, counts[:, 1], errors[:, 1]]
+        penalty = ridge * (factors**2).sum(axis=0) + self.regularisation * trace
+        measures = counts, errors[0], penalty, held_out, errors[1]
+        return ids.filter(is_trained), np.vstack([factors, *measures]).T
 
+    def _triangle(self, sums: np.ndarray) -> list[np.ndarray]:
+        """The rows of the summed products from the diagonal on, with a column for each id."""
+        ends = np.cumsum(np.arange(self.rank + 1, 0, -1))
+        return np.split(np.ascontiguousarray(sums.T), ends)[:-1]
 
-def _symmetric_places(size: int) -> np.ndarray:
-    """Where each entry of a symmetric matrix stands in its packed upper triangle."""
-    places = np.zeros((size, size), int)
-    places[np.triu_indices(size)] = np.arange(size * (size + 1) // 2)
-    return np.maximum(places, places.T)
+
+def _eliminate(equations: list[np.ndarray], damping: np.ndarray) -> np.ndarray:
+    """Solve all ids side by side, as a call to LAPACK for each costs far more than its arithmetic.
+
+    The damped equations are symmetric and positive definite, so they need no pivoting.
+    """
+    rows = [row.copy() for row in equations]
+    for at, row in enumerate(rows):
+        shares = row[1:] / (row[0] + damping)
+        for gap, later in enumerate(rows[at + 1 :]):
+            later -= row[gap + 1] * shares[gap:]
+        rows[at] = shares
+    factors = np.empty((len(rows), len(damping)))
+    for at in reversed(range(len(rows))):
+        factors[at] = rows[at][-1] - (rows[at][:-1] * factors[at + 1 :]).sum(axis=0)
+    return factors
+
+
+def _squared_errors(triangle: list[np.ndarray], factors: np.ndarray) -> np.ndarray:
+    """How far each column of `factors` misses the ratings that were summed into `triangle`."""
+    residual = np.vstack([factors, -np.ones(factors.shape[1])])
+    halves = (
+        row[0] * residual[at] + 2 * (row[1:] * residual[at + 1 :]).sum(axis=0)
+        for at, row in enumerate(triangle)
+    )
+    return np.maximum(sum(map(np.multiply, halves, residual)), 0)
