@@ -1,12 +1,16 @@
 """Bounds on what a group of vectors can score, from its direction, its spread and its length."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
+from reviewlens.functions.batches import chunks
 from reviewlens.functions.vectors import Block, DenseBlock
 
+# So many vectors are read or scaled in one go, which keeps the passing copies small.
+VECTORS_AT_ONCE = 4096
+
 _GROUP_ROWS = 1024
 _MARGIN = 1e-6
 
@@ -47,7 +51,7 @@ def angle(cosines: np.ndarray) -> np.ndarray:
 
 
 def narrow_groups(
-    vectors: Block, norms: np.ndarray, rows: np.ndarray, cells: np.ndarray
+    read: Callable[[np.ndarray], Block], norms: np.ndarray, rows: np.ndarray, cells: np.ndarray
 ) -> Iterator[np.ndarray]:
     """Divide the `rows` of each cell until they are small groups, the longer vectors first."""
     rows = rows[np.argsort(cells[rows], kind="stable")]
@@ -59,14 +63,17 @@ def narrow_groups(
         elif norms[rows].max() > 1.25 * np.median(norms[rows]):
             pending += np.array_split(rows[np.argsort(norms[rows])], 2)
         else:
-            pending += _by_nearer_pole(vectors.take(rows).unit(), rows)
+            pending += _by_nearer_pole(read, rows)
 
 
-def _by_nearer_pole(directions: Block, rows: np.ndarray) -> list[np.ndarray]:
+def _by_nearer_pole(read: Callable[[np.ndarray], Block], rows: np.ndarray) -> list[np.ndarray]:
     """Part the rows between two that lie far apart, leaving at least a tenth on either side."""
+    directions = [read(part).unit() for part in chunks(rows, VECTORS_AT_ONCE)]
 
     def cosines_with(row: int) -> np.ndarray:
-        return directions.take(np.array([row])).dot(directions)[0]
+        part, place = divmod(row, VECTORS_AT_ONCE)
+        pole = directions[part].take(np.array([place]))
+        return np.concatenate([pole.dot(others)[0] for others in directions])
 
     to_first = cosines_with(cosines_with(0).argmin())
     lean = to_first - cosines_with(to_first.argmin())

@@ -12,8 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from reviewlens.functions.batches import chunks
-from reviewlens.functions.cones import Cones, narrow_groups
-from reviewlens.functions.vectors import SCORE_SCALE, Block, to_block
+from reviewlens.functions.cones import VECTORS_AT_ONCE, Cones, narrow_groups
+from reviewlens.functions.vectors import SCORE_SCALE, Block, block_reader, to_block
 
 # Sizes that keep a matrix of scores within a few megabytes.
 _QUERY_ROWS = 64
@@ -134,15 +134,23 @@ class Nearest:
     def __init__(self, items: pa.Table, k: int, item_id: str, cosine: bool):
         self._k, self._cosine = k, cosine
         self._by_id = pc.sort_indices(items[item_id]).to_numpy().astype(np.int64)
-        items = items.take(self._by_id).combine_chunks()
+        given = block_reader(items["vector"])
+        items = items.drop_columns("vector").take(self._by_id).combine_chunks()
         self._ids = items[item_id]
-        vectors, norms, usable = self._read(to_block(items["vector"]))
+
+        def read(rows: np.ndarray) -> Block:
+            return given(self._by_id[rows])
+
+        norms, is_usable = np.empty(len(items)), np.zeros(len(items), bool)
+        for rows in chunks(np.arange(len(items)), VECTORS_AT_ONCE):
+            _, norms[rows], usable = self._read(read(rows))
+            is_usable[rows[usable]] = True
         names = items["cell"] if "cell" in items.column_names else pa.repeat(0, len(items))
         self._cell_names = names.unique()
         cells = pc.index_in(names, self._cell_names).to_numpy()
 
-        self._groups = list(narrow_groups(vectors, norms, usable, cells))
-        self._blocks = [vectors.take(rows) for rows in self._groups]
+        self._groups = list(narrow_groups(read, norms, np.flatnonzero(is_usable), cells))
+        self._blocks = [self._read(read(rows))[0] for rows in self._groups]
         self._cells = np.array([cells[rows[0]] for rows in self._groups], int)
         self._cones = Cones.around(self._blocks)
 

@@ -4,6 +4,7 @@ A dense vector is an array of numbers, and a sparse one a struct of `width`, `in
 `values`. A null or empty vector stands for the zero vector.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -144,6 +145,23 @@ class SparseBlock:
 Block = DenseBlock | SparseBlock
 
 
+def block_reader(column: pa.ChunkedArray) -> Callable[[np.ndarray], Block]:
+    """Read any rows of a vector column on demand, which spares a copy of all of them."""
+    whole = column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
+    if pa.types.is_struct(whole.type) or not (lengths := list_lengths(whole)).any():
+        return lambda rows: to_block(whole.take(rows))
+    filled = whole.flatten().to_numpy().reshape(-1, lengths.max())
+    places = np.where(lengths > 0, np.cumsum(lengths > 0) - 1, -1)
+
+    def read(rows: np.ndarray) -> DenseBlock:
+        at = places[rows]
+        matrix = filled.take(at, axis=0).astype(float, copy=False)
+        matrix[at < 0] = 0
+        return DenseBlock(matrix)
+
+    return read
+
+
 def to_block(column: pa.Array | pa.ChunkedArray) -> Block:
     """Read a dense or sparse Arrow vector column in double precision."""
     if isinstance(column, pa.ChunkedArray):

@@ -38,3 +38,18 @@ def test_the_farthest_reviews_are_found_without_listing_all_pairs():
     assert found.items.tolist() == farthest.ravel().tolist()
     assert np.allclose(found.scores, scores[found.queries, found.items])
     assert peak < 2 * scores.nbytes
+
+
+def test_the_items_are_copied_only_once_to_be_grouped():
+    vectors = directions(60_000, 50)
+    items = pa.table({"item": -np.arange(len(vectors)), "vector": matrix_to_lists(vectors)})
+    matcher, peak = with_peak(lambda: matchers.Nearest(items, 3, "item", cosine=True))
+    best = np.argsort(-vectors[:20] @ vectors.T)[:, :3]
+    assert ask(matcher, vectors[:20]).items.tolist() == best.ravel().tolist()
+    assert peak < 1.5 * vectors.nbytes
+
+
+def test_whole_groups_of_missing_vectors_score_zero():
+    items = pa.table({"item": range(9002), "vector": [None] * 9000 + [[1.0, 0.0], [-1.0, 0.0]]})
+    found = ask(matchers.Nearest(items, 3, "item", cosine=False), np.array([[2.0, 1.0]]))
+    assert found.items.tolist() == [9000, 0, 1] and found.scores.tolist() == [2, 0, 0]
