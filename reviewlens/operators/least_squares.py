@@ -13,6 +13,7 @@ far faster than single rows. The factors in a parcel bear no ids: sender and rec
 ids that they share in order, once, and from then on an id is its place in that list.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,7 +23,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.batches import (
@@ -51,6 +52,8 @@ from reviewlens.workspace import (
 # Sums of squares of larger numbers overflow double precision, so ratings saturate here.
 LARGEST_RATING = 1e140
 
+# The most factors that a block is sent, or sends, in a half-step: at worst one vector per rating.
+_MAIL_BYTES = 96 << 20
 _ITERATIONS_PER_CHECKPOINT = 4
 _ROWS_AT_ONCE = 8192
 _NUMBERING_PASSES = 8
@@ -100,8 +103,7 @@ class AlternatingSolver:
         if "held_out" not in ratings.columns:
             ratings = ratings.withColumn("held_out", F.lit(False))
         marked, rows = _mark_hot_ids(ratings)
-        # Spark would shuffle a single partition again at every step.
-        blocks = max(2, task_count(self._spark, rows, min_rows=12_500))
+        blocks = _block_count(self._spark, rows, rank)
         marked = in_session(marked, fixed_plan_session(self._spark, blocks))
         training = marked.where("NOT held_out")
         lay_out = partial(_Side.lay_out, blocks, Ridge(rank, regularisation))
@@ -161,6 +163,13 @@ def fold_in(
     return AlternatingSolver(kept, rank, regularisation).place_reviewers(products)
 
 
+def _block_count(spark: SparkSession, rows: int, rank: int) -> int:
+    """Enough blocks that a task can hold both the ratings of one and the factors for them."""
+    for_mail = math.ceil(rows * rank * np.dtype(float).itemsize / _MAIL_BYTES)
+    # Spark would shuffle a single partition again at every step.
+    return max(2, task_count(spark, rows, min_rows=12_500), for_mail)
+
+
 def _mark_hot_ids(ratings: DataFrame) -> tuple[DataFrame, int]:
     """Add `hot_reviewer_id` and `hot_asin` to the ratings, and count them."""
     keys = ("reviewer_id", "asin")

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from reviewlens.functions.batches import from_parcel
+from reviewlens.operators import least_squares
 from reviewlens.operators.least_squares import AlternatingSolver
 from tests.support import assert_same_rows, brute_force_history, factors_of
 
@@ -64,3 +65,15 @@ def test_products_without_factors_leave_the_others_in_their_places(spark):
     placed = factors_of(AlternatingSolver(ratings, 1, 0.5).place_reviewers(products))
     assert placed.keys() == set(range(1, 40, 3))
     assert all(np.allclose(found, 2 * n / (n * n + 0.5)) for n, found in placed.items())
+
+
+def test_no_block_is_sent_more_factors_than_a_task_may_hold(spark, monkeypatch):
+    monkeypatch.setattr(least_squares, "_MAIL_BYTES", 1600, raising=False)
+    ratings = spark.range(600).selectExpr("id reviewer_id", "id % 300 asin", "1d + id % 7 overall")
+    solver, start = AlternatingSolver(ratings, 2, 0.005), start_for(spark, 300)
+    layout = solver._products.layout.where(f"role = {least_squares._SENDER}").toArrow()
+    arrivals = [sum(from_parcel(parcel)["n"].to_pylist()) for parcel in layout["parcel"]]
+    assert sum(arrivals) == 600 and max(arrivals) * 2 * 8 < 1.5 * 1600
+    history = solver.run(start, range(1, 3)).history.select("iteration", "train_rmse", "objective")
+    expected = brute_force_history(ratings.collect(), factors_of(start), 2)
+    assert_same_rows(history.collect(), expected)
