@@ -164,10 +164,15 @@ def fold_in(
 
 
 def _block_count(spark: SparkSession, rows: int, rank: int) -> int:
-    """Enough blocks that a task can hold both the ratings of one and the factors for them."""
+    """Enough blocks that a task can hold both the ratings of one and the factors for them.
+
+    Every half-step waits for its last block, so blocks beyond one per core come in full waves.
+    """
     for_mail = math.ceil(rows * rank * np.dtype(float).itemsize / _MAIL_BYTES)
     # Spark would shuffle a single partition again at every step.
-    return max(2, task_count(spark, rows, min_rows=12_500), for_mail)
+    blocks = max(2, task_count(spark, rows, min_rows=12_500), for_mail)
+    wave = min(blocks, spark.sparkContext.defaultParallelism)
+    return wave * math.ceil(blocks / wave)
 
 
 def _mark_hot_ids(ratings: DataFrame) -> tuple[DataFrame, int]:

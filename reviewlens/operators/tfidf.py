@@ -4,7 +4,7 @@ A table of *documents* has a `tokens` array. Its other columns must identify the
 are carried into the results.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -25,6 +25,8 @@ from reviewlens.workspace import materialize
 
 VOCABULARY_SIZE = 5000
 
+_STATISTICS = "term string, occurrences bigint, df bigint"
+
 
 def term_statistics(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count each term's `occurrences` and `df`, the documents that hold it, in one shuffle.
@@ -32,6 +34,8 @@ def term_statistics(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Every document also holds the null term once, so that row's `df` is the number of documents.
     The statistics of two corpora therefore add up row by row; see `add_statistics`.
     """
+    if not by:
+        return add_statistics(documents.select("tokens").mapInArrow(_count_terms, _STATISTICS))
     held_once = F.array_append(F.array_distinct("tokens"), F.lit(None).cast("string"))
     mentions = documents.select(
         *by,
@@ -44,6 +48,22 @@ def term_statistics(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The statistics of each batch, so that Spark adds up a row per term and not two per token."""
+    for batch in batches:
+        documents = batch["tokens"].drop_null()
+        if not len(documents):
+            continue
+        coded = documents.flatten().dictionary_encode("encode")
+        terms = pa.concat_arrays([coded.dictionary, pa.nulls(1, coded.dictionary.type)])
+        uses = coded.indices.to_numpy()
+        pairs = np.sort(owners(list_lengths(documents)) * len(terms) + uses)
+        df = np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] % len(terms), minlength=len(terms))
+        df[-1] = len(documents)
+        occurrences = np.bincount(uses, minlength=len(terms))
+        yield pa.record_batch({"term": terms, "occurrences": occurrences, "df": df})
+
+
 def add_statistics(parts: DataFrame) -> DataFrame:
     """Turn the stacked statistics of several corpora into those of their union."""
     return parts.groupBy("term").agg(

@@ -77,3 +77,9 @@ def test_no_block_is_sent_more_factors_than_a_task_may_hold(spark, monkeypatch):
     history = solver.run(start, range(1, 3)).history.select("iteration", "train_rmse", "objective")
     expected = brute_force_history(ratings.collect(), factors_of(start), 2)
     assert_same_rows(history.collect(), expected)
+
+
+def test_blocks_leave_no_core_idle_in_their_last_wave(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert least_squares._block_count(spark, (cores + 1) * 2_000_000, rank=1) == 2 * cores
+    assert least_squares._block_count(spark, 100, rank=1) == 2
