@@ -41,7 +41,7 @@ def map_batches(frame: DataFrame, step: BatchStep, schema: T.StructType) -> Data
 def map_lists(
     frame: DataFrame,
     inputs: Sequence[str],
-    outputs: str,
+    outputs: str | T.StructType,
     start: Callable[[], BatchFunction],
     elements: int = _ELEMENTS_PER_SLICE,
 ) -> DataFrame:
@@ -50,7 +50,8 @@ def map_lists(
     `start` runs once per task, and returns the function that computes the outputs of some rows.
     """
     carried = frame.drop(*inputs).schema
-    schema = T.StructType([*carried, *T.StructType.fromDDL(outputs)])
+    added = T.StructType.fromDDL(outputs) if isinstance(outputs, str) else outputs
+    schema = T.StructType([*carried, *added])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()

@@ -42,11 +42,6 @@ def unicode_tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]{3,}"), 0)
 
 
-def letter_runs(text: Column) -> Column:
-    """Every run of letters or digits of any script, in its own case."""
-    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
-
-
 def product_url(asin: Column, prefix: str = PRODUCT_PAGE) -> Column:
     """The address of a product's page; null for a null id."""
     return F.concat(F.lit(prefix), asin)

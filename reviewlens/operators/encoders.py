@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlens.functions.batches import (
     BatchFunction,
@@ -20,7 +21,7 @@ from reviewlens.functions.batches import (
     matrix_to_lists,
     to_lists,
 )
-from reviewlens.functions.text import letter_runs
+from reviewlens.functions.letter_runs import letter_runs, with_ascii_gaps
 from reviewlens.functions.vectors import mean_of_runs
 from reviewlens.operators.word_vectors import BagSums, WordVectors
 
@@ -28,8 +29,11 @@ from reviewlens.operators.word_vectors import BagSums, WordVectors
 ENCODER_WINDOW = 512
 
 _SENTENCES_PER_SLICE = 4096
+_SENTENCES_PER_CUT = 1 << 15
+_BAGS = "bags array<array<string>>"
 _VECTOR = "vector array<double>"
-_VECTORS = "vectors array<array<double>>"
+# Declared free of nulls, or Spark would test every number that it takes from a batch.
+_VECTORS = T.StructType().add("vectors", T.ArrayType(T.ArrayType(T.DoubleType(), False), False))
 
 BatchModel = Callable[[list[str]], np.ndarray]
 
@@ -63,8 +67,8 @@ class TokenTableEncoder:
                 **_each(bags.means(), bags.bags_per_row),
             }
 
-        outputs = f"n_runs array<int>, known_runs array<int>, {_VECTORS}"
-        return self._vectors.add_up(self._bags(texts), outputs, columns)
+        counts = T.StructType.fromDDL("n_runs array<int>, known_runs array<int>")
+        return self._vectors.add_up(self._bags(texts), T.StructType([*counts, *_VECTORS]), columns)
 
     def encode_mean(self, texts: DataFrame) -> DataFrame:
         return self._vectors.add_up(
@@ -72,8 +76,14 @@ class TokenTableEncoder:
         )
 
     def _bags(self, texts: DataFrame) -> DataFrame:
-        bags = F.transform("sentences", lambda text: F.slice(letter_runs(text), 1, self._window))
-        return texts.withColumn("bags", bags).drop("sentences")
+        spaced = texts.withColumn("sentences", F.transform("sentences", with_ascii_gaps))
+        cut = partial(_cut_into_runs, self._window)
+        return map_lists(spaced, ["sentences"], _BAGS, lambda: cut, _SENTENCES_PER_CUT)
+
+
+def _cut_into_runs(window: int, rows: pa.RecordBatch) -> dict[str, pa.Array]:
+    runs = letter_runs(rows["sentences"].flatten(), window)
+    return {"bags": to_lists(runs, list_lengths(rows["sentences"]))}
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlens.functions.batches import (
     BatchFunction,
@@ -77,7 +78,10 @@ class WordVectors:
         return self.add_up(_as_one_bag(documents), outputs, columns)
 
     def add_up(
-        self, frame: DataFrame, outputs: str, columns: Callable[[BagSums], Mapping[str, pa.Array]]
+        self,
+        frame: DataFrame,
+        outputs: str | T.StructType,
+        columns: Callable[[BagSums], Mapping[str, pa.Array]],
     ) -> DataFrame:
         """Replace `bags`, a list of token lists, by the `outputs` that `columns` makes of its sums.
 

@@ -60,7 +60,7 @@ def embed_sentences(
 ) -> DataFrame:
     """Encode every sentence of every review, by default with the supplied token table."""
     tables = Tables(spark, folder)
-    return sentences.encode_each(_texts(tables), encoder or supplied_encoder(tables))
+    return sentences.encode_each(_balanced_texts(tables), encoder or supplied_encoder(tables))
 
 
 def collect_sentence_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,5 +82,9 @@ def _texts(tables: Tables) -> DataFrame:
     return prepare(tables.read_spread("reviews")).select("review_id", "text")
 
 
+def _balanced_texts(tables: Tables) -> DataFrame:
+    return prepare(tables.read_balanced("reviews")).select("review_id", "text")
+
+
 def _learned_vectors(tables: Tables) -> WordVectors:
     return learn_word_vectors(materialize(tokenize(_texts(tables))))

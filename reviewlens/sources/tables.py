@@ -1,5 +1,6 @@
 """The Parquet tables of one data folder, with their declared schemas."""
 
+import math
 from dataclasses import dataclass
 from itertools import islice
 
@@ -26,6 +27,8 @@ SCHEMAS = {
 
 # About what one task reads, and the usual size of a Parquet row group.
 SPLIT_BYTES = 128 << 20
+# With this many tasks for each core, a half-empty last wave costs less than a shuffle.
+_MANY_WAVES = 16
 
 
 @dataclass(frozen=True)
@@ -43,6 +46,16 @@ class Tables:
         """Read a table for costly per-row work, such as tokenizing, that should use every core."""
         return self._spread(self.read(name), name)
 
+    def read_balanced(self, name: str) -> DataFrame:
+        """Read a table for work that dwarfs a shuffle of its rows, such as writing their vectors.
+
+        Files seldom pack into a multiple of the cores, which leaves most cores idle while the last
+        splits run. So the rows are dealt into equal tasks, as many for each core.
+        """
+        table, cores = self.read(name), self.spark.sparkContext.defaultParallelism
+        waves = max(1, math.ceil(table.rdd.getNumPartitions() / cores))
+        return table.repartition(waves * cores) if waves < _MANY_WAVES else table
+
     def stream(self, name: str) -> DataFrame:
         """Read a table's files as they arrive, about four splits per core in each batch."""
         batch_bytes = 4 * SPLIT_BYTES * self.spark.sparkContext.defaultParallelism
