@@ -12,6 +12,8 @@ from reviewlens.functions.text import ASCII_WHITE_SPACE, trim_white_space
 # After every full stop, question mark or exclamation mark that white space follows.
 PUNCTUATION_BOUNDARY = r"(?=\s)(?<=[.!?])"
 _GAP_AFTER_STOP = r"\s(?<=[.!?]\s)\s*+"
+# What lies between such gaps: up to the first stop that ends a word, or else to the last word.
+_SENTENCE = r"(?=\S)(?:(?>[^.!?]*)(?:[.!?](?=\S)[^.!?]*)*+[.!?]|(?s:.*\S))"
 
 # English abbreviations that lead into the next word and so never end a sentence.
 _LEADING = r"approx|ca|cf|dr|e\.g|esp|i\.e|incl|mr|mrs|ms|mt|prof|rev|st|vs"
@@ -63,7 +65,7 @@ _PIECES_PER_BLOCK = 128
 
 def sentence_list(text: Column) -> Column:
     """The trimmed, non-blank sentences between the `PUNCTUATION_BOUNDARY` marks, in order."""
-    return F.array_remove(F.split(trim_white_space(text), _GAP_AFTER_STOP), "")
+    return F.regexp_extract_all(text, F.lit(_SENTENCE), 0)
 
 
 def first_sentence(text: Column) -> Column:

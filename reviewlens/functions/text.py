@@ -16,8 +16,9 @@ Tokenizer = Callable[[Column], Column]
 
 def strip_short_words(text: Column) -> Column:
     """Delete runs of one or two ASCII word characters, leaving the gaps and all else as is."""
-    # Look-arounds instead of \b, whose idea of a letter differs between Java releases.
-    return F.regexp_replace(text, r"(?<!\w)\w\w?+(?!\w)", "")
+    # Each match keeps all up to the next short run. That is quicker than a look-behind at every
+    # character, and needs no \b, whose idea of a letter differs between Java releases.
+    return F.regexp_replace(text, r"(\W*(?:\w\w\w+\W*)*+)\w*", "$1")
 
 
 def trim_white_space(text: Column) -> Column:

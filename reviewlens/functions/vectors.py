@@ -55,7 +55,7 @@ def sum_runs(matrix: np.ndarray, rows: np.ndarray, lengths: np.ndarray) -> np.nd
     for length in np.unique(lengths[lengths > 0]):
         for runs in chunks(np.flatnonzero(lengths == length), max(1, _GATHERED_AT_ONCE // length)):
             members = rows[starts[runs] + np.arange(length)[:, None]]
-            sums[runs] = matrix[members].sum(axis=0, dtype=float)
+            sums[runs] = matrix.take(members, axis=0).sum(axis=0, dtype=float)
     return sums
 
 

@@ -178,5 +178,6 @@ def _sum_bags(rows: pa.RecordBatch, tokens: StringIndex, matrix: np.ndarray) ->
     for index, vectors in sources:
         places = index.places(bags.flatten())
         found = np.bincount(owners(lengths)[places >= 0], minlength=len(bags))
-        known, sums = known + found, sums + sum_runs(vectors, places[places >= 0], found)
+        added = sum_runs(vectors, places[places >= 0], found)
+        known, sums = known + found, np.add(sums, added, out=added)
     return BagSums(list_lengths(rows["bags"]), np.int32(lengths), np.int32(known), sums)

@@ -66,7 +66,7 @@ def embed_sentences(
 def collect_sentence_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """List each review's sentence vectors in text order."""
     tables = Tables(spark, folder)
-    encoded = sentences.encode_in_order(_texts(tables), supplied_encoder(tables))
+    encoded = sentences.encode_in_order(_balanced_texts(tables), supplied_encoder(tables))
     return encoded.select("review_id", F.array_size("vectors").alias("n_sentences"), "vectors")
 
 

@@ -1,11 +1,16 @@
 """What keeps the encoding of a large corpus quick: even tasks, and little work per word."""
 
+import re
+from itertools import product
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.functions.letter_runs import letter_runs, with_ascii_gaps
-from reviewlens.plans.embeddings import embed_sentences
+from reviewlens.functions.sentences import sentence_list
+from reviewlens.functions.text import ASCII_WHITE_SPACE, strip_short_words
+from reviewlens.plans.embeddings import collect_sentence_vectors, embed_sentences
 from reviewlens.sources.tables import SCHEMAS, Tables
 
 
@@ -32,6 +37,10 @@ def test_every_core_encodes_an_equal_share_of_uneven_files(spark, uneven_folder)
     assert_even_waves(embed_sentences(spark, uneven_folder), 4000)
 
 
+def test_every_core_collects_an_equal_share_of_uneven_files(spark, uneven_folder):
+    assert_even_waves(collect_sentence_vectors(spark, uneven_folder), 2000)
+
+
 def test_a_table_of_many_waves_is_not_shuffled(spark, uneven_folder, configure, capsys):
     configure({"spark.sql.files.maxPartitionBytes": "100"})
     Tables(spark, uneven_folder).read_balanced("reviews").explain()
@@ -61,3 +70,15 @@ def test_runs_stay_within_their_text_and_its_window(kind):
     assert letter_runs(texts, 3).to_pylist() == [["a", "b", "c"], [], [], [], ["Año"], ["7"]]
     assert letter_runs(texts[1:3], 3).to_pylist() == [[], []]
     assert not len(letter_runs(texts[:0], 3))
+
+
+def test_all_short_texts_and_some_huge_ones_are_cleaned_and_cut_exactly(spark):
+    # Made up for the test: every short mix of the kinds of characters, and endless repeats.
+    texts = ["".join(mix) for size in range(7) for mix in product("a.! \n😀", repeat=size)]
+    texts += [piece * 100_000 for piece in ("tent ", "a ", "a.", ". ", "a", ".", " ", "😀")]
+    frame, text = spark.createDataFrame(zip(texts), "text string"), F.col("text")
+    found = frame.select(strip_short_words(text), sentence_list(text)).collect()
+    for raw, (cleaned, cut) in zip(texts, found, strict=True):
+        assert cleaned == re.sub(r"(?a)\b\w\w?\b", "", raw)
+        pieces = (piece.strip(ASCII_WHITE_SPACE) for piece in re.split(r"(?a)(?<=[.!?])\s", raw))
+        assert cut == [piece for piece in pieces if piece]
