merge_review_dump: read the stored reviews once

Symptom: Reading the table after a delivery too large to broadcast scanned and shuffled every stored review twice, then shuffled the changed ones again.
Evidence: On 500,000 reviews and 100,000 dump lines, the semi join and the anti join each read all 481,377 stored rows, and shuffled 236 MB between them.
Fix: Merge the stored folders in one shuffle by key, whose partitions grow in number with the files' size. Deliveries whose keys Spark broadcasts keep the joins, which leave the untouched reviews unshuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 486 -> 479 s, shuffle 4.34 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 2.18 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 1667 -> 1569 s, shuffle 26.13 -> 18.34 GB, spill 0.00 -> 0.00 GB, read 19.80 -> 13.38 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 457 -> 354 s, shuffle 4.02 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 2.08 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -1,12 +1,17 @@
 """A Parquet table that is kept current by adding folders, never by rewriting them."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewlens.session import shuffle_tasks
 from reviewlens.sources import files
 
+# The Parquet bytes that one task merges. Its sort takes a few times as much memory.
+_TASK_BYTES = 32 << 20
+
 
 @dataclass(frozen=True)
 class IncrementalTable:
@@ -17,8 +22,9 @@ class IncrementalTable:
     saved merged, then every `fan_in` of those, and so on. So a read opens few folders, while a
     row is written again only a few times however long the history.
 
-    If the rows have a non-null `key`, a read merges only the keys that occur after the oldest
-    folder, and the bulk of the table is not aggregated again.
+    If the rows have a non-null `key`, and the keys that occur after the oldest folder are few
+    enough to broadcast, a read merges only those and the bulk of the table is not shuffled.
+    Otherwise it merges all folders in one pass, as picking out the keys would shuffle it twice.
     """
 
     spark: SparkSession
@@ -75,6 +81,9 @@ class IncrementalTable:
         if not self.key:
             return self.merge(base.union(changes))
         key = list(self.key)
+        if _estimated_bytes(changes.select(key)) > self.spark._jconf.autoBroadcastJoinThreshold():
+            # A folder holds each key once, so a merge before the shuffle would sort for nothing.
+            return self.merge(_shuffle(base.union(changes), key))
         changed = self.merge(base.join(changes, key, "left_semi").unionByName(changes))
         return changed.unionByName(base.join(changes, key, "left_anti"))
 
@@ -99,3 +108,16 @@ class IncrementalTable:
             else:
                 yield f"{self.path}/increments/{increments[number]}/rows"
             number = ends.get(number, number + 1)
+
+
+def _estimated_bytes(stored: DataFrame) -> int:
+    """The size by which Spark plans a join to these columns. It comes from the files' lengths."""
+    return stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _shuffle(stored: DataFrame, key: list[str]) -> DataFrame:
+    """Shuffle by `key`, into more partitions than the session has if the rows need them."""
+    needed = math.ceil(_estimated_bytes(stored) / _TASK_BYTES)
+    if needed > shuffle_tasks(stored.sparkSession):
+        return stored.repartition(needed, *key)
+    return stored.repartition(*key)

@@ -1,5 +1,6 @@
 """Outputs appear whole or not at all, and stored tables can be updated again and again."""
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 from reviewlens.jobs.refresh import ReviewStore, TermStatisticsStore
 from reviewlens.plans import ingest, ingest_sql, keywords_sql, ratings, ratings_sql
 from reviewlens.plans.keywords import refresh_vocabulary
+from reviewlens.session import shuffle_tasks
 from reviewlens.sources import files
 from reviewlens.sources.exports import write_lists
 from reviewlens.sources.increments import IncrementalTable
-from reviewlens.sources.tables import Tables
+from reviewlens.sources.tables import SCHEMAS, Tables
 from reviewlens.workspace import materialize, shared_folder
 from tests.odd_tables import BAD_DUMP_LINES, ODD_IDS
 from tests.support import assert_matches_sql, assert_same_rows, run_sql
@@ -66,6 +68,72 @@ def test_a_delivery_applied_again_changes_no_review(spark, odd_folder, tmp_path)
     assert sorted(r.line for r in set_aside if r.reason == "bad_line") == sorted(BAD_DUMP_LINES)
 
 
+@pytest.mark.parametrize("threshold", ["-1", "100b"])
+def test_a_large_delivery_is_merged_in_one_pass(spark, odd_folder, configure, capsys, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    merged = ingest.merge_review_dump(spark, odd_folder)
+    merged.explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (2, 1, 0)
+    assert plan.count("Sort [") == 1
+    assert_matches_sql(merged, odd_folder, ingest_sql.MERGED_REVIEWS)
+
+
+def test_a_table_that_outgrows_its_tasks_gets_more(spark, odd_folder, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("reviewlens.sources.increments._TASK_BYTES", 1000)
+    merged = ingest.merge_review_dump(spark, odd_folder)
+    stored = sum(sum(files.file_sizes(spark, name)) for name in merged.inputFiles())
+    assert merged.rdd.getNumPartitions() >= stored / 1000 > shuffle_tasks(spark)
+    assert_matches_sql(merged, odd_folder, ingest_sql.MERGED_REVIEWS)
+
+
+def test_a_small_delivery_shuffles_only_the_reviews_that_it_touches(spark, odd_folder, capsys):
+    ingest.merge_review_dump(spark, odd_folder).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("BroadcastHashJoin"), plan.count("Exchange hashpartitioning")) == (2, 1)
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_nulls_repeats_and_empty_deliveries_merge_alike_in_either_plan(spark, tmp_path):
+    def record(reviewer, time, text):
+        fields = {"reviewerID": reviewer, "asin": "p", "unixReviewTime": time, "reviewText": text}
+        return json.dumps(fields)
+
+    # The reviews and dump lines, the damaged ones too, are made up for this test.
+    loaded = spark.createDataFrame(
+        [
+            (1, "alone", None, None),
+            (2, "twice", 5, "lower id"),
+            (3, "twice", 5, "higher id"),
+            (4, "tied", 5, "loaded"),
+            (5, "", None, "loaded"),
+            (6, None, 9, "no id"),
+        ],
+        "review_id bigint, reviewer_id string, unix_review_time bigint, review_text string",
+    )
+    first = [record("tied", 5, "first"), record("twice", None, "undated"), record(None, 9, ""), "{"]
+    second = [record("tied", 5, None), record("", None, ""), record("new", 1, "fresh"), ""]
+    store = ReviewStore(spark, str(tmp_path))
+    store.create(loaded.selectExpr("*", "'p' AS asin", "3d AS overall", "'title' AS summary"))
+    for name, lines in (("b", second), ("a", first), ("c", []), ("a", first)):
+        numbered = [(name, number, line) for number, line in enumerate(lines, 1)]
+        store.upsert(spark.createDataFrame(numbered * 2, SCHEMAS["dump_lines"]))
+
+    assert sorted(store.read().collect()) == [
+        ("", "p", None, None, "", None, "updated"),
+        ("alone", "p", 3.0, "title", None, None, "kept"),
+        ("new", "p", None, None, "fresh", 1, "inserted"),
+        ("tied", "p", None, None, None, 5, "updated"),
+        ("twice", "p", 3.0, "title", "higher id", 5, "kept"),
+    ]
+    assert sorted(store.quarantine().collect()) == [
+        ("a", 3, first[2], "no_id"),
+        ("a", 4, "{", "bad_line"),
+        ("b", 4, "", "bad_line"),
+    ]
+
+
 def test_a_delivery_counts_once_in_the_vocabulary(spark, odd_folder, tmp_path):
     refresh_vocabulary(spark, odd_folder, str(tmp_path))
     tables = Tables(spark, odd_folder)
