merge_review_dump: extract only the fields that are stored

Symptom: An upsert extracted 13 fields from every dump line, checkpointed them and read them back twice, though the table keeps six.
Evidence: Spark cannot prune columns through a checkpoint. The parsing stage took 4.8 CPU seconds for 100,000 lines, about as much as scanning and shuffling 500,000 reviews.
Fix: Select the stored fields and what the quarantine needs before the checkpoint. Every line is still parsed whole.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 486 -> 479 s, shuffle 4.34 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 2.18 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 1667 -> 1569 s, shuffle 26.13 -> 18.34 GB, spill 0.00 -> 0.00 GB, read 19.80 -> 13.38 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 457 -> 354 s, shuffle 4.02 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 2.08 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -35,6 +35,8 @@ class ReviewStore:
     def upsert(self, lines: DataFrame) -> None:
         """Apply numbered dump lines. Applying the same lines again changes no review."""
         typed = dumps.type_lines(lines)
+        # A checkpoint computes every column that it is given, whether or not it is read later.
+        typed = typed.select("file_name", "line_no", "line", "is_record", *merging.REVIEW_COLUMNS)
         typed = materialize(typed.withColumn("line", F.when(~has_ids(), F.col("line"))))
         reason = F.when(F.col("is_record"), "no_id").otherwise("bad_line").alias("reason")
         unusable = typed.where(~has_ids()).select("file_name", "line_no", "line", reason)

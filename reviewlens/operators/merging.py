@@ -15,6 +15,9 @@ _CONTENT = ("overall", "summary", "review_text")
 # Later wins. At equal times a delivered record beats a loaded review, as only it has a file name.
 _PRECEDENCE = ("unix_review_time", "file_name", "position")
 
+# The fields of a review that the merged table keeps.
+REVIEW_COLUMNS = (*PAIR, *_CONTENT, "unix_review_time")
+
 
 def loaded_versions(reviews: DataFrame) -> DataFrame:
     """The reviews that are already loaded, as input for `latest_reviews`."""
@@ -46,7 +49,7 @@ def with_outcome(merged: DataFrame) -> DataFrame:
         .when(F.col("was_loaded"), "updated")
         .otherwise("inserted")
     )
-    return merged.select(*PAIR, *_CONTENT, "unix_review_time", outcome.alias("outcome"))
+    return merged.select(*REVIEW_COLUMNS, outcome.alias("outcome"))
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:

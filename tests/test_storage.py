@@ -94,6 +94,18 @@ def test_a_small_delivery_shuffles_only_the_reviews_that_it_touches(spark, odd_f
     assert (plan.count("BroadcastHashJoin"), plan.count("Exchange hashpartitioning")) == (2, 1)
 
 
+def test_a_delivery_is_parsed_once_into_only_the_stored_fields(spark, odd_folder, monkeypatch):
+    checkpointed = []
+
+    def note_and_materialize(frame):
+        checkpointed.append(set(frame.columns))
+        return materialize(frame)
+
+    monkeypatch.setattr("reviewlens.jobs.refresh.materialize", note_and_materialize)
+    stored = ingest.merge_review_dump(spark, odd_folder).drop("outcome").columns
+    assert checkpointed == [{"file_name", "line_no", "line", "is_record", *stored}]
+
+
 @pytest.mark.usefixtures("either_plan")
 def test_nulls_repeats_and_empty_deliveries_merge_alike_in_either_plan(spark, tmp_path):
     def record(reviewer, time, text):
